@@ -4,7 +4,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tabwinnow.kernels.geometry import NONE, merge_nearest, nearest_among, squared_distances
+from tabwinnow.kernels.geometry import NONE, merge_nearest, nearest, squared_distances
+
+
+def nearest_among(probes: np.ndarray, points: np.ndarray, members: np.ndarray, k: int) -> tuple:
+    return nearest(probes, points.take(members, axis=1), members, k)
 
 
 def vote(labels: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
@@ -54,13 +58,12 @@ def condense(points: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
         alike = np.flatnonzero(labels == label)
         _, central = nearest_among(points[:, alike].mean(axis=1, keepdims=True), points, alike, 1)
         added_in[central] = 0
-    nearest = nearest_among(points, points, np.flatnonzero(added_in == 0), k)
+    distances, prototypes = nearest_among(points, points, np.flatnonzero(added_in == 0), k)
     while True:
-        distance, owner = nearest[0][:, 0], nearest[1][:, 0]
-        wrong = np.flatnonzero((vote(labels, nearest[1]) != labels) & (distance > 0))
+        wrong = np.flatnonzero((vote(labels, prototypes) != labels) & (distances[:, 0] > 0))
         if not len(wrong):
             return added_in
-        wrong = wrong[np.argsort(distance[wrong], kind="stable")]
-        joining = np.sort(wrong[np.unique(owner[wrong], return_index=True)[1]])
+        wrong = wrong[np.argsort(distances[wrong, 0], kind="stable")]
+        joining = np.sort(wrong[np.unique(prototypes[wrong, 0], return_index=True)[1]])
         added_in[joining] = added_in.max() + 1
-        nearest = merge_nearest(nearest, nearest_among(points, points, joining, k))
+        distances, prototypes = merge_nearest((distances, prototypes), nearest_among(points, points, joining, k))

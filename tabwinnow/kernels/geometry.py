@@ -1,53 +1,99 @@
 """Nearest neighbours among the points of one task.
 
-Points are the columns of a matrix, in the order of their ids, so the lower column wins a tie. Distances
-are squared, and added up coordinate by coordinate so that every task gets the same bits for a pair.
+Points are the columns of a matrix. They are numbered in the order of their ids, so the lower number wins a
+tie. Distances are squared, and added up coordinate by coordinate so that every task gets the same bits.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 
-PAIRS_IN_CACHE = 1 << 15
+PAIRS_IN_CACHE = 1 << 16
 
-# A missing neighbour has this column and an infinite distance.
+# Far more than the relative rounding error of any sum of squares or dot product here.
+ROUNDING = 1e-10
+
+# A missing neighbour has this number and an infinite distance.
 NONE = -1
 
 
 def squared_distances(probes: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """One row per probe and one column per point. An overflow gives the largest finite double."""
-    total = np.zeros((probes.shape[1], points.shape[1]))
-    gaps = np.empty_like(total)
+    """From each probe to all points, or to its own row of points. An overflow gives the largest double."""
     with np.errstate(over="ignore"):
-        for of_probes, of_points in zip(probes, points):
-            np.subtract(of_probes[:, None], of_points, out=gaps)
-            total += np.square(gaps, out=gaps)
-    return np.minimum(total, np.finfo(float).max, out=total)
-
-
-def nearest_among(probes: np.ndarray, points: np.ndarray, members: np.ndarray, k: int):
-    """The distances and columns of each probe's ``k`` nearest ``members``, given in ascending order."""
+        total = sum(np.square(of_probes[:, None] - of_points) for of_probes, of_points in zip(probes, points))
+    return np.minimum(total, np.finfo(float).max)
+
+
+def _smallest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` smallest scores of each row and their places, the first on a tie. Spoils ``scores``."""
+    rows = np.arange(len(scores))
+    values, places = np.empty((len(rows), count)), np.empty((len(rows), count), int)
+    for rank in range(count):
+        places[:, rank] = place = scores.argmin(axis=1)
+        values[:, rank], scores[rows, place] = scores[rows, place], np.inf
+    return values, places
+
+
+def _rough_distances(probes: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Blocks of probes with their distances by matrix product, and how far rounding may have put those off."""
+    centre = points.mean(axis=1, keepdims=True)
+    probes, points = probes - centre, points - centre
+    probe_norms, point_norms = np.square(probes).sum(axis=0), np.square(points).sum(axis=0)
+    left = np.vstack([probes, probe_norms, np.ones_like(probe_norms)]).T
+    right = np.vstack([-2 * points, np.ones_like(point_norms), point_norms])
+    margins = ROUNDING * (probe_norms + point_norms.max()) + np.finfo(float).tiny
+    stride = max(1, PAIRS_IN_CACHE // len(point_norms))
+    for start in range(0, len(probe_norms), stride):
+        block = slice(start, start + stride)
+        yield block, left[block] @ right, margins[block]
+
+
+def may_reach(probes: np.ndarray, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """False for the probes that certainly have no point within their reach."""
+    possible = np.empty(len(reach), bool)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for block, rough, margins in _rough_distances(probes, points):
+            possible[block] = ~(rough.min(axis=1) - margins > reach[block])
+    return possible
+
+
+def _nearest_places(probes: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
+    """Which ``k`` of more than ``k`` points are nearest each probe, in no particular order.
+
+    Rough distances are many times cheaper than exact ones. The latter are needed only for probes at which
+    rounding could have decided between the last neighbour and the next point.
+    """
+    places = np.empty((probes.shape[1], k), int)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for block, rough, margins in _rough_distances(probes, points):
+            scores, best = _smallest(rough, k + 1)
+            places[block] = best[:, :k]
+            unsure = block.start + np.flatnonzero(~(scores[:, k] - scores[:, k - 1] > margins))
+            if len(unsure):
+                places[unsure] = _smallest(squared_distances(probes[:, unsure], points), k)[1]
+    return places
+
+
+def nearest(probes: np.ndarray, points: np.ndarray, numbers: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distances and ``numbers`` of each probe's ``k`` nearest points, whose numbers ascend."""
     distances = np.full((probes.shape[1], k), np.inf)
-    columns = np.full((probes.shape[1], k), NONE)
-    candidates = points.take(members, axis=1)
-    stride = max(1, PAIRS_IN_CACHE // max(1, len(members)))
-    for start in range(0, probes.shape[1], stride):
-        block = squared_distances(probes[:, start : start + stride], candidates)
-        rows = np.arange(len(block))
-        for place in range(min(k, len(members))):
-            closest = block.argmin(axis=1)
-            distances[start : start + stride, place] = block[rows, closest]
-            columns[start : start + stride, place] = members[closest]
-            block[rows, closest] = np.inf
-    return distances, columns
+    neighbours = np.full((probes.shape[1], k), NONE)
+    if len(numbers) > k:
+        places = np.sort(_nearest_places(probes, points, k), axis=1)
+    else:
+        places = np.tile(np.arange(len(numbers)), (probes.shape[1], 1))
+    found = places.shape[1]
+    distances[:, :found], order = _smallest(squared_distances(probes, points.take(places, axis=1)), found)
+    neighbours[:, :found] = numbers[np.take_along_axis(places, order, axis=1)]
+    return distances, neighbours
 
 
 def merge_nearest(first: tuple, second: tuple):
     """The nearest of two disjoint lists of neighbours, as many as the first one holds."""
-    distances, columns = np.hstack([first[0], second[0]]), np.hstack([first[1], second[1]])
-    order = np.lexsort((columns, distances))[:, : first[0].shape[1]]
+    distances, neighbours = np.hstack([first[0], second[0]]), np.hstack([first[1], second[1]])
+    order = np.lexsort((neighbours, distances))[:, : first[0].shape[1]]
     rows = np.arange(len(order))[:, None]
-    return distances[rows, order], columns[rows, order]
+    return distances[rows, order], neighbours[rows, order]
 
 
 class KdTree:
@@ -114,8 +160,7 @@ class KdTree:
             with np.errstate(over="ignore"):
                 gaps = own - np.minimum(np.maximum(own, self.low[node, :, None]), self.high[node, :, None])
                 to_box = np.minimum(np.square(gaps).sum(axis=0), np.finfo(float).max)
-            # The factor covers rounding, which may differ from that of a distance to a point.
-            probing = probing[to_box * (1 - 1e-12) <= reach[probing]]
+            probing = probing[to_box * (1 - ROUNDING) <= reach[probing]]
             if not len(probing):
                 continue
             if node in self.splits:

@@ -3,9 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
-from tabwinnow.kernels.geometry import NONE, KdTree, merge_nearest, nearest_among
+from tabwinnow.kernels.geometry import NONE, KdTree, may_reach, merge_nearest, nearest
 
-LEAF_SIZE = 192
+LEAF_SIZE = 2048
 NEIGHBOUR = pa.struct({"squared_distance": pa.float64(), "point_id": pa.int64(), "label": pa.float64()})
 
 
@@ -26,8 +26,9 @@ class PointIndex:
     def __init__(self, table: pa.Table):
         table = table.sort_by("point_id")
         self.ids, self.labels = table["point_id"].to_numpy(), table["label"].to_numpy()
-        self.points = coordinates(table["features"])
-        self.tree = KdTree(self.points, LEAF_SIZE)
+        points = coordinates(table["features"])
+        self.tree = KdTree(points, LEAF_SIZE)
+        self.leaf_points = {leaf: points.take(members, axis=1) for leaf, members in self.tree.leaves.items()}
 
     def search(self, vectors: pa.Array, reach: pa.Array, k: int, slack: float) -> pa.ListArray:
         """For each vector, its ``k`` nearest points among those within the squared distance ``reach``.
@@ -36,25 +37,32 @@ class PointIndex:
         the factor ``1 + slack``.
         """
         probes, limit = coordinates(vectors), reach.to_numpy()
-        distances, columns = np.full((len(limit), k), np.inf), np.full((len(limit), k), NONE)
+        distances, neighbours = np.full((len(limit), k), np.inf), np.full((len(limit), k), NONE)
         worthwhile, homes = limit.copy(), np.empty(len(limit), int)
 
-        def visit(leaf: int, probing: np.ndarray) -> None:
-            members = self.tree.leaves[leaf]
-            if len(members) > LEAF_SIZE:
-                members = members[:k]  # Copies of one vector, of which only the first can win.
-            found = nearest_among(probes.take(probing, axis=1), self.points, members, k)
-            distances[probing], columns[probing] = merge_nearest((distances[probing], columns[probing]), found)
-            worthwhile[probing] = np.minimum(worthwhile[probing], distances[probing, -1] / (1 + slack) ** 2)
+        def contents(leaf: int) -> tuple[np.ndarray, np.ndarray]:
+            # An overfull leaf holds copies of one vector, of which only the first few can win.
+            end = k if len(self.tree.leaves[leaf]) > LEAF_SIZE else None
+            return self.leaf_points[leaf][:, :end], self.tree.leaves[leaf][:end]
+
+        def record(probing: np.ndarray, found: tuple) -> None:
+            distances[probing], neighbours[probing] = found
+            worthwhile[probing] = np.minimum(worthwhile[probing], found[0][:, -1] / (1 + slack) ** 2)
 
         for leaf, probing in self.tree.by_home(probes):
             homes[probing] = leaf
-            visit(leaf, probing)
+            record(probing, nearest(probes.take(probing, axis=1), *contents(leaf), k))
         for leaf, probing in self.tree.by_reach(probes, worthwhile):
-            visit(leaf, probing[homes[probing] != leaf])
-
-        kept = (columns != NONE) & (distances <= limit[:, None])
-        fields = [distances[kept], self.ids[columns[kept]], self.labels[columns[kept]]]
+            points, numbers = contents(leaf)
+            probing = probing[homes[probing] != leaf]
+            to_beat = np.minimum(limit[probing], distances[probing, -1])
+            probing = probing[may_reach(probes.take(probing, axis=1), points, to_beat)]
+            if len(probing):
+                found = nearest(probes.take(probing, axis=1), points, numbers, k)
+                record(probing, merge_nearest((distances[probing], neighbours[probing]), found))
+
+        kept = (neighbours != NONE) & (distances <= limit[:, None])
+        fields = [distances[kept], self.ids[neighbours[kept]], self.labels[neighbours[kept]]]
         return as_lists(kept.sum(axis=1), pa.StructArray.from_arrays(fields, fields=list(NEIGHBOUR)))
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+KIB = 1 << 10
 MIB = 1 << 20
 
 

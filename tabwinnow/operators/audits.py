@@ -15,8 +15,11 @@ from tabwinnow.sources.names import WHITE_SPACE
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
-# An estimated quantile is off by at most one place in this many.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces a quantile by a few ten-thousandths of the values.
+QUANTILE_SKETCH_SIZE = 8192
+
+# The tasks' sketches of one feature are merged in this many groups before those are merged.
+MERGE_GROUPS = 64
 
 # 2**13 registers give distinct counts with a standard error of about 1%.
 DISTINCT_SKETCH_BITS = 13
@@ -130,34 +133,38 @@ def audit_saved_search(weighted: DataFrame, layout: Layout, cut: float) -> DataF
 
 def profile_features(table: DataFrame, layout: Layout) -> DataFrame:
     """Estimate each feature's ``distinct_values`` and, for numbers, its quantiles, with mergeable sketches."""
-    distinct = f"hll_sketch_agg(IF(value IS NULL, NULL, xxhash64(value)), {DISTINCT_SKETCH_BITS})"
-    sums = {"filled": "count(value)", "distinct_values": f"hll_sketch_estimate({distinct})"}
-    values = explode_features(table, numbers.vector(layout.numbers))
-    values = values.selectExpr("position", f"{numbers.finite('value')} + 0D AS value")
-    of_numbers = aggregate_features(values, layout.numbers, sums, {"quantiles": _quantiles("value")})
-    of_texts = aggregate_features(explode_features(table, text_array(layout)), layout.texts, sums)
-    profile = of_numbers.unionByName(of_texts, allowMissingColumns=True)
-    return profile.selectExpr("feature", *sums, *_named_quantiles())
+
+    def sketched(values: DataFrame, *more: str) -> DataFrame:
+        distinct = f"hll_sketch_agg(xxhash64(value), {DISTINCT_SKETCH_BITS}) AS distinct_sketch"
+        grouped = values.selectExpr("*", f"spark_partition_id() % {MERGE_GROUPS} AS part").groupBy("position", "part")
+        return grouped.agg(*map(F.expr, ["count(*) AS filled", distinct, *more]))
+
+    sums = {"filled": "sum(filled)", "distinct_values": "hll_sketch_estimate(hll_union_agg(distinct_sketch))"}
+    texts = explode_features(table, text_array(layout)).where("value IS NOT NULL")
+    of_texts = aggregate_features(sketched(texts), layout.texts, sums)
+
+    finite = explode_features(table, numbers.vector(layout.numbers)).where(numbers.is_finite("value"))
+    sketches = sketched(finite.selectExpr("position", "value + 0D AS value"), f"{_sketch('value')} AS sketch")
+    merged = {"sketch": f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"}
+    of_numbers = aggregate_features(sketches, layout.numbers, sums, merged)
+    return of_numbers.unionByName(of_texts, allowMissingColumns=True).selectExpr("feature", *sums, *_quantiles())
 
 
 def row_score_quantiles(packed: DataFrame, layout: Layout) -> DataFrame:
     """Estimate, per class, how the mean feature value of complete rows spreads."""
     sums = value_sums(filter_by_class(packed, layout, 0, 1), layout)
-    spreads = sums.selectExpr(layout.label_sql, f"value_sum / {layout.width} AS score").groupBy(layout.label_sql)
     return (
-        spreads.agg(
-            F.expr("count(score) AS row_count"),
-            F.expr("max(score) AS max_score"),
-            F.expr(f"{_quantiles('score')} AS quantiles"),
-        )
+        sums.selectExpr(layout.label_sql, f"value_sum / {layout.width} AS score")
+        .groupBy(layout.label_sql)
+        .agg(*map(F.expr, ["count(score) AS row_count", "max(score) AS max_score", f"{_sketch('score')} AS sketch"]))
         .where("row_count > 0")
-        .selectExpr(layout.label_sql, "row_count", "max_score", *_named_quantiles())
+        .selectExpr(layout.label_sql, "row_count", "max_score", *_quantiles())
     )
 
 
-def _quantiles(value: str) -> str:
-    return f"percentile_approx({value}, {sql.array(map(sql.double, QUANTILES.values()))}, {QUANTILE_ACCURACY})"
+def _sketch(value: str) -> str:
+    return f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})"
 
 
-def _named_quantiles() -> list[str]:
-    return [f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES)]
+def _quantiles() -> list[str]:
+    return [f"kll_sketch_get_quantile_double(sketch, {sql.double(rank)}) AS {name}" for name, rank in QUANTILES.items()]

@@ -4,6 +4,7 @@ It is a ridge regression on the 0/1 class, which Spark ML solves from a single p
 few positives and many correlated features, the strong penalty matters more than the choice of loss.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -18,7 +19,6 @@ from tabwinnow.layout import Layout
 from tabwinnow.operators import ranking, weighting
 from tabwinnow.operators.columns import filter_by_class, pack
 from tabwinnow.operators.sampling import ClassCounts, undersample
-from tabwinnow.sources.workspace import checkpoint
 
 PENALTY = 0.75
 
@@ -64,9 +64,8 @@ def train_on_top_features(
     layout = replace(layout, carry=())
     rows = filter_by_class(pack(table, layout), layout, 0, 1)
     counts = ClassCounts.of(rows, layout).require_both()
-    balanced = checkpoint(undersample(rows, layout, counts.keep_fraction, seed))
-    cut = weighting.find_cut(balanced, layout) or float("inf")
-    scores = ranking.log_products(weighting.with_cut(rows, cut), layout)
+    balanced, cut, _ = weighting.checkpoint_with_cut(undersample(rows, layout, counts.keep_fraction, seed), layout)
+    scores = ranking.log_products(weighting.with_cut(rows, cut or math.inf), layout)
     ranked = sorted(scores.selectExpr("log_product", "position", "feature", "nvl(mean_value, 0) AS fill").collect())
 
     def train(head: list) -> LinearModel:
@@ -76,7 +75,8 @@ def train_on_top_features(
             F.expr(f"{layout.label_sql} AS label"), array_to_vector(F.expr(_filled(chosen, fills))).alias("features")
         )
         fitted = LinearRegression(regParam=penalty).fit(examples)
-        return LinearModel([row.feature for row in head], fills, fitted.coefficients.toArray().tolist(), fitted.intercept)
+        coefficients = fitted.coefficients.toArray().tolist()
+        return LinearModel([row.feature for row in head], fills, coefficients, fitted.intercept)
 
     return [train(ranked[:count]) for count in feature_counts]
 

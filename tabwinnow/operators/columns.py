@@ -1,6 +1,6 @@
 """Naming, choosing, packing and unpacking columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -21,6 +21,14 @@ def rename_by_position(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.toDF(*names)
 
 
+def replace_columns(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace any number of columns where they stand, in one projection."""
+    quoted = {name: sql.quote(name) for name in table.columns}
+    return table.selectExpr(
+        *(f"{expressions[name]} AS {column}" if name in expressions else column for name, column in quoted.items())
+    )
+
+
 def select_features(table: DataFrame, layout: Layout) -> DataFrame:
     """Keep the layout's features beside the key, the carried columns and the label."""
     return table.selectExpr(*layout.around(*map(sql.quote, layout.features)))
@@ -78,7 +86,7 @@ def feature_name(names: Sequence[str]) -> str:
 def feature_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """One row per ``feature``, with its ``position``."""
     columns = {"feature": pa.array(names, pa.string()), "position": pa.array(range(len(names)), pa.int32())}
-    return spark.createDataFrame(pa.table(columns))
+    return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
 def aggregate_features(

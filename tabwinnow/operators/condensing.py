@@ -1,13 +1,14 @@
 """Fast condensed nearest neighbour (Angiulli, 2007) over a whole table of points.
 
 The prototypes start as the point nearest each label's mean. In every pass each point joins its nearest
-prototype, and each prototype recruits the nearest of its points that has another label and is not a copy
-of it. When a pass recruits nobody, the prototypes classify every point right, copies aside.
+prototype, and each prototype recruits its nearest *enemy*: a point of its own that has another label and is
+not a copy of it. When a pass recruits nobody, the prototypes classify every point right, copies aside.
 
-Each point remembers its nearest prototype so far, so a pass searches only the recent recruits.
+Each point remembers its nearest prototype so far, so a pass searches only the recent recruits. Since a
+prototype recruits one point at most, the size of every pass is bounded before it runs.
 """
 
-from itertools import count
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,60 +16,88 @@ from pyspark.sql import functions as F
 
 from tabwinnow import limits
 from tabwinnow.functions import numbers, sql
+from tabwinnow.kernels import recruiting
+from tabwinnow.kernels.point_index import PointIndex
 from tabwinnow.operators.columns import union_all
 from tabwinnow.operators.lookup import ENTRY_BYTES, Lookup, look_up
-from tabwinnow.operators.neighbours import NEIGHBOUR_TYPE, nearest_neighbours, neighbours_among, recall_by_label
-from tabwinnow.operators.points import point_bytes
+from tabwinnow.operators.neighbours import nearest_neighbours, recall_by_label
+from tabwinnow.operators.points import POINT_COLUMNS, point_bytes
 from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 
 # Searching up to this many recruits again in each pass is cheaper than rewriting every point.
-UNSAVED_RECRUITS = 1024
+UNSAVED_RECRUITS = 2048
 
-REACH = f"nvl(nearest.squared_distance, {numbers.INFINITY})"
+UNASSIGNED = sql.struct(squared_distance=numbers.INFINITY, point_id="0L", label="0D")
 
 
 def condense(points: DataFrame, dimensions: int) -> DataFrame:
     """The prototypes, each with ``added_round``: 0 for the starting points, then the pass, from 1."""
     spark = points.sparkSession
     room = limits.BROADCAST_BYTES.of(spark) // point_bytes(dimensions)
-    saved = checkpoint(points.selectExpr("point_id", "label", "features", f"CAST(NULL AS {NEIGHBOUR_TYPE}) AS nearest"))
-    recruits, most_recruits = _central_points(saved, dimensions)
-    prototype_count, held, stored, unsaved = 0, [], [], []
-    current = saved
-    for number in count():
-        recruits = recruits.selectExpr("point_id", "label", "features", f"{number} AS added_round")
-        if most_recruits <= room:
-            held.append(recruits.toArrow())
-            unsaved.append(held[-1])
-            added = len(held[-1])
-            if not added:
-                break
-            searched = saved.withColumn("neighbours", neighbours_among(pa.concat_tables(unsaved), 1, reach=REACH))
+    assigned = checkpoint(points.selectExpr(*POINT_COLUMNS, f"{UNASSIGNED} AS nearest"))
+    recruits, labels = _central_points(assigned, dimensions)
+    if labels > room:
+        return union_all(_joined_passes(assigned, recruits, 0, dimensions))
+
+    held, assigned = _broadcast_passes(assigned, recruits.toArrow(), room)
+    numbered = [
+        table.select(POINT_COLUMNS).append_column("added_round", pa.array([number] * len(table), pa.int32()))
+        for number, table in enumerate(held)
+    ]
+    early = spark.createDataFrame(pa.concat_tables(numbered, promote_options="permissive")).coalesce(1)
+    if assigned is None:
+        return early
+    return union_all([early, *_joined_passes(assigned, _nearest_enemies(assigned), len(held), dimensions)])
+
+
+def _broadcast_passes(assigned: DataFrame, start: pa.Table, room: int) -> tuple[list[pa.Table], DataFrame | None]:
+    """Run passes that send the recruits to the points, while there is room to broadcast all prototypes.
+
+    Returns the recruits of each pass and, unless condensing is complete, the points as assigned to them.
+    """
+    tasks, schema = assigned.rdd.getNumPartitions(), assigned.schema
+    held, unsaved = [start], []
+    while len(held[-1]):
+        unsaved.append(held[-1].select(POINT_COLUMNS))
+        index = PointIndex(pa.concat_tables(unsaved, promote_options="permissive"))
+        prototypes = sum(map(len, held))
+        if prototypes > room or len(index.ids) > UNSAVED_RECRUITS:
+            assigned = checkpoint(assigned.mapInArrow(partial(map, partial(recruiting.reassign, index)), schema))
+            if prototypes > room:
+                return held, assigned
+            nominees, unsaved = _nearest_enemies(assigned), []
         else:
-            recruits, added = checkpoint_and_measure(recruits)
-            stored.append(recruits)
-            if not added:
-                break
-            searched = nearest_neighbours(current, recruits, 1, dimensions, reach=REACH, point_count=added)
-        current = searched.selectExpr("point_id", "label", "features", "least(nearest, get(neighbours, 0)) AS nearest")
-        if stored or sum(map(len, unsaved)) > UNSAVED_RECRUITS:
-            current = saved = checkpoint(current)
-            unsaved = []
-        # Each prototype recruits one point at most, which bounds the next pass before it runs.
-        most_recruits = prototype_count = prototype_count + added
-        recruits = _nearest_enemies(current)
-    return union_all([*([spark.createDataFrame(pa.concat_tables(held))] if held else []), *stored])
+            nominees = assigned.mapInArrow(partial(recruiting.nominate, index), schema)
+            # Each task nominates one point per prototype. Few enough of those are compared without a shuffle.
+            nominees = nominees if tasks * prototypes <= room else _nearest_enemies(nominees)
+        held.append(recruiting.nearest_enemies(nominees.toArrow()))
+    return held, None
+
+
+def _joined_passes(assigned: DataFrame, recruits: DataFrame, number: int, dimensions: int) -> list[DataFrame]:
+    """Run the passes from ``number`` on with the recruits kept as tables, and return those."""
+    stored = []
+    while True:
+        recruits = recruits.selectExpr(*POINT_COLUMNS, f"{number + len(stored)} AS added_round")
+        recruits, count = checkpoint_and_measure(recruits, "count(*)")
+        stored.append(recruits)
+        if not count:
+            return stored
+        reach = "nearest.squared_distance"
+        found = nearest_neighbours(assigned, recruits, 1, dimensions, reach=reach, point_count=count)
+        assigned = checkpoint(found.selectExpr(*POINT_COLUMNS, "least(nearest, get(neighbours, 0)) AS nearest"))
+        recruits = _nearest_enemies(assigned)
 
 
 def _nearest_by(points: DataFrame, group: str, distance: str) -> DataFrame:
-    nearest = f"min(struct({distance} AS distance, point_id, label, features)) AS chosen"
-    return points.groupBy(F.expr(group)).agg(F.expr(nearest)).select("chosen.*")
+    chosen = f"min(struct({distance} AS distance, point_id, label, features, nearest)) AS chosen"
+    return points.groupBy(F.expr(group)).agg(F.expr(chosen)).select("chosen.*").drop("distance")
 
 
 def _central_points(points: DataFrame, dimensions: int) -> tuple[DataFrame, int]:
     """The point nearest each label's mean, and the number of labels."""
     mean = sql.array(f"avg(features[{axis}])" for axis in range(dimensions))
-    means, labels = checkpoint_and_measure(points.groupBy("label").agg(F.expr(f"{mean} AS mean")))
+    means, labels = checkpoint_and_measure(points.groupBy("label").agg(F.expr(f"{mean} AS mean")), "count(*)")
     size_bytes = labels * (point_bytes(dimensions) + ENTRY_BYTES)
     beside_mean = look_up(points, [Lookup("label", "mean", means, size_bytes)], "point_id")
     distance = "aggregate(zip_with(features, mean, (x, m) -> (x - m) * (x - m)), 0D, (a, b) -> a + b)"

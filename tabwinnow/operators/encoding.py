@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabwinnow import limits
 from tabwinnow.functions import draws, sql
 from tabwinnow.layout import Layout
-from tabwinnow.operators.columns import explode_features, feature_name
+from tabwinnow.operators.columns import explode_features, feature_name, replace_columns
 from tabwinnow.operators.lookup import ENTRY_BYTES, Lookup, look_up
 from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 
@@ -44,7 +44,7 @@ def category_counts(table: DataFrame, layout: Layout) -> DataFrame:
 
 def build_dictionary(counts: DataFrame, orders: Sequence[str] = tuple(ORDERS)) -> DataFrame:
     """Add ``frequent_index``, ``rare_index`` or both to category counts."""
-    dictionary, size_bytes = checkpoint_and_measure(counts, CATEGORY_BYTES)
+    dictionary, size_bytes = checkpoint_and_measure(counts, f"coalesce(sum({CATEGORY_BYTES}), 0)")
     small = size_bytes <= limits.TASK_BYTES.of(counts.sparkSession)
     number = _number_small if small else _number_large
     for order in orders:
@@ -74,41 +74,47 @@ def _number_large(entries: DataFrame, order: list[Column | str], name: str) -> D
     return shifted.selectExpr(*entries.columns, f"CAST(place + shift AS DOUBLE) AS {name}")
 
 
-def index_categories(
-    table: DataFrame, layout: Layout, dictionary: DataFrame, order: str = "frequent"
-) -> tuple[DataFrame, Layout]:
-    """Replace each text feature, in place, by its index. Null and unseen texts become null."""
-    index = f"{order}_index"
-    short = f"{index} < {INLINE_CATEGORIES} AND octet_length(category) <= {INLINE_CATEGORY_BYTES}"
-    summaries = dictionary.groupBy("feature").agg(
-        F.expr("count(*) AS categories"),
-        F.expr(f"sum({CATEGORY_BYTES}) AS size_bytes"),
-        F.expr(f"sort_array(collect_list(IF({short}, struct({index}, category), NULL))).category AS head"),
-    )
-    summary_of = {summary.feature: summary for summary in summaries.collect()}
-    inlined, lookups = {}, []
-    for name in layout.texts:
-        summary = summary_of.get(name)
-        if summary is None:
-            inlined[name] = sql.double(None)
-        elif len(summary.head) == summary.categories:
-            pairs = ", ".join(f"{sql.text(category)}, {place}D" for place, category in enumerate(summary.head))
-            inlined[name] = f"map({pairs})[{sql.quote(name)}]"
-        else:
-            entries = dictionary.where(f"feature = {sql.text(name)}")
-            tallies = entries.selectExpr("category", "row_count") if table.isStreaming else None
-            lookups.append(Lookup(name, name, entries.selectExpr("category", index), summary.size_bytes, tallies))
-    columns = (
-        f"{inlined[name]} AS {sql.quote(name)}" if name in inlined else sql.quote(name)
-        for name in table.columns
-    )
-    return look_up(table.selectExpr(*columns), lookups, layout.key), replace(layout, texts=())
+class Indexer:
+    """Applies a dictionary in one of its orders.
+
+    It measures each feature's share of the dictionary, and fetches no more than its first few categories.
+    A feature that has no others is indexed by an expression, any other by a lookup.
+    """
+
+    def __init__(self, dictionary: DataFrame, order: str = "frequent"):
+        self.dictionary = dictionary
+        self.index = f"{order}_index"
+        short = f"{self.index} < {INLINE_CATEGORIES} AND octet_length(category) <= {INLINE_CATEGORY_BYTES}"
+        summaries = dictionary.groupBy("feature").agg(
+            F.expr("count(*) AS categories"),
+            F.expr(f"sum({CATEGORY_BYTES}) AS size_bytes"),
+            F.expr(f"sort_array(collect_list(IF({short}, struct({self.index}, category), NULL))).category AS head"),
+        )
+        self._summaries = {summary.feature: summary for summary in summaries.collect()}
+
+    def categories(self, feature: str) -> int:
+        return self._summaries[feature].categories if feature in self._summaries else 0
+
+    def apply(self, table: DataFrame, layout: Layout) -> tuple[DataFrame, Layout]:
+        """Replace each text feature, in place, by its index. Null and unseen texts become null."""
+        inlined, lookups = {}, []
+        for name in layout.texts:
+            summary = self._summaries.get(name)
+            if summary is None:
+                inlined[name] = sql.double(None)
+            elif len(summary.head) == summary.categories:
+                pairs = ", ".join(f"{sql.text(category)}, {place}D" for place, category in enumerate(summary.head))
+                inlined[name] = f"map({pairs})[{sql.quote(name)}]"
+            else:
+                own = self.dictionary.where(f"feature = {sql.text(name)}")
+                tallies = own.selectExpr("category", "row_count") if table.isStreaming else None
+                lookups.append(Lookup(name, name, own.selectExpr("category", self.index), summary.size_bytes, tallies))
+        return replace_columns(look_up(table, lookups, layout.key), inlined), replace(layout, texts=())
 
 
 def index_by_frequency(table: DataFrame, layout: Layout, order: str = "frequent") -> tuple[DataFrame, Layout]:
     """Index a table's text features by their frequencies in that same table."""
-    dictionary = build_dictionary(category_counts(table, layout), [order])
-    return index_categories(table, layout, dictionary, order)
+    return Indexer(build_dictionary(category_counts(table, layout), [order]), order).apply(table, layout)
 
 
 def index_keeping_originals(table: DataFrame, layout: Layout, order: str) -> tuple[DataFrame, Layout]:

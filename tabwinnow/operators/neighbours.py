@@ -16,10 +16,11 @@ from tabwinnow import limits
 from tabwinnow.functions import draws, numbers, sql
 from tabwinnow.kernels.geometry import KdTree
 from tabwinnow.kernels.point_index import PointIndex, as_lists, coordinates, search_once
-from tabwinnow.operators.points import point_bytes
+from tabwinnow.operators.points import POINT_COLUMNS, point_bytes
 from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 
 NEIGHBOUR_TYPE = "struct<squared_distance: double, point_id: bigint, label: double>"
+VISIT_SCHEMA = f"region int, point_id bigint, features array<double>, reach double, neighbours array<{NEIGHBOUR_TYPE}>"
 
 # The regions are drawn from a sample with this many points for each, which may take this much memory.
 SAMPLES_PER_REGION = 32
@@ -45,18 +46,18 @@ def nearest_neighbours(
     of no interest. Giving ``point_count`` saves counting.
     """
     count = points.count() if point_count is None else point_count
-    points = points.select("point_id", "label", "features")
+    points = points.selectExpr(POINT_COLUMNS)
     none = f"CAST(array() AS ARRAY<{NEIGHBOUR_TYPE}>)"
     if not count:
         return probes.selectExpr("*", f"{none} AS neighbours")
     if count * point_bytes(dimensions) <= limits.BROADCAST_BYTES.of(points.sparkSession):
-        return probes.withColumn("neighbours", neighbours_among(points.toArrow(), k, slack, reach))
+        return probes.withColumn("neighbours", _neighbours_among(points.toArrow(), k, slack, reach))
     regions = Regions(points, k, dimensions)
     found = regions.search(probes.selectExpr("point_id", "features", f"{reach} AS reach"), slack)
     return probes.join(found, "point_id", "left").withColumn("neighbours", F.expr(f"nvl(neighbours, {none})"))
 
 
-def neighbours_among(points: pa.Table, k: int, slack: float = 0.0, reach: str = numbers.INFINITY) -> Column:
+def _neighbours_among(points: pa.Table, k: int, slack: float = 0.0, reach: str = numbers.INFINITY) -> Column:
     """The neighbours of a row's ``features`` among points that were checked to be few enough to broadcast."""
     index = PointIndex(points)
 
@@ -79,32 +80,36 @@ class Regions:
         spark = points.sparkSession
         self.k = k
         self.shard_size = max(1, limits.TASK_BYTES.of(spark) // point_bytes(dimensions))
-        # Spark applies the limit on this rank before the shuffle as well as after it.
-        copy = "row_number() OVER (PARTITION BY features ORDER BY point_id) AS copy"
-        first_copies = points.selectExpr("*", copy).where(f"copy <= {k}").drop("copy")
-        members, count = checkpoint_and_measure(first_copies)
+        members, count = checkpoint_and_measure(first_copies(points, k), "count(*)")
         self.tree = self._grow_tree(members, count, SAMPLE_BYTES // point_bytes(dimensions))
-        self.members = self._with_home(members)
+        members = self._with_home(members)
 
-        corners = (sql.array(f"{bound}(features[{axis}])" for axis in range(dimensions)) for bound in ("min", "max"))
-        shards = f"CAST(ceil(count(*) / {self.shard_size}) AS INT)"
-        boxes = self.members.groupBy("region").agg(*map(F.expr, [shards, *corners]))
-        boxes = boxes.toDF("region", "shards", "low", "high").toArrow()
+        low, high = (sql.array(f"{end}(features[{axis}])" for axis in range(dimensions)) for end in ("min", "max"))
+        facts = [f"INT(ceil(count(*) / {self.shard_size})) AS shards", f"{low} AS low", f"{high} AS high"]
+        boxes = members.groupBy("region").agg(*map(F.expr, facts)).toArrow()
         self.tree.refit_boxes(boxes["region"].to_numpy(), coordinates(boxes["low"]).T, coordinates(boxes["high"]).T)
-        self.shards = spark.createDataFrame(boxes.select(["region", "shards"]))
+        # There are fewer regions than sampled points, so a row for each can be broadcast.
+        self.shards = F.broadcast(spark.createDataFrame(boxes.select(["region", "shards"])))
+        self.members = members.join(self.shards, "region").selectExpr("*", "pmod(hash(point_id), shards) AS shard")
 
     def search(self, probes: DataFrame, slack: float) -> DataFrame:
-        """The ``neighbours`` of each ``point_id`` that has any within its ``reach``.
+        """The ``neighbours`` that each ``point_id`` has within its ``reach``.
 
         A probe first searches one shard of its own region. What it finds there bounds its reach, and it
-        goes on to every other shard whose box lies within that bound.
+        goes on to every other shard whose region lies within that bound.
         """
-        first = checkpoint(self._visit(self._with_home(probes), "shard = 0", slack))
+        first = checkpoint(self._visit(self._with_home(probes).selectExpr("*", "0 AS shard"), slack))
         last = f"get(neighbours, {self.k - 1}).squared_distance"
-        bounded = first.selectExpr("point_id", "features", "region AS home", f"least(reach, {last}) AS reach", f"{last} AS last")
-        worthwhile = f"least(reach, last / {sql.double((1 + slack) ** 2)})"
-        visits = bounded.withColumn("region", F.explode_outer(self._regions_within(worthwhile))).drop("last")
-        further = self._visit(visits, "shard > 0 OR region != home", slack).where("size(neighbours) > 0")
+        worthwhile = self._regions_within(f"least(reach, {last} / {sql.double((1 + slack) ** 2)})")
+        visits = (
+            first.withColumnRenamed("region", "home")
+            .withColumn("region", F.explode_outer(worthwhile))
+            .join(self.shards, "region")
+            .selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+            .where("shard > 0 OR region != home")
+            .withColumn("reach", F.expr(f"least(reach, {last})"))
+        )
+        further = self._visit(visits, slack).where("size(neighbours) > 0")
         nearest = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k}) AS neighbours"
         return first.unionByName(further).groupBy("point_id").agg(F.expr(nearest))
 
@@ -139,31 +144,28 @@ class Regions:
 
         return regions_within("features", F.expr(reach))
 
-    def _visit(self, visits: DataFrame, which_shards: str, slack: float) -> DataFrame:
-        """Search the chosen shards of each visit's ``region``: one row of ``neighbours`` per shard."""
-        k = self.k
-        visits = checkpoint(visits)
-        slices = f"CAST(ceil(count(*) * {POINTS_PER_PROBE} / {self.shard_size}) AS INT) AS slices"
-        one_row_per_region = F.broadcast(visits.groupBy("region").agg(F.expr(slices)).join(self.shards, "region"))
-        task = ["region", "shard", "slice"]
-        asking = (
-            visits.join(one_row_per_region, "region")
-            .selectExpr("*", "explode(sequence(0, shards - 1)) AS shard", "pmod(hash(point_id), slices) AS slice")
-            .where(which_shards)
-            .select(*task, "point_id", "features", "reach")
-        )
-        answering = (
-            self.members.join(one_row_per_region, "region")
-            .selectExpr("*", "pmod(hash(point_id), shards) AS shard", "explode(sequence(0, slices - 1)) AS slice")
-            .select(*task, "point_id", "label", "features")
-        )
+    def _visit(self, visits: DataFrame, slack: float) -> DataFrame:
+        """Add to each visit of a probe to a ``region`` and ``shard`` the ``neighbours`` that it finds there."""
+        k, returned = self.k, ["region", "point_id", "features", "reach"]
+        visits = checkpoint(visits.selectExpr(*returned, "shard"))
+        slices = f"INT(ceil(count(*) / (max(shard) + 1) * {POINTS_PER_PROBE} / {self.shard_size})) AS slices"
+        one_row_per_region = F.broadcast(visits.groupBy("region").agg(F.expr(slices), F.expr("max(shard) AS last")))
+        asking = visits.join(one_row_per_region, "region").selectExpr("*", "pmod(hash(point_id), slices) AS slice")
+        visited = self.members.join(one_row_per_region, "region").where("shard <= last")
+        answering = visited.selectExpr(*POINT_COLUMNS, "region", "shard", "explode(sequence(0, slices - 1)) AS slice")
 
         def search_shard(probes: pa.Table, points: pa.Table) -> pa.Table:
             neighbours = search_once(points, probes["features"], probes["reach"], k, slack)
-            return probes.select(["region", "point_id", "features", "reach"]).append_column("neighbours", neighbours)
+            return probes.select(returned).append_column("neighbours", neighbours)
+
+        tasks = asking.groupBy("region", "shard", "slice").cogroup(answering.groupBy("region", "shard", "slice"))
+        return tasks.applyInArrow(search_shard, VISIT_SCHEMA)
+
 
-        schema = f"region int, point_id bigint, features array<double>, reach double, neighbours array<{NEIGHBOUR_TYPE}>"
-        return asking.groupBy(*task).cogroup(answering.groupBy(*task)).applyInArrow(search_shard, schema)
+def first_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, the ``k`` with the smallest ids. Spark applies this limit before the shuffle too."""
+    copy = "row_number() OVER (PARTITION BY features ORDER BY point_id) AS copy"
+    return points.selectExpr("*", copy).where(f"copy <= {k}").drop("copy")
 
 
 def majority_label(neighbours: str) -> str:
@@ -175,7 +177,7 @@ def majority_label(neighbours: str) -> str:
 def classify(probes: DataFrame, points: DataFrame, k: int, dimensions: int, slack: float = 0.0) -> DataFrame:
     """Predict each probe's label from its ``k`` nearest points. Without points there are no rows."""
     count = points.count()
-    found = nearest_neighbours(probes.limit(0) if not count else probes, points, k, dimensions, slack, point_count=count)
+    found = nearest_neighbours(probes if count else probes.limit(0), points, k, dimensions, slack, point_count=count)
     return found.selectExpr(
         "point_id",
         "neighbours.point_id AS neighbour_ids",

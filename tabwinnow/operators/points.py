@@ -1,12 +1,13 @@
-"""Labelled points: rows of ``point_id`` (a unique whole number), ``label`` and the array ``features``."""
+"""Making and checking labelled points; see :mod:`tabwinnow.sources.points`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tabwinnow.functions import numbers
 from tabwinnow.layout import Layout
 
+POINT_COLUMNS = ["point_id", "label", "features"]
+
 
 def point_bytes(dimensions: int) -> int:
     """The memory that a point takes, with its id, label and bookkeeping."""
@@ -24,30 +25,6 @@ def labeled_vectors(packed: DataFrame, layout: Layout) -> DataFrame:
     return complete.selectExpr(layout.key_sql, f"CAST({layout.label_sql} AS DOUBLE) AS label", "features")
 
 
-def as_points(table: DataFrame) -> DataFrame:
-    """Bring the three columns to their types. ``features`` may be a Spark ML vector."""
-    if not isinstance(table.schema["features"].dataType, ArrayType):
-        from pyspark.ml.functions import vector_to_array
-
-        table = table.withColumn("features", vector_to_array("features"))
-    return table.selectExpr(
-        "CAST(point_id AS BIGINT) AS point_id",
-        "CAST(label AS DOUBLE) + 0D AS label",
-        "CAST(features AS ARRAY<DOUBLE>) AS features",
-    )
-
-
-def is_usable(dimensions: int, labelled: bool = True) -> str:
-    """Whether a point has exactly ``dimensions`` finite features and, if required, a finite label."""
-    sound = f"size(features) = {dimensions} AND {numbers.all_finite('features')}"
-    return f"{sound} AND {numbers.is_finite('label')}" if labelled else sound
-
-
-def usable_points(points: DataFrame, dimensions: int, labelled: bool = True) -> DataFrame:
-    """The points between which distances are defined. Every other point operator expects only these."""
-    return as_points(points).where(is_usable(dimensions, labelled))
-
-
 def conflicting_points(points: DataFrame) -> DataFrame:
     """One row per vector that carries several labels, with the errors that no classifier can avoid on it."""
     per_label = points.groupBy("features", "label").agg(

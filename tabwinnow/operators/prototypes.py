@@ -14,11 +14,15 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabwinnow.functions import draws
+from tabwinnow.functions import draws, sql
 from tabwinnow.kernels import buckets
 from tabwinnow.kernels.geometry import NONE
 from tabwinnow.kernels.point_index import coordinates
+from tabwinnow.operators.columns import union_all
+from tabwinnow.operators.neighbours import recall_by_label
+from tabwinnow.operators.points import POINT_COLUMNS
 
 BUCKET_SIZE = 2000
 BUCKETS_PER_TASK = 100
@@ -42,7 +46,7 @@ def _reduce_buckets(
     cores = points.sparkSession.sparkContext.defaultParallelism
     tasks = min(count, max(cores, count // BUCKETS_PER_TASK))
     bucket = f"pmod({draws.keyed_hash(seed, 'bucket', 'point_id')}, {count}) AS bucket"
-    bucketed = points.selectExpr("point_id", "label", "features", bucket).repartition(tasks, "bucket")
+    bucketed = points.selectExpr(*POINT_COLUMNS, bucket).repartition(tasks, "bucket")
     schema = f"point_id bigint, label double, features array<double>, bucket bigint, {added_columns}"
 
     def reduce_bucket(table: pa.Table) -> pa.Table:
@@ -130,6 +134,35 @@ def hill_climb_grid(
     return _reduce_buckets(points, count, seed, select, "share double, iterations int")
 
 
+def subset_for(grid: DataFrame, share: float, iterations: int) -> DataFrame:
+    """The points of one setting in the result of :func:`hill_climb_grid`."""
+    return grid.where(f"share = {sql.double(share)} AND iterations = {iterations}").selectExpr(POINT_COLUMNS)
+
+
+def compare_subsets(grid: DataFrame, probes: DataFrame, dimensions: int, k: int = NEIGHBOURS) -> DataFrame:
+    """One row per setting of :func:`hill_climb_grid`, with its ``accuracy`` on labelled probes.
+
+    ``worst_recall`` shows whether a rare label pays for it. The most accurate setting is ``chosen``; among
+    equals, the one with the fewest prototypes and then the fewest iterations.
+    """
+    recalls = [
+        recall_by_label(probes, subset_for(grid, share, iterations), k, dimensions, size).selectExpr(
+            f"{sql.double(share)} AS share", f"{iterations} AS iterations", "*"
+        )
+        for share, iterations, size in grid.groupBy("share", "iterations").count().collect()
+    ]
+    totals = [
+        "max(set_size) AS prototypes",
+        "sum(probes) AS probes",
+        "sum(correct) AS correct",
+        "sum(correct) / sum(probes) AS accuracy",
+        "min(recall) AS worst_recall",
+    ]
+    trials = union_all(recalls).groupBy("share", "iterations").agg(*map(F.expr, totals))
+    place = "row_number() OVER (ORDER BY correct DESC, prototypes, iterations, share)"
+    return trials.selectExpr("*", f"{place} = 1 AS chosen")
+
+
 def condense_in_buckets(points: DataFrame, count: int, k: int = NEIGHBOURS, seed: int = SEED) -> DataFrame:
     """Condense each of ``count`` buckets under a vote of ``k``; see :mod:`tabwinnow.operators.condensing`.
 

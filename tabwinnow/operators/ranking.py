@@ -78,12 +78,14 @@ def weight_products(
     the cells above it whose weight did not converge.
     """
     fields = ("weight",) if cut is None else ("weight", "value")
-    arrays = (f"{sql.array(f'{sql.quote(name)}.{field}' for name in layout.features)} AS {field}s" for field in fields)
+    columns = [sql.quote(name) for name in layout.features]
+    # Naming each field keeps the scan from reading the others.
+    arrays = (f"{sql.array(f'{column}.{field}' for column in columns)} AS {field}" for field in fields)
+    rows = saved.selectExpr(f"{layout.label_sql} = 1 AS is_positive", *arrays)
     usable = (
-        saved.selectExpr(f"{layout.label_sql} = 1 AS is_positive", *arrays)
-        .selectExpr("*", "posexplode_outer(weights) AS (position, weight)")
+        explode_features(rows, f"arrays_zip({', '.join(fields)})", "is_positive")
+        .selectExpr("is_positive", "position", "value.*", "ln(value.weight) AS log_weight")
         .where(f"weight >= 0 AND weight < {numbers.INFINITY}")
-        .selectExpr("*", "ln(weight) AS log_weight")
     )
     sums = {
         "weight_count": "count(*)",
@@ -92,8 +94,8 @@ def weight_products(
         "positive_log_product": "sum(IF(is_positive, log_weight, 0))",
     }
     if cut is not None:
-        off_target = f"abs(weight - {sql.double(cut)} / values[position]) > {sql.double(cells.TOLERANCE)}"
-        sums["missed"] = f"count_if(IF(values[position] > {sql.double(cut)}, {off_target}, false))"
+        off_target = f"abs(weight - {sql.double(cut)} / value) > {sql.double(cells.TOLERANCE)}"
+        sums["missed"] = f"count_if(IF(value > {sql.double(cut)}, {off_target}, false))"
     product = f"""CASE
         WHEN zero_weights > 0 OR log_product < {LOG_UNDERFLOW} THEN 0D
         WHEN weight_count > 0 THEN exp(log_product) END"""
@@ -118,7 +120,7 @@ def rank_within(packed: DataFrame, layout: Layout, group: str, top: int = DEFAUL
     rows = filter_by_class(packed, layout, 0, 1).where(f"{column} IS NOT NULL")
     sums = weighting.value_sums(filter_by_class(rows, layout, 1), layout)
     cuts = sums.groupBy(column).agg(F.expr(f"max(value_sum) / {layout.width} AS cut")).where("cut > 0")
-    cuts, groups = checkpoint_and_measure(cuts)
+    cuts, groups = checkpoint_and_measure(cuts, "count(*)")
     rows = look_up(rows, [Lookup(group, "cut", cuts, groups * ENTRY_BYTES)], layout.key)
     return add_rank(log_products(rows.where("cut IS NOT NULL"), layout, column), top=top, within=column)
 

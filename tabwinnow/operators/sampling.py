@@ -116,6 +116,6 @@ def balance_within(table: DataFrame, layout: Layout, group: str, seed: int = DEF
     """Balance the classes within each value of ``group``, null included, and add its ``keep_fraction``."""
     positives, negatives = (f"count_if({layout.label_sql} = {value})" for value in (1, 0))
     fraction = f"IF({positives} < {negatives}, {positives} / {negatives}, 1D) AS keep_fraction"
-    fractions, groups = checkpoint_and_measure(table.groupBy(sql.quote(group)).agg(F.expr(fraction)))
+    fractions, groups = checkpoint_and_measure(table.groupBy(sql.quote(group)).agg(F.expr(fraction)), "count(*)")
     rows = look_up(table, [Lookup(group, "keep_fraction", fractions, groups * ENTRY_BYTES)], layout.key)
     return undersample(rows, layout, "keep_fraction", seed)

@@ -8,78 +8,103 @@
     range, and exists for continuity with tables that were prepared that way.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tabwinnow.errors import DataError
 from tabwinnow.functions import labels, numbers, sql
 from tabwinnow.layout import Layout
-from tabwinnow.operators.columns import binarize_label, pack
-from tabwinnow.operators.encoding import build_dictionary, category_counts, index_categories
-from tabwinnow.operators.statistics import Statistics, feature_ranges, number_ranges
+from tabwinnow.operators.columns import binarize_label, replace_columns
+from tabwinnow.operators.encoding import Indexer, build_dictionary, category_counts
+from tabwinnow.operators.statistics import number_ranges
+from tabwinnow.sources.names import check_names
 
-FORMULAS = {
-    "minmax": "IF({high} = {low}, 0D, (item - {low}) / ({high} - {low}))",
-    "shift": "IF({high} = 0, NULL, item - {low} / {high} - {low})",
-}
+FORMULAS = ("minmax", "shift")
+
+# A feature's minimum and maximum, or None twice if it had no values.
+Bounds = tuple[float, float] | tuple[None, None]
 
 
 @dataclass(frozen=True)
 class Fit:
-    """What normalising learns from a table: the ``dictionary`` of its texts and all features' ``ranges``."""
+    """What normalising learns from a table: the indexes of its texts and the ``bounds`` of every feature."""
 
-    dictionary: DataFrame
-    ranges: DataFrame
+    indexer: Indexer
+    bounds: Mapping[str, Bounds]
 
     @classmethod
-    def of(cls, table: DataFrame, layout: Layout) -> "Fit":
-        dictionary = build_dictionary(category_counts(table, layout), ["frequent"])
-        return cls(dictionary, feature_ranges(Statistics(number_ranges(table, layout), dictionary), layout))
+    def of(cls, table: DataFrame, layout: Layout, number_bounds: Mapping[str, Bounds] | None = None) -> "Fit":
+        """Fit on a table. Giving the bounds of its numeric features saves a pass over them."""
+        indexer = Indexer(build_dictionary(category_counts(table, layout), ["frequent"]))
+        known = _bounds_in(number_ranges(table, layout)) if number_bounds is None else number_bounds
+        bounds = {name: known.get(name, (None, None)) for name in layout.numbers}
+        for name in layout.texts:
+            categories = indexer.categories(name)
+            bounds[name] = (0.0, categories - 1.0) if categories else (None, None)
+        return cls(indexer, bounds)
 
+    @classmethod
+    def from_tables(cls, dictionary: DataFrame, ranges: DataFrame) -> "Fit":
+        return cls(Indexer(dictionary), _bounds_in(ranges))
 
-def rescale(packed: DataFrame, layout: Layout, ranges: DataFrame, formula: str = "minmax") -> DataFrame:
-    """Rescale packed ``features``, and count those that are ``out_of_range``.
 
-    A value that is not finite, or whose feature has no range, becomes null.
-    """
-    if formula not in FORMULAS:
-        raise ValueError(f"the formula must be one of {tuple(FORMULAS)}, not {formula!r}")
-    range_of = {row.feature: row for row in ranges.select("feature", "min_value", "max_value").collect()}
-    if unknown := [name for name in layout.features if name not in range_of]:
+def _bounds_in(ranges: DataFrame) -> dict[str, Bounds]:
+    one_row_per_feature = ranges.selectExpr("feature", "min_value", "max_value").collect()
+    return {feature: (low, high) for feature, low, high in one_row_per_feature}
+
+
+def _rescaled(value: str, bounds: Bounds, formula: str) -> str:
+    low, high = bounds
+    if low is None or (formula == "shift" and high == 0):
+        return sql.double(None)
+    if formula == "shift":
+        return f"{value} - {sql.double(low / high)} - {sql.double(low)}"
+    if low == high:
+        return f"IF({value} IS NULL, NULL, 0D)"
+    return f"({value} - {sql.double(low)}) / {sql.double(high - low)}"
+
+
+def _finite_values(table: DataFrame, layout: Layout, bounds: Mapping[str, Bounds]) -> dict[str, str]:
+    """Each feature as a double that is finite or null."""
+    if unknown := [name for name in layout.features if name not in bounds]:
         raise DataError(f"the features {unknown} were not among those fitted")
-    low, high = (
-        sql.array(sql.double(range_of[name][bound]) for name in layout.features) + "[position]"
-        for bound in ("min_value", "max_value")
-    )
-    usable = numbers.is_finite("item")
-    scaled = f"IF({usable}, {FORMULAS[formula].format(low=low, high=high)}, NULL)"
-    outside = f"(item < {low} OR item > {high}) AND {usable}"
-    return packed.selectExpr(
-        *layout.around(f"transform(features, (item, position) -> {scaled}) AS features"),
-        f"size(filter(features, (item, position) -> {outside})) AS out_of_range",
-    )
+    floating = {name for name, column_type in table.dtypes if column_type in ("float", "double")}
+    doubles = {name: f"DOUBLE({sql.quote(name)})" for name in layout.features}
+    return {name: numbers.finite(value) if name in floating else value for name, value in doubles.items()}
 
 
-def normalize_with_drift(
-    table: DataFrame, layout: Layout, fit: Fit, formula: str = "minmax", negative: str = labels.NEGATIVE
-) -> DataFrame:
-    """Like :func:`normalize`, and count each row's ``unseen`` texts and ``out_of_range`` numbers."""
-    missing_texts = " + ".join(["0", *(f"INT({sql.quote(name)} IS NULL)" for name in layout.texts)])
-    before, after = (sql.unused_name(name, table.columns) for name in ("missing_before", "missing_after"))
-    counted = table.selectExpr("*", f"{missing_texts} AS {before}")
-    indexed, numeric = index_categories(counted, layout, fit.dictionary)
-    numeric = replace(numeric, carry=(*layout.carry, before, after))
-    packed = pack(indexed.selectExpr("*", f"{missing_texts} AS {after}"), numeric)
-    scaled = rescale(packed, numeric, fit.ranges, formula)
-    rows = scaled.selectExpr(*layout.around("features", f"{after} - {before} AS unseen", "out_of_range"))
-    return binarize_label(rows, layout, negative)
+def rescale(table: DataFrame, layout: Layout, bounds: Mapping[str, Bounds], formula: str = "minmax") -> DataFrame:
+    """Rescale numeric features in place. A value that is not finite, or has no bounds, becomes null."""
+    if formula not in FORMULAS:
+        raise ValueError(f"the formula must be one of {FORMULAS}, not {formula!r}")
+    values = _finite_values(table, layout, bounds)
+    return replace_columns(table, {name: _rescaled(value, bounds[name], formula) for name, value in values.items()})
 
 
 def normalize(
     table: DataFrame, layout: Layout, fit: Fit, formula: str = "minmax", negative: str = labels.NEGATIVE
+) -> tuple[DataFrame, Layout]:
+    """Index the texts, rescale all features and turn the label into 0 or 1."""
+    indexed, numeric = fit.indexer.apply(binarize_label(table, layout, negative), layout)
+    return rescale(indexed, numeric, fit.bounds, formula), numeric
+
+
+def normalize_with_drift(
+    table: DataFrame, layout: Layout, fit: Fit, formula: str = "minmax", negative: str = labels.NEGATIVE
 ) -> DataFrame:
-    """Index texts, rescale all features into the array ``features`` and turn the label into 0 or 1."""
-    indexed, numeric = index_categories(table, layout, fit.dictionary)
-    scaled = rescale(pack(indexed, numeric), numeric, fit.ranges, formula)
-    return binarize_label(scaled.drop("out_of_range"), layout, negative)
+    """Like :func:`normalize`, and count each row's ``unseen`` texts and ``out_of_range`` numbers."""
+    check_names([*table.columns, "unseen", "out_of_range"])
+
+    def count(conditions: list[str]) -> str:
+        return f"size(array_remove({sql.array(['false', *(f'({each}) IS TRUE' for each in conditions)])}, false))"
+
+    values = _finite_values(table, layout.narrow(layout.numbers), fit.bounds)
+    ends = {name: [sql.double(bound) for bound in fit.bounds[name]] for name in values}
+    outside = count([f"{value} < {ends[name][0]} OR {value} > {ends[name][1]}" for name, value in values.items()])
+    # A text is unseen if it is there before indexing and gone after it.
+    texts = count([f"{sql.quote(name)} IS NOT NULL" for name in layout.texts])
+    counted = table.selectExpr("*", f"{texts} AS unseen", f"{outside} AS out_of_range")
+    indexed, numeric = fit.indexer.apply(binarize_label(counted, layout, negative), layout)
+    return rescale(replace_columns(indexed, {"unseen": f"unseen - {texts}"}), numeric, fit.bounds, formula)

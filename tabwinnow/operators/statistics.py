@@ -68,7 +68,7 @@ def describe_features(statistics: Statistics, layout: Layout) -> DataFrame:
         F.expr("count(*) AS categories"),
         F.expr("min(struct(-row_count, category)).category AS top_category"),
     )
-    parts = feature_list(texts.sparkSession, layout.features).coalesce(1)
+    parts = feature_list(texts.sparkSession, layout.features)
     for part in (statistics.ranges, texts):
         parts = parts.unionByName(part, allowMissingColumns=True)
     is_text = f"array_contains(CAST({sql.array(map(sql.text, layout.texts))} AS ARRAY<STRING>), feature)"

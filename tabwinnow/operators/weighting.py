@@ -12,6 +12,7 @@ from tabwinnow.functions import cells, draws, numbers, sql
 from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.layout import Layout
 from tabwinnow.operators.columns import explode_features, feature_name, filter_by_class
+from tabwinnow.sources.workspace import checkpoint_and_measure
 
 # The row sums by which rows can be admitted to setting the cut.
 GATES = ("value_sum", "weighted_sum")
@@ -128,6 +129,15 @@ def find_cut(packed: DataFrame, layout: Layout) -> float | None:
     return collect_cut(value_sums(filter_by_class(packed, layout, 1), layout), layout)
 
 
+def checkpoint_with_cut(balanced: DataFrame, layout: Layout) -> tuple[DataFrame, float | None, int]:
+    """Keep packed, balanced rows for later passes, and find their cut and their number on the way.
+
+    They are a small part of their table, so this saves a second full scan.
+    """
+    top_sum = f"max(IF({layout.label_sql} = 1, {numbers.total('features')}, NULL))"
+    return checkpoint_and_measure(balanced, f"IF({top_sum} > 0, {top_sum} / {layout.width}, NULL)", "count(*)")
+
+
 def require_cut(cut: float | None) -> float:
     if cut is None:
         raise DataError("there is no cut: no positive row has all its features and a score above 0")

@@ -43,7 +43,7 @@ def raw_to_ranking(
 
     def normalized():
         fit = scaling.Fit.of(raw, layout)
-        return unpack(scaling.normalize(spread(raw, layout.key), layout, fit, formula, negative), layout)
+        return scaling.normalize(spread(raw, layout.key), layout, fit, formula, negative)[0]
 
     scaled = job.stage("normalized", normalized)
     return job.finish(**weigh_and_rank(job, scaled, replace(layout, texts=()), **settings))
@@ -75,12 +75,12 @@ def raw_to_reduced_table(
 
     def typed():
         distinct = lines.read(spark).distinct() if lines.archived else lines.read(spark)
-        return parse_named_lines(distinct, with_label(names.read(spark), label), separator, label)[0]
+        return parse_named_lines(distinct, with_label(names.read(spark), label), separator, label).table
 
     def balanced():
         counts = ClassCounts.of(binarize_label(raw, layout, negative), layout).require_both()
-        normalized = scaling.normalize(raw, layout, fit, negative=negative)
-        return unpack(undersample(normalized, layout, counts.keep_fraction, seed), layout)
+        normalized = scaling.normalize(raw, layout, scaling.Fit.from_tables(*fitted), negative=negative)
+        return undersample(*normalized, counts.keep_fraction, seed)
 
     def reduced():
         vectors = points.labeled_vectors(pack(narrow, kept), kept).toDF("point_id", "label", "features")
@@ -90,7 +90,7 @@ def raw_to_reduced_table(
 
     raw = job.stage("typed", typed)
     layout = Layout.of(raw, raw.columns[0], label)
-    fit = store_fit(job, raw, layout)
+    fitted = store_fit(job, raw, layout)
     narrow, kept = keep_top_features(job, job.stage("balanced", balanced), replace(layout, texts=()), top)
     if not kept.features:
         weighting.require_cut(None)

@@ -28,7 +28,7 @@ def ingest(
     """
     job = Job(spark, output, "ingest", lines=lines, names=names, separator=separator, label=label)
     columns = with_label(names.read(spark), label)
-    job.stage("typed", lambda: delimited.parse_named_lines(lines.read(spark), columns, separator, label)[0])
+    job.stage("typed", lambda: delimited.parse_named_lines(lines.read(spark), columns, separator, label).table)
     return job.finish()
 
 
@@ -37,7 +37,7 @@ def load_delimited(
 ) -> JobResult:
     """Store files that each start with a header as one table, ``typed``, under the header's own names."""
     job = Job(spark, output, "load_delimited", lines=lines, separator=separator, label=label)
-    job.stage("typed", lambda: delimited.parse_headed_lines(*lines.read_headed(spark), separator, label)[0])
+    job.stage("typed", lambda: delimited.parse_headed_lines(*lines.read_headed(spark), separator, label).table)
     return job.finish()
 
 

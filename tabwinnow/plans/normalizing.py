@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwinnow.functions.labels import NEGATIVE
 from tabwinnow.layout import Layout
 from tabwinnow.operators import scaling
-from tabwinnow.operators.columns import unpack
 from tabwinnow.operators.encoding import build_dictionary, category_counts
 from tabwinnow.operators.scaling import Fit
 from tabwinnow.operators.statistics import Statistics, feature_ranges
@@ -40,8 +39,9 @@ def normalize_files(
     job = Job(spark, output, "normalize_files", lines=lines, names=names, **settings)
 
     def normalized():
-        table, layout = parse_named_lines(lines.read(spark), names.read(spark), separator, label)
-        return unpack(scaling.normalize(table, layout, Fit.of(table, layout), formula, negative), layout)
+        table, layout, columns = parse_named_lines(lines.read(spark), names.read(spark), separator, label, bounds=True)
+        fit = Fit.of(table, layout, {name: (column.min_value, column.max_value) for name, column in columns.items()})
+        return scaling.normalize(table, layout, fit, formula, negative)[0]
 
     job.stage("normalized", normalized)
     return job.finish()
@@ -69,17 +69,17 @@ def fit_scale(spark: SparkSession, source: TableSource, output: str) -> JobResul
     return job.finish()
 
 
-def store_fit(job: Job, table: DataFrame, layout: Layout) -> Fit:
+def store_fit(job: Job, table: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """Run the stages ``dictionary`` and ``ranges`` of a job, and return both."""
     statistics = Statistics.of(table, layout)
     dictionary = job.stage("dictionary", lambda: build_dictionary(statistics.categories, ["frequent"]))
-    ranges = job.stage("ranges", lambda: feature_ranges(Statistics(statistics.ranges, dictionary), layout))
-    return Fit(dictionary, ranges)
+    return dictionary, job.stage("ranges", lambda: feature_ranges(Statistics(statistics.ranges, dictionary), layout))
 
 
-def load_fit(spark: SparkSession, path: str) -> Fit:
-    """The fit that :func:`fit_scale` stored in a folder."""
+def read_fit(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The dictionary and the ranges that :func:`fit_scale` stored in a folder."""
     folder = Folder(spark, path)
-    return Fit(folder.read_table("dictionary", DICTIONARY_SCHEMA), folder.read_table("ranges", RANGES_SCHEMA))
+    return folder.read_table("dictionary", DICTIONARY_SCHEMA), folder.read_table("ranges", RANGES_SCHEMA)
 
 
 def apply_scale(
@@ -99,8 +99,8 @@ def apply_scale(
 
     def normalized():
         table, layout = source.read(spark)
-        fit = load_fit(spark, fitted)
-        return unpack(scaling.normalize_with_drift(spread(table, layout.key), layout, fit, formula, negative), layout)
+        fit = Fit.from_tables(*read_fit(spark, fitted))
+        return scaling.normalize_with_drift(spread(table, layout.key), layout, fit, formula, negative)
 
     job.stage("normalized", normalized)
     return job.finish()

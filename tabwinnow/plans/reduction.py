@@ -1,25 +1,20 @@
 """Jobs that shrink a table to its best features or to representative rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabwinnow.errors import DataError
 from tabwinnow.functions import numbers, sql
 from tabwinnow.layout import Layout
 from tabwinnow.operators import condensing, points, prototypes, ranking
-from tabwinnow.operators.columns import filter_by_class, pack, union_all, unpack
-from tabwinnow.operators.neighbours import recall_by_label
+from tabwinnow.operators.columns import filter_by_class, pack, replace_columns
+from tabwinnow.operators.points import POINT_COLUMNS
 from tabwinnow.operators.ranking import DEFAULT_TOP
 from tabwinnow.plans.job import Job, JobResult
+from tabwinnow.sources.points import PointSource
 from tabwinnow.sources.tables import TableSource, spread
-from tabwinnow.sources.workspace import checkpoint
 
-POINT_COLUMNS = ["point_id", "label", "features"]
 
-
-def project_top_features(
-    spark: SparkSession, source: TableSource, output: str, *, top: int = DEFAULT_TOP
-) -> JobResult:
+def project_top_features(spark: SparkSession, source: TableSource, output: str, *, top: int = DEFAULT_TOP) -> JobResult:
     """Store a scaled table's ``top`` features as ``selected``, and its rows with only those as ``narrow``.
 
     Rows of a class other than 0 or 1 are left out. A table that sets no cut gives two empty tables.
@@ -32,15 +27,14 @@ def project_top_features(
 def keep_top_features(job: Job, table: DataFrame, layout: Layout, top: int) -> tuple[DataFrame, Layout]:
     """Run the stages ``selected`` and ``narrow`` of a job, and return the latter."""
 
-    def selected():
+    def selected() -> DataFrame:
         ranked = ranking.rank_features(pack(table, layout), layout, top)
-        return ranked.where("selected").select("feature", "position", "cut", "log_product", "rank")
+        return ranked.where("selected").selectExpr("feature", "position", "cut", "log_product", "rank")
 
-    def narrow():
-        if not kept.features:
-            return table.selectExpr(*layout.around()).limit(0)
-        rows = pack(filter_by_class(table, layout, 0, 1), kept)
-        return unpack(rows.withColumn("features", F.expr(numbers.finite_elements("features"))), kept)
+    def narrow() -> DataFrame:
+        columns = (f"{numbers.finite(f'DOUBLE({column})')} AS {column}" for column in map(sql.quote, kept.features))
+        rows = filter_by_class(table, layout, 0, 1).selectExpr(*layout.around(*columns))
+        return rows if kept.features else rows.limit(0)
 
     kept = layout.narrow(row.feature for row in job.stage("selected", selected).collect())
     return job.stage("narrow", narrow), kept
@@ -55,23 +49,11 @@ def make_vectors(spark: SparkSession, source: TableSource, output: str) -> JobRe
     return job.finish(vectors=stored, left_out=table.count() - stored)
 
 
-def read_points(spark: SparkSession, path: str, key: str = "point_id") -> DataFrame:
-    """A Parquet table of ``label`` and ``features`` whose ids are in the column ``key``."""
-    return points.as_points(spark.read.parquet(path).withColumnRenamed(key, "point_id"))
-
-
-def _count_usable(table: DataFrame, dimensions: int) -> dict:
-    counts = table.selectExpr(f"count_if({points.is_usable(dimensions)}) AS used", "count(*) AS total").collect()[0]
-    return {"used": counts.used, "left_out": counts.total - counts.used}
-
-
 def select_prototypes(
     spark: SparkSession,
-    source: str,
-    dimensions: int,
+    source: PointSource,
     output: str,
     *,
-    key: str = "point_id",
     share: float = prototypes.SHARE,
     iterations: int = prototypes.ITERATIONS,
     neighbours: int = prototypes.NEIGHBOURS,
@@ -80,66 +62,56 @@ def select_prototypes(
 ) -> JobResult:
     """Shrink labelled vectors to a ``share`` of their rows, stored as ``prototypes``, by hill climbing.
 
-    ``climb`` records what happened to every usable point. Unusable points are left out and counted.
+    ``outcomes`` records what happened to every usable point. Unusable points are left out and counted.
     """
     settings = {"share": share, "iterations": iterations, "k": neighbours, "seed": seed}
-    inputs = {"source": source, "dimensions": dimensions, "key": key, "bucket_size": bucket_size}
-    job = Job(spark, output, "select_prototypes", **inputs, **settings)
-    table = read_points(spark, source, key)
-    counts = _count_usable(table, dimensions)
-    buckets = prototypes.bucket_count(counts["used"], bucket_size)
-    usable = points.usable_points(table, dimensions)
-    only_selected = F.expr("IF(selected, features, NULL)")
-    climb = job.stage(
-        "climb", lambda: prototypes.hill_climb(usable, buckets, **settings).withColumn("features", only_selected)
-    )
-    job.stage("prototypes", lambda: climb.where("selected").select(POINT_COLUMNS))
-    return job.finish(**counts, buckets=buckets)
-
-
-def condense(spark: SparkSession, source: str, dimensions: int, output: str, *, key: str = "point_id") -> JobResult:
-    """Store as ``prototypes`` a subset of labelled vectors that still classifies all of them right."""
-    job = Job(spark, output, "condense", source=source, dimensions=dimensions, key=key)
-    usable = points.usable_points(read_points(spark, source, key), dimensions)
-    job.stage("prototypes", lambda: condensing.condense(spread(usable, "point_id"), dimensions))
-    return job.finish()
+    job = Job(spark, output, "select_prototypes", source=source, bucket_size=bucket_size, **settings)
+    usable, used, left_out = source.read_counted(spark)
+    buckets = prototypes.bucket_count(used, bucket_size)
+    _store_outcomes(job, prototypes.hill_climb(usable, buckets, **settings), "selected")
+    return job.finish(used=used, left_out=left_out, buckets=buckets)
 
 
 def condense_in_buckets(
     spark: SparkSession,
-    source: str,
-    dimensions: int,
+    source: PointSource,
     output: str,
     *,
-    key: str = "point_id",
     neighbours: int = prototypes.NEIGHBOURS,
     bucket_size: int = prototypes.BUCKET_SIZE,
     seed: int = prototypes.SEED,
 ) -> JobResult:
     """Condense random buckets of labelled vectors in one pass, and store all survivors as ``prototypes``.
 
-    ``buckets`` records what happened to every usable point.
+    ``outcomes`` records what happened to every usable point. Unusable points are left out and counted.
     """
-    settings = {"dimensions": dimensions, "key": key, "k": neighbours, "bucket_size": bucket_size, "seed": seed}
-    job = Job(spark, output, "condense_in_buckets", source=source, **settings)
-    table = read_points(spark, source, key)
-    counts = _count_usable(table, dimensions)
-    buckets = prototypes.bucket_count(counts["used"], bucket_size)
-    condensed = prototypes.condense_in_buckets(points.usable_points(table, dimensions), buckets, neighbours, seed)
-    only_added = F.expr("IF(added_round IS NULL, NULL, features)")
-    record = job.stage("buckets", lambda: condensed.withColumn("features", only_added))
-    job.stage("prototypes", lambda: record.where("added_round IS NOT NULL").select(POINT_COLUMNS))
-    return job.finish(**counts, buckets=buckets)
+    job = Job(spark, output, "condense_in_buckets", source=source, k=neighbours, bucket_size=bucket_size, seed=seed)
+    usable, used, left_out = source.read_counted(spark)
+    buckets = prototypes.bucket_count(used, bucket_size)
+    _store_outcomes(job, prototypes.condense_in_buckets(usable, buckets, neighbours, seed), "added_round IS NOT NULL")
+    return job.finish(used=used, left_out=left_out, buckets=buckets)
+
+
+def _store_outcomes(job: Job, outcomes: DataFrame, is_prototype: str) -> None:
+    """Store the outcomes, with features only for prototypes, and take the prototypes from that table."""
+    slim = replace_columns(outcomes, {"features": f"IF({is_prototype}, features, NULL)"})
+    stored = job.stage("outcomes", lambda: slim)
+    job.stage("prototypes", lambda: stored.where(is_prototype).selectExpr(POINT_COLUMNS))
+
+
+def condense(spark: SparkSession, source: PointSource, output: str) -> JobResult:
+    """Store as ``prototypes`` a subset of labelled vectors that still classifies all of them right."""
+    job = Job(spark, output, "condense", source=source)
+    job.stage("prototypes", lambda: condensing.condense(spread(source.read(spark), "point_id"), source.dimensions))
+    return job.finish()
 
 
 def tune_prototypes(
     spark: SparkSession,
-    source: str,
-    held_out: str,
-    dimensions: int,
+    source: PointSource,
+    held_out: PointSource,
     output: str,
     *,
-    key: str = "point_id",
     shares: tuple[float, ...] = (0.05, 0.15, 0.3),
     iterations: tuple[int, ...] = (5, 200),
     neighbours: int = prototypes.NEIGHBOURS,
@@ -147,37 +119,16 @@ def tune_prototypes(
 ) -> JobResult:
     """Hill-climb with every pairing of ``shares`` and ``iterations``, and keep the best as ``prototypes``.
 
-    ``trials`` has the accuracy of each on held-out points. Among equally accurate ones, the one with the
-    fewest prototypes and then the fewest iterations is ``chosen``.
+    ``subsets`` has the points that each setting selects, and ``trials`` its accuracy on held-out points.
     """
-    settings = {"key": key, "shares": shares, "iterations": iterations, "k": neighbours, "seed": seed}
-    job = Job(spark, output, "tune_prototypes", source=source, held_out=held_out, dimensions=dimensions, **settings)
-    usable, probes = (points.usable_points(read_points(spark, path, key), dimensions) for path in (source, held_out))
-    count = usable.count()
-    if not count or probes.isEmpty():
-        raise DataError("tuning needs usable points both to select from and to test on")
-    buckets = prototypes.bucket_count(count)
-    subsets = checkpoint(prototypes.hill_climb_grid(usable, buckets, shares, iterations, neighbours, seed))
-
-    def subset(share: float, climbed: int) -> DataFrame:
-        return subsets.where(f"share = {sql.double(share)} AND iterations = {climbed}").select(POINT_COLUMNS)
-
-    def trial(share: float, climbed: int, size: int) -> DataFrame:
-        recalls = recall_by_label(probes, subset(share, climbed), neighbours, dimensions, size)
-        return recalls.selectExpr(f"{sql.double(share)} AS share", f"{climbed} AS iterations", "*")
-
-    def trials():
-        sizes = subsets.groupBy("share", "iterations").count().collect()
-        totals = union_all([trial(*setting) for setting in sizes]).groupBy("share", "iterations").agg(
-            F.expr("max(set_size) AS prototypes"),
-            F.expr("sum(probes) AS probes"),
-            F.expr("sum(correct) AS correct"),
-            F.expr("sum(correct) / sum(probes) AS accuracy"),
-            F.expr("min(recall) AS worst_recall"),
-        )
-        order = "correct DESC, prototypes, iterations, share"
-        return totals.selectExpr("*", f"row_number() OVER (ORDER BY {order}) = 1 AS chosen")
-
-    best = job.stage("trials", trials).where("chosen").collect()[0]
-    job.stage("prototypes", lambda: subset(best.share, best.iterations))
+    settings = {"shares": shares, "iterations": iterations, "k": neighbours, "seed": seed}
+    job = Job(spark, output, "tune_prototypes", source=source, held_out=held_out, **settings)
+    (usable, used, _), probes = source.read_counted(spark), held_out.read_probes(spark)
+    if not used or source.dimensions != held_out.dimensions or probes.isEmpty():
+        raise DataError("tuning needs usable points of one length both to select from and to test on")
+    grid = prototypes.hill_climb_grid(usable, prototypes.bucket_count(used), shares, iterations, neighbours, seed)
+    subsets = job.stage("subsets", lambda: grid)
+    trials = job.stage("trials", lambda: prototypes.compare_subsets(subsets, probes, source.dimensions, neighbours))
+    best = trials.where("chosen").collect()[0]
+    job.stage("prototypes", lambda: prototypes.subset_for(subsets, best.share, best.iterations))
     return job.finish(share=best.share, iterations=best.iterations, accuracy=best.accuracy)

@@ -18,7 +18,6 @@ from tabwinnow.sources.delimited import parse_headed_lines
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.snapshots import Snapshots
 from tabwinnow.sources.tables import TableSource, spread
-from tabwinnow.sources.workspace import checkpoint
 
 # Random weights never repeat, so building a Parquet dictionary for each cell field is wasted work.
 CELL_TABLE_OPTIONS = {"parquet.enable.dictionary": "false"}
@@ -54,19 +53,22 @@ def weigh_and_rank(
         raise ValueError(f"the {rule} rule has no limit to jump to; give a number of steps")
     balanced = None
 
-    def balanced_rows(counts: ClassCounts) -> DataFrame:
-        return undersample(pack(table, layout), layout, counts.keep_fraction, seed)
+    def balanced_rows(keep_fraction: float) -> DataFrame:
+        return undersample(pack(table, layout), layout, keep_fraction, seed)
 
     def find_cut() -> dict:
         nonlocal balanced
         counts = ClassCounts.of(table, layout).require_both()
-        # The balanced rows are a small part of the table. Keeping them saves a second full scan.
-        balanced = checkpoint(balanced_rows(counts))
-        cut = weighting.require_cut(weighting.find_cut(balanced, layout))
-        return {"cut": cut, "input": counts, "kept": ClassCounts.of(balanced, layout)}
+        balanced, cut, kept = weighting.checkpoint_with_cut(balanced_rows(counts.keep_fraction), layout)
+        return {
+            "cut": weighting.require_cut(cut),
+            "keep_fraction": counts.keep_fraction,
+            "positives": counts.positives,
+            "negatives": kept - counts.positives,
+        }
 
     def weighted() -> DataFrame:
-        rows = balanced or balanced_rows(ClassCounts(*found["input"]))
+        rows = balanced or balanced_rows(found["keep_fraction"])
         if steps is None:
             cells = weighting.converged_cells(weighting.with_cut(rows, found["cut"]), layout)
         else:
@@ -80,8 +82,7 @@ def weigh_and_rank(
     # Lagged weights can miss their targets. They then differ by chance, so no two features tie.
     how = {"order": "log_product", "cut": found["cut"]} if rule == "lagged" else {}
     ranked = job.stage("ranking", lambda: ranking.weight_products(stored, layout, top, **how))
-    positives, negatives = found["kept"]
-    return {"cut": found["cut"], "positives": positives, "negatives": negatives, "selected": _products(ranked)}
+    return {**found, "selected": _products(ranked)}
 
 
 def _products(ranked: DataFrame) -> list[dict]:
@@ -110,7 +111,7 @@ def weigh_mixed_files(
     """
     settings = {"rule": rule, "gate": gate, "accumulate": accumulate, "steps": steps, "seed": seed}
     job = Job(spark, output, "weigh_mixed_files", lines=lines, separator=separator, label=label, **settings)
-    typed = job.stage("typed", lambda: parse_headed_lines(*lines.read_headed(spark), separator, label)[0])
+    typed = job.stage("typed", lambda: parse_headed_lines(*lines.read_headed(spark), separator, label).table)
     named = Layout.of(typed, typed.columns[0], label)
     indexed, numeric = index_keeping_originals(spread(typed, named.key), named, "rare")
 
@@ -184,6 +185,7 @@ def resume_search(
         advanced = search.search_weights(state, layout, cut, "sequential", run, seed, steps_done=done)
         done += run
         state = progress.add({"cells": advanced}, steps_done=done).table("cells")
-    job.stage("weighted", lambda: unpack(state.drop("restarted"), layout, "cells").selectExpr(*map(sql.quote, saved.columns)))
+    finished = unpack(state.drop("restarted"), layout, "cells")
+    job.stage("weighted", lambda: finished.selectExpr(*map(sql.quote, saved.columns)), options=CELL_TABLE_OPTIONS)
     result = job.finish(steps_done=done)
     return JobResult({**result.tables, "progress": state}, result.report)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwinnow.layout import Layout
 from tabwinnow.operators.columns import pack
-from tabwinnow.operators.points import usable_points
 from tabwinnow.operators.weighting import pack_cells
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.names import NamesSource
+from tabwinnow.sources.points import PointSource
 from tabwinnow.sources.tables import TableSource
 
 # The cut at which the search in weighted_pairs was aiming.
@@ -79,6 +79,14 @@ def mixed_lines(sf_dir: str) -> LineSource:
     return LineSource(table_path(sf_dir, "mixed_lines"), archived=True)
 
 
+def labeled_points(sf_dir: str) -> PointSource:
+    return PointSource(table_path(sf_dir, "labeled_points"), POINT_DIMENSIONS)
+
+
+def probe_points(sf_dir: str) -> PointSource:
+    return PointSource(table_path(sf_dir, "probe_points"), POINT_DIMENSIONS)
+
+
 def column_names(sf_dir: str) -> NamesSource:
     """The names file that lists the features and the label."""
     return NamesSource(table_path(sf_dir, "name_files"), "columns.txt")
@@ -97,11 +105,3 @@ def packed_scaled_pairs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, La
 def saved_cells(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Layout]:
     table, layout = weighted_pairs(sf_dir).read(spark)
     return pack_cells(table, layout), layout
-
-
-def training_points(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return usable_points(spark.read.parquet(table_path(sf_dir, "labeled_points")), POINT_DIMENSIONS)
-
-
-def probe_points(spark: SparkSession, sf_dir: str, labelled: bool) -> DataFrame:
-    return usable_points(spark.read.parquet(table_path(sf_dir, "probe_points")), POINT_DIMENSIONS, labelled)

@@ -26,7 +26,8 @@ def normalize_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rescale(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table with every feature, indexed texts included, brought to [0, 1]."""
     table, layout = dataset.residue_pairs(sf_dir).read(spark)
-    return scaling.normalize(table, layout, scaling.Fit.of(table, layout)).select("row_id", "features", "class")
+    normalized = scaling.normalize(table, layout, scaling.Fit.of(table, layout))
+    return columns.pack(*normalized).selectExpr("row_id", "features", "class")
 
 
 def binarize_label(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,14 +7,11 @@ from tabwinnow.operators import condensing, neighbours, points, prototypes
 from tabwinnow.plans import end_to_end, reduction
 from tabwinnow.queries import dataset
 from tabwinnow.queries.dataset import POINT_DIMENSIONS
+from tabwinnow.sources.tables import spread
 from tabwinnow.sources.workspace import fresh_path
 
 # How much farther than the true one an approximate neighbour may be, as a share of the distance.
-APPROXIMATION_SLACK = 0.5
-
-
-def _training_path(sf_dir: str) -> str:
-    return dataset.table_path(sf_dir, "labeled_points")
+APPROXIMATION_SLACK = 0.75
 
 
 def labeled_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,52 +22,50 @@ def labeled_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def prototype_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store 15% of the training points, chosen by hill climbing, and return what happened to each point."""
-    output = fresh_path(spark, "climb")
-    result = reduction.select_prototypes(spark, _training_path(sf_dir), POINT_DIMENSIONS, output)
-    return result.tables["climb"].drop("features")
+    result = reduction.select_prototypes(spark, dataset.labeled_points(sf_dir), fresh_path(spark, "climb"))
+    return result.tables["outcomes"].drop("features")
 
 
 def select_prototypes_rmhc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training points that random-mutation hill climbing keeps, with their features."""
-    training = dataset.training_points(spark, sf_dir)
-    climb = prototypes.hill_climb(training, prototypes.bucket_count(training.count()))
-    return climb.where("selected").selectExpr(reduction.POINT_COLUMNS)
+    training, used, _ = dataset.labeled_points(sf_dir).read_counted(spark)
+    climb = prototypes.hill_climb(training, prototypes.bucket_count(used))
+    return climb.where("selected").selectExpr(points.POINT_COLUMNS)
 
 
 def prototype_share_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out accuracy of hill climbing under several settings. The best one's subset is stored."""
-    held_out, output = dataset.table_path(sf_dir, "probe_points"), fresh_path(spark, "tune")
-    result = reduction.tune_prototypes(spark, _training_path(sf_dir), held_out, POINT_DIMENSIONS, output)
-    return result.tables["trials"]
+    training, held_out = dataset.labeled_points(sf_dir), dataset.probe_points(sf_dir)
+    return reduction.tune_prototypes(spark, training, held_out, fresh_path(spark, "tune")).tables["trials"]
 
 
 def condense_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a subset of the training points that still classifies them right, and tell when each joined."""
-    result = reduction.condense(spark, _training_path(sf_dir), POINT_DIMENSIONS, fresh_path(spark, "condense"))
+    result = reduction.condense(spark, dataset.labeled_points(sf_dir), fresh_path(spark, "condense"))
     return result.tables["prototypes"].drop("features")
 
 
 def condense_in_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Condense the training points bucket by bucket under a vote of three, and store the survivors."""
-    output = fresh_path(spark, "condense")
-    result = reduction.condense_in_buckets(spark, _training_path(sf_dir), POINT_DIMENSIONS, output)
-    return result.tables["buckets"].drop("features")
+    result = reduction.condense_in_buckets(spark, dataset.labeled_points(sf_dir), fresh_path(spark, "condense"))
+    return result.tables["outcomes"].drop("features")
 
 
 def select_prototypes_fcnn(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training points, with their features, that condensing each bucket for one neighbour keeps."""
-    training = dataset.training_points(spark, sf_dir)
-    condensed = prototypes.condense_in_buckets(training, prototypes.bucket_count(training.count()), k=1)
-    return condensed.where("added_round IS NOT NULL").selectExpr(*reduction.POINT_COLUMNS, "bucket")
+    training, used, _ = dataset.labeled_points(sf_dir).read_counted(spark)
+    condensed = prototypes.condense_in_buckets(training, prototypes.bucket_count(used), k=1)
+    return condensed.where("added_round IS NOT NULL").selectExpr(*points.POINT_COLUMNS, "bucket")
 
 
 def conflicting_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Equal training vectors with different labels, which no choice of prototypes can separate."""
-    return points.conflicting_points(dataset.training_points(spark, sf_dir))
+    return points.conflicting_points(dataset.labeled_points(sf_dir).read(spark))
 
 
 def _classify(spark: SparkSession, sf_dir: str, slack: float) -> DataFrame:
-    probes, training = dataset.probe_points(spark, sf_dir, labelled=False), dataset.training_points(spark, sf_dir)
+    probes = dataset.probe_points(sf_dir).read_probes(spark, labelled=False)
+    training = dataset.labeled_points(sf_dir).read(spark)
     return neighbours.classify(probes, training, prototypes.NEIGHBOURS, POINT_DIMENSIONS, slack)
 
 
@@ -86,7 +81,8 @@ def approx_knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def prototype_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What condensing the training points saves in rows and costs in held-out recall, per label."""
-    probes, training = dataset.probe_points(spark, sf_dir, labelled=True), dataset.training_points(spark, sf_dir)
+    probes = dataset.probe_points(sf_dir).read_probes(spark)
+    training = spread(dataset.labeled_points(sf_dir).read(spark), "point_id")
     return condensing.evaluate_condensing(probes, training, POINT_DIMENSIONS)
 
 

@@ -92,7 +92,7 @@ def ranking_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixed_feature_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the assay files' features by their converged weights, without scaling or balancing."""
-    typed, named = parse_headed_lines(*dataset.mixed_lines(sf_dir).read_headed(spark))
+    typed, named, _ = parse_headed_lines(*dataset.mixed_lines(sf_dir).read_headed(spark))
     indexed, layout = index_by_frequency(typed, named, "rare")
     packed = pack(indexed, layout)
     cut = weighting.collect_cut(weighting.value_sums(packed, layout), layout)

@@ -13,6 +13,7 @@ from tabwinnow.sources.tables import spread
 from tabwinnow.sources.workspace import fresh_path
 
 CELL_COLUMNS = ["row_id", "feature", "cell.value", "cell.min AS low", "cell.max AS high", "cell.weight", "cell.res"]
+RESTARTED = "restarted[position] AS restarted"
 
 
 def _weights(features) -> str:
@@ -46,7 +47,7 @@ def init_brackets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bracket from which each saved cell goes on: its own, or [0, 1] if that is broken."""
     saved, layout = dataset.saved_cells(spark, sf_dir)
     listed = weighting.list_cells(search.reopen_brackets(saved, layout), layout, "restarted")
-    return listed.selectExpr("row_id", "feature", "cell.min AS low", "cell.max AS high", "restarted[position] AS restarted")
+    return listed.selectExpr("row_id", "feature", "cell.min AS low", "cell.max AS high", RESTARTED)
 
 
 def weighted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -138,9 +139,7 @@ def resume_weight_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Finish the saved search from its brackets, saving progress on the way."""
     result = jobs.resume_search(spark, dataset.weighted_pairs(sf_dir), SAVED_CUT, fresh_path(spark, "resume"))
     listed = weighting.list_cells(result.tables["progress"], Layout.of(result.tables["weighted"]), "restarted")
-    return listed.where("cell.value IS NOT NULL").selectExpr(
-        "row_id", "feature", "restarted[position] AS restarted", "cell.weight", "cell.res"
-    )
+    return listed.where("cell.value IS NOT NULL").selectExpr("row_id", "feature", RESTARTED, "cell.weight", "cell.res")
 
 
 def search_rule_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,14 @@
-"""A Spark session for running the jobs on their own."""
+"""Spark sessions, and the settings that the jobs prefer."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# For a stage with dozens of columns Spark can generate a method too long for the JVM to compile, which then
+# runs several times slower. At the JVM's own limit, Spark generates shorter methods instead.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(name: str = "tabwinnow", **settings: str) -> SparkSession:
     """The running session, or a new one. The master and the resources are left to the launcher."""
@@ -9,3 +16,16 @@ def build_session(name: str = "tabwinnow", **settings: str) -> SparkSession:
     # Lets Spark remove the checkpoints that it wrote itself once they are no longer needed.
     builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     return builder.config(map=settings).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

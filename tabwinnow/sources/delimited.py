@@ -6,12 +6,13 @@ not a number, and no type depends on which line comes first.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwinnow.errors import DataError
-from tabwinnow.functions import fields, labels, sql
+from tabwinnow.functions import fields, labels, numbers, sql
 from tabwinnow.layout import Layout
 from tabwinnow.sources.names import check_names
 
@@ -22,6 +23,18 @@ ColumnTypes = Mapping[str, str]
 SHORT_FIELD_BYTES = 5
 
 
+class InferredColumn(NamedTuple):
+    column_type: str
+    min_value: float | None = None
+    max_value: float | None = None
+
+
+class ParsedLines(NamedTuple):
+    table: DataFrame
+    layout: Layout
+    columns: dict[str, InferredColumn]
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(f"NOT {fields.is_blank('line')}")
 
@@ -36,21 +49,24 @@ def profile_fields(lines: DataFrame, width: int, separator: str = ",") -> DataFr
     """What the fields at each ``position`` hold, from one pass over all lines.
 
     ``present`` counts the lines that reach the position, ``filled`` its non-empty fields and
-    ``non_numbers`` those that are not numbers. ``column_type`` is the narrowest type that holds them all.
-    Position ``width`` stands for all surplus fields.
+    ``non_numbers`` those that are not numbers. ``column_type`` is the narrowest type that holds them all,
+    and its finite numbers run from ``min_value`` to ``max_value``. Position ``width`` stands for all
+    surplus fields.
     """
     short = f"octet_length(field) <= {SHORT_FIELD_BYTES}"
+
+    def number(field: str, rank: str) -> str:
+        return f"IF({rank} BETWEEN 1 AND {fields.RANKS['double']}, {numbers.finite(f'DOUBLE({field})')}, NULL)"
+
     tallies = (
         data_lines(lines)
         .selectExpr(f"posexplode_outer({fields.split('line', separator, width)}) AS (position, field)")
-        .selectExpr(
-            "position",
-            f"IF({short}, field, '') AS short_field",
-            f"IF({short}, 0, {fields.type_rank('field')}) AS long_rank",
-        )
+        .selectExpr("*", f"IF({short}, 0, {fields.type_rank('field')}) AS long_rank")
+        .selectExpr("*", f"IF({short}, field, '') AS short_field", f"{number('field', 'long_rank')} AS number")
         .groupBy("position", "short_field", "long_rank")
-        .count()
-        .selectExpr("position", "count", f"long_rank + {fields.type_rank('short_field')} AS rank")
+        .agg(F.expr("count(*) AS count"), F.expr("min(number) AS low"), F.expr("max(number) AS high"))
+        .selectExpr("*", f"{fields.type_rank('short_field')} AS short_rank")
+        .selectExpr("*", "long_rank + short_rank AS rank", f"{number('short_field', 'short_rank')} AS number")
     )
     type_by_rank = sql.array(map(sql.text, ["string", *fields.TYPES]))
     return tallies.groupBy("position").agg(
@@ -58,29 +74,34 @@ def profile_fields(lines: DataFrame, width: int, separator: str = ",") -> DataFr
         F.expr("sum(IF(rank > 0, count, 0)) AS filled"),
         F.expr(f"sum(IF(rank = {fields.RANKS['string']}, count, 0)) AS non_numbers"),
         F.expr(f"{type_by_rank}[max(rank)] AS column_type"),
+        F.expr("min(least(low, number)) + 0D AS min_value"),
+        F.expr("max(greatest(high, number)) + 0D AS max_value"),
     )
 
 
-def infer_types(
-    lines: DataFrame, names: Sequence[str], separator: str = ",", check_width: bool = False
-) -> dict[str, str]:
+def infer_columns(
+    lines: DataFrame, names: Sequence[str], separator: str = ",", check_width: bool = False, bounds: bool = False
+) -> dict[str, InferredColumn]:
     """The type of each named column, inferred from all lines. A column without values is text.
 
-    With ``check_width``, stop unless the number of names is the commonest field count.
+    With ``check_width``, stop unless the number of names is the commonest field count. With ``bounds``,
+    find the range of each column's numbers in the same pass.
     """
     width = len(names)
     present = [0] * (width + 1)
-    types = dict.fromkeys(names, "string")
-    for column in profile_fields(lines, width, separator).collect():
-        present[column.position] = column.present
-        if column.position < width:
-            types[names[column.position]] = column.column_type
+    columns = dict.fromkeys(names, InferredColumn("string"))
+    wanted = InferredColumn._fields if bounds else ["column_type"]
+    profile = profile_fields(lines, width, separator).selectExpr("position", "present", *wanted)
+    for position, reaching_lines, *findings in profile.collect():
+        present[position] = reaching_lines
+        if position < width:
+            columns[names[position]] = InferredColumn(*findings)
     matching_lines = present[width - 1] - present[width]
     if check_width and matching_lines * 2 < present[0]:
         commonest = count_fields(lines, separator).orderBy(F.desc("lines"), "field_count").first()
         if commonest.lines > matching_lines:
             raise DataError(f"there are {width} names, but most lines have {commonest.field_count} fields")
-    return types
+    return columns
 
 
 def parse_lines(
@@ -111,31 +132,27 @@ def parse_lines(
 
 
 def parse_named_lines(
-    lines: DataFrame, names: Sequence[str], separator: str = ",", label: str = "class"
-) -> tuple[DataFrame, Layout]:
+    lines: DataFrame, names: Sequence[str], separator: str = ",", label: str = "class", bounds: bool = False
+) -> ParsedLines:
     """Type headerless lines under names that are applied by position. The label stays text."""
     check_names(names, label)
-    types = infer_types(lines, names, separator, check_width=True)
-    return _labelled_table(lines, types, separator, label)
+    columns = infer_columns(lines, names, separator, check_width=True, bounds=bounds)
+    return _parse_inferred(lines, columns, separator, label)
 
 
-def parse_headed_lines(
-    header: str, lines: DataFrame, separator: str = "|", label: str = "class"
-) -> tuple[DataFrame, Layout]:
+def parse_headed_lines(header: str, lines: DataFrame, separator: str = "|", label: str = "class") -> ParsedLines:
     """Type lines under the unchanged names of a header. A label that is not a number is null."""
     names = header.split(separator)
     check_names(names, label)
-    table, layout = _labelled_table(lines, infer_types(lines, names, separator), separator, label)
-    return table.withColumn(label, F.expr(fields.decimal(layout.label_sql))), layout
+    table, layout, columns = _parse_inferred(lines, infer_columns(lines, names, separator), separator, label)
+    return ParsedLines(table.withColumn(label, F.expr(fields.decimal(layout.label_sql))), layout, columns)
 
 
-def _labelled_table(
-    lines: DataFrame, types: ColumnTypes, separator: str, label: str
-) -> tuple[DataFrame, Layout]:
+def _parse_inferred(lines: DataFrame, columns: dict[str, InferredColumn], separator: str, label: str) -> ParsedLines:
+    types = {name: column.column_type for name, column in columns.items()} | {label: "string"}
     key = sql.unused_name("line_id", types)
-    keep = [f"line_id AS {key}"]
-    table = parse_lines(lines, {**types, label: "string"}, separator, keep, known_to_fit=True)
-    return table, Layout.of(table, key, label)
+    table = parse_lines(lines, types, separator, [f"line_id AS {key}"], known_to_fit=True)
+    return ParsedLines(table, Layout.of(table, key, label), columns)
 
 
 def validate_lines(
@@ -156,18 +173,13 @@ def validate_lines(
     fit = f"transform({split}, (field, position) -> {fields.fits('field', 'position', column_types)})"
     up_to_label = f"substring_index(line, {sql.text(separator)}, {names.index(label) + 1})"
     label_field = f"substring_index({up_to_label}, {sql.text(separator)}, -1)"
-    first_misfit = f"""CASE
-        WHEN {fields.plainly_fits("line", separator, column_types)} THEN 0
-        WHEN {fields.field_count("line", separator)} = {len(names)} THEN array_position({fit}, false)
-        END"""
+    by_label = f"IF({label_field} IN ({', '.join(map(sql.text, allowed_labels))}), 'ok', 'bad_label')"
     status = f"""CASE
         WHEN {fields.is_blank("line")} THEN 'blank'
-        WHEN first_misfit IS NULL THEN 'field_count'
-        WHEN first_misfit > 0 THEN 'bad_number'
-        WHEN {label_field} NOT IN ({", ".join(map(sql.text, allowed_labels))}) THEN 'bad_label'
-        ELSE 'ok' END"""
-    return lines.selectExpr("*", f"CAST({first_misfit} AS INT) AS first_misfit").selectExpr(
-        "* EXCEPT (first_misfit)",
-        f"{status} AS status",
-        f"get({sql.array(map(sql.text, names))}, first_misfit - 1) AS bad_column",
-    )
+        WHEN {fields.plainly_fits("line", separator, column_types)} THEN {by_label}
+        WHEN {fields.field_count("line", separator)} != {len(names)} THEN 'field_count'
+        WHEN array_contains({fit}, false) THEN 'bad_number'
+        ELSE {by_label} END"""
+    first_misfit = f"element_at({sql.array(map(sql.text, names))}, INT(array_position({fit}, false)))"
+    checked = lines.selectExpr("*", f"{status} AS status")
+    return checked.selectExpr("*", f"IF(status = 'bad_number', {first_misfit}, NULL) AS bad_column")

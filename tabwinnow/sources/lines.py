@@ -36,7 +36,7 @@ class LineSource:
         if self.archived:
             archive = spark.read.schema(f"{LINE_SCHEMA}, line_no int").parquet(self.path)
             first = archive.where("line_no = 0").orderBy("line_id").select("line").first()
-            lines = archive.where("line_no > 0").drop("line_no")
+            lines = spread(archive.where("line_no > 0").drop("line_no"), "line_id")
         else:
             whole_lines = {"sep": NO_SEPARATOR, "quote": "", "header": True}
             first = spark.read.csv(self.path, **whole_lines).columns

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwinnow.errors import OutputError
+from tabwinnow.session import COMPILABLE_CODE, preferring
 
 FINISHED_MARK = "_SUCCESS"
 SPARK_WRITES_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -65,7 +66,8 @@ class Folder:
         writer = table.write.options(**{SPARK_WRITES_MARK: "false", **(options or {})})
         draft = self._draft_path()
         try:
-            writer.parquet(draft, partitionBy=list(partition_by) or None)
+            with preferring(table.sparkSession, COMPILABLE_CODE):
+                writer.parquet(draft, partitionBy=list(partition_by) or None)
             self._publish(draft, path)
         except Exception:
             self._files.delete(self._hadoop_path(draft), True)
@@ -118,6 +120,11 @@ class Folder:
             raise OSError(f"could not rename {draft} to {path}")
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    place = Folder(spark, path)
+    return place._files.isFile(place._hadoop_path(path))
+
+
 class OwnFolder(Folder):
     """A new folder with a unique name. It belongs to this run, which may therefore discard it."""
 

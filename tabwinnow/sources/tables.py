@@ -7,6 +7,11 @@ from pyspark.sql.types import StructType
 
 from tabwinnow.functions import sql
 from tabwinnow.layout import Layout
+from tabwinnow.limits import KIB, MIB
+from tabwinnow.sources.storage import is_file
+
+# By default Spark cuts no file into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * MIB
 
 
 @dataclass(frozen=True)
@@ -44,10 +49,10 @@ def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
     """Watch a folder, a pattern or a single file."""
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    parent, slash, name = path.rpartition("/")
     # Spark streams from a single file only if it is named by a pattern.
-    pattern = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.load(pattern, file_format, schema, maxFilesPerTrigger=files_per_batch)
+    watched = f"{parent}{slash}{{{name}}}" if is_file(spark, path) else path
+    return spark.readStream.load(watched, file_format, schema, maxFilesPerTrigger=files_per_batch)
 
 
 def read_csv(
@@ -65,13 +70,13 @@ def read_csv(
     return spark.read.csv(path, schema=schema, sep=separator, header=header, inferSchema=schema is None)
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
-    """Deal a freshly read table out to all cores if it came in too few splits to keep them busy.
+def spread(table: DataFrame, key: str, bytes_per_task: int = 256 * KIB) -> DataFrame:
+    """Deal the rows of one small file scan out to more cores, before work that costs far more than reading.
 
-    Worth it before parsing text or writing hundreds of columns. A large input has enough splits and is
-    returned as it is.
+    Spark splits files by size alone, so parsing or searching a few megabytes would be left to one core.
+    An input with enough splits of its own is returned as it is.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.select().rdd.getNumPartitions() * 2 > cores:
-        return table
-    return table.repartition(cores, sql.quote(key))
+    stored_bytes = int(table._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, stored_bytes // bytes_per_task)
+    splits = stored_bytes // SMALLEST_SPLIT_BYTES + 1
+    return table.repartition(tasks, sql.quote(key)) if tasks >= 2 * splits else table

@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tabwinnow.session import COMPILABLE_CODE, preferring
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -29,11 +31,14 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table once and keep it where it outlives any executor."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    with preferring(table.sparkSession, COMPILABLE_CODE):
+        return table.checkpoint()
 
 
-def checkpoint_and_measure(table: DataFrame, per_row: str = "1") -> tuple[DataFrame, int]:
-    """Checkpoint a table and, in the same pass, sum an expression over it: by default, count rows."""
+def checkpoint_and_measure(table: DataFrame, *aggregates: str) -> tuple:
+    """Checkpoint a table, and return it followed by the values of aggregates taken in the same pass."""
     observation = Observation()
-    measured = table.observe(observation, F.expr(f"coalesce(sum({per_row}), 0) AS total"))
-    return checkpoint(measured), observation.get["total"]
+    named = [F.expr(f"{aggregate} AS measure_{place}") for place, aggregate in enumerate(aggregates)]
+    kept = checkpoint(table.observe(observation, *named))
+    measured = observation.get
+    return kept, *(measured[f"measure_{place}"] for place in range(len(aggregates)))

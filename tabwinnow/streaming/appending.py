@@ -1,5 +1,9 @@
 """Streams that append to a Parquet table. The file sink's own log makes each batch count exactly once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,19 +11,43 @@ from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.functions.labels import NEGATIVE
 from tabwinnow.layout import Layout
 from tabwinnow.operators import scaling
-from tabwinnow.operators.columns import binarize_label, unpack
+from tabwinnow.operators.columns import binarize_label
+from tabwinnow.operators.encoding import Indexer
 from tabwinnow.operators.sampling import ClassCounts, undersample
 from tabwinnow.plans.loading import declared_types
-from tabwinnow.plans.normalizing import fit_scale, load_fit
+from tabwinnow.plans.normalizing import fit_scale, read_fit
+from tabwinnow.session import COMPILABLE_CODE, preferring
 from tabwinnow.sources.delimited import parse_lines
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource
-from tabwinnow.streaming.pace import Pace, state_on_disk
+from tabwinnow.streaming.pace import Pace
+
+# The ids of all lines ever seen do not fit in memory, so they are kept in RocksDB.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _append(rows: DataFrame, output: str, name: str, pace: Pace) -> StreamingQuery:
-    return pace.start(rows.writeStream.format("parquet").option("path", f"{output}/{name}"), output)
+    with preferring(rows.sparkSession, COMPILABLE_CODE):
+        return pace.start(rows.writeStream.format("parquet").option("path", f"{output}/{name}"), output)
+
+
+def _thin_copies(lines: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Streaming deduplication has no partial step of its own, so all copies of a line would meet in one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
+
+    return lines.mapInArrow(first_copies, lines.schema)
 
 
 def stream_ingest(
@@ -31,8 +59,8 @@ def stream_ingest(
     """
     arriving = lines.stream(spark, pace.files_per_batch).select("line_id", "line")
     if lines.archived:
-        arriving = arriving.dropDuplicates(["line_id"])
-    with state_on_disk(spark):
+        arriving = _thin_copies(arriving).dropDuplicates(["line_id"])
+    with preferring(spark, STATE_ON_DISK):
         return _append(parse_lines(arriving, declared_types(schema), separator), output, "typed", pace)
 
 
@@ -77,10 +105,10 @@ def stream_normalize(
     """
     if Folder(spark, f"{output}/fit").read_note("report") is None:
         fit_scale(spark, earlier, f"{output}/fit")
-    fit = load_fit(spark, f"{output}/fit")
-    fitted = sorted(fit.ranges.select("position", "feature", "kind").collect())
+    dictionary, ranges = read_fit(spark, f"{output}/fit")
+    fitted = sorted(ranges.collect(), key=lambda row: row.position)
+    fit = scaling.Fit(Indexer(dictionary), {row.feature: (row.min_value, row.max_value) for row in fitted})
     types = {row.feature: "string" if row.kind == "text" else "double" for row in fitted}
     raw = parse_lines(lines.stream(spark, pace.files_per_batch), {**types, earlier.label: "string"}, separator)
-    layout = Layout.of(raw, "line_id", earlier.label)
-    normalized = unpack(scaling.normalize(raw, layout, fit, negative=negative), layout)
+    normalized, _ = scaling.normalize(raw, Layout.of(raw, "line_id", earlier.label), fit, negative=negative)
     return _append(normalized, output, "normalized", pace)

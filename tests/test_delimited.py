@@ -16,6 +16,16 @@ def lines_of(spark, *lines: str):
     return table_of(spark, [(place, "file", line) for place, line in enumerate(lines)], LINE_SCHEMA)
 
 
+def inferred_types(lines, names: list[str]) -> dict[str, str]:
+    return {name: column.column_type for name, column in delimited.infer_columns(lines, names).items()}
+
+
+def test_bounds_cover_short_and_long_numbers_but_not_overflowing_ones(spark):
+    lines = lines_of(spark, "3,-1234.5", "-2,1e999", "1234567,1e+9999", ",7")
+    columns = delimited.infer_columns(lines, ["a", "b"], bounds=True)
+    assert columns == {"a": ("int", -2, 1234567), "b": ("double", -1234.5, 7)}
+
+
 def test_one_field_anywhere_widens_a_type(spark):
     widening = {
         "2147483647": "int",
@@ -35,26 +45,31 @@ def test_one_field_anywhere_widens_a_type(spark):
         " ": "string",
     }
     lines = lines_of(spark, *[",".join("1" for _ in widening)] * 3, ",".join(widening))
-    assert delimited.infer_types(lines, list(widening)) == widening
+    assert inferred_types(lines, list(widening)) == widening
 
 
 def test_column_without_values_is_text(spark):
-    assert delimited.infer_types(lines_of(spark, "1,", "2"), ["a", "b", "c"]) == {"a": "int", "b": "string", "c": "string"}
+    assert inferred_types(lines_of(spark, "1,", "2"), ["a", "b", "c"]) == {"a": "int", "b": "string", "c": "string"}
     assert rows_of(audits.describe_columns(lines_of(spark), ["a"])) == [(0, "a", 0, 0, "string")]
 
 
 def test_names_must_match_the_commonest_field_count(spark):
     lines = lines_of(spark, "1,2", "1,2", "1,2", "1", "1", "1,2,3", "1,2,3", "1,2,3,4", "1,2,3,4", *["  "] * 9)
-    delimited.infer_types(lines, ["a", "b"], check_width=True)
+    delimited.infer_columns(lines, ["a", "b"], check_width=True)
     for names in (["a"], ["a", "b", "c"]):
         with pytest.raises(DataError, match="most lines have 2 fields"):
-            delimited.infer_types(lines, names, check_width=True)
+            delimited.infer_columns(lines, names, check_width=True)
 
 
 def test_misfits_and_missing_fields_are_null_and_text_is_kept(spark):
     lines = lines_of(spark, '1,2.5, "x" ', "", "2147483648,?,é", "2147483647", " 1, 2 ,,surplus")
     parsed = delimited.parse_lines(lines, {"a": "int", "b": "double", "c": "string"})
-    assert rows_of(parsed) == [(0, 1, 2.5, ' "x" '), (2, None, None, "é"), (3, 2147483647, None, None), (4, None, 2.0, None)]
+    assert rows_of(parsed) == [
+        (0, 1, 2.5, ' "x" '),
+        (2, None, None, "é"),
+        (3, 2147483647, None, None),
+        (4, None, 2.0, None),
+    ]
 
 
 def test_a_line_gets_the_first_status_that_applies(spark):
@@ -118,7 +133,10 @@ def test_every_line_lands_in_exactly_one_table(spark, tmp_path):
     source = LineSource(str(tmp_path / "archive"), archived=True)
     tables = loading.load_validated(spark, source, "a int, class string", str(tmp_path / "out")).tables
     assert rows_of(tables["typed"]) == [(0, "file", 1, "positive")]
-    assert rows_of(tables["quarantine"]) == [(1, "file", " x ,negative", "bad_number", "a"), (2, "file", "", "blank", None)]
+    assert rows_of(tables["quarantine"]) == [
+        (1, "file", " x ,negative", "bad_number", "a"),
+        (2, "file", "", "blank", None),
+    ]
 
 
 def test_quoted_files_are_imported_with_inferred_or_given_types(spark, tmp_path):

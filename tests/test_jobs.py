@@ -12,6 +12,7 @@ from tabwinnow.plans import end_to_end, reduction, sampling, weighting
 from tabwinnow.queries import dataset
 from tabwinnow.sources import snapshots
 from tabwinnow.sources.lines import LineSource
+from tabwinnow.sources.points import PointSource
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource
 from tests.helpers import NAN, plan_of, rows_of, table_of
@@ -93,7 +94,11 @@ def test_a_half_written_table_is_neither_read_nor_removed(spark, tiny, tmp_path)
 
 @pytest.mark.parametrize(
     ("rows", "complaint"),
-    [([(0.5, 0), (0.5, 2)], "class is missing"), ([(0.5, 1)], "class is missing"), ([(0.5, 0), (0.0, 1), (NAN, 1)], "no cut")],
+    [
+        ([(0.5, 0), (0.5, 2)], "class is missing"),
+        ([(0.5, 1)], "class is missing"),
+        ([(0.5, 0), (0.0, 1), (NAN, 1)], "no cut"),
+    ],
 )
 def test_weighting_stops_on_unfit_data_and_leaves_the_output_free(spark, tmp_path, rows, complaint):
     source = stored_source(table_of(spark, rows, "a double, class int"), tmp_path)
@@ -164,15 +169,18 @@ def test_a_search_goes_on_from_its_last_save(spark, odd_dir, tmp_path):
 
 def test_one_class_is_read_without_the_other(spark, tiny, tmp_path):
     stored = sampling.split_by_class(spark, stored_source(tiny, tmp_path), str(tmp_path / "out")).tables["by_class"]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out/by_class/class=1"))) == [(1, 2.0, 10, "H"), (2, 10.0, 30, "E")]
+    positives = spark.read.parquet(str(tmp_path / "out/by_class/class=1"))
+    assert rows_of(positives) == [(1, 2.0, 10, "H"), (2, 10.0, 30, "E")]
     assert "PartitionFilters: [isnotnull(class" in plan_of(stored.where("class = 1"))
 
 
 def test_vectors_feed_prototype_selection_and_both_count_what_they_leave_out(spark, tmp_path):
-    rows = spark.range(103).selectExpr("id AS row_id", "id / 100 AS a", "nullif(id, 7) AS b", "IF(id < 2, NULL, id % 2) AS class")
+    label = "IF(id < 2, NULL, id % 2) AS class"
+    rows = spark.range(103).selectExpr("id AS row_id", "id / 100 AS a", "nullif(id, 7) AS b", label)
     made = reduction.make_vectors(spark, stored_source(rows, tmp_path), str(tmp_path / "made"))
     assert made.report == {"vectors": 100, "left_out": 3}
-    result = reduction.select_prototypes(spark, str(tmp_path / "made/vectors"), 2, str(tmp_path / "out"), key="row_id")
+    source = PointSource(str(tmp_path / "made/vectors"), 2, key="row_id")
+    result = reduction.select_prototypes(spark, source, str(tmp_path / "out"))
     assert result.report == {"used": 100, "left_out": 0, "buckets": 1}
     chosen, vectors = rows_of(result.tables["prototypes"]), rows_of(made.tables["vectors"])
     assert len(chosen) == 15 and all(point in vectors for point in chosen)
@@ -196,5 +204,5 @@ def test_options_follow_the_parameters_of_a_job():
     parse = cli.build_parser().parse_args
     parsed = parse(["balance", "in", "out", "--exact", "--source-carry", "a", "b"])
     assert (parsed.source_path, parsed.exact, parsed.source_carry, parsed.within) == ("in", True, ["a", "b"], None)
-    parsed = parse(["tune-prototypes", "in", "held", "8", "out", "--shares", "0.1", "0.2"])
-    assert (parsed.dimensions, parsed.shares) == (8, [0.1, 0.2])
+    parsed = parse(["tune-prototypes", "in", "8", "held", "8", "out", "--shares", "0.1", "0.2"])
+    assert (parsed.source_dimensions, parsed.shares) == (8, [0.1, 0.2])

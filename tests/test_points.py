@@ -2,11 +2,16 @@ import math
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml.functions import array_to_vector
 
 from tabwinnow import limits
+from tabwinnow.kernels import point_index
 from tabwinnow.operators import condensing, neighbours, points, prototypes
+from tabwinnow.sources.points import PointSource
 from tests import brute_force
 from tests.helpers import INF, NAN, plan_of, rows_of, table_of
 
@@ -34,17 +39,41 @@ def by_bucket(table) -> list[list[dict]]:
     return [list(bucket) for _, bucket in groupby(rows, lambda row: row["bucket"])]
 
 
-def test_only_finite_vectors_of_the_right_length_are_usable(spark):
+def test_only_finite_vectors_of_the_right_length_are_usable(spark, tmp_path):
+    source = PointSource(str(tmp_path / "points"), 2)
     vectors = [[1.0, 2.0], None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [NAN, 1.0], [INF, 1.0], [1.0, -INF]]
-    rows = [(place, 0.0, vector) for place, vector in enumerate(vectors)] + [(20, NAN, [0.0, 0.0]), (21, None, [0.0, 0.0])]
-    table = table_of(spark, rows, POINT_SCHEMA)
-    assert [row[0] for row in rows_of(points.usable_points(table, 2))] == [0]
-    assert [row[0] for row in rows_of(points.usable_points(table, 2, labelled=False))] == [0, 20, 21]
-
-
-def test_ml_vectors_are_accepted(spark):
-    table = table_of(spark, [(1, 1.0, [1.0, 2.0])], POINT_SCHEMA).withColumn("features", array_to_vector("features"))
-    assert rows_of(points.usable_points(table, 2)) == [(1, 1.0, [1.0, 2.0])]
+    rows = [(place, 0.0, vector) for place, vector in enumerate(vectors)]
+    table_of(spark, [*rows, (20, NAN, [0.0, 0.0]), (21, None, [0.0, 0.0])], POINT_SCHEMA).write.parquet(source.path)
+    usable, *counts = source.read_counted(spark)
+    assert rows_of(usable) == [rows[0]] and counts == [1, 10]
+    assert [row[0] for row in rows_of(source.read_probes(spark, labelled=False))] == [0, 20, 21]
+
+
+def test_ml_vectors_are_accepted(spark, tmp_path):
+    source, table = PointSource(str(tmp_path / "points"), 2), table_of(spark, [(1, 1.0, [1.0, 2.0])], POINT_SCHEMA)
+    table.withColumn("features", array_to_vector("features")).write.parquet(source.path)
+    assert rows_of(source.read(spark)) == [(1, 1.0, [1.0, 2.0])]
+
+
+@settings(max_examples=60, deadline=None, database=None, derandomize=True)
+@given(
+    st.integers(1, 400),
+    st.integers(1, 4),
+    st.sampled_from([1, 2, 8]),
+    st.sampled_from([4, 10**9]),
+    st.sampled_from([(0, 1), (1e9, 1), (0, 1e-160), (0, 1e140)]),
+)
+def test_a_tasks_search_is_exact_however_the_points_tie_and_wherever_they_lie(count, k, dimensions, grid, placing):
+    offset, stretch = placing
+    training, probes = scatter(count, count, dimensions, grid), scatter(40, k, dimensions, grid)
+    for row in training + probes:
+        row["features"] = [offset + stretch * x for x in row["features"]]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(point_index, "LEAF_SIZE", 8)
+        index = point_index.PointIndex(pa.Table.from_pylist(training[::-1]))
+        found = index.search(pa.array([probe["features"] for probe in probes]), pa.array([INF] * 40), k, 0.0)
+    ids = [[neighbour["point_id"] for neighbour in row] for row in found.to_pylist()]
+    assert ids == [row[1] for row in brute_force.classify(probes, training, k)]
 
 
 @pytest.mark.parametrize(("count", "k", "grid"), [(1500, 3, 16), (1500, 1, 10**9), (2, 3, 16)])
@@ -64,7 +93,7 @@ def test_regions_that_outgrow_the_sample_are_sharded(spark, partitioned, monkeyp
 
 
 def test_approximate_neighbours_stay_within_their_slack(spark, either_plan):
-    training, probes = scatter(2000, 5, 8, 1024), scatter(150, 6, 8, 1024)
+    training, probes = scatter(9000, 5, 8, 1024), scatter(150, 6, 8, 1024)
     found = rows_of(neighbours.classify(as_table(spark, probes), as_table(spark, training), 3, 8, slack=0.5))
     exact = brute_force.classify(probes, training, 3)
     assert all(len(set(near[1])) == 3 and near[2] <= 1.5 * true[2] for near, true in zip(found, exact, strict=True))

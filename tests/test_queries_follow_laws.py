@@ -8,8 +8,19 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tabwinnow.queries import dataset, dataset_sql, models, normalizing, normalizing_sql, prototypes, ranking
-from tabwinnow.queries import sampling, streams, weighting
+from tabwinnow.queries import (
+    dataset,
+    dataset_sql,
+    models,
+    normalizing,
+    normalizing_sql,
+    prototypes,
+    ranking,
+    sampling,
+    sampling_sql,
+    streams,
+    weighting,
+)
 from tests import brute_force
 from tests.helpers import assert_about, assert_same_rows, assert_uniform, feature_matrix, rows_of, run_sql
 
@@ -176,7 +187,7 @@ def test_balancing_keeps_all_positives(spark, folder, query):
 
 
 def test_each_protein_is_balanced_at_its_own_fraction(spark, folder):
-    rows = run_sql(f"SELECT row_id, protein_id, {dataset_sql.BINARY_CLASS} AS class FROM residue_pairs", folder).to_pandas()
+    rows = run_sql(sampling_sql.SPLIT_BY_CLASS, folder).to_pandas()
     share = rows.groupby("protein_id", dropna=False)["class"].transform("mean")
     rows["fraction"] = np.minimum(1, share / (1 - share))
     kept = frame(sampling.balance_by_protein(spark, folder), "row_id").merge(rows, how="left")
@@ -241,8 +252,9 @@ def test_rule_comparison_matches_a_simulation(spark, folder):
     assert len(result) == 24 and (result.cells == len(values)).all()
     for rule, trace in result.groupby("rule"):
         states = simulate(values, 0.5, rule, trace.step.tolist())
-        expected = [[(abs(w - targets) <= 1e-6).sum(), np.isnan(w).sum(), (low > high).sum()] for w, low, high in states]
-        assert abs(trace[["converged", "null_weights", "inverted"]].to_numpy() - expected).max() <= 3 * math.sqrt(len(values))
+        expected = [np.sum([abs(w - targets) <= 1e-6, np.isnan(w), low > high], axis=1) for w, low, high in states]
+        counted = trace[["converged", "null_weights", "inverted"]].to_numpy()
+        assert abs(counted - expected).max() <= 3 * math.sqrt(len(values))
 
 
 def test_mixed_job_ends_at_1_at_the_target_or_on_a_tie(spark, folder):
@@ -269,7 +281,8 @@ def buckets_of(result, folder: str) -> list[list[dict]]:
     """The usable training points with a query's columns for each, bucket by bucket."""
     outcomes = result.orderBy("point_id").toArrow().to_pylist()
     rows = [point | outcome for point, outcome in zip(points_in(folder, "labeled_points"), outcomes, strict=True)]
-    return [list(bucket) for _, bucket in groupby(sorted(rows, key=lambda row: row["bucket"]), lambda row: row["bucket"])]
+    rows.sort(key=lambda row: row["bucket"])
+    return [list(bucket) for _, bucket in groupby(rows, lambda row: row["bucket"])]
 
 
 def test_hill_climbing(spark, folder):
@@ -295,7 +308,8 @@ def test_condensing_and_its_evaluation(spark, folder):
     added = brute_force.condense(training, 1)
     assert {row[0]: row[2] for row in rows_of(prototypes.condense_points(spark, folder))} == added
     expected = []
-    for name, members in (("condensed", [point for point in training if point["point_id"] in added]), ("full", training)):
+    condensed = [point for point in training if point["point_id"] in added]
+    for name, members in (("condensed", condensed), ("full", training)):
         predictions = [row[3] for row in brute_force.classify(probes, members, 1)]
         for label in sorted({probe["label"] for probe in probes}):
             right = [predicted == label for probe, predicted in zip(probes, predictions) if probe["label"] == label]
@@ -343,12 +357,13 @@ def test_classifiers_beat_the_difference_of_class_means_on_unseen_proteins(spark
     training = Scaled({"class": others["class"][labelled & ~held]}, names, values[labelled & ~held])
     filled = np.nan_to_num(training.values)
     direction = filled[training.positive].mean(axis=0) - filled[training.negative].mean(axis=0)
+    held_classes = others["class"][labelled & held]
     order = np.argsort(training.logs.sum(axis=0), kind="stable")
 
     curve = frame(models.feature_count_curve(spark, folder), "feature_count", "row_id")
     for count in (30, 60, 90, 120):
         scored, head = curve[curve.feature_count == count], order[:count]
-        baseline = auc(np.nan_to_num(values[labelled & held][:, head]) @ direction[head], others["class"][labelled & held])
+        baseline = auc(np.nan_to_num(values[labelled & held][:, head]) @ direction[head], held_classes)
         assert scored.row_id.tolist() == sorted(others["row_id"][labelled & held])
         assert scored.auc.to_numpy() == pytest.approx(auc(scored.score, scored["class"]))
         assert scored.auc.iloc[0] > baseline
@@ -359,6 +374,7 @@ def test_classifiers_beat_the_difference_of_class_means_on_unseen_proteins(spark
 
 def test_every_held_out_row_is_scored_however_odd(spark, odd_dir):
     predictions = frame(models.contact_classifier(spark, odd_dir), "row_id")
-    held_out = run_sql(f"SELECT row_id FROM scaled_pairs WHERE class IN (0, 1) AND {models.HELD_OUT} ORDER BY 1", odd_dir)
+    statement = f"SELECT row_id FROM scaled_pairs WHERE class IN (0, 1) AND {models.HELD_OUT} ORDER BY row_id"
+    held_out = run_sql(statement, odd_dir)
     assert predictions.row_id.tolist() == held_out[0].to_pylist()
     assert predictions.score.between(0, 1).all() and (predictions.predicted == (predictions.score >= 0.5)).all()

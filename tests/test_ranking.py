@@ -3,14 +3,14 @@ import math
 import pytest
 
 from tabwinnow import Layout
-from tabwinnow.operators import ranking, scaling, weighting
+from tabwinnow.operators import columns, ranking, scaling, weighting
 from tests.helpers import rows_of
 
 
 @pytest.fixture(scope="module")
 def scaled(tiny):
     layout = Layout.of(tiny)
-    return scaling.normalize(tiny, layout, scaling.Fit.of(tiny, layout)), layout
+    return columns.pack(*scaling.normalize(tiny, layout, scaling.Fit.of(tiny, layout))), layout
 
 
 def test_ranking_by_hand(scaled):

@@ -19,7 +19,8 @@ def class_sizes(table) -> dict:
 
 
 @pytest.mark.parametrize(
-    ("positives", "negatives", "ratio", "fraction"), [(2, 8, 0.25, 0.25), (6, 3, 2, 1), (0, 3, 0, 0), (3, 0, None, None)]
+    ("positives", "negatives", "ratio", "fraction"),
+    [(2, 8, 0.25, 0.25), (6, 3, 2, 1), (0, 3, 0, 0), (3, 0, None, None)],
 )
 def test_class_ratio(spark, positives, negatives, ratio, fraction):
     table = classes(spark, positives, negatives)

@@ -16,7 +16,7 @@ from tests.helpers import INF, NAN, plan_of, rows_of, table_of
 
 def normalized(table, formula="minmax"):
     layout = Layout.of(table)
-    return rows_of(scaling.normalize(table, layout, Fit.of(table, layout), formula))
+    return rows_of(columns.pack(*scaling.normalize(table, layout, Fit.of(table, layout), formula)))
 
 
 def test_ties_go_by_code_point_in_both_orders(tiny, either_plan):
@@ -52,14 +52,18 @@ def test_a_large_lookup_spreads_a_hot_key_and_broadcasts_nothing(spark, partitio
 
 
 def test_both_formulas(tiny):
-    scaled = [[0, 0, 0], [1, 0.5, 1], [0.5, 0.75, 0], [0.25, 0.25, 0.5], [1, 0.75, 0], [1, 1, 1], [0, 0, 0.5], [0.5, 0.5, 0]]
+    a = [0, 1, 0.5, 0.25, 1, 1, 0, 0.5]
+    b = [0, 0.5, 0.75, 0.25, 0.75, 1, 0, 0.5]
+    cat = [0, 1, 0, 0.5, 0, 1, 0.5, 0]
+    scaled = map(list, zip(a, b, cat))
     assert normalized(tiny) == [(row + 1, values, int(row < 2)) for row, values in enumerate(scaled)]
     assert normalized(tiny, "shift")[1][1] == pytest.approx([10 - 2.2, 30 - 10.2, 2])
 
 
 def test_flat_and_empty_features(spark):
     rows = [(1, 5.0, 0.0, "only", NAN, True, "negative"), (2, 5.0, -0.0, None, -INF, False, "negative")]
-    table = table_of(spark, rows, "row_id int, five double, zero double, one string, none double, flag boolean, class string")
+    schema = "row_id int, five double, zero double, one string, none double, flag boolean, class string"
+    table = table_of(spark, rows, schema)
     assert [row[1] for row in normalized(table)] == [[0, 0, 0, None, 1], [0, 0, None, None, 0]]
     assert [row[1] for row in normalized(table, "shift")] == [[-1, None, None, None, 1], [-1, None, None, None, 0]]
 
@@ -81,14 +85,19 @@ def test_tables_with_only_one_kind_of_feature(tiny, kept):
 def test_an_empty_table_still_lists_its_features(tiny):
     empty, layout = tiny.limit(0), Layout.of(tiny)
     ranges = feature_ranges(Statistics.of(empty, layout), layout)
-    assert rows_of(ranges) == [("a", 0, "number", 0, None, None), ("b", 1, "number", 0, None, None), ("cat", 2, "text", 0, None, None)]
+    assert rows_of(ranges) == [
+        ("a", 0, "number", 0, None, None),
+        ("b", 1, "number", 0, None, None),
+        ("cat", 2, "text", 0, None, None),
+    ]
 
 
 def test_only_the_exact_negative_is_class_0(spark):
     spellings = ["negative", "Negative", " negative", None, "positive"]
-    table = table_of(spark, [(place, 0.0, text) for place, text in enumerate(spellings)], "row_id int, a double, class string")
-    assert [row[2] for row in rows_of(columns.binarize_label(table, Layout.of(table)))] == [0, 1, 1, 1, 1]
-    assert [row[2] for row in rows_of(columns.binarize_label(table, Layout.of(table), positive="positive"))] == [0, 0, 0, 0, 1]
+    rows = [(place, 0.0, text) for place, text in enumerate(spellings)]
+    table, layout = table_of(spark, rows, "row_id int, a double, class string"), Layout(("a",))
+    assert [row[2] for row in rows_of(columns.binarize_label(table, layout))] == [0, 1, 1, 1, 1]
+    assert [row[2] for row in rows_of(columns.binarize_label(table, layout, positive="positive"))] == [0, 0, 0, 0, 1]
 
 
 def test_times_cannot_be_features(tiny):
@@ -106,8 +115,8 @@ def test_a_stored_fit_scales_later_rows_with_awkward_names(spark, tiny, tmp_path
     table_of(spark, later, tiny.schema.toDDL()).toDF(*names).write.parquet(new)
     normalizing.fit_scale(spark, TableSource(old), fitted)
     stored = normalizing.apply_scale(spark, TableSource(new), fitted, str(tmp_path / "out")).tables["normalized"]
-    assert stored.columns == [*names[:-1], "unseen", "out_of_range", "class"]
-    assert rows_of(stored) == [(9, 2.0, -0.25, None, 1, 2, 1), (10, None, 0.25, 1.0, 0, 0, 0)]
+    assert stored.columns == [*names, "unseen", "out_of_range"]
+    assert rows_of(stored) == [(9, 2.0, -0.25, None, 1, 1, 2), (10, None, 0.25, 1.0, 0, 0, 0)]
 
 
 def test_merged_statistics_equal_one_fit_and_ignore_a_repeated_delivery(spark, tiny, tmp_path):

@@ -25,12 +25,16 @@ def walk(spark, rule: str, weight: float, draws: list[float]) -> list[tuple]:
     return states
 
 
-@pytest.mark.parametrize(("rule", "states"), [("sequential", NARROWING), ("null_on_tie", NARROWING), ("lagged", TRAILING)])
+@pytest.mark.parametrize(
+    ("rule", "states"), [("sequential", NARROWING), ("null_on_tie", NARROWING), ("lagged", TRAILING)]
+)
 def test_steps_by_hand(spark, rule, states):
     assert walk(spark, rule, 0.75, [0.25, 0.75, 0.5]) == states
 
 
-@pytest.mark.parametrize(("rule", "weight", "res"), [("sequential", 0.25, 0.25), ("null_on_tie", None, None), ("lagged", 0.25, 0.5)])
+@pytest.mark.parametrize(
+    ("rule", "weight", "res"), [("sequential", 0.25, 0.25), ("null_on_tie", None, None), ("lagged", 0.25, 0.5)]
+)
 def test_an_exact_hit_moves_no_bound(spark, rule, weight, res):
     assert walk(spark, rule, 0.5, [0.25]) == [(0, 1, weight, res)]
 
@@ -45,7 +49,12 @@ def test_one_looped_step_equals_the_sql_step(spark, odd_dir, rule):
 
 
 @settings(max_examples=30, deadline=None, database=None, derandomize=True)
-@given(st.sampled_from(RULES), st.sampled_from([0.5, 0.37, 74.5, 0.0, -0.2]), st.sampled_from([0, 1, 3, 27, 1000]), st.integers(0, 99))
+@given(
+    st.sampled_from(RULES),
+    st.sampled_from([0.5, 0.37, 74.5, 0.0, -0.2]),
+    st.sampled_from([0, 1, 3, 27, 1000]),
+    st.integers(0, 99),
+)
 def test_skipping_settled_cells_changes_no_bit(rule, cut, steps, seed):
     random = np.random.default_rng(seed)
     value = np.append(random.uniform(-1, 3, 400) * max(1, cut), [NAN, 0, cut, 2 * cut, 1e300, 1e-300] * 10)
@@ -69,7 +78,8 @@ def test_successive_draws_of_a_stream_are_uniform_and_unrelated():
 def started(spark):
     values = [0.0, 0.25, 0.5, 0.75, 2.0, -1.0, None, NAN, INF]
     layout = Layout(tuple(f"f{place}" for place in range(len(values))))
-    packed = table_of(spark, [(row, values, 1) for row in range(300)], "row_id bigint, features array<double>, class int")
+    rows = [(row, values, 1) for row in range(300)]
+    packed = table_of(spark, rows, "row_id bigint, features array<double>, class int")
     return weighting.start_cells(packed, layout), layout
 
 
@@ -99,7 +109,8 @@ def test_a_split_search_equals_an_unbroken_one_however_it_is_batched(started, co
 def test_the_gates_can_disagree(spark):
     signed = [(0.25, 2.0, 0.5, 1.0, 0.0), (0.75, -1.0, -0.75, 1.0, 0.0)]
     layout = Layout(("a", "b"))
-    scored = weighting.row_sums(table_of(spark, [(7, signed, 1)], f"row_id int, cells array<{CELL_TYPE}>, class int"), layout)
+    weighted = table_of(spark, [(7, signed, 1)], f"row_id int, cells array<{CELL_TYPE}>, class int")
+    scored = weighting.row_sums(weighted, layout)
     assert rows_of(weighting.cut_threshold(scored, layout, "value_sum")) == [(1, 1.0, 0.5, 7)]
     assert rows_of(weighting.cut_threshold(scored, layout, "weighted_sum")) == [(0, None, None, None)]
 

@@ -12,7 +12,8 @@ from tabwinnow.queries import dataset, streams, streams_sql
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.tables import TableSource
 from tabwinnow.streaming import appending, summaries, upserts
-from tabwinnow.streaming.pace import STATE_ON_DISK, Pace
+from tabwinnow.streaming.appending import STATE_ON_DISK
+from tabwinnow.streaming.pace import Pace
 from tests.helpers import assert_same_rows, rows_of, run_sql, table_of
 
 
@@ -87,10 +88,12 @@ def test_a_running_ranking_follows_the_cut_from_none_to_raised(spark, tmp_path):
 
 def test_upserts_keep_all_columns_through_many_batches(spark, tmp_path):
     source, output = TableSource(str(tmp_path / "rows")), str(tmp_path / "output")
-    rows = spark.range(70).selectExpr("id AS row_id", "id % 3 AS pair", "nullif(id % 10, 9) AS at", "-id AS `x.y`", "0 AS class")
+    time = "nullif(id % 10, 9) AS at"
+    rows = spark.range(70).selectExpr("id AS row_id", "id % 3 AS pair", time, "-id AS `x.y`", "0 AS class")
     rows.repartition(7).write.parquet(source.path)
     upserts.stream_upsert(spark, source, "pair", "at", output, pace=Pace(files_per_batch=1)).awaitTermination()
-    assert rows_of(upserts.read_upserted(spark, output)) == [(0, 48, 8, -48, 0, 24), (1, 58, 8, -58, 0, 23), (2, 68, 8, -68, 0, 23)]
+    latest = [(0, 48, 8, -48, 0, 24), (1, 58, 8, -58, 0, 23), (2, 68, 8, -68, 0, 23)]
+    assert rows_of(upserts.read_upserted(spark, output)) == latest
 
 
 def test_plain_text_files_are_ingested_and_the_session_is_left_as_it_was(spark, tmp_path):
