@@ -18,7 +18,6 @@ from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.layout import Layout
 from tabwinnow.operators import ranking, weighting
 from tabwinnow.operators.columns import filter_by_class, pack
-from tabwinnow.operators.sampling import ClassCounts, undersample
 
 PENALTY = 0.75
 
@@ -63,15 +62,14 @@ def train_on_top_features(
     """
     layout = replace(layout, carry=())
     rows = filter_by_class(pack(table, layout), layout, 0, 1)
-    counts = ClassCounts.of(rows, layout).require_both()
-    balanced, cut, _ = weighting.checkpoint_with_cut(undersample(rows, layout, counts.keep_fraction, seed), layout)
-    scores = ranking.log_products(weighting.with_cut(rows, cut or math.inf), layout)
+    balanced = weighting.balance_and_cut(rows, layout, seed)
+    scores = ranking.log_products(weighting.with_cut(rows, balanced.cut or math.inf), layout)
     ranked = sorted(scores.selectExpr("log_product", "position", "feature", "nvl(mean_value, 0) AS fill").collect())
 
     def train(head: list) -> LinearModel:
         fills = [row.fill for row in head]
         chosen = f"transform({sql.array(str(row.position) for row in head)}, position -> features[position])"
-        examples = balanced.select(
+        examples = balanced.rows.select(
             F.expr(f"{layout.label_sql} AS label"), array_to_vector(F.expr(_filled(chosen, fills))).alias("features")
         )
         fitted = LinearRegression(regParam=penalty).fit(examples)

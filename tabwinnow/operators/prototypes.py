@@ -59,7 +59,7 @@ def _climber(share: float, k: int, seed: int) -> Callable:
     """A function that starts the hill climb of a bucket."""
     if not 0 < share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1, not {share}")
-    # Read as a decimal, since 0.07 * 100 rounds up to 8 in binary.
+    # Read as a decimal, since in binary 0.07 * 100 is a little more than 7.
     exact_share = Fraction(str(share))
 
     def climb(bucket: pa.Table):

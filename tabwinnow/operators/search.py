@@ -17,6 +17,7 @@ from tabwinnow.functions.cells import CELL_TYPE, FIELDS, RULES
 from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.kernels import bisection
 from tabwinnow.layout import Layout
+from tabwinnow.operators import weighting
 
 DEFAULT_STEPS = 1000
 
@@ -24,6 +25,37 @@ DEFAULT_STEPS = 1000
 CLOSED_WIDTH = 2e-15
 
 
+def check_search(rule: str, steps: int | None) -> None:
+    """Refuse a search that cannot be run. No number of ``steps`` stands for the limit of the search."""
+    cells.check_rule(rule)
+    if steps is None and rule != "sequential":
+        raise ValueError(f"the {rule} rule has no known limit; give a number of steps")
+    if steps is not None and steps < 0:
+        raise ValueError(f"the number of steps cannot be {steps}")
+
+
+def weigh(
+    packed: DataFrame,
+    layout: Layout,
+    cut: float,
+    rule: str = "sequential",
+    steps: int | None = DEFAULT_STEPS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The ``cells`` of packed rows after a search from the start or, without ``steps``, in its limit.
+
+    The sequential rule leaves a missing value without a weight, since it could only draw one blindly.
+    """
+    check_search(rule, steps)
+    if steps is None:
+        return weighting.converged_cells(weighting.with_cut(packed, cut), layout)
+    searched = search_weights(weighting.start_cells(packed, layout, seed), layout, cut, rule, steps, seed)
+    if rule != "sequential":
+        return searched
+    unweighted = cells.new_cell(sql.double(None), sql.double(None))
+    return searched.withColumn("cells", F.expr(f"transform(cells, cell -> IF(cell.value IS NULL, {unweighted}, cell))"))
+
+
 def step_cells(
     listed: DataFrame, layout: Layout, cut: float, rule: str = "sequential", seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -49,9 +81,7 @@ def search_weights(
     A search that is split up gives the same result as an unbroken one if each part is told how many
     ``steps_done`` came before it.
     """
-    cells.check_rule(rule)
-    if steps < 0:
-        raise ValueError(f"the number of steps cannot be {steps}")
+    check_search(rule, steps)
 
     @F.arrow_udf(f"array<{CELL_TYPE}>")
     def search(rows: pa.Array, row_streams: pa.Array) -> pa.Array:
@@ -69,12 +99,6 @@ def _streams(layout: Layout, seed: int) -> str:
     return f"transform(sequence(0, {layout.width - 1}), position -> {stream})"
 
 
-def unweigh_missing(weighted: DataFrame) -> DataFrame:
-    """Erase the weight of cells without a value. The search only ever draws it blindly."""
-    erased = sql.struct(**{**{name: f"cell.{name}" for name in FIELDS}, "weight": sql.double(None)})
-    return weighted.withColumn("cells", F.expr(f"transform(cells, cell -> IF(cell.value IS NULL, {erased}, cell))"))
-
-
 def reopen_brackets(weighted: DataFrame, layout: Layout) -> DataFrame:
     """Ready saved ``cells`` for a search that starts with a draw inside their brackets.
 

@@ -4,6 +4,8 @@ Weights belong to cells, not to features; see :mod:`tabwinnow.functions.cells`.
 a row's cells are packed into the array ``cells``. Stored tables have one struct column per feature.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ from tabwinnow.functions import cells, draws, numbers, sql
 from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.layout import Layout
 from tabwinnow.operators.columns import explode_features, feature_name, filter_by_class
+from tabwinnow.operators.sampling import ClassCounts, undersample
 from tabwinnow.sources.workspace import checkpoint_and_measure
 
 # The row sums by which rows can be admitted to setting the cut.
 GATES = ("value_sum", "weighted_sum")
 
+NO_CUT = "there is no cut: no positive row has all its features and a score above 0"
+
 
 def start_cells(packed: DataFrame, layout: Layout, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give every value, even a missing one, its own uniform weight and the bracket [0, 1]."""
@@ -129,18 +134,29 @@ def find_cut(packed: DataFrame, layout: Layout) -> float | None:
     return collect_cut(value_sums(filter_by_class(packed, layout, 1), layout), layout)
 
 
-def checkpoint_with_cut(balanced: DataFrame, layout: Layout) -> tuple[DataFrame, float | None, int]:
-    """Keep packed, balanced rows for later passes, and find their cut and their number on the way.
+class Balanced(NamedTuple):
+    rows: DataFrame
+    cut: float | None
+    positives: int
+    negatives: int
+
 
-    They are a small part of their table, so this saves a second full scan.
+def balance_and_cut(packed: DataFrame, layout: Layout, seed: int = DEFAULT_SEED) -> Balanced:
+    """Balance a table that has both classes, keep the result for later passes and find the cut on the way.
+
+    Balancing keeps every positive, so the cut is that of the whole table, for one full scan in all.
     """
+    counts = ClassCounts.of(packed, layout).require_both()
     top_sum = f"max(IF({layout.label_sql} = 1, {numbers.total('features')}, NULL))"
-    return checkpoint_and_measure(balanced, f"IF({top_sum} > 0, {top_sum} / {layout.width}, NULL)", "count(*)")
+    rows, cut, kept = checkpoint_and_measure(
+        undersample(packed, layout, counts.keep_fraction, seed), f"{top_sum} / {layout.width}", "count(*)"
+    )
+    return Balanced(rows, cut if cut is not None and cut > 0 else None, counts.positives, kept - counts.positives)
 
 
 def require_cut(cut: float | None) -> float:
     if cut is None:
-        raise DataError("there is no cut: no positive row has all its features and a score above 0")
+        raise DataError(NO_CUT)
     return cut
 
 

@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tabwinnow.errors import DataError
 from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.functions.labels import NEGATIVE
 from tabwinnow.layout import Layout
-from tabwinnow.operators import points, prototypes, scaling, weighting
+from tabwinnow.operators import points, prototypes, scaling, search, weighting
 from tabwinnow.operators.columns import binarize_label, pack, unpack
 from tabwinnow.operators.ranking import DEFAULT_TOP
 from tabwinnow.operators.sampling import ClassCounts, undersample
@@ -15,7 +16,7 @@ from tabwinnow.plans.job import Job, JobResult
 from tabwinnow.plans.normalizing import store_fit
 from tabwinnow.plans.reduction import keep_top_features
 from tabwinnow.plans.weighting import weigh_and_rank
-from tabwinnow.sources.delimited import parse_named_lines
+from tabwinnow.sources.delimited import clear_marker, parse_named_lines
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.names import NamesSource, with_label
 from tabwinnow.sources.tables import TableSource, spread
@@ -37,11 +38,12 @@ def raw_to_ranking(
 
     Without ``steps``, the weights are those to which the sequential search converges.
     """
+    search.check_search(rule, steps)
     settings = {"rule": rule, "steps": steps, "top": top, "seed": seed}
     job = Job(spark, output, "raw_to_ranking", source=source, formula=formula, negative=negative, **settings)
     raw, layout = source.read(spark)
 
-    def normalized():
+    def normalized() -> DataFrame:
         fit = scaling.Fit.of(raw, layout)
         return scaling.normalize(spread(raw, layout.key), layout, fit, formula, negative)[0]
 
@@ -56,6 +58,7 @@ def raw_to_reduced_table(
     output: str,
     *,
     separator: str = ",",
+    missing: str | None = None,
     label: str = "class",
     negative: str = NEGATIVE,
     top: int = DEFAULT_TOP,
@@ -65,38 +68,40 @@ def raw_to_reduced_table(
 ) -> JobResult:
     """Go from headerless files to a small training table, ``reduced``.
 
-    The lines are ``typed``, with copies counted once; normalised and ``balanced``; cut down to the ``top``
-    features; and thinned to a ``share`` of prototype rows. Rows that lack a selected feature cannot be
-    prototypes and are counted. The stored ``dictionary`` and ``ranges`` put later rows on the same scale.
+    The lines are ``typed``, with copies counted once and fields that equal ``missing`` taken as null. They
+    are then normalised and ``balanced``, cut down to the ``top`` features, and thinned to a ``share`` of
+    prototype rows. Rows that lack a selected feature cannot be prototypes and are counted. The stored
+    ``dictionary`` and ``ranges`` put later rows on the same scale.
     """
-    parsing = {"lines": lines, "names": names, "separator": separator, "label": label, "negative": negative}
-    settings = {"top": top, "share": share, "iterations": iterations, "seed": seed}
+    parsing = {"lines": lines, "names": names, "separator": separator, "missing": missing, "label": label}
+    settings = {"negative": negative, "top": top, "share": share, "iterations": iterations, "seed": seed}
     job = Job(spark, output, "raw_to_reduced_table", **parsing, **settings)
 
-    def typed():
-        distinct = lines.read(spark).distinct() if lines.archived else lines.read(spark)
-        return parse_named_lines(distinct, with_label(names.read(spark), label), separator, label).table
+    def typed() -> DataFrame:
+        distinct = lines.read_distinct(spark)
+        cleared = clear_marker(distinct, missing, separator) if missing else distinct
+        return parse_named_lines(cleared, with_label(names.read(spark), label), separator, label).table
 
-    def balanced():
+    raw = job.stage("typed", typed)
+    layout = Layout.of(raw, raw.columns[0], label)
+    fitted = store_fit(job, raw, layout)
+
+    def balanced() -> DataFrame:
         counts = ClassCounts.of(binarize_label(raw, layout, negative), layout).require_both()
         normalized = scaling.normalize(raw, layout, scaling.Fit.from_tables(*fitted), negative=negative)
         return undersample(*normalized, counts.keep_fraction, seed)
 
-    def reduced():
-        vectors = points.labeled_vectors(pack(narrow, kept), kept).toDF("point_id", "label", "features")
-        climb = prototypes.hill_climb(vectors, prototypes.bucket_count(rows.complete), share, iterations, seed=seed)
+    narrow, kept = keep_top_features(job, job.stage("balanced", balanced), replace(layout, texts=()), top)
+    if not kept.features:
+        raise DataError(weighting.NO_CUT)
+    packed = pack(narrow, kept)
+    complete, total = packed.selectExpr(f"count_if({points.is_complete(kept)})", "count(*)").collect()[0]
+
+    def reduced() -> DataFrame:
+        vectors = points.labeled_vectors(packed, kept).toDF(*points.POINT_COLUMNS)
+        climb = prototypes.hill_climb(vectors, prototypes.bucket_count(complete), share, iterations, seed=seed)
         columns = [f"point_id AS {kept.key_sql}", "features", f"INT(label) AS {kept.label_sql}"]
         return unpack(climb.where("selected").selectExpr(*columns), kept)
 
-    raw = job.stage("typed", typed)
-    layout = Layout.of(raw, raw.columns[0], label)
-    fitted = store_fit(job, raw, layout)
-    narrow, kept = keep_top_features(job, job.stage("balanced", balanced), replace(layout, texts=()), top)
-    if not kept.features:
-        weighting.require_cut(None)
-    counts = [f"count_if({points.is_complete(kept)}) AS complete", "count(*) AS balanced"]
-    rows = pack(narrow, kept).selectExpr(*counts).collect()[0]
     job.stage("reduced", reduced)
-    return job.finish(
-        balanced_rows=rows.balanced, incomplete_rows=rows.balanced - rows.complete, features=list(kept.features)
-    )
+    return job.finish(balanced_rows=total, incomplete_rows=total - complete, features=list(kept.features))

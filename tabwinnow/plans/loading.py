@@ -1,6 +1,6 @@
 """Jobs that turn delimited files into typed Parquet tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwinnow.functions import fields
@@ -50,8 +50,7 @@ def load_validated(
     """
     job = Job(spark, output, "load_validated", lines=lines, schema=schema, separator=separator, label=label)
     types = declared_types(schema)
-    distinct = lines.read(spark).distinct() if lines.archived else lines.read(spark)
-    checked = delimited.validate_lines(distinct, types, separator, label)
+    checked = delimited.validate_lines(lines.read_distinct(spark), types, separator, label)
     fitting = checked.where("status = 'ok'")
     keep = ["line_id", "file_name"]
     job.stage("typed", lambda: delimited.parse_lines(fitting, types, separator, keep, known_to_fit=True))
@@ -82,7 +81,7 @@ def import_csv(
     """
     job = Job(spark, output, "import_csv", source=source, names=names, separator=separator, label=label)
 
-    def typed():
+    def typed() -> DataFrame:
         table = read_csv(spark, source, separator, header=names is None)
         return rename_by_position(table, with_label(NamesSource(names).read(spark), label)) if names else table
 

@@ -1,4 +1,4 @@
-"""Jobs that judge a feature selection by a classifier's results on held-out rows.
+"""Jobs that evaluate a feature selection by a classifier's results on held-out rows.
 
 ``held_out`` is a SQL condition. Rows of class 0 or 1 that meet it are only scored; they have no part in
 the cut, the ranking, the balancing or the training.
@@ -71,7 +71,7 @@ def compare_feature_counts(
     job = Job(spark, output, "compare_feature_counts", source=source, **settings)
     training, testing, layout = _split(spark, source, held_out)
 
-    def scores():
+    def scores() -> DataFrame:
         models = classifier.train_on_top_features(training, layout, counts, penalty, seed)
         each = (sql.struct(feature_count=str(count), score=model.score()) for count, model in zip(counts, models))
         scored = testing.selectExpr(layout.key_sql, layout.label_sql, f"{sql.array(each)} AS scores")

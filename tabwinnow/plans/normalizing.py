@@ -38,7 +38,7 @@ def normalize_files(
     settings = {"formula": formula, "separator": separator, "label": label, "negative": negative}
     job = Job(spark, output, "normalize_files", lines=lines, names=names, **settings)
 
-    def normalized():
+    def normalized() -> DataFrame:
         table, layout, columns = parse_named_lines(lines.read(spark), names.read(spark), separator, label, bounds=True)
         fit = Fit.of(table, layout, {name: (column.min_value, column.max_value) for name, column in columns.items()})
         return scaling.normalize(table, layout, fit, formula, negative)[0]
@@ -97,7 +97,7 @@ def apply_scale(
     """
     job = Job(spark, output, "apply_scale", source=source, fitted=fitted, formula=formula, negative=negative)
 
-    def normalized():
+    def normalized() -> DataFrame:
         table, layout = source.read(spark)
         fit = Fit.from_tables(*read_fit(spark, fitted))
         return scaling.normalize_with_drift(spread(table, layout.key), layout, fit, formula, negative)

@@ -1,17 +1,19 @@
 """Jobs that start, run and resume the search for cell weights."""
 
+from collections.abc import Iterator
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwinnow.functions import numbers, sql
+from tabwinnow.functions.cells import FIELDS
 from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.layout import Layout
 from tabwinnow.operators import ranking, search, weighting
 from tabwinnow.operators.columns import pack, unpack
 from tabwinnow.operators.encoding import index_keeping_originals
 from tabwinnow.operators.ranking import DEFAULT_TOP
-from tabwinnow.operators.sampling import ClassCounts, undersample
 from tabwinnow.operators.search import DEFAULT_STEPS
 from tabwinnow.plans.job import Job, JobResult
 from tabwinnow.sources.delimited import parse_headed_lines
@@ -38,6 +40,7 @@ def weigh_features(
     Stores the kept rows as ``weighted``, with one cell per feature and the row's sums, and the ``ranking``
     of those stored weights. Reports the ``top`` features with their products.
     """
+    search.check_search(rule, steps)
     job = Job(spark, output, "weigh_features", source=source, rule=rule, steps=steps, top=top, seed=seed)
     return job.finish(**weigh_and_rank(job, *source.read(spark), rule=rule, steps=steps, top=top, seed=seed))
 
@@ -49,44 +52,31 @@ def weigh_and_rank(
 
     Without ``steps``, the cells get the limit of the sequential search.
     """
-    if steps is None and rule != "sequential":
-        raise ValueError(f"the {rule} rule has no limit to jump to; give a number of steps")
-    balanced = None
-
-    def balanced_rows(keep_fraction: float) -> DataFrame:
-        return undersample(pack(table, layout), layout, keep_fraction, seed)
-
-    def find_cut() -> dict:
-        nonlocal balanced
-        counts = ClassCounts.of(table, layout).require_both()
-        balanced, cut, kept = weighting.checkpoint_with_cut(balanced_rows(counts.keep_fraction), layout)
-        return {
-            "cut": weighting.require_cut(cut),
-            "keep_fraction": counts.keep_fraction,
-            "positives": counts.positives,
-            "negatives": kept - counts.positives,
-        }
+
+    @cache
+    def balanced() -> weighting.Balanced:
+        return weighting.balance_and_cut(pack(table, layout), layout, seed)
+
+    def figures() -> dict:
+        _, cut, positives, negatives = balanced()
+        return {"cut": weighting.require_cut(cut), "positives": positives, "negatives": negatives}
+
+    report = job.note("balance", figures)
+    cut = report["cut"]
 
     def weighted() -> DataFrame:
-        rows = balanced or balanced_rows(found["keep_fraction"])
-        if steps is None:
-            cells = weighting.converged_cells(weighting.with_cut(rows, found["cut"]), layout)
-        else:
-            cells = weighting.start_cells(rows, layout, seed)
-            cells = search.search_weights(cells, layout, found["cut"], rule, steps, seed)
-            cells = search.unweigh_missing(cells) if rule == "sequential" else cells
+        cells = search.weigh(balanced().rows, layout, cut, rule, steps, seed)
         return unpack(weighting.row_sums(cells, layout), layout, "cells")
 
-    found = job.note("cut", find_cut)
     stored = job.stage("weighted", weighted, options=CELL_TABLE_OPTIONS)
-    # Lagged weights can miss their targets. They then differ by chance, so no two features tie.
-    how = {"order": "log_product", "cut": found["cut"]} if rule == "lagged" else {}
-    ranked = job.stage("ranking", lambda: ranking.weight_products(stored, layout, top, **how))
-    return {**found, "selected": _products(ranked)}
+    # Lagged weights can miss their targets. They then differ by chance, so no rounding has to settle ties.
+    for_rule = {"order": "log_product", "cut": cut} if rule == "lagged" else {}
+    ranked = job.stage("ranking", lambda: ranking.weight_products(stored, layout, top, **for_rule))
+    return {**report, "selected": _products(ranked)}
 
 
 def _products(ranked: DataFrame) -> list[dict]:
-    best = ranked.where("selected").select("rank", "feature", "product", "log_product")
+    best = ranked.where("selected").selectExpr("rank", "feature", "product", "log_product")
     return [row.asDict() for row in sorted(best.collect())]
 
 
@@ -109,6 +99,7 @@ def weigh_mixed_files(
     ``weighted`` holds each row's scores; with ``accumulate``, the final score includes the initial one.
     ``products`` has each feature's product of final weights.
     """
+    search.check_search(rule, steps)
     settings = {"rule": rule, "gate": gate, "accumulate": accumulate, "steps": steps, "seed": seed}
     job = Job(spark, output, "weigh_mixed_files", lines=lines, separator=separator, label=label, **settings)
     typed = job.stage("typed", lambda: parse_headed_lines(*lines.read_headed(spark), separator, label).table)
@@ -121,31 +112,34 @@ def weigh_mixed_files(
     started = weighting.row_sums(weighting.start_cells(packed, layout, seed), layout)
     cut = job.note("cut", lambda: {"cut": weighting.require_cut(weighting.collect_cut(started, layout, gate))})["cut"]
 
-    def cell(position: int, name: str) -> str:
-        fields = {field: f"cells[{position}].{field}" for field in ("weight", "value", "res", "max", "min")}
-        if name in named.texts:
-            fields["original"] = f"originals[{named.texts.index(name)}]"
-        return f"{sql.struct(**fields)} AS {sql.quote(name)}"
-
     final_score = f"{'weighted_sum + ' if accumulate else ''}{numbers.total('cells.res')}"
     scores = sql.struct(value_sum="value_sum", initial_score="weighted_sum", final_score=final_score)
-    columns = [
+    weighted = search.search_weights(started, layout, cut, rule, steps, seed).selectExpr(
         f"line_id AS {named.key_sql}",
-        *(cell(position, name) for position, name in enumerate(named.features)),
+        *_cells_with_originals(named),
         f"class AS {named.label_sql}",
         f"{scores} AS {sql.unused_name('scores', typed.columns)}",
-    ]
-    searched = search.search_weights(started, layout, cut, rule, steps, seed)
-    stored = job.stage("weighted", lambda: searched.selectExpr(*columns), options=CELL_TABLE_OPTIONS)
+    )
+    stored = job.stage("weighted", lambda: weighted, options=CELL_TABLE_OPTIONS)
     products = job.stage("products", lambda: ranking.weight_products(stored, named, top=named.width))
     return job.finish(cut=cut, products=_products(products))
 
 
+def _cells_with_originals(layout: Layout) -> Iterator[str]:
+    """One column per packed cell. Those of text features also get their text from ``originals``."""
+    for position, name in enumerate(layout.features):
+        cell = f"cells[{position}]"
+        if name in layout.texts:
+            fields = {field: f"{cell}.{field}" for field in FIELDS}
+            cell = sql.struct(**fields, original=f"originals[{layout.texts.index(name)}]")
+        yield f"{cell} AS {sql.quote(name)}"
+
+
 def start_search(spark: SparkSession, source: TableSource, output: str, *, seed: int = DEFAULT_SEED) -> JobResult:
     """Store every row of a scaled table as ``weighted``, with fresh cells and their sums."""
     job = Job(spark, output, "start_search", source=source, seed=seed)
 
-    def weighted():
+    def weighted() -> DataFrame:
         table, layout = source.read(spark)
         cells = weighting.start_cells(spread(pack(table, layout), layout.key), layout, seed)
         return unpack(weighting.row_sums(cells, layout), layout, "cells")

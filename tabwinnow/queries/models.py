@@ -1,4 +1,4 @@
-"""Judging the feature selection by a contact classifier."""
+"""Evaluating the feature selection by a contact classifier."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -8,6 +8,7 @@ from tabwinnow.operators import audits, columns, encoding, scaling
 from tabwinnow.operators.statistics import Statistics, compare_statistics
 from tabwinnow.plans import normalizing
 from tabwinnow.queries import dataset
+from tabwinnow.sources.tables import spread
 from tabwinnow.sources.workspace import fresh_path
 
 # Rows from before this day stand for what is stored already, the others for a new delivery.
@@ -47,7 +48,8 @@ def scaled_table_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_feature_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate each raw feature's distinct values and quantiles, to spot huge dictionaries and outliers."""
-    return audits.profile_features(*dataset.residue_pairs(sf_dir).read(spark))
+    table, layout = dataset.residue_pairs(sf_dir).read(spark)
+    return audits.profile_features(spread(table, layout.key), layout)
 
 
 def category_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:

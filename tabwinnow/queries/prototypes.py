@@ -89,6 +89,6 @@ def prototype_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_to_reduced_table_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reduce the pair files to a stored training table of prototype rows and 90 features, and return it."""
     lines, names = dataset.pair_lines(sf_dir), dataset.column_names(sf_dir)
-    result = end_to_end.raw_to_reduced_table(spark, lines, names, fresh_path(spark, "reduce"))
+    result = end_to_end.raw_to_reduced_table(spark, lines, names, fresh_path(spark, "reduce"), missing="?")
     features = f"{numbers.vector(result.report['features'])} AS features"
     return result.tables["reduced"].selectExpr("line_id", features, "class")

@@ -5,6 +5,7 @@ case and spaces. Types are stricter than those of Spark's CSV reader: ``NaN``, `
 not a number, and no type depends on which line comes first.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -39,6 +40,14 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(f"NOT {fields.is_blank('line')}")
 
 
+def clear_marker(lines: DataFrame, marker: str, separator: str = ",") -> DataFrame:
+    """Empty the fields that hold only a marker for a missing value, so that it turns no column into text."""
+    other = f"[^{fields.escape(separator)}]"
+    whole_field = sql.text(f"(?<!{other}){re.escape(marker)}(?!{other})")
+    cleared = f"IF(contains(line, {sql.text(marker)}), regexp_replace(line, {whole_field}, ''), line)"
+    return lines.withColumn("line", F.expr(cleared))
+
+
 def count_fields(lines: DataFrame, separator: str = ",") -> DataFrame:
     """How many ``lines`` have each ``field_count``."""
     counted = data_lines(lines).selectExpr(f"{fields.field_count('line', separator)} AS field_count")

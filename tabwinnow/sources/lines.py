@@ -31,6 +31,10 @@ class LineSource:
             return spread(spark.read.schema(LINE_SCHEMA).parquet(self.path), "line_id")
         return _identify(spark.read.schema("line string").text(self.path))
 
+    def read_distinct(self, spark: SparkSession) -> DataFrame:
+        """Like :meth:`read`, with one row per ``line_id``."""
+        return self.read(spark).distinct() if self.archived else self.read(spark)
+
     def read_headed(self, spark: SparkSession) -> tuple[str, DataFrame]:
         """The first header, and the lines below the headers, of files that each start with one."""
         if self.archived:

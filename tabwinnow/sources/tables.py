@@ -10,6 +10,8 @@ from tabwinnow.layout import Layout
 from tabwinnow.limits import KIB, MIB
 from tabwinnow.sources.storage import is_file
 
+USUAL_KEYS = ("row_id", "line_id")
+
 # By default Spark cuts no file into pieces smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * MIB
 
@@ -18,13 +20,13 @@ SMALLEST_SPLIT_BYTES = 4 * MIB
 class TableSource:
     """A labelled Parquet table and the roles of its columns; see :class:`~tabwinnow.layout.Layout`.
 
-    If the table has no column ``key``, one is derived from each row's file and its place in that file.
-    Such a key is the same on every read for as long as the files stay where they are. ``where`` is a
-    SQL condition that picks the rows to use.
+    Unless a ``key`` is named, it is ``row_id`` or ``line_id``, as the jobs write them. A table with neither
+    gets a ``row_id`` from each row's file and its place in that file, which is the same on every read for as
+    long as the files stay where they are. ``where`` is a SQL condition that picks the rows to use.
     """
 
     path: str
-    key: str = "row_id"
+    key: str | None = None
     label: str = "class"
     carry: tuple[str, ...] = ()
     where: str | None = None
@@ -38,10 +40,11 @@ class TableSource:
         return self._prepare(stream_files(spark, self.path, "parquet", schema, files_per_batch))
 
     def _prepare(self, table: DataFrame) -> tuple[DataFrame, Layout]:
-        if self.key not in table.columns:
-            place = "xxhash64(_metadata.file_path, _metadata.row_index)"
-            table = table.selectExpr(f"{place} AS {sql.quote(self.key)}", "*")
-        layout = Layout.of(table, self.key, self.label, self.carry)
+        key = self.key or next((name for name in USUAL_KEYS if name in table.columns), None)
+        if key is None:
+            key = USUAL_KEYS[0]
+            table = table.selectExpr(f"xxhash64(_metadata.file_path, _metadata.row_index) AS {key}", "*")
+        layout = Layout.of(table, key, self.label, self.carry)
         return (table.where(self.where) if self.where else table), layout
 
 

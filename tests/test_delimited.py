@@ -72,6 +72,11 @@ def test_misfits_and_missing_fields_are_null_and_text_is_kept(spark):
     ]
 
 
+def test_only_whole_fields_are_cleared_of_the_missing_marker(spark):
+    cleared = delimited.clear_marker(lines_of(spark, "?|?|a?|??| ?|?", "1|2"), "?", "|")
+    assert [row[2] for row in rows_of(cleared)] == ["||a?|??| ?|", "1|2"]
+
+
 def test_a_line_gets_the_first_status_that_applies(spark):
     expected = {
         "1,positive,2": ("ok", None),

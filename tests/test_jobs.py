@@ -192,7 +192,7 @@ def test_the_command_line_runs_the_jobs_one_after_the_other(spark, tiny, tmp_pat
     (tmp_path / "names.txt").write_text("a,b,cat,class\n")
     cli.main(["normalize-files", data, names, scaled])
     capsys.readouterr()
-    weigh = ["weigh-features", f"{scaled}/normalized", str(tmp_path / "out"), "--source-key", "line_id", "--top", "1"]
+    weigh = ["weigh-features", f"{scaled}/normalized", str(tmp_path / "out"), "--top", "1"]
     cli.main(weigh)
     report = json.loads(capsys.readouterr().out)
     assert report["cut"] == pytest.approx(5 / 6) and len(report["selected"]) == 1

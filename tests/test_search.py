@@ -75,12 +75,16 @@ def test_successive_draws_of_a_stream_are_uniform_and_unrelated():
 
 
 @pytest.fixture(scope="module")
-def started(spark):
+def packed(spark):
     values = [0.0, 0.25, 0.5, 0.75, 2.0, -1.0, None, NAN, INF]
     layout = Layout(tuple(f"f{place}" for place in range(len(values))))
     rows = [(row, values, 1) for row in range(300)]
-    packed = table_of(spark, rows, "row_id bigint, features array<double>, class int")
-    return weighting.start_cells(packed, layout), layout
+    return table_of(spark, rows, "row_id bigint, features array<double>, class int"), layout
+
+
+@pytest.fixture(scope="module")
+def started(packed):
+    return weighting.start_cells(*packed), packed[1]
 
 
 def test_every_cell_starts_with_its_own_weight(started):
@@ -89,8 +93,9 @@ def test_every_cell_starts_with_its_own_weight(started):
     assert_uniform(weights)
 
 
-def test_sequential_search_reaches_the_closed_form_without_a_shuffle(started):
-    searched = search.unweigh_missing(search.search_weights(*started, 0.5))
+@pytest.mark.parametrize("steps", [1000, None])
+def test_sequential_search_reaches_the_closed_form_without_a_shuffle(packed, steps):
+    searched = search.weigh(*packed, 0.5, steps=steps)
     for (weights,) in searched.select("cells.weight").collect():
         assert weights == pytest.approx([1, 1, 1, 2 / 3, 0.25, 1, None, None, None], abs=1e-15)
     plan = plan_of(searched)
@@ -118,3 +123,5 @@ def test_the_gates_can_disagree(spark):
 def test_unknown_rules_are_refused(started):
     with pytest.raises(ValueError, match="rule"):
         search.search_weights(*started, 0.5, "newton")
+    with pytest.raises(ValueError, match="no known limit"):
+        search.check_search("lagged", None)
