@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwinnow.errors import DataError, OutputError
-from tabwinnow.plans import end_to_end, loading, models, normalizing, reduction, sampling, weighting
+from tabwinnow.plans import end_to_end, loading, models, normalizing, reduction, reports, sampling, weighting
 from tabwinnow.session import build_session
 from tabwinnow.streaming import appending, summaries, upserts
 
@@ -46,6 +46,14 @@ JOBS = (
     reduction.condense_in_buckets,
     models.train_classifier,
     models.compare_feature_counts,
+    reports.rank_features,
+    reports.classify_points,
+    reports.check_files,
+    reports.check_raw_table,
+    reports.check_scaled_table,
+    reports.check_search,
+    reports.check_ranking,
+    reports.check_points,
     end_to_end.raw_to_ranking,
     end_to_end.raw_to_reduced_table,
     appending.stream_ingest,
@@ -94,7 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=description.splitlines()[0])
-        command.description = description
+        command.description, command.formatter_class = description, argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         _add_arguments(command, job)
     return parser
@@ -112,5 +120,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         sys.exit(f"tabwinnow: {error}")
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
-    else:
+    elif outcome.report:
         print(json.dumps(outcome.report, indent=2))

@@ -47,9 +47,9 @@ def look_up(rows: DataFrame, lookups: Iterable[Lookup], row_key: str) -> DataFra
             budget -= lookup.size_bytes
             entries = F.broadcast(entries)
         else:
-            hot = _hot_hashes(lookup.tallies or rows.groupBy(column).count())
+            hot = _hot_hashes(rows.groupBy(column).count() if lookup.tallies is None else lookup.tallies)
             salts = f"sequence(0L, IF(xxhash64({key}) IN ({hot}), {SALTS - 1}, 0))"
-            entries = entries.selectExpr("*", f"explode_outer({salts}) AS {salt}")
+            entries = entries.selectExpr("*", f"explode_outer({salts}) AS {salt}").hint("merge")
             own_salt = f"pmod(xxhash64({sql.quote(row_key)}), {SALTS})"
             condition += f" AND {salt} = IF(xxhash64({column}) IN ({hot}), {own_salt}, 0)"
         joined = result.join(entries, F.expr(condition), "left")

@@ -17,7 +17,7 @@ from tabwinnow.layout import Layout
 from tabwinnow.operators import weighting
 from tabwinnow.operators.columns import aggregate_features, explode_features, feature_name, filter_by_class
 from tabwinnow.operators.lookup import ENTRY_BYTES, Lookup, look_up
-from tabwinnow.operators.sampling import ClassCounts, bernoulli_sample
+from tabwinnow.operators.sampling import ClassCounts
 from tabwinnow.sources.workspace import checkpoint_and_measure
 
 # How many features a selection keeps.
@@ -103,7 +103,7 @@ def weight_products(
     return add_rank(products, f"weight_count = 0, zero_weights = 0, IF(zero_weights = 0, {order}, 0)", top)
 
 
-def rank_by_class_gap(packed: DataFrame, layout: Layout) -> DataFrame:
+def rank_by_class_gap(packed: DataFrame, layout: Layout, top: int = DEFAULT_TOP) -> DataFrame:
     """Rank features by how far their mean log weight differs between the classes, widest ``gap`` first."""
     per_class = log_products(weighting.rows_with_own_cut(packed, layout), layout, layout.label_sql)
     means = per_class.groupBy("feature", "position").agg(
@@ -111,14 +111,14 @@ def rank_by_class_gap(packed: DataFrame, layout: Layout) -> DataFrame:
         F.expr(f"max(IF({layout.label_sql} = 0, try_divide(log_product, filled), NULL)) AS negative_mean"),
     )
     gaps = means.selectExpr("*", "positive_mean - negative_mean AS gap")
-    return add_rank(gaps, "round(abs(gap), 9) DESC NULLS LAST")
+    return add_rank(gaps, "round(abs(gap), 9) DESC NULLS LAST", top)
 
 
 def rank_within(packed: DataFrame, layout: Layout, group: str, top: int = DEFAULT_TOP) -> DataFrame:
     """Rank features for each non-null value of the carried column ``group``, under the group's own cut."""
     column = sql.quote(group)
     rows = filter_by_class(packed, layout, 0, 1).where(f"{column} IS NOT NULL")
-    sums = weighting.value_sums(filter_by_class(rows, layout, 1), layout)
+    sums = weighting.positive_sums(rows, layout)
     cuts = sums.groupBy(column).agg(F.expr(f"max(value_sum) / {layout.width} AS cut")).where("cut > 0")
     cuts, groups = checkpoint_and_measure(cuts, "count(*)")
     rows = look_up(rows, [Lookup(group, "cut", cuts, groups * ENTRY_BYTES)], layout.key)
@@ -185,11 +185,18 @@ def estimate_ranking(
 ) -> DataFrame:
     """Preview :func:`rank_features` from a sample whose size does not grow with the table.
 
-    The cut is exact. Except with probability ``risk``, each ``log_product`` is off by at most ``error``
-    times the number of rows times the feature's largest absolute log weight (Hoeffding's inequality).
+    One scan both draws the sample and finds the exact cut. Except with probability ``risk``, each
+    ``log_product`` is off by at most ``error`` times the number of rows times the feature's largest
+    absolute log weight (Hoeffding's inequality).
     """
     rows = sum(ClassCounts.of(packed, layout))
     needed = math.log(2 * layout.width / risk) / (2 * error**2)
-    sample = bernoulli_sample(weighting.rows_with_own_cut(packed, layout), layout, needed / max(rows, needed), seed)
-    scaled_up = F.expr(f"log_product * ({rows} / row_count)")
-    return add_rank(log_products(sample, layout).withColumn("log_product", scaled_up), top=top)
+    drawn = f"{draws.uniform(seed, 'preview', layout.key_sql)} < {sql.double(needed / max(rows, needed))}"
+    positive = f"{layout.label_sql} = 1"
+    extract = packed.where(f"{positive} OR {layout.label_sql} = 0 AND {drawn}").selectExpr(
+        f"IF({drawn}, features, NULL) AS features", f"IF({positive}, {numbers.total('features')}, NULL) AS value_sum"
+    )
+    extract, cut = checkpoint_and_measure(extract, f"max(value_sum) / {layout.width}")
+    in_sample = log_products(weighting.with_cut(extract.where("features IS NOT NULL"), cut), layout)
+    scaled_up = f"log_product * ({rows} / row_count) AS log_product"
+    return add_rank(in_sample.selectExpr("position", "feature", "cut", scaled_up), top=top)

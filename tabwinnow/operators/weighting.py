@@ -37,6 +37,11 @@ def pack_cells(saved: DataFrame, layout: Layout) -> DataFrame:
     return saved.selectExpr(*layout.around(f"{sql.array(map(sql.quote, layout.features))} AS cells"))
 
 
+def values_of(weighted: DataFrame, layout: Layout) -> DataFrame:
+    """The packed rows that hold the values of ``cells`` and nothing of their search."""
+    return weighted.selectExpr(*layout.around("cells.value AS features"))
+
+
 def refresh_res(weighted: DataFrame) -> DataFrame:
     """Set every cell's ``res`` to its current weight times its value."""
     refreshed = cells.new_cell("cell.weight", "cell.value", low="cell.min", high="cell.max")
@@ -108,6 +113,11 @@ def value_sums(packed: DataFrame, layout: Layout) -> DataFrame:
     return packed.selectExpr(*layout.around(f"{numbers.total('features')} AS value_sum"))
 
 
+def positive_sums(packed: DataFrame, layout: Layout) -> DataFrame:
+    """The :func:`value_sums` of class 1, which set the cut of a scaled table."""
+    return value_sums(filter_by_class(packed, layout, 1), layout)
+
+
 def cut_threshold(scored: DataFrame, layout: Layout, gate: str = "value_sum") -> DataFrame:
     """One row with the ``cut``: the largest ``value_sum`` among rows that pass the gate, per feature.
 
@@ -131,7 +141,7 @@ def collect_cut(scored: DataFrame, layout: Layout, gate: str = "value_sum") -> f
 
 def find_cut(packed: DataFrame, layout: Layout) -> float | None:
     """The cut that the complete class 1 rows of a table set, if any does."""
-    return collect_cut(value_sums(filter_by_class(packed, layout, 1), layout), layout)
+    return collect_cut(positive_sums(packed, layout), layout)
 
 
 class Balanced(NamedTuple):

@@ -54,6 +54,7 @@ class Job:
             table = build()
             self.begin()
             self._tables[name] = self.folder.write_table(name, table, **write_options)
+            log.info("%s: stored the table %s", self.folder.path, name)
         return self._tables[name]
 
     def note(self, name: str, compute: Callable[[], dict]) -> dict:
@@ -67,5 +68,5 @@ class Job:
 
     def finish(self, **report) -> JobResult:
         self.folder.write_note("report", report)
-        log.info("%s: finished, %s", self.folder.path, report)
+        log.info("%s: finished", self.folder.path)
         return JobResult(self._tables, report)

@@ -123,12 +123,13 @@ def tune_prototypes(
     """
     settings = {"shares": shares, "iterations": iterations, "k": neighbours, "seed": seed}
     job = Job(spark, output, "tune_prototypes", source=source, held_out=held_out, **settings)
+    dimensions = source.shared_dimensions(held_out)
     (usable, used, _), probes = source.read_counted(spark), held_out.read_probes(spark)
-    if not used or source.dimensions != held_out.dimensions or probes.isEmpty():
-        raise DataError("tuning needs usable points of one length both to select from and to test on")
+    if not used or probes.isEmpty():
+        raise DataError("tuning needs usable points both to select from and to test on")
     grid = prototypes.hill_climb_grid(usable, prototypes.bucket_count(used), shares, iterations, neighbours, seed)
     subsets = job.stage("subsets", lambda: grid)
-    trials = job.stage("trials", lambda: prototypes.compare_subsets(subsets, probes, source.dimensions, neighbours))
+    trials = job.stage("trials", lambda: prototypes.compare_subsets(subsets, probes, dimensions, neighbours))
     best = trials.where("chosen").collect()[0]
     job.stage("prototypes", lambda: prototypes.subset_for(subsets, best.share, best.iterations))
     return job.finish(share=best.share, iterations=best.iterations, accuracy=best.accuracy)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwinnow.functions import draws, sql
 from tabwinnow.layout import Layout
 from tabwinnow.operators import audits, search, weighting
-from tabwinnow.operators.columns import filter_by_class
 from tabwinnow.plans import weighting as jobs
 from tabwinnow.queries import dataset
 from tabwinnow.queries.dataset import SAVED_CUT
@@ -23,7 +22,7 @@ def _weights(features) -> str:
 def _saved_values(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Layout]:
     """The saved search as packed rows of its values alone."""
     saved, layout = dataset.saved_cells(spark, sf_dir)
-    return saved.selectExpr(*layout.around("cells.value AS features")), layout
+    return weighting.values_of(saved, layout), layout
 
 
 def _restarted_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def gate_positive_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cut_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The threshold at which a search on the scaled table aims, and the row that sets it."""
     packed, layout = dataset.packed_scaled_pairs(spark, sf_dir)
-    return weighting.cut_threshold(weighting.value_sums(filter_by_class(packed, layout, 1), layout), layout)
+    return weighting.cut_threshold(weighting.positive_sums(packed, layout), layout)
 
 
 def approx_row_score_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,8 +112,7 @@ def step_lagged(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _searched_afresh(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Layout]:
     values, layout = _saved_values(spark, sf_dir)
-    started = weighting.start_cells(spread(values, layout.key), layout)
-    return search.search_weights(started, layout, SAVED_CUT), layout
+    return search.weigh(spread(values, layout.key), layout, SAVED_CUT), layout
 
 
 def search_weights(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Text files as tables of lines."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tabwinnow.errors import DataError
+from tabwinnow.functions import sql
 from tabwinnow.sources.tables import spread, stream_files
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
@@ -39,15 +42,12 @@ class LineSource:
         """The first header, and the lines below the headers, of files that each start with one."""
         if self.archived:
             archive = spark.read.schema(f"{LINE_SCHEMA}, line_no int").parquet(self.path)
-            first = archive.where("line_no = 0").orderBy("line_id").select("line").first()
-            lines = spread(archive.where("line_no > 0").drop("line_no"), "line_id")
-        else:
-            whole_lines = {"sep": NO_SEPARATOR, "quote": "", "header": True}
-            first = spark.read.csv(self.path, **whole_lines).columns
-            lines = _identify(spark.read.csv(self.path, schema="line string", **whole_lines))
-        if not first:
-            raise DataError(f"{self.path} holds no header line")
-        return first[0], lines
+            header = self._header_in(archive.where("line_no = 0").orderBy("line_id").selectExpr("line").first())
+            return header, spread(archive.where("line_no > 0").drop("line_no"), "line_id")
+        # Spark's CSV reader skips each file's header, and warns of any that is not the one expected.
+        whole_lines = {"sep": NO_SEPARATOR, "quote": "", "header": True}
+        header = self._header_in(spark.read.csv(self.path, **whole_lines).columns)
+        return header, _identify(spark.read.csv(self.path, StructType().add(header, "string"), **whole_lines))
 
     def stream(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
         """The lines of headerless files as they arrive."""
@@ -55,8 +55,14 @@ class LineSource:
             return stream_files(spark, self.path, "parquet", LINE_SCHEMA, files_per_batch)
         return _identify(stream_files(spark, self.path, "text", "line string", files_per_batch))
 
+    def _header_in(self, found: Sequence[str] | None) -> str:
+        if not found:
+            raise DataError(f"{self.path} holds no header line")
+        return found[0]
+
 
 def _identify(text: DataFrame) -> DataFrame:
     """Give ids to the lines of a file scan. A retried task reads the same split, so it repeats them."""
     line_id = "xxhash64(uuid())" if text.isStreaming else "monotonically_increasing_id()"
-    return text.selectExpr(f"{line_id} AS line_id", "_metadata.file_path AS file_name", "line")
+    line = sql.quote(text.columns[0])
+    return text.selectExpr(f"{line_id} AS line_id", "_metadata.file_path AS file_name", f"{line} AS line")

@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
+from tabwinnow.errors import DataError
 from tabwinnow.functions import numbers, sql
 from tabwinnow.limits import KIB
 from tabwinnow.sources.tables import spread
@@ -40,6 +41,11 @@ class PointSource:
         """The points to be classified. Unless they have to be ``labelled``, any label will do."""
         return spread(self._read_all(spark).where(self._is_usable(labelled)), "point_id", PROBE_BYTES_PER_TASK)
 
+    def shared_dimensions(self, other: "PointSource") -> int:
+        if self.dimensions != other.dimensions:
+            raise DataError(f"vectors of {self.dimensions} and of {other.dimensions} features cannot be compared")
+        return self.dimensions
+
     def _read_all(self, spark: SparkSession) -> DataFrame:
         table = spark.read.parquet(self.path)
         if not isinstance(table.schema["features"].dataType, ArrayType):

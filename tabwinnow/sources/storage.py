@@ -5,6 +5,7 @@ finished, so a stopped run leaves nothing that a later one takes for a result.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from itertools import count
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from tabwinnow.errors import OutputError
 from tabwinnow.session import COMPILABLE_CODE, preferring
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARK = "_SUCCESS"
 SPARK_WRITES_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -106,6 +109,7 @@ class Folder:
                 return path, False
             if self._exists(f"{path}/{FINISHED_MARK}"):
                 return path, True
+            log.warning("%s is not a finished table and is passed over", path)
 
     def _exists(self, path: str) -> bool:
         return self._files.exists(self._hadoop_path(path))

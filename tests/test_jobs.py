@@ -200,6 +200,26 @@ def test_the_command_line_runs_the_jobs_one_after_the_other(spark, tiny, tmp_pat
         cli.main(weigh)
 
 
+@pytest.mark.parametrize(
+    ("command", "sizes"),
+    [
+        ("check-files {pair_lines} {name_files} {out} --lines-archived --names-member features.txt", {"columns": 121}),
+        ("check-raw-table {residue_pairs} {out} --source-carry pair_id protein_id computed_at", {"profile": 120}),
+        ("check-scaled-table {scaled_pairs} {out} --source-carry protein_id", {"columns": 121, "cut": 1, "scores": 2}),
+        ("check-search {weighted_pairs} 0.5 {out}", {"cells": 8, "ranking": 8, "rules": 24}),
+        ("check-ranking {scaled_pairs} {out} --runs 2 --source-carry protein_id", {"cuts": 600, "samples": 240}),
+        ("check-points {labeled_points} 8 {probe_points} 8 {out}", {"recall": 4}),
+        ("rank-features {wide_pairs} {out} --estimate", {"ranking": 631}),
+        ("classify-points {probe_points} 9 {probe_points} 9 {out}", {"predictions": 0}),
+    ],
+    ids=lambda value: value.split()[0] if isinstance(value, str) else "",
+)
+def test_reports_are_stored_under_their_names(spark, data_dir, tmp_path, command, sizes):
+    paths = {path.stem: path for path in (data_dir / "sf0.001").glob("*.parquet")}
+    cli.main([word.format(out=tmp_path, **paths) for word in command.split()])
+    assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
+
+
 def test_options_follow_the_parameters_of_a_job():
     parse = cli.build_parser().parse_args
     parsed = parse(["balance", "in", "out", "--exact", "--source-carry", "a", "b"])
