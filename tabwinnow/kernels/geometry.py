@@ -4,6 +4,7 @@ Points are the columns of a matrix. They are numbered in the order of their ids,
 tie. Distances are squared, and added up coordinate by coordinate so that every task gets the same bits.
 """
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -88,7 +89,7 @@ def nearest(probes: np.ndarray, points: np.ndarray, numbers: np.ndarray, k: int)
     return distances, neighbours
 
 
-def merge_nearest(first: tuple, second: tuple):
+def merge_nearest(first: tuple, second: tuple) -> tuple[np.ndarray, np.ndarray]:
     """The nearest of two disjoint lists of neighbours, as many as the first one holds."""
     distances, neighbours = np.hstack([first[0], second[0]]), np.hstack([first[1], second[1]])
     order = np.lexsort((neighbours, distances))[:, : first[0].shape[1]]
@@ -99,57 +100,43 @@ def merge_nearest(first: tuple, second: tuple):
 class KdTree:
     """Splits space at medians until each leaf holds few points, or only copies of one.
 
-    Nodes are numbered so that children follow their parent. Each node has a bounding box, from ``low``
-    to ``high``.
+    Each node has a bounding box from ``low`` to ``high``. Points below its ``threshold`` on its ``axis`` go
+    to the node ``left``, the others to the one after that. A leaf passes all points on to itself.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int):
-        self.splits: dict[int, tuple[int, float, int]] = {}
         self.leaves: dict[int, np.ndarray] = {}
-        nodes, lows, highs = [np.arange(points.shape[1])], [], []
-        for node, members in enumerate(nodes):
-            nodes[node] = None
+        pending, nodes = deque([np.arange(points.shape[1])]), []
+        while pending:
+            members = pending.popleft()
             own = points.take(members, axis=1)
-            lows.append(own.min(axis=1))
-            highs.append(own.max(axis=1))
-            varying = lows[-1] < highs[-1]
-            if len(members) <= leaf_size or not varying.any():
-                self.leaves[node] = members
+            low, high = own.min(axis=1), own.max(axis=1)
+            if len(members) <= leaf_size or (low == high).all():
+                self.leaves[len(nodes)] = members
+                nodes.append((low, high, 0, np.inf, len(nodes)))
                 continue
             with np.errstate(over="ignore", invalid="ignore"):
-                axis = int(np.where(varying, own.var(axis=1), -1).argmax())
+                axis = np.where(low < high, own.var(axis=1), -1).argmax()
             median = np.partition(own[axis], len(members) // 2)[len(members) // 2]
-            threshold = max(median, np.nextafter(lows[-1][axis], np.inf))
-            self.splits[node] = (axis, threshold, len(nodes))
-            nodes += [members[own[axis] < threshold], members[own[axis] >= threshold]]
-        self.low, self.high = np.array(lows), np.array(highs)
+            threshold = max(median, np.nextafter(low[axis], np.inf))
+            nodes.append((low, high, axis, threshold, len(nodes) + len(pending) + 1))
+            pending += [members[own[axis] < threshold], members[own[axis] >= threshold]]
+        self.low, self.high, self.axis, self.threshold, self.left = map(np.array, zip(*nodes))
 
     def refit_boxes(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
         """Take over the boxes of a larger set of points that were sorted into the same leaves."""
         self.low[leaves], self.high[leaves] = low, high
-        for node, (_, _, left) in reversed(self.splits.items()):
-            self.low[node] = self.low[left : left + 2].min(axis=0)
-            self.high[node] = self.high[left : left + 2].max(axis=0)
-
-    def by_home(self, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the probes that fall into it."""
-        pending = [(0, np.arange(probes.shape[1]))]
-        while pending:
-            node, probing = pending.pop()
-            if node not in self.splits:
-                yield node, probing
-                continue
-            axis, threshold, left = self.splits[node]
-            below = probes[axis, probing] < threshold
-            sides = enumerate([probing[below], probing[~below]], start=left)
-            pending += [(child, side) for child, side in sides if len(side)]
+        for node, left in reversed(list(enumerate(self.left))):
+            if left != node:
+                self.low[node] = self.low[left : left + 2].min(axis=0)
+                self.high[node] = self.high[left : left + 2].max(axis=0)
 
     def homes(self, probes: np.ndarray) -> np.ndarray:
         """The leaf that each probe falls into."""
-        homes = np.empty(probes.shape[1], np.int32)
-        for leaf, probing in self.by_home(probes):
-            homes[probing] = leaf
-        return homes
+        nodes, each = np.zeros(probes.shape[1], int), np.arange(probes.shape[1])
+        while (self.left[nodes] != nodes).any():
+            nodes = self.left[nodes] + (probes[self.axis[nodes], each] >= self.threshold[nodes])
+        return nodes
 
     def by_reach(self, probes: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the probes that reach its box. The caller may shrink ``reach`` meanwhile."""
@@ -161,10 +148,7 @@ class KdTree:
                 gaps = own - np.minimum(np.maximum(own, self.low[node, :, None]), self.high[node, :, None])
                 to_box = np.minimum(np.square(gaps).sum(axis=0), np.finfo(float).max)
             probing = probing[to_box * (1 - ROUNDING) <= reach[probing]]
-            if not len(probing):
-                continue
-            if node in self.splits:
-                left = self.splits[node][2]
-                pending += [(left, probing), (left + 1, probing)]
-            else:
+            if len(probing) and self.left[node] == node:
                 yield node, probing
+            elif len(probing):
+                pending += [(self.left[node], probing), (self.left[node] + 1, probing)]

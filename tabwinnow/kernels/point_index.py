@@ -38,7 +38,7 @@ class PointIndex:
         """
         probes, limit = coordinates(vectors), reach.to_numpy()
         distances, neighbours = np.full((len(limit), k), np.inf), np.full((len(limit), k), NONE)
-        worthwhile, homes = limit.copy(), np.empty(len(limit), int)
+        worthwhile, homes = limit.copy(), self.tree.homes(probes)
 
         def contents(leaf: int) -> tuple[np.ndarray, np.ndarray]:
             # An overfull leaf holds copies of one vector, of which only the first few can win.
@@ -49,8 +49,8 @@ class PointIndex:
             distances[probing], neighbours[probing] = found
             worthwhile[probing] = np.minimum(worthwhile[probing], found[0][:, -1] / (1 + slack) ** 2)
 
-        for leaf, probing in self.tree.by_home(probes):
-            homes[probing] = leaf
+        for leaf in np.unique(homes):
+            probing = np.flatnonzero(homes == leaf)
             record(probing, nearest(probes.take(probing, axis=1), *contents(leaf), k))
         for leaf, probing in self.tree.by_reach(probes, worthwhile):
             points, numbers = contents(leaf)

@@ -1,8 +1,9 @@
 """Fast condensed nearest neighbour (Angiulli, 2007) over a whole table of points.
 
-The prototypes start as the point nearest each label's mean. In every pass each point joins its nearest
-prototype, and each prototype recruits its nearest *enemy*: a point of its own that has another label and is
-not a copy of it. When a pass recruits nobody, the prototypes classify every point right, copies aside.
+Each label starts with one prototype: the one of its points that is nearest their mean. In every pass each
+point joins its nearest prototype, and each prototype recruits its nearest *enemy*: a point of its own that has
+another label and is not a copy of it. When a pass recruits nobody, the prototypes classify every point right,
+copies aside.
 
 Each point remembers its nearest prototype so far, so a pass searches only the recent recruits. Since a
 prototype recruits one point at most, the size of every pass is bounded before it runs.
@@ -95,7 +96,7 @@ def _nearest_by(points: DataFrame, group: str, distance: str) -> DataFrame:
 
 
 def _central_points(points: DataFrame, dimensions: int) -> tuple[DataFrame, int]:
-    """The point nearest each label's mean, and the number of labels."""
+    """Of each label's points the one nearest their mean, and the number of labels."""
     mean = sql.array(f"avg(features[{axis}])" for axis in range(dimensions))
     means, labels = checkpoint_and_measure(points.groupBy("label").agg(F.expr(f"{mean} AS mean")), "count(*)")
     size_bytes = labels * (point_bytes(dimensions) + ENTRY_BYTES)

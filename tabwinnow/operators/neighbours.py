@@ -45,6 +45,8 @@ def nearest_neighbours(
     as the true one. ``reach`` is an expression over the probe: a squared distance beyond which points are
     of no interest. Giving ``point_count`` saves counting.
     """
+    if k < 1 or slack < 0:
+        raise ValueError("k must be at least 1 and the slack at least 0")
     count = points.count() if point_count is None else point_count
     points = points.selectExpr(POINT_COLUMNS)
     none = f"CAST(array() AS ARRAY<{NEIGHBOUR_TYPE}>)"
@@ -57,7 +59,7 @@ def nearest_neighbours(
     return probes.join(found, "point_id", "left").withColumn("neighbours", F.expr(f"nvl(neighbours, {none})"))
 
 
-def _neighbours_among(points: pa.Table, k: int, slack: float = 0.0, reach: str = numbers.INFINITY) -> Column:
+def _neighbours_among(points: pa.Table, k: int, slack: float, reach: str) -> Column:
     """The neighbours of a row's ``features`` among points that were checked to be few enough to broadcast."""
     index = PointIndex(points)
 
@@ -119,7 +121,7 @@ class Regions:
         drawn = f"{draws.uniform(draws.DEFAULT_SEED, 'regions', 'point_id')} < {sql.double(fraction)}"
         sample = members.where(drawn).select("features").toArrow()["features"]
         tree = KdTree(coordinates(sample), min(SAMPLES_PER_REGION, self.shard_size))
-        tree.leaves.clear()
+        tree.leaves.clear()  # The tasks need the splits, not the sample.
         return tree
 
     def _with_home(self, rows: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ class Regions:
 
         @F.arrow_udf("int")
         def home_region(vectors: pa.Array) -> pa.Array:
-            return pa.array(tree.homes(coordinates(vectors)))
+            return pa.array(tree.homes(coordinates(vectors)), pa.int32())
 
         return rows.withColumn("region", home_region("features"))
 

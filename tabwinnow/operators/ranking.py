@@ -63,11 +63,6 @@ def rank_features(packed: DataFrame, layout: Layout, top: int = DEFAULT_TOP) ->
     return add_rank(log_products(weighting.rows_with_own_cut(packed, layout), layout), top=top)
 
 
-def selected_features(ranking: DataFrame) -> list[str]:
-    """The names that a ranking selects, best first."""
-    return [row.feature for row in sorted(ranking.where("selected").select("rank", "feature").collect())]
-
-
 def weight_products(
     saved: DataFrame, layout: Layout, top: int = DEFAULT_TOP, order: str = BY_LOG_PRODUCT, cut: float | None = None
 ) -> DataFrame:

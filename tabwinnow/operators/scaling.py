@@ -5,7 +5,7 @@
     clipped.
 ``shift``
     ``(x - min / max) - min``, or null where ``max`` is 0. It moves values without narrowing their
-    range, and exists for continuity with tables that were prepared that way.
+    range. An all-zero or one-category feature comes out all null, which leaves no row to set a cut.
 """
 
 from collections.abc import Mapping

@@ -2,19 +2,18 @@
 
 A job's folder holds one Parquet table per stage, ``settings.json`` from before the first of them, and
 ``report.json`` once the job has finished. Running a stopped job again reuses its finished stages. Running
-it with other settings, or after it has finished, is refused.
+it with other settings, on input of another size, or after it has finished, is refused.
 """
 
-import dataclasses
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwinnow.errors import OutputError
-from tabwinnow.sources.storage import Folder
+from tabwinnow.sources.storage import Folder, footprint
 
 log = logging.getLogger(__name__)
 
@@ -28,16 +27,19 @@ class JobResult:
 
 
 class Job:
+    """One run of a job. Settings that have a ``path`` are its inputs."""
+
     def __init__(self, spark: SparkSession, output: str, name: str, **settings):
         self.folder = Folder(spark, output)
-        self._settings = json.loads(json.dumps({"job": name, **settings}, default=dataclasses.asdict))
+        inputs = {role: footprint(spark, source.path) for role, source in settings.items() if hasattr(source, "path")}
+        self._settings = json.loads(json.dumps({"job": name, **settings, "inputs": inputs}, default=asdict))
         self._tables: dict[str, DataFrame] = {}
         recorded = self.folder.read_note("settings")
         self._resumed = self._begun = recorded is not None
         if self._resumed and self.folder.read_note("report") is not None:
             raise OutputError(f"{output} holds the output of a finished job")
         if self._resumed and recorded != self._settings:
-            raise OutputError(f"{output} holds a stopped run with other settings: {recorded}")
+            raise OutputError(f"{output} holds a stopped run with other settings or input: {recorded}")
 
     def begin(self) -> None:
         """Claim the folder. Put off until there is something to store, so that bad input leaves it free."""

@@ -22,14 +22,33 @@ FINISHED_MARK = "_SUCCESS"
 SPARK_WRITES_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the class of its paths."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _file_system(spark, path)
+    return files.isFile(hadoop_path(path))
+
+
+def footprint(spark: SparkSession, path: str) -> dict | None:
+    """How many files and bytes lie at a path. None for a pattern."""
+    files, hadoop_path = _file_system(spark, path)
+    if not files.exists(hadoop_path(path)):
+        return None
+    summary = files.getContentSummary(hadoop_path(path))
+    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+
+
 class Folder:
     """A folder that holds named tables and small JSON notes about them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._hadoop_path = _file_system(spark, self.path)
 
     def subfolder(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -124,11 +143,6 @@ class Folder:
             raise OSError(f"could not rename {draft} to {path}")
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    place = Folder(spark, path)
-    return place._files.isFile(place._hadoop_path(path))
-
-
 class OwnFolder(Folder):
     """A new folder with a unique name. It belongs to this run, which may therefore discard it."""
 

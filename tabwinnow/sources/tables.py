@@ -73,13 +73,15 @@ def read_csv(
     return spark.read.csv(path, schema=schema, sep=separator, header=header, inferSchema=schema is None)
 
 
-def spread(table: DataFrame, key: str, bytes_per_task: int = 256 * KIB) -> DataFrame:
+def spread(table: DataFrame, key: str, bytes_per_task: int = 256 * KIB, scan: DataFrame | None = None) -> DataFrame:
     """Deal the rows of one small file scan out to more cores, before work that costs far more than reading.
 
     Spark splits files by size alone, so parsing or searching a few megabytes would be left to one core.
-    An input with enough splits of its own is returned as it is.
+    An input with enough splits of its own is returned as it is. A stream has no size, so it needs a batch
+    ``scan`` of its files to go by.
     """
-    stored_bytes = int(table._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    files = (table if scan is None else scan)._jdf.queryExecution().analyzed().collectLeaves().head()
+    stored_bytes = int(files.stats().sizeInBytes())
     tasks = min(table.sparkSession.sparkContext.defaultParallelism, stored_bytes // bytes_per_task)
     splits = stored_bytes // SMALLEST_SPLIT_BYTES + 1
     return table.repartition(tasks, sql.quote(key)) if tasks >= 2 * splits else table

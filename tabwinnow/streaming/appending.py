@@ -20,7 +20,7 @@ from tabwinnow.session import COMPILABLE_CODE, preferring
 from tabwinnow.sources.delimited import parse_lines
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.storage import Folder
-from tabwinnow.sources.tables import TableSource
+from tabwinnow.sources.tables import TableSource, spread
 from tabwinnow.streaming.pace import Pace
 
 # The ids of all lines ever seen do not fit in memory, so they are kept in RocksDB.
@@ -109,6 +109,9 @@ def stream_normalize(
     fitted = sorted(ranges.collect(), key=lambda row: row.position)
     fit = scaling.Fit(Indexer(dictionary), {row.feature: (row.min_value, row.max_value) for row in fitted})
     types = {row.feature: "string" if row.kind == "text" else "double" for row in fitted}
-    raw = parse_lines(lines.stream(spark, pace.files_per_batch), {**types, earlier.label: "string"}, separator)
+    arriving = lines.stream(spark, pace.files_per_batch)
+    if not pace.every:
+        arriving = spread(arriving, "line_id", scan=lines.read(spark))
+    raw = parse_lines(arriving, {**types, earlier.label: "string"}, separator)
     normalized, _ = scaling.normalize(raw, Layout.of(raw, "line_id", earlier.label), fit, negative=negative)
     return _append(normalized, output, "normalized", pace)

@@ -81,6 +81,15 @@ def test_a_restarted_job_returns_what_an_unbroken_one_does(spark, tiny, tmp_path
         end_to_end.raw_to_ranking(spark, source, str(output))
 
 
+def test_a_stopped_job_is_not_resumed_on_input_that_has_grown(spark, tiny, tmp_path):
+    source, output = stored_source(tiny, tmp_path), str(tmp_path / "out")
+    with stopped_before("sample"):
+        sampling.sample(spark, source, output)
+    tiny.write.parquet(source.path, "append")
+    with pytest.raises(OutputError, match="other settings or input"):
+        sampling.sample(spark, source, output)
+
+
 def test_a_half_written_table_is_neither_read_nor_removed(spark, tiny, tmp_path):
     source, output = stored_source(tiny, tmp_path), tmp_path / "out"
     with stopped_before("normalized"):
