@@ -8,7 +8,7 @@
     range. An all-zero or one-category feature comes out all null, which leaves no row to set a cut.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,6 +50,11 @@ class Fit:
         return cls(Indexer(dictionary), _bounds_in(ranges))
 
 
+def check_formula(formula: str) -> None:
+    if formula not in FORMULAS:
+        raise ValueError(f"the formula must be one of {FORMULAS}, not {formula!r}")
+
+
 def _bounds_in(ranges: DataFrame) -> dict[str, Bounds]:
     one_row_per_feature = ranges.selectExpr("feature", "min_value", "max_value").collect()
     return {feature: (low, high) for feature, low, high in one_row_per_feature}
@@ -66,21 +71,21 @@ def _rescaled(value: str, bounds: Bounds, formula: str) -> str:
     return f"({value} - {sql.double(low)}) / {sql.double(high - low)}"
 
 
-def _finite_values(table: DataFrame, layout: Layout, bounds: Mapping[str, Bounds]) -> dict[str, str]:
-    """Each feature as a double that is finite or null."""
-    if unknown := [name for name in layout.features if name not in bounds]:
+def _bounds_for(features: Sequence[str], bounds: Mapping[str, Bounds]) -> list[Bounds]:
+    if unknown := [name for name in features if name not in bounds]:
         raise DataError(f"the features {unknown} were not among those fitted")
-    floating = {name for name, column_type in table.dtypes if column_type in ("float", "double")}
-    doubles = {name: f"DOUBLE({sql.quote(name)})" for name in layout.features}
-    return {name: numbers.finite(value) if name in floating else value for name, value in doubles.items()}
+    return [bounds[name] for name in features]
 
 
 def rescale(table: DataFrame, layout: Layout, bounds: Mapping[str, Bounds], formula: str = "minmax") -> DataFrame:
     """Rescale numeric features in place. A value that is not finite, or has no bounds, becomes null."""
-    if formula not in FORMULAS:
-        raise ValueError(f"the formula must be one of {FORMULAS}, not {formula!r}")
-    values = _finite_values(table, layout, bounds)
-    return replace_columns(table, {name: _rescaled(value, bounds[name], formula) for name, value in values.items()})
+    check_formula(formula)
+    floating = {name for name, column_type in table.dtypes if column_type in ("float", "double")}
+    rescaled = {}
+    for name, own_bounds in zip(layout.features, _bounds_for(layout.features, bounds)):
+        value = f"CAST({sql.quote(name)} AS DOUBLE)"
+        rescaled[name] = _rescaled(numbers.finite(value) if name in floating else value, own_bounds, formula)
+    return replace_columns(table, rescaled)
 
 
 def normalize(
@@ -96,15 +101,12 @@ def normalize_with_drift(
 ) -> DataFrame:
     """Like :func:`normalize`, and count each row's ``unseen`` texts and ``out_of_range`` numbers."""
     check_names([*table.columns, "unseen", "out_of_range"])
-
-    def count(conditions: list[str]) -> str:
-        return f"size(array_remove({sql.array(['false', *(f'({each}) IS TRUE' for each in conditions)])}, false))"
-
-    values = _finite_values(table, layout.narrow(layout.numbers), fit.bounds)
-    ends = {name: [sql.double(bound) for bound in fit.bounds[name]] for name in values}
-    outside = count([f"{value} < {ends[name][0]} OR {value} > {ends[name][1]}" for name, value in values.items()])
+    bounds = _bounds_for(layout.numbers, fit.bounds)
+    lows, highs = (sql.array(sql.double(ends[side]) for ends in bounds) for side in (0, 1))
+    is_outside = f"(item < {lows}[place] OR item > {highs}[place]) AND {numbers.is_finite('item')}"
+    outside = f"size(filter({numbers.vector(layout.numbers)}, (item, place) -> {is_outside}))"
     # A text is unseen if it is there before indexing and gone after it.
-    texts = count([f"{sql.quote(name)} IS NOT NULL" for name in layout.texts])
+    texts = f"size(array_compact({sql.array(map(sql.quote, layout.texts))}))"
     counted = table.selectExpr("*", f"{texts} AS unseen", f"{outside} AS out_of_range")
     indexed, numeric = fit.indexer.apply(binarize_label(counted, layout, negative), layout)
     return rescale(replace_columns(indexed, {"unseen": f"unseen - {texts}"}), numeric, fit.bounds, formula)

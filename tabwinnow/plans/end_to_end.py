@@ -38,6 +38,7 @@ def raw_to_ranking(
 
     Without ``steps``, the weights are those to which the sequential search converges.
     """
+    scaling.check_formula(formula)
     search.check_search(rule, steps)
     settings = {"rule": rule, "steps": steps, "top": top, "seed": seed}
     job = Job(spark, output, "raw_to_ranking", source=source, formula=formula, negative=negative, **settings)

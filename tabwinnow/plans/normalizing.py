@@ -35,6 +35,7 @@ def normalize_files(
 
     The names must list the label, and their number must be the commonest field count.
     """
+    scaling.check_formula(formula)
     settings = {"formula": formula, "separator": separator, "label": label, "negative": negative}
     job = Job(spark, output, "normalize_files", lines=lines, names=names, **settings)
 

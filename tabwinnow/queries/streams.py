@@ -8,14 +8,20 @@ from tabwinnow.operators.statistics import describe_features
 from tabwinnow.plans.normalizing import StatisticsStore
 from tabwinnow.queries import dataset
 from tabwinnow.queries.loading import by_kind
+from tabwinnow.sources.storage import footprint
 from tabwinnow.sources.workspace import fresh_path
 from tabwinnow.streaming import appending, summaries, upserts
 
+# The ids of this much archived text make a state partition of a few gigabytes.
+BYTES_PER_STATE_PARTITION = 10 << 30
+
 
 def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the pair files as they arrive into a typed table that holds each line once."""
-    output = fresh_path(spark, "stream")
-    appending.stream_ingest(spark, dataset.pair_lines(sf_dir), dataset.PAIR_SCHEMA, output).awaitTermination()
+    lines, output = dataset.pair_lines(sf_dir), fresh_path(spark, "stream")
+    archived_bytes = footprint(spark, lines.path)["bytes"]
+    partitions = max(spark.sparkContext.defaultParallelism, archived_bytes // BYTES_PER_STATE_PARTITION)
+    appending.stream_ingest(spark, lines, dataset.PAIR_SCHEMA, output, state_partitions=partitions).awaitTermination()
     return by_kind(spark.read.parquet(f"{output}/typed"))
 
 

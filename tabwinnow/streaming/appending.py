@@ -21,7 +21,7 @@ from tabwinnow.sources.delimited import parse_lines
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource, spread
-from tabwinnow.streaming.pace import Pace
+from tabwinnow.streaming.pace import Pace, state_in
 
 # The ids of all lines ever seen do not fit in memory, so they are kept in RocksDB.
 STATE_ON_DISK = {
@@ -51,16 +51,24 @@ def _thin_copies(lines: DataFrame) -> DataFrame:
 
 
 def stream_ingest(
-    spark: SparkSession, lines: LineSource, schema: str, output: str, *, separator: str = ",", pace: Pace = Pace()
+    spark: SparkSession,
+    lines: LineSource,
+    schema: str,
+    output: str,
+    *,
+    separator: str = ",",
+    state_partitions: int | None = None,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append arriving headerless lines to the table ``typed``. A field that does not fit its type is null.
 
-    An archived line that is delivered again is stored once. That takes a state of one id per line.
+    An archived line that is delivered again is stored once. That takes a state of one id per line, whose
+    number of ``state_partitions`` is fixed on the first start; choose it for the size that the table will reach.
     """
     arriving = lines.stream(spark, pace.files_per_batch).select("line_id", "line")
     if lines.archived:
         arriving = _thin_copies(arriving).dropDuplicates(["line_id"])
-    with preferring(spark, STATE_ON_DISK):
+    with preferring(spark, STATE_ON_DISK), state_in(spark, state_partitions):
         return _append(parse_lines(arriving, declared_types(schema), separator), output, "typed", pace)
 
 

@@ -1,9 +1,13 @@
 """Starting a streaming query."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabwinnow.session import overriding
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -15,3 +19,8 @@ class Pace:
     def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
+
+
+def state_in(spark: SparkSession, partitions: int | None) -> AbstractContextManager:
+    """Give a query that first starts within this many state partitions, instead of the session's number."""
+    return overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})

@@ -14,7 +14,7 @@ from tabwinnow.plans.normalizing import StatisticsStore
 from tabwinnow.sources.snapshots import Snapshots
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource
-from tabwinnow.streaming.pace import Pace
+from tabwinnow.streaming.pace import Pace, state_in
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -64,7 +64,9 @@ def stream_class_ratio(
     def publish(totals: DataFrame, number: int) -> None:
         snapshots.add({"daily": totals}, batch=number)
 
-    return pace.start(daily.writeStream.outputMode("complete").foreachBatch(publish), output)
+    # The state is one row per day, and each task sends it no more than that.
+    with state_in(spark, 1):
+        return pace.start(daily.writeStream.outputMode("complete").foreachBatch(publish), output)
 
 
 def stream_statistics(spark: SparkSession, source: TableSource, output: str, *, pace: Pace = Pace()) -> StreamingQuery:

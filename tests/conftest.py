@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tabwinnow import limits
-from tabwinnow.session import build_session
+from tabwinnow.session import build_session, overriding
 from tests.helpers import table_of
 from tests.odd_tables import write_odd_tables
 
@@ -38,16 +39,8 @@ def sf_dir(data_dir) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overriding(spark, settings))
 
 
 @pytest.fixture

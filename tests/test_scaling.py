@@ -79,7 +79,10 @@ def test_scaled_values_lie_between_0_and_1(spark, values):
 
 @pytest.mark.parametrize("kept", [["a"], ["cat"]])
 def test_tables_with_only_one_kind_of_feature(tiny, kept):
-    assert [row[1] for row in normalized(tiny.select("row_id", *kept, "class"))][:2] == [[0], [1]]
+    table = tiny.select("row_id", *kept, "class")
+    layout = Layout.of(table)
+    scaled = scaling.normalize_with_drift(table, layout, Fit.of(table, layout))
+    assert rows_of(scaled)[:2] == [(1, 0, 1, 0, 0), (2, 1, 1, 0, 0)]
 
 
 def test_an_empty_table_still_lists_its_features(tiny):
