@@ -16,7 +16,7 @@ from tabwinnow.sources.names import WHITE_SPACE
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 # A KLL sketch of this size misplaces a quantile by a few ten-thousandths of the values.
-QUANTILE_SKETCH_SIZE = 8192
+QUANTILE_SKETCH_SIZE = 4096
 
 # The tasks' sketches of one feature are merged in this many groups before those are merged.
 MERGE_GROUPS = 64

@@ -10,6 +10,7 @@ from tabwinnow.functions import numbers, sql
 from tabwinnow.functions.cells import FIELDS
 from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.layout import Layout
+from tabwinnow.limits import KIB
 from tabwinnow.operators import ranking, search, weighting
 from tabwinnow.operators.columns import pack, unpack
 from tabwinnow.operators.encoding import index_keeping_originals
@@ -24,6 +25,10 @@ from tabwinnow.sources.tables import TableSource, spread
 # Random weights never repeat, so building a Parquet dictionary for each cell field is wasted work.
 CELL_TABLE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+# How much of a small input keeps a task busy. All rows of mixed files are searched, but few of a scaled table.
+MIXED_BYTES_PER_TASK = 64 * KIB
+SCALED_BYTES_PER_TASK = 512 * KIB
+
 
 def weigh_features(
     spark: SparkSession,
@@ -65,7 +70,8 @@ def weigh_and_rank(
     cut = report["cut"]
 
     def weighted() -> DataFrame:
-        cells = search.weigh(balanced().rows, layout, cut, rule, steps, seed)
+        rows = spread(balanced().rows, layout.key, SCALED_BYTES_PER_TASK, scan=table)
+        cells = search.weigh(rows, layout, cut, rule, steps, seed)
         return unpack(weighting.row_sums(cells, layout), layout, "cells")
 
     stored = job.stage("weighted", weighted, options=CELL_TABLE_OPTIONS)
@@ -104,11 +110,12 @@ def weigh_mixed_files(
     job = Job(spark, output, "weigh_mixed_files", lines=lines, separator=separator, label=label, **settings)
     typed = job.stage("typed", lambda: parse_headed_lines(*lines.read_headed(spark), separator, label).table)
     named = Layout.of(typed, typed.columns[0], label)
-    indexed, numeric = index_keeping_originals(spread(typed, named.key), named, "rare")
+    indexed, numeric = index_keeping_originals(typed, named, "rare")
 
     # While the features are packed, fixed working names cannot clash with any name in the header.
     layout = replace(numeric, key="line_id", carry=("originals",), label="class")
     packed = pack(indexed, numeric).toDF("line_id", "originals", "features", "class")
+    packed = spread(packed, layout.key, MIXED_BYTES_PER_TASK, scan=typed)
     started = weighting.row_sums(weighting.start_cells(packed, layout, seed), layout)
     cut = job.note("cut", lambda: {"cut": weighting.require_cut(weighting.collect_cut(started, layout, gate))})["cut"]
 

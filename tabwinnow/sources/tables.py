@@ -77,8 +77,8 @@ def spread(table: DataFrame, key: str, bytes_per_task: int = 256 * KIB, scan: Da
     """Deal the rows of one small file scan out to more cores, before work that costs far more than reading.
 
     Spark splits files by size alone, so parsing or searching a few megabytes would be left to one core.
-    An input with enough splits of its own is returned as it is. A stream has no size, so it needs a batch
-    ``scan`` of its files to go by.
+    An input with enough splits of its own is returned as it is. If the table is not itself that scan, but
+    for instance a stream or a checkpoint of it, give the ``scan`` to go by.
     """
     files = (table if scan is None else scan)._jdf.queryExecution().analyzed().collectLeaves().head()
     stored_bytes = int(files.stats().sizeInBytes())
