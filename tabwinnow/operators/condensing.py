@@ -9,8 +9,10 @@ Each point remembers its nearest prototype so far, so a pass searches only the r
 prototype recruits one point at most, the size of every pass is bounded before it runs.
 """
 
+from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,9 @@ from tabwinnow.operators.columns import union_all
 from tabwinnow.operators.lookup import ENTRY_BYTES, Lookup, look_up
 from tabwinnow.operators.neighbours import nearest_neighbours, recall_by_label
 from tabwinnow.operators.points import POINT_COLUMNS, point_bytes
-from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
+from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure, rolling_table
+
+Save = Callable[[DataFrame], DataFrame]
 
 # Searching up to this many recruits again in each pass is cheaper than rewriting every point.
 UNSAVED_RECRUITS = 1024
@@ -37,21 +41,25 @@ def condense(points: DataFrame, dimensions: int) -> DataFrame:
     room = limits.BROADCAST_BYTES.of(spark) // point_bytes(dimensions)
     assigned = checkpoint(points.selectExpr(*POINT_COLUMNS, f"{UNASSIGNED} AS nearest"))
     recruits, labels = _central_points(assigned, dimensions)
-    if labels > room:
-        return union_all(_joined_passes(assigned, recruits, 0, dimensions))
+    with rolling_table(spark, "condensing") as save:
+        if labels > room:
+            return union_all(_joined_passes(assigned, recruits, 0, dimensions, save))
+        held, assigned = _broadcast_passes(assigned, recruits.toArrow(), room, save)
+        early = spark.createDataFrame(_numbered(held)).coalesce(1)
+        if assigned is None:
+            return early
+        return union_all([early, *_joined_passes(assigned, _nearest_enemies(assigned), len(held), dimensions, save)])
+
 
-    held, assigned = _broadcast_passes(assigned, recruits.toArrow(), room)
-    numbered = [
-        table.select(POINT_COLUMNS).append_column("added_round", pa.array([number] * len(table), pa.int32()))
-        for number, table in enumerate(held)
-    ]
-    early = spark.createDataFrame(pa.concat_tables(numbered, promote_options="permissive")).coalesce(1)
-    if assigned is None:
-        return early
-    return union_all([early, *_joined_passes(assigned, _nearest_enemies(assigned), len(held), dimensions)])
+def _numbered(passes: list[pa.Table]) -> pa.Table:
+    recruits = pa.concat_tables([table.select(POINT_COLUMNS) for table in passes], promote_options="permissive")
+    added_in = np.repeat(np.arange(len(passes), dtype=np.int32), [len(table) for table in passes])
+    return recruits.append_column("added_round", pa.array(added_in))
 
 
-def _broadcast_passes(assigned: DataFrame, start: pa.Table, room: int) -> tuple[list[pa.Table], DataFrame | None]:
+def _broadcast_passes(
+    assigned: DataFrame, start: pa.Table, room: int, save: Save
+) -> tuple[list[pa.Table], DataFrame | None]:
     """Run passes that send the recruits to the points, while there is room to broadcast all prototypes.
 
     Returns the recruits of each pass and, unless condensing is complete, the points as assigned to them.
@@ -63,7 +71,8 @@ def _broadcast_passes(assigned: DataFrame, start: pa.Table, room: int) -> tuple[
         index = PointIndex(pa.concat_tables(unsaved, promote_options="permissive"))
         prototypes = sum(map(len, held))
         if prototypes > room or len(index.ids) > UNSAVED_RECRUITS:
-            assigned = checkpoint(assigned.mapInArrow(partial(map, partial(recruiting.reassign, index)), schema))
+            assigned = save(assigned.mapInArrow(partial(map, partial(recruiting.reassign, index)), schema))
+            tasks = assigned.rdd.getNumPartitions()
             if prototypes > room:
                 return held, assigned
             nominees, unsaved = _nearest_enemies(assigned), []
@@ -75,18 +84,20 @@ def _broadcast_passes(assigned: DataFrame, start: pa.Table, room: int) -> tuple[
     return held, None
 
 
-def _joined_passes(assigned: DataFrame, recruits: DataFrame, number: int, dimensions: int) -> list[DataFrame]:
-    """Run the passes from ``number`` on with the recruits kept as tables, and return those."""
+def _joined_passes(
+    assigned: DataFrame, recruits: DataFrame, first: int, dimensions: int, save: Save
+) -> list[DataFrame]:
+    """Run the passes from number ``first`` on with the recruits kept as tables, and return those."""
     stored = []
     while True:
-        recruits = recruits.selectExpr(*POINT_COLUMNS, f"{number + len(stored)} AS added_round")
+        recruits = recruits.selectExpr(*POINT_COLUMNS, f"{first + len(stored)} AS added_round")
         recruits, count = checkpoint_and_measure(recruits, "count(*)")
         stored.append(recruits)
         if not count:
             return stored
         reach = "nearest.squared_distance"
         found = nearest_neighbours(assigned, recruits, 1, dimensions, reach=reach, point_count=count)
-        assigned = checkpoint(found.selectExpr(*POINT_COLUMNS, "least(nearest, get(neighbours, 0)) AS nearest"))
+        assigned = save(found.selectExpr(*POINT_COLUMNS, "least(nearest, get(neighbours, 0)) AS nearest"))
         recruits = _nearest_enemies(assigned)
 
 

@@ -1,7 +1,9 @@
 """Joining per-key values to rows, whatever the number of keys and however skewed they are."""
 
+from bisect import bisect_right
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ SALTS = 256
 # What an entry takes in a join's hash table, apart from any text.
 ENTRY_BYTES = 64
 
+WORKING_COLUMNS = ("key", "value", "salt", "row_salt")
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -36,25 +40,29 @@ class Lookup:
 
 def look_up(rows: DataFrame, lookups: Iterable[Lookup], row_key: str) -> DataFrame:
     """Apply lookups: by broadcast while they fit the limit together, else by a salted shuffle join."""
-    budget = limits.BROADCAST_BYTES.of(rows.sparkSession)
-    key, value, salt = (sql.unused_name(f"entry_{part}", rows.columns) for part in ("key", "value", "salt"))
+    lookups = sorted(lookups, key=lambda lookup: lookup.size_bytes)
+    running_bytes = list(accumulate(lookup.size_bytes for lookup in lookups))
+    small_ones = bisect_right(running_bytes, limits.BROADCAST_BYTES.of(rows.sparkSession))
+    key, value, salt, row_salt = (sql.unused_name(f"lookup_{part}", rows.columns) for part in WORKING_COLUMNS)
     result = rows
-    for lookup in sorted(lookups, key=lambda lookup: lookup.size_bytes):
+    if small_ones < len(lookups):
+        # The partition id tells even copies of one row apart, and a retried task sees the same one.
+        drawn = f"pmod(xxhash64({sql.quote(row_key)}, spark_partition_id()), {SALTS})"
+        result = rows.selectExpr("*", f"{drawn} AS {row_salt}")
+    for place, lookup in enumerate(lookups):
         column = sql.quote(lookup.column)
         entries = lookup.entries.toDF(key, value)
         condition = f"{column} <=> {key}"
-        if lookup.size_bytes <= budget:
-            budget -= lookup.size_bytes
+        if place < small_ones:
             entries = F.broadcast(entries)
         else:
             hot = _hot_hashes(rows.groupBy(column).count() if lookup.tallies is None else lookup.tallies)
             salts = f"sequence(0L, IF(xxhash64({key}) IN ({hot}), {SALTS - 1}, 0))"
             entries = entries.selectExpr("*", f"explode_outer({salts}) AS {salt}").hint("merge")
-            own_salt = f"pmod(xxhash64({sql.quote(row_key)}), {SALTS})"
-            condition += f" AND {salt} = IF(xxhash64({column}) IN ({hot}), {own_salt}, 0)"
+            condition += f" AND {salt} = IF(xxhash64({column}) IN ({hot}), {row_salt}, 0)"
         joined = result.join(entries, F.expr(condition), "left")
         result = joined.withColumn(lookup.into, F.expr(value)).drop(key, value, salt)
-    return result
+    return result.drop(row_salt)
 
 
 def _hot_hashes(tallies: DataFrame) -> str:

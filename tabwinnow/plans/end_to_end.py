@@ -88,9 +88,9 @@ def raw_to_reduced_table(
     fitted = store_fit(job, raw, layout)
 
     def balanced() -> DataFrame:
-        counts = ClassCounts.of(binarize_label(raw, layout, negative), layout).require_both()
-        normalized = scaling.normalize(raw, layout, scaling.Fit.from_tables(*fitted), negative=negative)
-        return undersample(*normalized, counts.keep_fraction, seed)
+        classes, fit = binarize_label(raw, layout, negative), scaling.Fit.from_tables(*fitted)
+        sample = undersample(classes, layout, ClassCounts.of(classes, layout).require_both().keep_fraction, seed)
+        return scaling.rescale(*fit.indexer.apply(sample, layout), fit.bounds)
 
     narrow, kept = keep_top_features(job, job.stage("balanced", balanced), replace(layout, texts=()), top)
     if not kept.features:

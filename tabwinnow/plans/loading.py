@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwinnow.functions import fields
+from tabwinnow.functions.labels import NEGATIVE, POSITIVE
 from tabwinnow.operators.columns import rename_by_position
 from tabwinnow.plans.job import Job, JobResult
 from tabwinnow.sources import delimited
@@ -42,15 +43,23 @@ def load_delimited(
 
 
 def load_validated(
-    spark: SparkSession, lines: LineSource, schema: str, output: str, *, separator: str = ",", label: str = "class"
+    spark: SparkSession,
+    lines: LineSource,
+    schema: str,
+    output: str,
+    *,
+    separator: str = ",",
+    label: str = "class",
+    allowed_labels: tuple[str, ...] = (POSITIVE, NEGATIVE),
 ) -> JobResult:
     """Store the lines that fit a declared schema as ``typed``, and all others, unchanged, as ``quarantine``.
 
     ``schema`` lists the columns as in ``a int, b double, class string``. Copies of a line count once.
     """
-    job = Job(spark, output, "load_validated", lines=lines, schema=schema, separator=separator, label=label)
+    settings = {"separator": separator, "label": label, "allowed_labels": allowed_labels}
+    job = Job(spark, output, "load_validated", lines=lines, schema=schema, **settings)
     types = declared_types(schema)
-    checked = delimited.validate_lines(lines.read_distinct(spark), types, separator, label)
+    checked = delimited.validate_lines(lines.read_distinct(spark), types, **settings)
     fitting = checked.where("status = 'ok'")
     keep = ["line_id", "file_name"]
     job.stage("typed", lambda: delimited.parse_lines(fitting, types, separator, keep, known_to_fit=True))

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabwinnow.session import COMPILABLE_CODE, preferring
+from tabwinnow.sources.storage import Folder, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,6 +31,28 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def rolling_table(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores the next state of an iteration and then discards the one before.
+
+    Checkpoints would pile up, one for every state. The last state is discarded on leaving.
+    """
+    shared, made = Folder(spark, shared_folder(spark)), []
+
+    def store(table: DataFrame) -> DataFrame:
+        made.append(OwnFolder(shared, purpose))
+        stored = made[-1].write_table("state", table)
+        if len(made) > 1:
+            made.pop(0).discard()
+        return stored
+
+    try:
+        yield store
+    finally:
+        for folder in made:
+            folder.discard()
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table once and keep it where it outlives any executor."""
     shared_folder(table.sparkSession)

@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+import uuid
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -12,7 +13,8 @@ import tabwinnow
 from tabwinnow.operators import neighbours, ranking, sampling
 from tabwinnow.queries import dataset, weighting
 from tabwinnow.session import preferring
-from tabwinnow.sources.workspace import fresh_path
+from tabwinnow.sources.storage import Folder
+from tabwinnow.sources.workspace import fresh_path, rolling_table, shared_folder
 from tests.helpers import plan_of
 
 
@@ -31,6 +33,20 @@ def test_intermediate_data_goes_to_the_folder_that_the_cluster_names():
         fresh_path(cluster_session({}), "job")
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    purpose, shared = uuid.uuid4().hex, Folder(spark, shared_folder(spark))
+
+    def states() -> int:
+        return sum(name.startswith(purpose) for name in shared.names())
+
+    with rolling_table(spark, purpose) as store:
+        state = spark.range(1)
+        for _ in range(3):
+            state = store(state.union(state))
+        assert (state.count(), states()) == (8, 1)
+    assert states() == 0
+
+
 def test_the_sessions_own_settings_win(spark, configure):
     configure({"tabwinnow.test.given": "theirs"})
     with preferring(spark, {"tabwinnow.test.given": "ours", "tabwinnow.test.open": "ours"}):

@@ -41,10 +41,11 @@ def test_many_skewed_categories_get_the_indexes_of_a_plain_sort(spark, either_pl
         assert [row[column] for row in actual] == [index.get(row[column]) for row in rows]
 
 
-def test_a_large_lookup_spreads_a_hot_key_and_broadcasts_nothing(spark, partitioned):
-    rows = spark.range(24_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+@pytest.mark.parametrize("row_key", ["id", "key"], ids=["distinct_rows", "copies_of_one_row"])
+def test_a_large_lookup_spreads_a_hot_key_and_broadcasts_nothing(spark, partitioned, row_key):
+    rows = spark.range(24_000, numPartitions=96).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
     entries = spark.range(24_000).selectExpr("id", "-id")
-    joined = look_up(rows, [Lookup("key", "found", entries, 10**9)], "id")
+    joined = look_up(rows, [Lookup("key", "found", entries, 10**9)], row_key)
     assert "Broadcast" not in plan_of(joined)
     tasks = joined.selectExpr("spark_partition_id() AS task", "found = -key AS right").groupBy("task", "right").count()
     sizes = [row["count"] for row in tasks.collect() if row.right]
