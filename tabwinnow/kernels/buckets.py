@@ -42,7 +42,8 @@ def climb(points: np.ndarray, labels: np.ndarray, size: int, k: int, random: np.
         proposal = member.copy()
         proposal[swapped] = False, True
         # Only points that lose a neighbour or gain one can change their vote.
-        gaining = squared_distances(points[:, [joining]], points)[0] <= distances[:, -1]
+        gap, last = squared_distances(points[:, [joining]], points)[0], distances[:, -1]
+        gaining = (gap < last) | ((gap == last) & (joining < neighbours[:, -1]))
         voters = np.flatnonzero(gaining | (neighbours == leaving).any(axis=1))
         new_distances, new_neighbours = other_members_near(voters, proposal)
         votes = vote(labels, new_neighbours)
