@@ -31,6 +31,7 @@ JOBS = (
     normalizing.fit_scale,
     normalizing.apply_scale,
     normalizing.merge_delivery,
+    normalizing.fit_from_statistics,
     sampling.sample,
     sampling.balance,
     sampling.split_by_class,
@@ -60,6 +61,7 @@ JOBS = (
     appending.stream_normalize,
     appending.stream_balance,
     upserts.stream_upsert,
+    upserts.export_upserted,
     summaries.stream_class_ratio,
     summaries.stream_statistics,
     summaries.stream_ranking,

@@ -12,6 +12,7 @@ from tabwinnow.operators import points, prototypes, scaling, search, weighting
 from tabwinnow.operators.columns import binarize_label, pack, unpack
 from tabwinnow.operators.ranking import DEFAULT_TOP
 from tabwinnow.operators.sampling import ClassCounts, undersample
+from tabwinnow.operators.statistics import Statistics
 from tabwinnow.plans.job import Job, JobResult
 from tabwinnow.plans.normalizing import store_fit
 from tabwinnow.plans.reduction import keep_top_features
@@ -85,7 +86,7 @@ def raw_to_reduced_table(
 
     raw = job.stage("typed", typed)
     layout = Layout.of(raw, raw.columns[0], label)
-    fitted = store_fit(job, raw, layout)
+    fitted = store_fit(job, Statistics.of(raw, layout), layout)
 
     def balanced() -> DataFrame:
         classes, fit = binarize_label(raw, layout, negative), scaling.Fit.from_tables(*fitted)

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwinnow.errors import DataError
 from tabwinnow.functions.labels import NEGATIVE
 from tabwinnow.layout import Layout
 from tabwinnow.operators import scaling
 from tabwinnow.operators.encoding import build_dictionary, category_counts
 from tabwinnow.operators.scaling import Fit
-from tabwinnow.operators.statistics import Statistics, feature_ranges
+from tabwinnow.operators.statistics import Statistics, compare_statistics, feature_ranges
 from tabwinnow.plans.job import Job, JobResult
 from tabwinnow.sources.delimited import parse_named_lines
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.names import NamesSource
-from tabwinnow.sources.snapshots import Snapshots
+from tabwinnow.sources.snapshots import Snapshot, Snapshots
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource, spread
 
@@ -66,13 +67,13 @@ def fit_ranges(spark: SparkSession, source: TableSource, output: str) -> JobResu
 def fit_scale(spark: SparkSession, source: TableSource, output: str) -> JobResult:
     """Store the ``dictionary`` and the ``ranges`` with which other rows can be put on a table's scale."""
     job = Job(spark, output, "fit_scale", source=source)
-    store_fit(job, *source.read(spark))
+    table, layout = source.read(spark)
+    store_fit(job, Statistics.of(table, layout), layout)
     return job.finish()
 
 
-def store_fit(job: Job, table: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+def store_fit(job: Job, statistics: Statistics, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """Run the stages ``dictionary`` and ``ranges`` of a job, and return both."""
-    statistics = Statistics.of(table, layout)
     dictionary = job.stage("dictionary", lambda: build_dictionary(statistics.categories, ["frequent"]))
     return dictionary, job.stage("ranges", lambda: feature_ranges(Statistics(statistics.ranges, dictionary), layout))
 
@@ -113,24 +114,50 @@ class StatisticsStore:
     def __init__(self, spark: SparkSession, path: str):
         self.snapshots = Snapshots(spark, path)
 
-    def read(self) -> Statistics:
-        snapshot = self.snapshots.current()
-        return Statistics(snapshot.table("ranges"), snapshot.table("categories"))
+    def read(self, snapshot: Snapshot | None = None) -> tuple[Statistics, Layout]:
+        """The statistics of a snapshot, by default the current one, and the features that they describe."""
+        snapshot = snapshot or self.snapshots.current()
+        layout = Layout(tuple(snapshot.facts["features"]), tuple(snapshot.facts["texts"]))
+        return Statistics(snapshot.table("ranges"), snapshot.table("categories")), layout
 
     def add(self, table: DataFrame, layout: Layout, **facts) -> None:
         """Merge rows into the statistics. Earlier rows are not read again."""
         statistics = Statistics.of(table, layout)
         if self.snapshots.latest:
-            statistics = self.read().merge(statistics)
-        self.snapshots.add({"ranges": statistics.ranges, "categories": statistics.categories}, **facts)
+            earlier, known = self.read()
+            if (known.features, known.texts) != (layout.features, layout.texts):
+                raise DataError("the rows do not have the features of the stored statistics")
+            statistics = earlier.merge(statistics)
+        self.snapshots.add(vars(statistics), features=layout.features, texts=layout.texts, **facts)
 
 
 def merge_delivery(spark: SparkSession, source: TableSource, delivery: str, store: str) -> JobResult:
-    """Merge a named delivery of raw rows into stored ``ranges`` and ``categories``, unless it is in already."""
+    """Merge a named delivery of raw rows into stored ``ranges`` and ``categories``, unless it is in already.
+
+    From the second delivery on, ``changes`` shows what it did to each feature, and the report names the
+    ``stale`` ones, which have to be normalised again. A repeated delivery gets the report of its first merge.
+    """
     statistics = StatisticsStore(spark, store)
-    latest = statistics.snapshots.latest
-    deliveries = latest.facts["deliveries"] if latest else []
+    snapshots = statistics.snapshots
+    deliveries = snapshots.latest.facts["deliveries"] if snapshots.latest else []
     if delivery not in deliveries:
         deliveries = [*deliveries, delivery]
         statistics.add(*source.read(spark), deliveries=deliveries)
-    return JobResult(vars(statistics.read()), {"deliveries": deliveries})
+    tables, stale = dict(vars(statistics.read()[0])), []
+    if number := deliveries.index(delivery):
+        before, after = snapshots.find(number - 1), snapshots.find(number)
+        if after.folder.table_path("changes"):
+            tables["changes"] = after.folder.read_table("changes")
+        else:
+            changes = compare_statistics(statistics.read(before)[0], *statistics.read(after))
+            tables["changes"] = after.folder.write_table("changes", changes)
+        stale = sorted(row.feature for row in tables["changes"].where("stale").collect())
+    return JobResult(tables, {"deliveries": deliveries, "stale": stale})
+
+
+def fit_from_statistics(spark: SparkSession, store: str, output: str) -> JobResult:
+    """Store what ``fit_scale`` would, from the merged statistics in ``store`` instead of from rows."""
+    statistics = StatisticsStore(spark, store)
+    job = Job(spark, output, "fit_from_statistics", snapshot=statistics.snapshots.current().folder.path)
+    store_fit(job, *statistics.read())
+    return job.finish()

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwinnow.functions import numbers
 from tabwinnow.layout import Layout
 from tabwinnow.operators import audits, columns, encoding, scaling
-from tabwinnow.operators.statistics import Statistics, compare_statistics
 from tabwinnow.plans import normalizing
 from tabwinnow.queries import dataset
 from tabwinnow.sources.tables import spread
@@ -88,7 +87,5 @@ def normalize_new_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_fitted_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the new raw rows into the old ones' stored statistics, and tell which features went stale."""
     store = fresh_path(spark, "statistics")
-    old = normalizing.merge_delivery(spark, dataset.residue_pairs(sf_dir, IS_OLD), "old", store)
-    merged = normalizing.merge_delivery(spark, dataset.residue_pairs(sf_dir, IS_NEW), "new", store)
-    layout = Layout(dataset.PAIR_FEATURES, dataset.PAIR_TEXTS)
-    return compare_statistics(Statistics(**old.tables), Statistics(**merged.tables), layout)
+    normalizing.merge_delivery(spark, dataset.residue_pairs(sf_dir, IS_OLD), "old", store)
+    return normalizing.merge_delivery(spark, dataset.residue_pairs(sf_dir, IS_NEW), "new", store).tables["changes"]

@@ -44,8 +44,8 @@ def stream_fitted_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the ranges and category counts of the raw features current, and describe each feature."""
     output = fresh_path(spark, "stream")
     summaries.stream_statistics(spark, dataset.residue_pairs(sf_dir), output).awaitTermination()
-    statistics = StatisticsStore(spark, summaries.snapshots_path(output)).read()
-    return describe_features(statistics, Layout(dataset.PAIR_FEATURES, dataset.PAIR_TEXTS)).drop("position", "kind")
+    statistics, layout = StatisticsStore(spark, summaries.snapshots_path(output)).read()
+    return describe_features(statistics, layout).drop("position", "kind")
 
 
 def stream_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:

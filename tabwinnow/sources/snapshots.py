@@ -29,7 +29,7 @@ class Snapshots:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
-        self.latest = self._find_latest()
+        self.latest = self.find()
         self._made: deque[OwnFolder] = deque()
 
     def current(self) -> Snapshot:
@@ -41,7 +41,7 @@ class Snapshots:
     def add(self, tables: Mapping[str, DataFrame], **facts) -> Snapshot:
         """Store the next snapshot, and discard the oldest one if this run made it."""
         number = self.latest.number + 1 if self.latest else 0
-        folder = OwnFolder(self.folder, f"{number:010d}")
+        folder = OwnFolder(self.folder, _prefix(number))
         for name, table in tables.items():
             folder.write_table(name, table)
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
@@ -52,9 +52,16 @@ class Snapshots:
             self._made.popleft().discard()
         return self.latest
 
-    def _find_latest(self) -> Snapshot | None:
+    def find(self, number: int | None = None) -> Snapshot | None:
+        """The finished snapshot with a number, or else the latest one."""
+        prefix = "" if number is None else _prefix(number)
         for name in reversed(self.folder.names()):
-            folder = self.folder.subfolder(name)
-            if note := folder.read_note("snapshot"):
-                return Snapshot(folder=folder, **note)
+            if name.startswith(prefix):
+                folder = self.folder.subfolder(name)
+                if note := folder.read_note("snapshot"):
+                    return Snapshot(folder=folder, **note)
         return None
+
+
+def _prefix(number: int) -> str:
+    return f"{number:010d}"

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tabwinnow.errors import OutputError
 from tabwinnow.functions import sql
 from tabwinnow.operators.columns import union_all
+from tabwinnow.plans.job import Job, JobResult
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource
 from tabwinnow.streaming.pace import Pace
@@ -85,3 +86,10 @@ def read_upserted(spark: SparkSession, output: str, columns: Sequence[str] | Non
     current = [parts.read_table(name, schema).selectExpr(*map(sql.quote, needed)) for name in _parts_covering(batches)]
     rows = current[0] if len(current) == 1 else latest_rows(union_all(current), table["entity"], table["order"])
     return rows.selectExpr(*map(sql.quote, wanted))
+
+
+def export_upserted(spark: SparkSession, upserted: str, output: str) -> JobResult:
+    """Store the table that ``stream_upsert`` keeps in a folder as one plain table, ``latest``, for other jobs."""
+    job = Job(spark, output, "export_upserted", upserted=upserted)
+    job.stage("latest", lambda: read_upserted(spark, upserted).drop("deliveries"))
+    return job.finish()

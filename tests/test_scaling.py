@@ -126,9 +126,18 @@ def test_a_stored_fit_scales_later_rows_with_awkward_names(spark, tiny, tmp_path
 def test_merged_statistics_equal_one_fit_and_ignore_a_repeated_delivery(spark, tiny, tmp_path):
     path, store = str(tmp_path / "raw"), str(tmp_path / "store")
     tiny.write.parquet(path)
-    for name, rows in [("first", "row_id < 4"), ("second", "row_id >= 4"), ("first", "row_id < 4")]:
-        merged = normalizing.merge_delivery(spark, TableSource(path, where=rows), name, store)
+    deliveries = [("first", "row_id < 4"), ("second", "row_id >= 4")] * 2
+    first, second, first_again, repeated = (
+        normalizing.merge_delivery(spark, TableSource(path, where=rows), name, store) for name, rows in deliveries
+    )
     whole = Statistics.of(tiny, Layout.of(tiny))
-    assert merged.report == {"deliveries": ["first", "second"]}
-    assert rows_of(merged.tables["ranges"]) == rows_of(whole.ranges)
-    assert rows_of(merged.tables["categories"], "category") == rows_of(whole.categories, "category")
+    assert first.report["stale"] == first_again.report["stale"] == []
+    assert second.report == repeated.report == {"deliveries": ["first", "second"], "stale": ["b", "cat"]}
+    assert rows_of(repeated.tables["ranges"]) == rows_of(whole.ranges)
+    assert rows_of(repeated.tables["categories"], "category") == rows_of(whole.categories, "category")
+
+    normalizing.fit_from_statistics(spark, store, str(tmp_path / "fit"))
+    fit = Fit.from_tables(*normalizing.read_fit(spark, str(tmp_path / "fit")))
+    assert rows_of(columns.pack(*scaling.normalize(tiny, Layout.of(tiny), fit))) == normalized(tiny)
+    with pytest.raises(DataError, match="features of the stored statistics"):
+        normalizing.merge_delivery(spark, TableSource(path, carry=("a",)), "third", store)

@@ -94,6 +94,8 @@ def test_upserts_keep_all_columns_through_many_batches(spark, tmp_path):
     upserts.stream_upsert(spark, source, "pair", "at", output, pace=Pace(files_per_batch=1)).awaitTermination()
     latest = [(0, 48, 8, -48, 0, 24), (1, 58, 8, -58, 0, 23), (2, 68, 8, -68, 0, 23)]
     assert rows_of(upserts.read_upserted(spark, output)) == latest
+    exported = upserts.export_upserted(spark, output, str(tmp_path / "export")).tables["latest"]
+    assert rows_of(exported) == [row[:-1] for row in latest]
 
 
 def test_plain_text_files_are_ingested_and_the_session_is_left_as_it_was(spark, tmp_path):
