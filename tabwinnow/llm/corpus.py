@@ -35,14 +35,15 @@ def _readable(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def columns(table: DataFrame, *names: str) -> DataFrame:
+    """The first column with each of exactly these names."""
+    rows, find = _numbered(table)
+    return rows.select(*(find(name).alias(name) for name in names))
+
+
 def texts(table: DataFrame, *others: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The id, the text and the named other columns of a table."""
-    rows, find = _numbered(table)
-    return rows.select(
-        find(key).cast("bigint").alias(key),
-        _readable(find(text)).alias(text),
-        *(find(name).alias(name) for name in others),
-    )
+    return columns(table, key, text, *others).withColumns({key: F.col(key).cast("bigint"), text: _readable(F.col(text))})
 
 
 def per_text(

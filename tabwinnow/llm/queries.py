@@ -5,10 +5,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwinnow.llm import spans
+from tabwinnow.llm import corpus, pii, spans
+from tabwinnow.llm.byte_bpe import Tokenizer, round_trip
+from tabwinnow.llm.decontamination import find_leaks
 from tabwinnow.llm.exact_dedup import find_copies
+from tabwinnow.llm.jaccard_join import link_similar
+from tabwinnow.llm.language_id import fit_languages, identify_languages
+from tabwinnow.llm.lm_scoring import fit_ngrams, score_texts
 from tabwinnow.llm.secret_scan import PATTERNS as SECRET_PATTERNS
 from tabwinnow.llm.secret_scan import find_secrets
+from tabwinnow.llm.span_tagger import fit_tagger
 from tabwinnow.llm.token_counts import count_tokens
 from tabwinnow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, longest_first
 
@@ -27,6 +33,11 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a checksum of ``doc_id`` puts a row into this fold. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
     """Counts and a digest of the spans that patterns found, and a listing of all spans."""
     by_pattern = F.filter("spans", lambda span: span.by_pattern)
@@ -47,6 +58,18 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_copies(read_table(spark, sf_dir, "documents"))
 
 
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 in five-word shingles."""
+    return link_similar(read_table(spark, sf_dir, "documents"))
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, by a model that never saw the quarter of them that is ``held_out``."""
+    docs, held_out = corpus.texts(read_table(spark, sf_dir, "documents"), "lang"), _in_fold(4, 2)
+    predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The credentials and random-looking strings of each document."""
     return _span_report(find_secrets(read_table(spark, sf_dir, "documents")), SECRET_PATTERNS)
@@ -57,6 +80,44 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, sf_dir, "documents"))
 
 
+def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a bigram model that never saw the fifth of them that is ``held_out``."""
+    docs, held_out = corpus.texts(read_table(spark, sf_dir, "documents")), _in_fold(5, 1)
+    model = fit_ngrams(docs.where(~held_out))
+    train_tokens = F.lit(model.scorer.tokens).cast("bigint").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The addresses and numbers in each document, by patterns and by a tagger that has learned from their matches."""
+    docs = read_table(spark, sf_dir, "documents")
+    tagger = fit_tagger(pii.label_by_patterns(docs), pii.KINDS)
+    return _span_report(pii.find_personal_data(docs, tagger), pii.KINDS)
+
+
+def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of tokens of each document, with digests of their ids and of the bytes that they decode to."""
+    return round_trip(read_table(spark, sf_dir, "documents"), Tokenizer.read()).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds passages of the benchmark: of which items, and the largest share of one."""
+    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.array_join("leaks.item_id", ",").alias("items"),
+        F.coalesce(F.array_max("leaks.share"), F.lit(0.0)).alias("largest_share"),
+    )
+
+
 def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict on each page, with the longest site ``rule`` that fits or else the ``host_glob`` that blocks it."""
     host_rules = [rule for glob in UNWANTED_HOSTS for rule in Rule.for_hosts(glob, BLOCK)]
