@@ -32,13 +32,17 @@ from tabwinnow.llm.arrays import (
     total_by_key,
     utf8_bytes,
 )
-from tabwinnow.llm.corpus import BLOCK_BYTES
 from tabwinnow.llm.log_bloom import LogFrequencyCode
+from tabwinnow.session import preferring
 from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 
 # The largest model that every Python worker gets a copy of.
 MODEL_BYTES = Limit("spark.tabwinnow.llm.modelBytes", 256 * MIB)
 
+# The model takes much of a worker's memory, so texts arrive in small batches and are worked on in smaller blocks.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * MIB)}
+BLOCK_BYTES = 2 * MIB
+
 # The keys of tokens are odd, and those of longer n-grams even.
 END_KEY = np.uint64(1)
 
@@ -145,21 +149,22 @@ def _probe(shard: dict | None, code: LogFrequencyCode, keys: np.ndarray) -> tupl
 def fit_ngrams(docs: DataFrame, form: NGrams = NGrams()) -> NGramModel:
     """Count every n-gram of every row, repeated ones included, and store the counts. A null text is an empty one.
 
-    Each block of texts is counted before the shuffle, so a frequent n-gram weighs no more there than a rare one.
+    Each batch of texts is counted before the shuffle, so a frequent n-gram weighs no more there than a rare one.
     """
     texts = corpus.texts(docs).select("text")
-    shards = max(1, math.ceil((texts.select(F.sum(F.octet_length("text"))).first()[0] or 0) / form.text_bytes_per_shard))
+    text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(1, math.ceil(text_bytes / form.text_bytes_per_shard))
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch["text"], 2 * BLOCK_BYTES):
-                keys, counts = np.unique(form.keys(batch["text"][block])[0], return_counts=True)
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"shard": shard, "keys": keys[own].tobytes(), "counts": counts[own].astype(np.uint32).tobytes()}
-                        for shard, own in _by_shard(keys, shards)
-                    ]
-                )
+            blocks = (batch["text"][block] for block in text_blocks(batch["text"], BLOCK_BYTES))
+            keys, counts = np.unique(np.hstack([form.keys(block)[0] for block in blocks]), return_counts=True)
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"shard": shard, "keys": keys[own].tobytes(), "counts": counts[own].astype(np.uint32).tobytes()}
+                    for shard, own in _by_shard(keys, shards)
+                ]
+            )
 
     def build_shard(parts: pa.Table) -> pa.Table:
         keys, counts = total_by_key(_joined(parts["keys"], np.uint64), _joined(parts["counts"], np.uint32))
@@ -174,12 +179,10 @@ def fit_ngrams(docs: DataFrame, form: NGrams = NGrams()) -> NGramModel:
         return pa.Table.from_pylist([shard])
 
     parts = texts.mapInArrow(count_blocks, "shard bigint, keys binary, counts binary").groupBy("shard")
-    stored, tokens, distinct, stored_bytes = checkpoint_and_measure(
-        parts.applyInArrow(build_shard, "shard bigint, filter binary, tokens binary, counts binary, total bigint"),
-        "sum(total)",
-        "sum(length(tokens) DIV 8)",
-        "sum(length(filter) + length(tokens) + length(counts))",
-    )
+    built = parts.applyInArrow(build_shard, "shard bigint, filter binary, tokens binary, counts binary, total bigint")
+    sizes = "sum(total)", "sum(length(tokens) DIV 8)", "sum(length(filter) + length(tokens) + length(counts))"
+    with preferring(docs.sparkSession, SMALL_BATCHES):
+        stored, tokens, distinct, stored_bytes = checkpoint_and_measure(built, *sizes)
     return NGramModel(Scorer(form, shards, tokens or 0, distinct or 0), stored, stored_bytes or 0)
 
 
@@ -195,16 +198,20 @@ def score_texts(docs: DataFrame, model: NGramModel) -> DataFrame:
 
 
 def _score_by_broadcast(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> DataFrame:
-    context = rows.sparkSession.sparkContext
-    copies = context.broadcast({shard.shard: shard.asDict() for shard in shards.toLocalIterator(prefetchPartitions=True)})
+    """The scores are stored at once, so that the executors need not keep the model."""
+    stored = shards.toLocalIterator(prefetchPartitions=True)
+    copies = rows.sparkSession.sparkContext.broadcast({shard.shard: shard.asDict() for shard in stored})
 
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         stretches = _by_shard(keys, scorer.shards)
         answers = [_probe(copies.value.get(shard), scorer.form.code, keys[own]) for shard, own in stretches]
         return tuple(map(np.concatenate, zip(*answers)))
 
-    scores = corpus.per_text(lambda texts: scorer.score(texts, look_up), SCORES)
-    return rows.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    scores = corpus.per_text(lambda texts: scorer.score(texts, look_up), SCORES, block_bytes=BLOCK_BYTES)
+    with preferring(rows.sparkSession, SMALL_BATCHES):
+        scored = checkpoint(rows.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*"))
+    copies.destroy()
+    return scored
 
 
 def _score_by_routing(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> DataFrame:
@@ -218,7 +225,7 @@ def _score_by_routing(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> Dat
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, members in zip(batch["block"].to_pylist(), batch["rows"]):
-                keys = np.unique_counts(scorer.form.keys(members.values.field("text"))[0]).values
+                keys = np.unique(scorer.form.keys(members.values.field("text"))[0], return_counts=True)[0]
                 stretches = _by_shard(keys, scorer.shards)
                 yield pa.RecordBatch.from_pylist(
                     [{"block": block, "shard": shard, "keys": keys[own].tobytes()} for shard, own in stretches]
