@@ -42,8 +42,10 @@ class ChosenPath:
     seed: int = 0
 
     def __post_init__(self):
-        if not (0.1 <= self.threshold <= 1 and 0 < self.recall <= 0.99999 and min(self.bucket_limit, self.max_rounds) > 0):
-            raise ValueError(f"{self} is out of range")
+        if not (0.1 <= self.threshold <= 1 and 0 < self.recall <= 0.99999):
+            raise ValueError("the threshold must be from 0.1 to 1, and the recall above 0 and at most 0.99999")
+        if min(self.bucket_limit, self.max_rounds) < 1:
+            raise ValueError("bucket_limit and max_rounds must be at least 1")
 
     @property
     def min_agreement(self) -> int:
@@ -82,7 +84,9 @@ def buckets_of(sets: DataFrame, search: ChosenPath) -> DataFrame:
     for rounds_left in reversed(range(search.max_rounds)):
         paths = _descend(active, search)
         tallies = paths.groupBy("node").agg(
-            F.count("*").alias("members"), F.sum("size").alias("elements"), F.bit_xor(F.xxhash64("set_id")).alias("name")
+            F.count("*").alias("members"),
+            F.sum("size").alias("elements"),
+            F.bit_xor(F.xxhash64("set_id")).alias("name"),
         )
         shared = checkpoint(tallies.where("members > 1")).hint("shuffle_hash")
         placed, in_crowds = checkpoint_and_measure(paths.drop("size").join(shared, "node"), f"count_if({crowded})")

@@ -43,7 +43,8 @@ def columns(table: DataFrame, *names: str) -> DataFrame:
 
 def texts(table: DataFrame, *others: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The id, the text and the named other columns of a table."""
-    return columns(table, key, text, *others).withColumns({key: F.col(key).cast("bigint"), text: _readable(F.col(text))})
+    picked = columns(table, key, text, *others)
+    return picked.withColumns({key: F.col(key).cast("bigint"), text: _readable(F.col(text))})
 
 
 def per_text(

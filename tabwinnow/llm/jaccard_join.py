@@ -75,7 +75,8 @@ def _seats(sets: DataFrame, buckets: DataFrame) -> DataFrame:
 
     A bucket too large for one task is dealt into blocks, and each two of them, or one with itself, make a tile.
     """
-    members = sets.join(buckets.hint("shuffle_hash"), "set_id").select("*", F.posexplode("buckets").alias("rank", "own"))
+    members = sets.join(buckets.hint("shuffle_hash"), "set_id")
+    members = members.select("*", F.posexplode("buckets").alias("rank", "own"))
     elements_per_block = TASK_BYTES.of(sets.sparkSession) / 16
     blocks = F.ceil(F.greatest(members.own.members / SETS_PER_BLOCK, members.own.elements / elements_per_block))
     seats = members.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks) + 1)
@@ -106,7 +107,7 @@ def _promising(tile: pa.Table, threshold: float, min_agreement: int) -> np.ndarr
 
 
 def _links(rows: DataFrame, seats: DataFrame, width: int, search: ChosenPath) -> DataFrame:
-    """For each tile in which a ``set_id`` has links: how many ``rows`` they lead to, and a set it is ``connected`` to."""
+    """Per tile and ``set_id`` with links: how many ``rows`` they lead to, and one set that is ``connected``."""
     threshold, min_agreement = search.threshold, search.min_agreement
 
     def screen(tile: pa.Table) -> pa.Table:
@@ -138,6 +139,6 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
             "digest", "row_key", "copies", "coalesce(root, set_id) AS root", "copies - 1 + coalesce(rows, 0) AS n_links"
         )
     )
+    classes = members.groupBy("root").agg(F.min("row_key").alias("winner"), F.sum("copies").alias("class_size"))
     # With both sides stored, Spark can split the partition of a very large class or of a set with very many copies.
-    classes = checkpoint(members.groupBy("root").agg(F.min("row_key").alias("winner"), F.sum("copies").alias("class_size")))
-    return checkpoint(members.join(classes, "root").select("digest", "n_links", "winner", "class_size"))
+    return checkpoint(members.join(checkpoint(classes), "root").select("digest", "n_links", "winner", "class_size"))

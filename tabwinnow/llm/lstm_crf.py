@@ -64,7 +64,8 @@ class LstmCrf:
         tape = []
         states = self._read(symbols, tape)
         wrong = tags[:, None] != np.arange(len(self.transitions))[:, None]
-        by_scores, by_transitions = self._crf_gradients(self._project(states) + np.float32(WRONG_TAG_BONUS) * wrong, tags)
+        scores = self._project(states) + np.float32(WRONG_TAG_BONUS) * wrong
+        by_scores, by_transitions = self._crf_gradients(scores, tags)
         by_scores = np.stack([by_scores, by_scores[::-1]], axis=1)
         by_outputs = np.dstack([(by_scores @ states.mT).sum(axis=0), by_scores.sum(axis=(0, 3))])
         by_states = self.outputs[:, :, :-1].mT @ by_scores
@@ -111,7 +112,8 @@ class LstmCrf:
 
     def _crf_gradients(self, scores: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How much more often than the labels the model expects each tag at each step, and each transition."""
-        emit, move = np.exp(np.float64(scores - scores.max(axis=1, keepdims=True))), np.exp(np.float64(self.transitions))
+        emit = np.exp(np.float64(scores - scores.max(axis=1, keepdims=True)))
+        move = np.exp(np.float64(self.transitions))
         forward, backward = emit.copy(), np.ones_like(emit)
         forward[0] /= forward[0].sum(axis=0)
         for step in range(1, len(emit)):

@@ -27,7 +27,9 @@ class QuotientFilter:
     digits: bytes
     slots: bytes
 
-    SCHEMA = "quotient_bits bigint, remainder_bits bigint, occupied binary, run_ends binary, digits binary, slots binary"
+    SCHEMA = (
+        "quotient_bits bigint, remainder_bits bigint, occupied binary, run_ends binary, digits binary, slots binary"
+    )
 
     @classmethod
     def of(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> "QuotientFilter":

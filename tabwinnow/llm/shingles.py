@@ -5,7 +5,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tabwinnow.llm.arrays import as_lists, as_struct, hash_words, mix, ragged, ranges, run_starts, split_words, starts_of
+from tabwinnow.llm.arrays import (
+    as_lists,
+    as_struct,
+    hash_words,
+    mix,
+    ragged,
+    ranges,
+    run_starts,
+    split_words,
+    starts_of,
+)
 
 # The cells of an incidence matrix that are multiplied at once.
 INCIDENCE_CELLS = 1 << 22
@@ -31,7 +41,7 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.Array:
 
 
 def summarise(sets: pa.Array, samples: int, seed: int) -> pa.Array:
-    """Each set's 128-bit ``digest``, its ``size``, a ``signature`` of MinHash samples, and a byte of each as ``sketch``."""
+    """Each set's 128-bit ``digest``, ``size``, ``signature`` of MinHash samples, and ``sketch`` of a byte of each."""
     shingles, sizes = ragged(sets)
     starts, tokens = starts_of(sizes), shingles.astype(np.uint32)
     multipliers = mix(mix(np.int64([seed])) + np.arange(samples, dtype=np.uint64)).astype(np.uint32) | 1

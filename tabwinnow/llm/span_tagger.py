@@ -140,7 +140,8 @@ def _embeddings(features: int, random: np.random.Generator) -> np.ndarray:
 def _snippets(examples: DataFrame, kinds: Sequence[str], training: Training) -> list[dict]:
     """A bounded sample of the ``text`` on both sides of an ``anchor``, with the ``spans`` that reach into it."""
     known = F.filter("spans", lambda span: span.kind.isin(*kinds) & (span.start < span.end))
-    rows = corpus.columns(examples, "text", "spans").where("text != ''").withColumn("spans", F.coalesce(known, F.array()))
+    rows = corpus.columns(examples, "text", "spans").where("text != ''")
+    rows = rows.withColumn("spans", F.coalesce(known, F.array()))
 
     def draw(purpose: int, choices: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(training.seed), F.lit(purpose), "text"), F.greatest(choices, F.lit(1)))
