@@ -123,8 +123,18 @@ class KdTree:
             pending += [members[own[axis] < threshold], members[own[axis] >= threshold]]
         self.low, self.high, self.axis, self.threshold, self.left = map(np.array, zip(*nodes))
 
+    def keep_only_cells(self) -> "KdTree":
+        """Forget the points, and widen each box to all the space that the splits give its node."""
+        self.leaves.clear()
+        self.low[0], self.high[0] = -np.inf, np.inf
+        for node, left in enumerate(self.left):
+            if left != node:
+                self.low[left : left + 2], self.high[left : left + 2] = self.low[node], self.high[node]
+                self.high[left, self.axis[node]] = self.low[left + 1, self.axis[node]] = self.threshold[node]
+        return self
+
     def refit_boxes(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
-        """Take over the boxes of a larger set of points that were sorted into the same leaves."""
+        """Give the leaves other boxes, and each node above them the box around its children's."""
         self.low[leaves], self.high[leaves] = low, high
         for node, left in reversed(list(enumerate(self.left))):
             if left != node:
@@ -143,12 +153,26 @@ class KdTree:
         pending = [(0, np.arange(probes.shape[1]))]
         while pending:
             node, probing = pending.pop()
-            own = probes.take(probing, axis=1)
-            with np.errstate(over="ignore"):
-                gaps = own - np.minimum(np.maximum(own, self.low[node, :, None]), self.high[node, :, None])
-                to_box = np.minimum(np.square(gaps).sum(axis=0), np.finfo(float).max)
-            probing = probing[to_box * (1 - ROUNDING) <= reach[probing]]
+            probing = probing[self._reaches(probes.take(probing, axis=1), [node], reach[probing])]
             if len(probing) and self.left[node] == node:
                 yield node, probing
             elif len(probing):
                 pending += [(self.left[node], probing), (self.left[node] + 1, probing)]
+
+    def within_reach(self, probes: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many leaves' boxes each probe reaches, and those leaves in a row. All probes descend level by level."""
+        probing, nodes, arrived = np.arange(len(reach)), np.zeros(len(reach), int), []
+        while len(probing):
+            near = self._reaches(probes.take(probing, axis=1), nodes, reach[probing])
+            at_leaf = self.left[nodes] == nodes
+            arrived.append((probing[near & at_leaf], nodes[near & at_leaf]))
+            going_on = near & ~at_leaf
+            probing, nodes = probing[going_on].repeat(2), (self.left[nodes[going_on], None] + [0, 1]).ravel()
+        probing, leaves = map(np.concatenate, zip(*arrived))
+        return np.bincount(probing, minlength=len(reach)), leaves[np.argsort(probing, kind="stable")].astype(np.int32)
+
+    def _reaches(self, probes: np.ndarray, nodes: np.ndarray | list[int], reach: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            gaps = probes - np.minimum(np.maximum(probes, self.low[nodes].T), self.high[nodes].T)
+            to_box = np.minimum(np.square(gaps).sum(axis=0), np.finfo(float).max)
+        return to_box * (1 - ROUNDING) <= reach

@@ -6,6 +6,10 @@ import pyarrow as pa
 from tabwinnow.kernels.geometry import NONE, KdTree, may_reach, merge_nearest, nearest
 
 LEAF_SIZE = 2048
+
+# With slack a probe visits few leaves, so smaller ones pay.
+SLACK_LEAF_SIZE = 512
+
 NEIGHBOUR = pa.struct({"squared_distance": pa.float64(), "point_id": pa.int64(), "label": pa.float64()})
 
 
@@ -21,33 +25,34 @@ def as_lists(lengths: np.ndarray, items: pa.Array) -> pa.ListArray:
 
 
 class PointIndex:
-    """A non-empty table of ``point_id``, ``label`` and ``features``, ready to be searched."""
+    """A non-empty table of ``point_id``, ``label`` and ``features``, ready to be searched.
 
-    def __init__(self, table: pa.Table):
+    With ``slack`` above 0, a search passes over each leaf that could not bring the last neighbour closer by the
+    factor ``1 + slack``. What a probe finds then depends on the set of points, but on no order and no other probe.
+    """
+
+    def __init__(self, table: pa.Table, slack: float = 0.0):
         table = table.sort_by("point_id")
+        self.slack, self.leaf_size = slack, SLACK_LEAF_SIZE if slack else LEAF_SIZE
         self.ids, self.labels = table["point_id"].to_numpy(), table["label"].to_numpy()
         points = coordinates(table["features"])
-        self.tree = KdTree(points, LEAF_SIZE)
+        self.tree = KdTree(points, self.leaf_size)
         self.leaf_points = {leaf: points.take(members, axis=1) for leaf, members in self.tree.leaves.items()}
 
-    def search(self, vectors: pa.Array, reach: pa.Array, k: int, slack: float) -> pa.ListArray:
-        """For each vector, its ``k`` nearest points among those within the squared distance ``reach``.
-
-        With ``slack`` above 0, a leaf is passed over unless it could bring the last neighbour closer by
-        the factor ``1 + slack``.
-        """
+    def search(self, vectors: pa.Array, reach: pa.Array, k: int) -> pa.ListArray:
+        """For each vector, its ``k`` nearest points among those within the squared distance ``reach``."""
         probes, limit = coordinates(vectors), reach.to_numpy()
         distances, neighbours = np.full((len(limit), k), np.inf), np.full((len(limit), k), NONE)
         worthwhile, homes = limit.copy(), self.tree.homes(probes)
 
         def contents(leaf: int) -> tuple[np.ndarray, np.ndarray]:
             # An overfull leaf holds copies of one vector, of which only the first few can win.
-            end = k if len(self.tree.leaves[leaf]) > LEAF_SIZE else None
+            end = k if len(self.tree.leaves[leaf]) > self.leaf_size else None
             return self.leaf_points[leaf][:, :end], self.tree.leaves[leaf][:end]
 
         def record(probing: np.ndarray, found: tuple) -> None:
             distances[probing], neighbours[probing] = found
-            worthwhile[probing] = np.minimum(worthwhile[probing], found[0][:, -1] / (1 + slack) ** 2)
+            worthwhile[probing] = np.minimum(worthwhile[probing], found[0][:, -1] / (1 + self.slack) ** 2)
 
         for leaf in np.unique(homes):
             probing = np.flatnonzero(homes == leaf)
@@ -70,4 +75,4 @@ def search_once(points: pa.Table, vectors: pa.Array, reach: pa.Array, k: int, sl
     """Index points and search them. There may be no points or no vectors."""
     if not (len(points) and len(vectors)):
         return as_lists(np.zeros(len(vectors), int), pa.array([], NEIGHBOUR))
-    return PointIndex(points).search(vectors, reach, k, slack)
+    return PointIndex(points, slack).search(vectors, reach, k)

@@ -1,37 +1,54 @@
-"""One task's part in a pass of condensing. Its points know their ``nearest`` prototype so far."""
+"""One task's part in a pass of condensing."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from tabwinnow.kernels.point_index import NEIGHBOUR, PointIndex
+from tabwinnow.kernels.buckets import vote
+from tabwinnow.kernels.geometry import ROUNDING
+from tabwinnow.kernels.point_index import PointIndex, coordinates
 
+# Differences below this vanish when they are squared.
+UNDERFLOW = 1e-150
 
-def reassign(recruits: PointIndex, points: pa.RecordBatch) -> pa.RecordBatch:
-    """Hand each point over to its nearest recruit, if that beats its prototype."""
-    distance, owner, label = (field.to_numpy().copy() for field in points["nearest"].flatten())
-    within_reach = recruits.search(points["features"], pa.array(distance), 1, 0.0)
-    rows = within_reach.value_parent_indices().to_numpy()
-    found = [field.to_numpy() for field in within_reach.flatten().flatten()]
-    wins = (found[0] < distance[rows]) | (found[1] < owner[rows])
-    for old, new in zip((distance, owner, label), found):
-        old[rows[wins]] = new[wins]
-    nearest = pa.StructArray.from_arrays([distance, owner, label], fields=list(NEIGHBOUR))
-    return points.drop_columns("nearest").append_column("nearest", nearest)
 
+def nearest_prototypes(points: pa.Table, indexes: Iterable[PointIndex], k: int) -> list[np.ndarray]:
+    """The distances, ids and labels of each point's ``k`` nearest prototypes, from any number of indexes."""
+    nearest = [np.empty((len(points), 0), kind) for kind in (float, int, float)]
+    for index in indexes:
+        found = index.search(points["features"], pa.repeat(np.inf, len(points)), k).flatten().flatten()
+        both = [np.hstack([old, new.to_numpy().reshape(len(points), -1)]) for old, new in zip(nearest, found)]
+        order = np.lexsort((both[1], both[0]))[:, :k]
+        nearest = [np.take_along_axis(field, order, axis=1) for field in both]
+    return nearest
 
-def nearest_enemies(points: pa.Table) -> pa.Table:
-    """For each prototype, the nearest of its points that has another label and is not a copy of it."""
-    distance, owner, label = (field.to_numpy() for field in points["nearest"].flatten())
-    enemies = np.flatnonzero((points["label"].to_numpy() != label) & (distance > 0))
-    enemies = enemies[np.lexsort((points["point_id"].to_numpy()[enemies], distance[enemies]))]
-    return points.take(enemies[np.unique(owner[enemies], return_index=True)[1]])
 
+def nominees(points: pa.Table, distances: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> pa.Table:
+    """For each prototype, the nearest of its points that the vote gets wrong and that is not a copy of it."""
+    predicted = vote(labels.ravel(), np.arange(labels.size).reshape(labels.shape))
+    owned = points.append_column("owner", [ids[:, 0]]).append_column("distance", [distances[:, 0]])
+    return nearest_per_owner(owned.filter((predicted != points["label"].to_numpy()) & (distances[:, 0] > 0)))
 
-def nominate(recruits: PointIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The :func:`nearest_enemies` among all of a task's points, once those are reassigned."""
+
+def nearest_per_owner(owned: pa.Table) -> pa.Table:
+    owned = owned.sort_by([("distance", "ascending"), ("point_id", "ascending")])
+    return owned.take(np.unique(owned["owner"].to_numpy(), return_index=True)[1])
+
+
+def nominate(prototypes: PointIndex, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The :func:`nominees` among all of a task's points."""
     so_far = []
-    for batch in batches:
-        so_far = nearest_enemies(pa.Table.from_batches([*so_far, reassign(recruits, batch)])).to_batches()
-    yield from so_far
+    for points in map(pa.table, batches):
+        found = nominees(points, *nearest_prototypes(points, [prototypes], k))
+        so_far = [nearest_per_owner(pa.concat_tables([*so_far, found]))]
+    for table in so_far:
+        yield from table.to_batches()
+
+
+def reach_box(points: pa.Table, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The corners of a box that holds the ``k`` nearest prototypes of all the points, now and in every later pass."""
+    bounded = (distances.shape[1] == k) & (distances[:, -1] < np.finfo(float).max)
+    radii = np.where(bounded, np.sqrt(distances[:, -1]) * (1 + ROUNDING) + UNDERFLOW, np.inf)
+    vectors = coordinates(points["features"])
+    return np.nextafter((vectors - radii).min(axis=1), -np.inf), np.nextafter((vectors + radii).max(axis=1), np.inf)

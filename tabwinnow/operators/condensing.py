@@ -1,109 +1,137 @@
 """Fast condensed nearest neighbour (Angiulli, 2007) over a whole table of points.
 
-Each label starts with one prototype: the one of its points that is nearest their mean. In every pass each
-point joins its nearest prototype, and each prototype recruits its nearest *enemy*: a point of its own that has
-another label and is not a copy of it. When a pass recruits nobody, the prototypes classify every point right,
-copies aside.
+Each label starts with one prototype: the one of its points that is nearest their mean. In every pass each point
+joins its nearest prototype and is predicted by the vote of its ``k`` nearest. Each prototype then recruits the nearest
+of its points that is predicted wrong and is not a copy of it. When a pass recruits nobody, the prototypes classify
+every point right, copies aside.
 
-Each point remembers its nearest prototype so far, so a pass searches only the recent recruits. Since a
-prototype recruits one point at most, the size of every pass is bounded before it runs.
+A pass only reads the points. While the prototypes are few they are broadcast. Once they are not, the points are
+stored by region, and a pass sends each region just the prototypes that lie within the reach of its points.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwinnow import limits
-from tabwinnow.functions import numbers, sql
+from tabwinnow.functions import sql
 from tabwinnow.kernels import recruiting
-from tabwinnow.kernels.point_index import PointIndex
+from tabwinnow.kernels.point_index import PointIndex, coordinates
 from tabwinnow.operators.columns import union_all
 from tabwinnow.operators.lookup import ENTRY_BYTES, Lookup, look_up
-from tabwinnow.operators.neighbours import nearest_neighbours, recall_by_label
+from tabwinnow.operators.neighbours import recall_by_label
 from tabwinnow.operators.points import POINT_COLUMNS, point_bytes
-from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure, rolling_table
+from tabwinnow.operators.regions import Regions
+from tabwinnow.session import overriding
+from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 
-Save = Callable[[DataFrame], DataFrame]
+NOMINEE_SCHEMA = "point_id bigint, label double, features array<double>, owner bigint, distance double"
 
-# Searching up to this many recruits again in each pass is cheaper than rewriting every point.
-UNSAVED_RECRUITS = 1024
+# A checkpoint remembers how its rows are partitioned only if its plan is not adaptive.
+KEEP_PARTITIONING = {"spark.sql.adaptive.enabled": "false"}
 
-UNASSIGNED = sql.struct(squared_distance=numbers.INFINITY, point_id="0L", label="0D")
 
-
-def condense(points: DataFrame, dimensions: int) -> DataFrame:
+def condense(points: DataFrame, dimensions: int, k: int = 1) -> DataFrame:
     """The prototypes, each with ``added_round``: 0 for the starting points, then the pass, from 1."""
+    if k < 1:
+        raise ValueError("at least one neighbour has to vote")
     spark = points.sparkSession
     room = limits.BROADCAST_BYTES.of(spark) // point_bytes(dimensions)
-    assigned = checkpoint(points.selectExpr(*POINT_COLUMNS, f"{UNASSIGNED} AS nearest"))
-    recruits, labels = _central_points(assigned, dimensions)
-    with rolling_table(spark, "condensing") as save:
-        if labels > room:
-            return union_all(_joined_passes(assigned, recruits, 0, dimensions, save))
-        held, assigned = _broadcast_passes(assigned, recruits.toArrow(), room, save)
-        early = spark.createDataFrame(_numbered(held)).coalesce(1)
-        if assigned is None:
-            return early
-        return union_all([early, *_joined_passes(assigned, _nearest_enemies(assigned), len(held), dimensions, save)])
-
-
-def _numbered(passes: list[pa.Table]) -> pa.Table:
-    recruits = pa.concat_tables([table.select(POINT_COLUMNS) for table in passes], promote_options="permissive")
-    added_in = np.repeat(np.arange(len(passes), dtype=np.int32), [len(table) for table in passes])
-    return recruits.append_column("added_round", pa.array(added_in))
-
-
-def _broadcast_passes(
-    assigned: DataFrame, start: pa.Table, room: int, save: Save
-) -> tuple[list[pa.Table], DataFrame | None]:
-    """Run passes that send the recruits to the points, while there is room to broadcast all prototypes.
-
-    Returns the recruits of each pass and, unless condensing is complete, the points as assigned to them.
-    """
-    tasks, schema = assigned.rdd.getNumPartitions(), assigned.schema
-    held, unsaved = [start], []
-    while len(held[-1]):
-        unsaved.append(held[-1].select(POINT_COLUMNS))
-        index = PointIndex(pa.concat_tables(unsaved, promote_options="permissive"))
-        prototypes = sum(map(len, held))
-        if prototypes > room or len(index.ids) > UNSAVED_RECRUITS:
-            assigned = save(assigned.mapInArrow(partial(map, partial(recruiting.reassign, index)), schema))
-            tasks = assigned.rdd.getNumPartitions()
-            if prototypes > room:
-                return held, assigned
-            nominees, unsaved = _nearest_enemies(assigned), []
-        else:
-            nominees = assigned.mapInArrow(partial(recruiting.nominate, index), schema)
-            # Each task nominates one point per prototype. Few enough of those are compared without a shuffle.
-            nominees = nominees if tasks * prototypes <= room else _nearest_enemies(nominees)
-        held.append(recruiting.nearest_enemies(nominees.toArrow()))
-    return held, None
-
-
-def _joined_passes(
-    assigned: DataFrame, recruits: DataFrame, first: int, dimensions: int, save: Save
-) -> list[DataFrame]:
-    """Run the passes from number ``first`` on with the recruits kept as tables, and return those."""
-    stored = []
+    points, count = checkpoint_and_measure(points.selectExpr(POINT_COLUMNS), "count(*)")
+    start, labels = _central_points(points, dimensions)
+    if labels > room:
+        return _regional_passes(points, count, checkpoint(start.selectExpr("*", "0 AS added_round")), 1, dimensions, k)
+    passes = _broadcast_passes(points, start.toArrow(), room, k)
+    added_in = np.repeat(np.arange(len(passes), dtype=np.int32), [len(recruits) for recruits in passes])
+    early = spark.createDataFrame(_together(passes).append_column("added_round", [added_in])).coalesce(1)
+    return _regional_passes(points, count, early, len(passes), dimensions, k) if len(passes[-1]) else early
+
+
+def _together(passes: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables([recruits.select(POINT_COLUMNS) for recruits in passes], promote_options="permissive")
+
+
+def _broadcast_passes(points: DataFrame, start: pa.Table, room: int, k: int) -> list[pa.Table]:
+    """The recruits of each pass, until one has none or there is no more room to broadcast all prototypes."""
+    tasks, passes = points.rdd.getNumPartitions(), [start]
+    while len(passes[-1]) and len(prototypes := _together(passes)) <= room:
+        nominees = points.mapInArrow(partial(recruiting.nominate, PointIndex(prototypes), k), NOMINEE_SCHEMA)
+        # Each task nominates one point per prototype. Few enough of those are compared without a shuffle.
+        nominees = nominees if tasks * len(prototypes) <= room else _nearest_per_owner(nominees)
+        passes.append(recruiting.nearest_per_owner(nominees.toArrow()))
+    return passes
+
+
+def _regional_passes(
+    points: DataFrame, count: int, prototypes: DataFrame, next_pass: int, dimensions: int, k: int
+) -> DataFrame:
+    """Go on from some prototypes. All that a pass leaves for the next are the prototypes and one box per region."""
+    spark = points.sparkSession
+    size = max(1, limits.TASK_BYTES.of(spark) // point_bytes(dimensions))
+    regions = Regions(points, count, size, dimensions)
+    slices = math.ceil(regions.overfull)
+    tasks = max(min(spark.sparkContext.defaultParallelism, len(regions.tree.left)), points.rdd.getNumPartitions())
+    placed = points.withColumn("region", regions.home()).selectExpr("*", f"pmod(hash(point_id), {slices}) AS slice")
+    with overriding(spark, KEEP_PARTITIONING):
+        stored = checkpoint(placed.selectExpr("*", "false AS is_prototype").repartition(tasks, "region", "slice"))
+
+    # A region's box now stands for its reach, which is unbounded at first.
+    regions.tree.low[:], regions.tree.high[:] = -np.inf, np.inf
+    low = sql.array(f"min(low[{axis}])" for axis in range(dimensions))
+    high = sql.array(f"max(high[{axis}])" for axis in range(dimensions))
     while True:
-        recruits = recruits.selectExpr(*POINT_COLUMNS, f"{first + len(stored)} AS added_round")
-        recruits, count = checkpoint_and_measure(recruits, "count(*)")
-        stored.append(recruits)
-        if not count:
-            return stored
-        reach = "nearest.squared_distance"
-        found = nearest_neighbours(assigned, recruits, 1, dimensions, reach=reach, point_count=count)
-        assigned = save(found.selectExpr(*POINT_COLUMNS, "least(nearest, get(neighbours, 0)) AS nearest"))
-        recruits = _nearest_enemies(assigned)
+        sent = prototypes.select(*POINT_COLUMNS, F.explode_outer(regions.within("0D")).alias("region"))
+        sent = sent.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS slice", "true AS is_prototype")
+        reports = checkpoint(_search_regions(stored, sent.where("region IS NOT NULL"), tasks, k))
 
+        nominees = _nearest_per_owner(reports.where("owner IS NOT NULL"))
+        grown = prototypes.union(nominees.selectExpr(*POINT_COLUMNS, f"{next_pass} AS added_round")).coalesce(tasks)
+        prototypes, last_pass = checkpoint_and_measure(grown, "max(added_round)")
+        if last_pass < next_pass:
+            return prototypes
+        boxes = reports.where("owner IS NULL").groupBy("region").agg(F.expr(low), F.expr(high)).toArrow()
+        regions.tree.refit_boxes(boxes[0].to_numpy(), coordinates(boxes[1]).T, coordinates(boxes[2]).T)
+        next_pass += 1
 
-def _nearest_by(points: DataFrame, group: str, distance: str) -> DataFrame:
-    chosen = f"min(struct({distance} AS distance, point_id, label, features, nearest)) AS chosen"
-    return points.groupBy(F.expr(group)).agg(F.expr(chosen)).select("chosen.*").drop("distance")
+
+def _search_regions(stored: DataFrame, sent: DataFrame, tasks: int, k: int) -> DataFrame:
+    """The nominees of each slice of a region, and one more row with the ``low`` and ``high`` corner of its reach.
+
+    The stored points stay in their partitions. The prototypes follow them in batches, so there may be any number.
+    """
+
+    def search_slice(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = []
+        for batch in batches:
+            head.append(batch)
+            if batch["is_prototype"].true_count:
+                break
+        points = pa.Table.from_batches(head).filter(~pc.field("is_prototype")).select(POINT_COLUMNS)
+        parts = (batch.filter(batch["is_prototype"]) for batch in chain(head[-1:], batches))
+        if len(points):
+            nearest = recruiting.nearest_prototypes(points, (PointIndex(pa.table(part)) for part in parts), k)
+            low, high = recruiting.reach_box(points, nearest[0], k)
+            box = pa.table({"region": [key[0]], "low": [low], "high": [high]})
+            report = pa.concat_tables([recruiting.nominees(points, *nearest), box], promote_options="permissive")
+            yield from report.to_batches()
+
+    together = stored.unionByName(sent.repartition(tasks, "region", "slice"))
+    # Unlike a plain sort, a window asks for the partitioning too, so the order holds even if Spark has to shuffle.
+    turn = "row_number() OVER (PARTITION BY region, slice ORDER BY is_prototype) AS turn"
+    in_order = together.selectExpr("*", turn).groupBy("region", "slice")
+    return in_order.applyInArrow(search_slice, f"{NOMINEE_SCHEMA}, region int, low array<double>, high array<double>")
+
+
+def _nearest_per_owner(owned: DataFrame) -> DataFrame:
+    chosen = owned.groupBy("owner").agg(F.expr("min(struct(distance, point_id, label, features)) AS chosen"))
+    return chosen.select("owner", "chosen.*")
 
 
 def _central_points(points: DataFrame, dimensions: int) -> tuple[DataFrame, int]:
@@ -113,12 +141,8 @@ def _central_points(points: DataFrame, dimensions: int) -> tuple[DataFrame, int]
     size_bytes = labels * (point_bytes(dimensions) + ENTRY_BYTES)
     beside_mean = look_up(points, [Lookup("label", "mean", means, size_bytes)], "point_id")
     distance = "aggregate(zip_with(features, mean, (x, m) -> (x - m) * (x - m)), 0D, (a, b) -> a + b)"
-    return _nearest_by(beside_mean, "label", distance), labels
-
-
-def _nearest_enemies(assigned: DataFrame) -> DataFrame:
-    enemies = assigned.where("label != nearest.label AND nearest.squared_distance > 0")
-    return _nearest_by(enemies, "nearest.point_id", "nearest.squared_distance")
+    owned = beside_mean.selectExpr("*", "label AS owner", f"{distance} AS distance")
+    return _nearest_per_owner(owned).select(POINT_COLUMNS), labels
 
 
 def evaluate_condensing(probes: DataFrame, points: DataFrame, dimensions: int) -> DataFrame:

@@ -5,163 +5,95 @@ sent to the probes, which then never move. More points are partitioned into comp
 a probe is sent only to the regions that can hold one of its neighbours.
 """
 
-import math
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwinnow import limits
-from tabwinnow.functions import draws, numbers, sql
-from tabwinnow.kernels.geometry import KdTree
-from tabwinnow.kernels.point_index import PointIndex, as_lists, coordinates, search_once
+from tabwinnow.functions import numbers, sql
+from tabwinnow.kernels.point_index import PointIndex, search_once
 from tabwinnow.operators.points import POINT_COLUMNS, point_bytes
+from tabwinnow.operators.regions import Shards, meet_in_slices
 from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 
-NEIGHBOUR_TYPE = "struct<squared_distance: double, point_id: bigint, label: double>"
-VISIT_SCHEMA = f"region int, point_id bigint, features array<double>, reach double, neighbours array<{NEIGHBOUR_TYPE}>"
-
-# The regions are drawn from a sample with this many points for each, which may take this much memory.
-SAMPLES_PER_REGION = 32
-SAMPLE_BYTES = 256 * limits.MIB
+NEIGHBOURS_TYPE = "array<struct<squared_distance: double, point_id: bigint, label: double>>"
 
 # Searching for a probe costs far more than indexing a point, so a task gets fewer probes than points.
 POINTS_PER_PROBE = 8
 
+# Which neighbours a search with slack finds depends on its shards, so their size is fixed and follows no setting.
+APPROXIMATE_SHARD_BYTES = 32 * limits.MIB
+
 
 def nearest_neighbours(
-    probes: DataFrame,
-    points: DataFrame,
-    k: int,
-    dimensions: int,
-    slack: float = 0.0,
-    reach: str = numbers.INFINITY,
-    point_count: int | None = None,
+    probes: DataFrame, points: DataFrame, k: int, dimensions: int, slack: float = 0.0, point_count: int | None = None
 ) -> DataFrame:
     """Add to each probe its ``k`` nearest points, nearest first, as the array ``neighbours``.
 
     ``slack`` above 0 trades accuracy for speed: the last neighbour may then be ``1 + slack`` times as far
-    as the true one. ``reach`` is an expression over the probe: a squared distance beyond which points are
-    of no interest. Giving ``point_count`` saves counting.
+    as the true one. The result still depends on nothing but the rows. Giving ``point_count`` saves counting.
     """
     if k < 1 or slack < 0:
         raise ValueError("k must be at least 1 and the slack at least 0")
-    count = points.count() if point_count is None else point_count
+    spark, count = points.sparkSession, points.count() if point_count is None else point_count
     points = points.selectExpr(POINT_COLUMNS)
-    none = f"CAST(array() AS ARRAY<{NEIGHBOUR_TYPE}>)"
     if not count:
-        return probes.selectExpr("*", f"{none} AS neighbours")
-    if count * point_bytes(dimensions) <= limits.BROADCAST_BYTES.of(points.sparkSession):
-        return probes.withColumn("neighbours", _neighbours_among(points.toArrow(), k, slack, reach))
-    regions = Regions(points, k, dimensions)
-    found = regions.search(probes.selectExpr("point_id", "features", f"{reach} AS reach"), slack)
-    return probes.join(found, "point_id", "left").withColumn("neighbours", F.expr(f"nvl(neighbours, {none})"))
-
-
-def _neighbours_among(points: pa.Table, k: int, slack: float, reach: str) -> Column:
+        return probes.selectExpr("*", f"CAST(array() AS {NEIGHBOURS_TYPE}) AS neighbours")
+    per_task = max(1, limits.TASK_BYTES.of(spark) // point_bytes(dimensions))
+    shard_size = max(1, APPROXIMATE_SHARD_BYTES // point_bytes(dimensions)) if slack else per_task
+    if count * point_bytes(dimensions) <= limits.BROADCAST_BYTES.of(spark) and (count <= shard_size or not slack):
+        return probes.withColumn("neighbours", _neighbours_among(PointIndex(points.toArrow(), slack), k))
+    if count > shard_size:
+        # Copies cannot be cut apart, but only the first k of them can be anyone's neighbours.
+        points, count = checkpoint_and_measure(first_copies(points, k), "count(*)")
+    shards = Shards(points, count, shard_size, dimensions)
+    return _search_shards(probes, points, shards, k, slack, max(1, per_task // POINTS_PER_PROBE))
+
+
+def _neighbours_among(index: PointIndex, k: int) -> Column:
     """The neighbours of a row's ``features`` among points that were checked to be few enough to broadcast."""
-    index = PointIndex(points)
 
-    @F.arrow_udf(f"array<{NEIGHBOUR_TYPE}>")
-    def search_points(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
-        return index.search(vectors, reaches, k, slack)
+    @F.arrow_udf(NEIGHBOURS_TYPE)
+    def search_points(vectors: pa.Array) -> pa.Array:
+        return index.search(vectors, pa.repeat(float("inf"), len(vectors)), k)
 
-    return search_points("features", F.expr(reach))
+    return search_points("features")
 
 
-class Regions:
-    """Points partitioned by the leaves of a k-d tree that was grown on a sample of them.
+def _search_shards(
+    probes: DataFrame, points: DataFrame, shards: Shards, k: int, slack: float, probes_per_task: int
+) -> DataFrame:
+    """Search in two rounds of visits.
 
-    No task's share grows with the data. Of equal vectors only the first ``k`` can be anyone's neighbours,
-    so the others are left out; a region that is still too full is split into *shards*; and the probes that
-    visit a region are split into *slices*. A task searches one shard for one slice.
+    A probe first searches its own shard. What it finds there bounds its reach, and it goes on to every other
+    shard within that bound. Its other columns travel only on the first visit.
     """
-
-    def __init__(self, points: DataFrame, k: int, dimensions: int):
-        spark = points.sparkSession
-        self.k = k
-        self.shard_size = max(1, limits.TASK_BYTES.of(spark) // point_bytes(dimensions))
-        members, count = checkpoint_and_measure(first_copies(points, k), "count(*)")
-        self.tree = self._grow_tree(members, count, SAMPLE_BYTES // point_bytes(dimensions))
-        members = self._with_home(members)
-
-        low, high = (sql.array(f"{end}(features[{axis}])" for axis in range(dimensions)) for end in ("min", "max"))
-        facts = [f"INT(ceil(count(*) / {self.shard_size})) AS shards", f"{low} AS low", f"{high} AS high"]
-        boxes = members.groupBy("region").agg(*map(F.expr, facts)).toArrow()
-        self.tree.refit_boxes(boxes["region"].to_numpy(), coordinates(boxes["low"]).T, coordinates(boxes["high"]).T)
-        # There are fewer regions than sampled points, so a row for each can be broadcast.
-        self.shards = F.broadcast(spark.createDataFrame(boxes.select(["region", "shards"])))
-        self.members = members.join(self.shards, "region").selectExpr("*", "pmod(hash(point_id), shards) AS shard")
-
-    def search(self, probes: DataFrame, slack: float) -> DataFrame:
-        """The ``neighbours`` that each ``point_id`` has within its ``reach``.
-
-        A probe first searches one shard of its own region. What it finds there bounds its reach, and it
-        goes on to every other shard whose region lies within that bound.
-        """
-        first = checkpoint(self._visit(self._with_home(probes).selectExpr("*", "0 AS shard"), slack))
-        last = f"get(neighbours, {self.k - 1}).squared_distance"
-        worthwhile = self._regions_within(f"least(reach, {last} / {sql.double((1 + slack) ** 2)})")
-        visits = (
-            first.withColumnRenamed("region", "home")
-            .withColumn("region", F.explode_outer(worthwhile))
-            .join(self.shards, "region")
-            .selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-            .where("shard > 0 OR region != home")
-            .withColumn("reach", F.expr(f"least(reach, {last})"))
-        )
-        further = self._visit(visits, slack).where("size(neighbours) > 0")
-        nearest = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k}) AS neighbours"
-        return first.unionByName(further).groupBy("point_id").agg(F.expr(nearest))
-
-    def _grow_tree(self, members: DataFrame, count: int, most_samples: int) -> KdTree:
-        wanted = min(most_samples, SAMPLES_PER_REGION * math.ceil(2 * count / self.shard_size))
-        fraction = min(1.0, wanted / count)
-        drawn = f"{draws.uniform(draws.DEFAULT_SEED, 'regions', 'point_id')} < {sql.double(fraction)}"
-        sample = members.where(drawn).select("features").toArrow()["features"]
-        tree = KdTree(coordinates(sample), min(SAMPLES_PER_REGION, self.shard_size))
-        tree.leaves.clear()  # The tasks need the splits, not the sample.
-        return tree
-
-    def _with_home(self, rows: DataFrame) -> DataFrame:
-        tree = self.tree
-
-        @F.arrow_udf("int")
-        def home_region(vectors: pa.Array) -> pa.Array:
-            return pa.array(tree.homes(coordinates(vectors)), pa.int32())
-
-        return rows.withColumn("region", home_region("features"))
-
-    def _regions_within(self, reach: str) -> Column:
-        tree = self.tree
-
-        @F.arrow_udf("array<int>")
-        def regions_within(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
-            reached = list(tree.by_reach(coordinates(vectors), reaches.to_numpy()))
-            probes = np.concatenate([np.empty(0, int), *(probing for _, probing in reached)])
-            regions = np.repeat([leaf for leaf, _ in reached], [len(probing) for _, probing in reached])
-            by_probe = regions[np.argsort(probes, kind="stable")].astype(np.int32)
-            return as_lists(np.bincount(probes, minlength=len(vectors)), pa.array(by_probe))
-
-        return regions_within("features", F.expr(reach))
-
-    def _visit(self, visits: DataFrame, slack: float) -> DataFrame:
-        """Add to each visit of a probe to a ``region`` and ``shard`` the ``neighbours`` that it finds there."""
-        k, returned = self.k, ["region", "point_id", "features", "reach"]
-        visits = checkpoint(visits.selectExpr(*returned, "shard"))
-        slices = f"INT(ceil(count(*) / (max(shard) + 1) * {POINTS_PER_PROBE} / {self.shard_size})) AS slices"
-        one_row_per_region = F.broadcast(visits.groupBy("region").agg(F.expr(slices), F.expr("max(shard) AS last")))
-        asking = visits.join(one_row_per_region, "region").selectExpr("*", "pmod(hash(point_id), slices) AS slice")
-        visited = self.members.join(one_row_per_region, "region").where("shard <= last")
-        answering = visited.selectExpr(*POINT_COLUMNS, "region", "shard", "explode(sequence(0, slices - 1)) AS slice")
-
-        def search_shard(probes: pa.Table, points: pa.Table) -> pa.Table:
-            neighbours = search_once(points, probes["features"], probes["reach"], k, slack)
-            return probes.select(returned).append_column("neighbours", neighbours)
-
-        tasks = asking.groupBy("region", "shard", "slice").cogroup(answering.groupBy("region", "shard", "slice"))
-        return tasks.applyInArrow(search_shard, VISIT_SCHEMA)
+    members = shards.with_home(points)
+
+    def search_shard(visits: pa.Table, shard: pa.Table) -> pa.Array:
+        return search_once(shard, visits["features"], visits["reach"], k, slack)
+
+    def visit(visits: DataFrame) -> DataFrame:
+        column = f"neighbours {NEIGHBOURS_TYPE}"
+        return meet_in_slices(visits, members, ["region", "shard"], probes_per_task, search_shard, column)
+
+    others = F.struct(*(sql.quote(name) for name in probes.columns if name != "features")).alias("others")
+    carrying = probes.select("point_id", "features", others, F.expr(f"{numbers.INFINITY} AS reach"))
+    first = checkpoint(visit(shards.with_home(carrying)))
+
+    last = f"least(reach, get(neighbours, {k - 1}).squared_distance)"
+    worthwhile = f"{last} / {sql.double((1 + slack) ** 2)} AS worthwhile"
+    leaving = first.selectExpr("point_id", "features", "array(region, shard) AS home", f"{last} AS reach", worthwhile)
+    away = shards.with_each_in_reach(leaving, "worthwhile").where("array(region, shard) != home")
+    further = visit(away.drop("home", "worthwhile")).where("size(neighbours) > 0").select("point_id", "neighbours")
+
+    gathered = first.unionByName(further, allowMissingColumns=True).groupBy("point_id")
+    found = gathered.agg(
+        F.expr("any_value(features, true) AS features"),
+        F.expr("any_value(others, true) AS others"),
+        F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k}) AS neighbours"),
+    )
+    return found.select("features", "others.*", "neighbours").select(*map(sql.quote, probes.columns), "neighbours")
 
 
 def first_copies(points: DataFrame, k: int) -> DataFrame:

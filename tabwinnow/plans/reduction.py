@@ -99,10 +99,11 @@ def _store_outcomes(job: Job, outcomes: DataFrame, is_prototype: str) -> None:
     job.stage("prototypes", lambda: stored.where(is_prototype).selectExpr(POINT_COLUMNS))
 
 
-def condense(spark: SparkSession, source: PointSource, output: str) -> JobResult:
-    """Store as ``prototypes`` a subset of labelled vectors that still classifies all of them right."""
-    job = Job(spark, output, "condense", source=source)
-    job.stage("prototypes", lambda: condensing.condense(spread(source.read(spark), "point_id"), source.dimensions))
+def condense(spark: SparkSession, source: PointSource, output: str, *, neighbours: int = 1) -> JobResult:
+    """Store as ``prototypes`` a subset of labelled vectors whose vote of ``neighbours`` gets all of them right."""
+    job = Job(spark, output, "condense", source=source, k=neighbours)
+    usable = spread(source.read(spark), "point_id")
+    job.stage("prototypes", lambda: condensing.condense(usable, source.dimensions, neighbours))
     return job.finish()
 
 

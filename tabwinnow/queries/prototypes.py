@@ -51,11 +51,17 @@ def condense_in_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result.tables["outcomes"].drop("features")
 
 
+def condense_by_vote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store a subset of all training points whose vote of three classifies them right, and tell when each joined."""
+    source, output = dataset.labeled_points(sf_dir), fresh_path(spark, "condense")
+    result = reduction.condense(spark, source, output, neighbours=prototypes.NEIGHBOURS)
+    return result.tables["prototypes"].drop("features")
+
+
 def select_prototypes_fcnn(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training points, with their features, that condensing each bucket for one neighbour keeps."""
-    training, used, _ = dataset.labeled_points(sf_dir).read_counted(spark)
-    condensed = prototypes.condense_in_buckets(training, prototypes.bucket_count(used), k=1)
-    return condensed.where("added_round IS NOT NULL").selectExpr(*points.POINT_COLUMNS, "bucket")
+    """The training points, with their features, that are enough to classify all of them by the nearest one."""
+    training = spread(dataset.labeled_points(sf_dir).read(spark), "point_id")
+    return condensing.condense(training, POINT_DIMENSIONS).select(points.POINT_COLUMNS)
 
 
 def conflicting_points(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,25 +32,13 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def rolling_table(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that stores the next state of an iteration and then discards the one before.
-
-    Checkpoints would pile up, one for every state. The last state is discarded on leaving.
-    """
-    shared, made = Folder(spark, shared_folder(spark)), []
-
-    def store(table: DataFrame) -> DataFrame:
-        made.append(OwnFolder(shared, purpose))
-        stored = made[-1].write_table("state", table)
-        if len(made) > 1:
-            made.pop(0).discard()
-        return stored
-
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new folder within the shared one, which is discarded on leaving."""
+    folder = OwnFolder(Folder(spark, shared_folder(spark)), purpose)
     try:
-        yield store
+        yield folder
     finally:
-        for folder in made:
-            folder.discard()
+        folder.discard()
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ import math
 from contextlib import redirect_stdout
 from pathlib import Path
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -31,6 +30,8 @@ def rows_of(table: DataFrame, *order: str) -> list[tuple]:
 
 def run_sql(query: str, folder: str | Path) -> pa.Table:
     """Run a query in DuckDB, with a view for each Parquet file in a folder."""
+    import duckdb
+
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")

@@ -14,7 +14,7 @@ from tabwinnow.operators import neighbours, ranking, sampling
 from tabwinnow.queries import dataset, weighting
 from tabwinnow.session import preferring
 from tabwinnow.sources.storage import Folder
-from tabwinnow.sources.workspace import fresh_path, rolling_table, shared_folder
+from tabwinnow.sources.workspace import fresh_path, scratch_folder, shared_folder
 from tests.helpers import plan_of
 
 
@@ -33,18 +33,16 @@ def test_intermediate_data_goes_to_the_folder_that_the_cluster_names():
         fresh_path(cluster_session({}), "job")
 
 
-def test_an_iteration_keeps_only_its_latest_state(spark):
+def test_scratch_tables_go_even_if_the_work_fails(spark):
     purpose, shared = uuid.uuid4().hex, Folder(spark, shared_folder(spark))
 
-    def states() -> int:
+    def folders() -> int:
         return sum(name.startswith(purpose) for name in shared.names())
 
-    with rolling_table(spark, purpose) as store:
-        state = spark.range(1)
-        for _ in range(3):
-            state = store(state.union(state))
-        assert (state.count(), states()) == (8, 1)
-    assert states() == 0
+    with pytest.raises(KeyError), scratch_folder(spark, purpose) as scratch:
+        assert (scratch.write_table("rows", spark.range(8)).count(), folders()) == (8, 1)
+        raise KeyError
+    assert folders() == 0
 
 
 def test_the_sessions_own_settings_win(spark, configure):
@@ -67,9 +65,10 @@ def test_copies_of_a_vector_are_thinned_before_they_are_shuffled(spark, sf_dir):
 
 
 def test_tasks_that_fail_once_and_lack_the_library_give_the_same_results(data_dir, tmp_path):
-    root = str(Path(tabwinnow.__file__).parents[1])
+    root = str(Path(tabwinnow.__file__).resolve().parents[1])
     program = f"import sys; sys.path.append({root!r}); from tests.retried_tasks import main; main(sys.argv[1])"
-    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    paths = (Path(path).resolve() for path in os.environ.get("PYTHONPATH", "").split(os.pathsep) if path)
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(str(path) for path in paths if path != Path(root))}
     command = [sys.executable, "-c", program, str(data_dir / "sf0.001")]
     run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=900)
     assert run.returncode == 0, run.stderr[-3000:]

@@ -10,7 +10,8 @@ from pyspark.ml.functions import array_to_vector
 
 from tabwinnow import limits
 from tabwinnow.kernels import point_index
-from tabwinnow.operators import condensing, neighbours, points, prototypes
+from tabwinnow.operators import condensing, neighbours, points, prototypes, regions
+from tabwinnow.queries.prototypes import APPROXIMATION_SLACK
 from tabwinnow.sources.points import PointSource
 from tests import brute_force
 from tests.helpers import INF, NAN, plan_of, rows_of, table_of
@@ -71,7 +72,7 @@ def test_a_tasks_search_is_exact_however_the_points_tie_and_wherever_they_lie(co
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(point_index, "LEAF_SIZE", 8)
         index = point_index.PointIndex(pa.Table.from_pylist(training[::-1]))
-        found = index.search(pa.array([probe["features"] for probe in probes]), pa.array([INF] * 40), k, 0.0)
+        found = index.search(pa.array([probe["features"] for probe in probes]), pa.array([INF] * 40), k)
     ids = [[neighbour["point_id"] for neighbour in row] for row in found.to_pylist()]
     assert ids == [row[1] for row in brute_force.classify(probes, training, k)]
 
@@ -84,14 +85,39 @@ def test_neighbours_match_brute_force(spark, either_plan, count, k, grid):
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
 
 
-def test_regions_that_outgrow_the_sample_are_sharded(spark, partitioned, monkeypatch):
-    monkeypatch.setattr(neighbours, "SAMPLE_BYTES", 100 * points.point_bytes(3))
+def test_regions_that_outgrow_the_sample_are_cut_again(spark, partitioned, monkeypatch):
+    monkeypatch.setattr(regions, "SAMPLE_BYTES", 100 * points.point_bytes(3))
     training, probes = scatter(1500, 3), scatter(100, 4)
-    assert neighbours.Regions(as_table(spark, training), 3, 3).shards.where("shards > 1").count()
     found = neighbours.classify(as_table(spark, probes), as_table(spark, training), 3, 3)
     assert rows_of(found) == brute_force.classify(probes, training, 3)
 
 
+@pytest.mark.parametrize("count", [4_000, 64_000])
+def test_shards_and_the_visits_of_a_probe_do_not_grow_with_the_points(spark, monkeypatch, count):
+    monkeypatch.setattr(regions, "SAMPLE_BYTES", 100 * points.point_bytes(2))
+    table = spark.range(count).selectExpr("id AS point_id", "array(hash(id) / 4.3e9, hash(id, 1) / 4.3e9) AS features")
+    shards = regions.Shards(table, count, 200, 2)
+    assert shards.regions.overfull > 10
+    assert shards.with_home(table).groupBy("region", "shard").count().selectExpr("max(count)").first()[0] <= 200
+    reach_of_three = table.where("point_id < 500").selectExpr("*", f"{3 / math.pi / count}D AS reach")
+    assert 500 <= shards.with_each_in_reach(reach_of_three, "reach").count() < 850
+
+
+@pytest.mark.parametrize("shard_size", [1500, 10**6])
+def test_approximate_neighbours_are_the_same_under_every_plan(spark, configure, monkeypatch, shard_size):
+    monkeypatch.setattr(neighbours, "APPROXIMATE_SHARD_BYTES", shard_size * points.point_bytes(8))
+    training, probes = scatter(12_000, 5, 8, 10**9), scatter(900, 6, 8, 10**9)[1::3]
+
+    def classify(broadcast_bytes: int, task_bytes: int, partitions: int) -> list[tuple]:
+        configure({limits.BROADCAST_BYTES.setting: broadcast_bytes, limits.TASK_BYTES.setting: task_bytes})
+        tables = (as_table(spark, rows).repartition(partitions) for rows in (probes, training))
+        return rows_of(neighbours.classify(*tables, 3, 8, APPROXIMATION_SLACK))
+
+    found, exact = classify(10**9, 10**9, 1), brute_force.classify(probes, training, 3)
+    assert found == classify(0, 10**9, 3) == classify(0, 50_000, 2)
+    assert 0.9 <= np.mean([len(set(near[1]) & set(true[1])) / 3 for near, true in zip(found, exact)]) < 1
+
+
 def test_approximate_neighbours_stay_within_their_slack(spark, either_plan):
     training, probes = scatter(9000, 5, 8, 1024), scatter(150, 6, 8, 1024)
     found = rows_of(neighbours.classify(as_table(spark, probes), as_table(spark, training), 3, 8, slack=0.5))
@@ -113,13 +139,28 @@ def test_condensing_by_hand(spark, either_plan):
     assert rows_of(condensing.condense(table, 1).select("point_id", "added_round")) == [(3, 0), (4, 1), (6, 0)]
 
 
+@pytest.mark.parametrize("k", [1, 3])
 @pytest.mark.parametrize("room", [10**6, 12])
-def test_condensing_matches_brute_force_also_once_prototypes_outgrow_the_broadcast(spark, configure, monkeypatch, room):
-    monkeypatch.setattr(condensing, "UNSAVED_RECRUITS", 8)
+def test_condensing_matches_brute_force_also_beyond_the_broadcast(spark, configure, monkeypatch, room, k):
+    monkeypatch.setattr(regions, "SAMPLE_BYTES", 100 * k * points.point_bytes(3))
     configure({limits.BROADCAST_BYTES.setting: room * points.point_bytes(3)})
+    configure({limits.TASK_BYTES.setting: 100 * points.point_bytes(3)})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 25})
     training = scatter(400, 7)
-    condensed = condensing.condense(as_table(spark, training), 3)
-    assert dict(rows_of(condensed.select("point_id", "added_round"))) == brute_force.condense(training, 1)
+    condensed = condensing.condense(as_table(spark, training).repartition(2), 3, k)
+    assert dict(rows_of(condensed.select("point_id", "added_round"))) == brute_force.condense(training, k)
+
+
+def test_a_pass_over_regions_shuffles_only_the_prototypes(spark, partitioned, monkeypatch):
+    plans, search = [], condensing._search_regions
+
+    def record_and_search(*arguments):
+        plans.append(plan_of(reports := search(*arguments)).split("\n\n")[0])
+        return reports
+
+    monkeypatch.setattr(condensing, "_search_regions", record_and_search)
+    condensing.condense(as_table(spark, scatter(12, 1)).repartition(2), 3)
+    assert plans and all(plan.count("Exchange") == 1 and plan.index("Union") < plan.index("Exchange") for plan in plans)
 
 
 @pytest.mark.parametrize("k", [1, 3])

@@ -295,12 +295,23 @@ def test_hill_climbing(spark, folder):
 
 
 def test_condensing_in_buckets(spark, folder):
-    for_one_neighbour = []
     for bucket in buckets_of(prototypes.condense_in_buckets(spark, folder), folder):
         added = {row["point_id"]: row["added_round"] for row in bucket if row["added_round"] is not None}
         assert added == brute_force.condense(bucket, 3)
-        for_one_neighbour += brute_force.condense(bucket, 1)
-    assert [row[0] for row in rows_of(prototypes.select_prototypes_fcnn(spark, folder))] == sorted(for_one_neighbour)
+
+
+def test_condensing_by_vote(spark, folder):
+    added = {row.point_id: row.added_round for row in prototypes.condense_by_vote(spark, folder).collect()}
+    assert added == brute_force.condense(points_in(folder, "labeled_points"), 3)
+
+
+def test_the_condensed_points_classify_all_others_right_at_any_size(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    training = points_in(folder, "labeled_points")
+    kept = prototypes.select_prototypes_fcnn(spark, folder).orderBy("point_id").toArrow().to_pylist()
+    assert len(kept) < len(training) / 10 and len(training) > 10_000
+    for point, (*_, distance, predicted) in zip(training, brute_force.classify(training, kept, 1)):
+        assert predicted == point["label"] or distance == 0
 
 
 def test_condensing_and_its_evaluation(spark, folder):
@@ -309,6 +320,7 @@ def test_condensing_and_its_evaluation(spark, folder):
     assert {row[0]: row[2] for row in rows_of(prototypes.condense_points(spark, folder))} == added
     expected = []
     condensed = [point for point in training if point["point_id"] in added]
+    assert prototypes.select_prototypes_fcnn(spark, folder).orderBy("point_id").toArrow().to_pylist() == condensed
     for name, members in (("condensed", condensed), ("full", training)):
         predictions = [row[3] for row in brute_force.classify(probes, members, 1)]
         for label in sorted({probe["label"] for probe in probes}):
