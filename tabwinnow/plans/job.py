@@ -2,7 +2,7 @@
 
 A job's folder holds one Parquet table per stage, ``settings.json`` from before the first of them, and
 ``report.json`` once the job has finished. Running a stopped job again reuses its finished stages. Running
-it with other settings, on input of another size, or after it has finished, is refused.
+it with other settings, on input that has changed, or after it has finished, is refused.
 """
 
 import json
@@ -26,6 +26,13 @@ class JobResult:
     report: dict
 
 
+@dataclass(frozen=True)
+class Input:
+    """Marks a setting as the path of something that a job reads."""
+
+    path: str
+
+
 class Job:
     """One run of a job. Settings that have a ``path`` are its inputs."""
 

@@ -7,13 +7,16 @@ finished, so a stopped run leaves nothing that a later one takes for a result.
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwinnow.errors import OutputError
+from tabwinnow.functions import sql
 from tabwinnow.session import COMPILABLE_CODE, preferring
 
 log = logging.getLogger(__name__)
@@ -33,13 +36,35 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(hadoop_path(path))
 
 
-def footprint(spark: SparkSession, path: str) -> dict | None:
-    """How many files and bytes lie at a path. None for a pattern."""
+def footprint(spark: SparkSession, path: str) -> dict:
+    """How many ``files`` and ``bytes`` a path or a pattern covers, with a ``digest`` of their names, sizes and times.
+
+    Spark lists the files, in parallel if there are many, and reads none of them.
+    """
     files, hadoop_path = _file_system(spark, path)
-    if not files.exists(hadoop_path(path)):
-        return None
-    summary = files.getContentSummary(hadoop_path(path))
-    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+    if files.isFile(hadoop_path(path)):
+        status = files.getFileStatus(hadoop_path(path))
+        return {"files": 1, "bytes": status.getLen(), "digest": status.getModificationTime()}
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+    return listing.selectExpr("count(*) AS files", "nvl(sum(length), 0) AS bytes", digest).collect()[0].asDict()
+
+
+class Buckets(NamedTuple):
+    """A table whose files are split by a hash of a column can be grouped by that column without a shuffle."""
+
+    count: int
+    column: str
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table that exists for a moment, since Spark knows of buckets only through its catalog."""
+    name = f"tabwinnow_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 class Folder:
@@ -49,6 +74,7 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._files, self._hadoop_path = _file_system(spark, self.path)
+        self._written: dict[str, str] = {}
 
     def subfolder(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -68,11 +94,33 @@ class Folder:
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a finished table. Giving its schema, or a part of it, saves Spark a job."""
-        path = self.table_path(name)
-        if path is None:
-            raise FileNotFoundError(f"{self.path} holds no finished table {name!r}")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(self._finished_path(name))
+
+    def read_bucketed(self, name: str, schema: StructType, buckets: Buckets) -> DataFrame:
+        """Read a finished table that was written with these buckets."""
+        clustering = f"CLUSTERED BY ({sql.quote(buckets.column)}) INTO {buckets.count} BUCKETS"
+        definition = f"({schema.toNullable().toDDL()}) USING parquet {clustering}"
+        location = sql.text(self._qualified(self._finished_path(name)))
+        with _catalog_entry(self.spark) as entry:
+            self.spark.sql(f"CREATE TABLE {entry} {definition} LOCATION {location}")
+            return self.spark.table(entry)
+
+    def partition_paths(self, partition: str) -> list[str]:
+        """Where each finished table that has a partition, named as in ``day=3``, keeps it."""
+
+        def tables_with(entry: str) -> set[str]:
+            found = self._files.globStatus(self._hadoop_path(f"{self.path}/[^_]*/{entry}")) or []
+            return {status.getPath().getParent().toString() for status in found}
+
+        return [f"{path}/{partition}" for path in sorted(tables_with(partition) & tables_with(FINISHED_MARK))]
+
+    def discard_written(self, name: str | None = None, partition: str = "") -> None:
+        """Remove a table, or else all of them, or only one partition of each, as far as this object wrote them."""
+        for own in [own for own in self._written if name in (None, own)]:
+            self._files.delete(self._hadoop_path(f"{self._written[own]}/{partition}"), True)
+            if not partition:
+                del self._written[own]
 
     def write_table(
         self,
@@ -80,6 +128,7 @@ class Folder:
         table: DataFrame,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         """Store a table and return it as stored."""
         path, finished = self._locate(name)
@@ -89,12 +138,17 @@ class Folder:
         draft = self._draft_path()
         try:
             with preferring(table.sparkSession, COMPILABLE_CODE):
-                writer.parquet(draft, partitionBy=list(partition_by) or None)
+                if buckets:
+                    with _catalog_entry(table.sparkSession) as entry:
+                        writer.bucketBy(*buckets).saveAsTable(entry, "parquet", path=self._qualified(draft))
+                else:
+                    writer.parquet(draft, partitionBy=list(partition_by) or None)
             self._publish(draft, path)
         except Exception:
             self._files.delete(self._hadoop_path(draft), True)
             raise
         self._files.createNewFile(self._hadoop_path(f"{path}/{FINISHED_MARK}"))
+        self._written[name] = path
         return self.spark.read.schema(table.schema).parquet(path)
 
     def read_note(self, name: str) -> dict | None:
@@ -116,6 +170,12 @@ class Folder:
             stream.close()
         self._publish(draft, f"{self.path}/{name}.json")
 
+    def _finished_path(self, name: str) -> str:
+        path = self.table_path(name)
+        if path is None:
+            raise FileNotFoundError(f"{self.path} holds no finished table {name!r}")
+        return path
+
     def _locate(self, name: str) -> tuple[str, bool]:
         """The path of a table and whether it is finished.
 
@@ -133,6 +193,10 @@ class Folder:
     def _exists(self, path: str) -> bool:
         return self._files.exists(self._hadoop_path(path))
 
+    def _qualified(self, path: str) -> str:
+        """The catalog would look for a relative path in the warehouse."""
+        return self._files.makeQualified(self._hadoop_path(path)).toString()
+
     def _draft_path(self) -> str:
         return f"{self.path}/_draft-{uuid.uuid4().hex}"
 

@@ -1,9 +1,5 @@
 """Streams that append to a Parquet table. The file sink's own log makes each batch count exactly once."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,23 +27,23 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SALTS = 128
+
 
 def _append(rows: DataFrame, output: str, name: str, pace: Pace) -> StreamingQuery:
     with preferring(rows.sparkSession, COMPILABLE_CODE):
         return pace.start(rows.writeStream.format("parquet").option("path", f"{output}/{name}"), output)
 
 
-def _thin_copies(lines: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
+def _first_copies(archived: DataFrame) -> DataFrame:
+    """Each ``line_id`` once, with its ``line``.
 
-    Streaming deduplication has no partial step of its own, so all copies of a line would meet in one task.
+    Streaming deduplication has no partial step of its own, so all copies of a line would meet in one task. A first
+    round therefore tells them apart by their place in the archive, and lets at most ``SALTS`` of them through.
     """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
-
-    return lines.mapInArrow(first_copies, lines.schema)
+    salt = f"TINYINT(pmod(xxhash64(_metadata.file_path, _metadata.row_index), {SALTS})) AS salt"
+    thinned = archived.selectExpr("line_id", "line", salt).dropDuplicates(["line_id", "salt"])
+    return thinned.drop("salt").dropDuplicates(["line_id"])
 
 
 def stream_ingest(
@@ -62,12 +58,12 @@ def stream_ingest(
 ) -> StreamingQuery:
     """Append arriving headerless lines to the table ``typed``. A field that does not fit its type is null.
 
-    An archived line that is delivered again is stored once. That takes a state of one id per line, whose
+    An archived line that is delivered again is stored once. That takes a state of two ids per line, whose
     number of ``state_partitions`` is fixed on the first start; choose it for the size that the table will reach.
     """
-    arriving = lines.stream(spark, pace.files_per_batch).select("line_id", "line")
+    arriving = lines.stream(spark, pace.files_per_batch)
     if lines.archived:
-        arriving = _thin_copies(arriving).dropDuplicates(["line_id"])
+        arriving = _first_copies(arriving)
     with preferring(spark, STATE_ON_DISK), state_in(spark, state_partitions):
         return _append(parse_lines(arriving, declared_types(schema), separator), output, "typed", pace)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabwinnow.functions import cells, labels, numbers, sql
+from tabwinnow.functions import labels, numbers, sql
 from tabwinnow.operators import ranking, weighting
 from tabwinnow.operators.columns import aggregate_features, explode_features, filter_by_class, pack
 from tabwinnow.operators.ranking import DEFAULT_TOP
@@ -14,11 +14,13 @@ from tabwinnow.plans.normalizing import StatisticsStore
 from tabwinnow.sources.snapshots import Snapshots
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource
+from tabwinnow.sources.workspace import checkpoint
 from tabwinnow.streaming.pace import Pace, state_in
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-TALLY_SCHEMA = "position int, value double, count bigint"
+# The stored values of a ranking are kept in this many equal bands of [0, 1), and one for all that lie above.
+BANDS = 32
 
 
 def snapshots_path(output: str) -> str:
@@ -85,33 +87,55 @@ def stream_ranking(
 ) -> StreamingQuery:
     """Publish the cut and the ``ranking`` by converged weights of all scaled rows so far.
 
-    The cut can only rise, so a value at or below it has weight 1 for good. Each batch stores a tally of
-    its other values. While the cut stands, the batch's share is added to the last ranking; when it rises,
-    the ranking is summed afresh from the tallies, without reading any row again.
+    The cut can only rise, so a value at or below it has weight 1 for good. A batch appends its other values to
+    their bands without a shuffle, and the state is their count and sum of logarithms for each feature and band.
+    When the cut rises, only the band that it lands in is read again, and the bands below that one are dropped.
     """
     arriving, layout = source.stream(spark, pace.files_per_batch)
-    snapshots = Snapshots(spark, snapshots_path(output))
-    tallies = Folder(spark, f"{output}/tallies")
+    snapshots, stored = Snapshots(spark, snapshots_path(output)), Folder(spark, f"{output}/values")
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("filled", "above", "logs")]
 
     def publish(batch: DataFrame, number: int) -> None:
         old_cut = snapshots.latest.facts["cut"] if snapshots.latest else 0.0
         cut = max(old_cut, weighting.find_cut(batch, layout) or 0.0)
-        if not tallies.table_path(f"batch{number}"):
-            tallies.write_table(f"batch{number}", _tally(batch, cut))
-        raised = cut > old_cut
-        paths = [tallies.table_path(f"batch{earlier}") for earlier in range(0 if raised else number, number + 1)]
-        log_product = f"count * {cells.log_weight('value', sql.double(cut))} AS log_product"
-        shares = spark.read.schema(TALLY_SCHEMA).parquet(*paths).selectExpr("position", "count AS filled", log_product)
-        if old_cut and not raised:
-            shares = shares.union(snapshots.current().table("ranking").select(shares.columns))
-        totals = aggregate_features(shares, layout.features, {name: f"sum({name})" for name in shares.columns[1:]})
-        snapshots.add({"ranking": ranking.add_rank(weighting.with_cut(totals, cut), top=top)}, batch=number, cut=cut)
+        values = explode_features(batch, "features").where(numbers.is_finite("value"))
+        if not stored.table_path(f"batch{number}"):
+            above = values.where(f"value > {sql.double(cut)}").selectExpr("*", f"{_band('value')} AS band")
+            stored.write_table(f"batch{number}", above, partition_by=["band"])
+
+        shares = _band_shares(values, cut)
+        if snapshots.latest:
+            shares = shares.union(snapshots.latest.table("bands"))
+        old_band, band = (min(int(value * BANDS), BANDS) for value in (old_cut, cut))
+        if snapshots.latest and cut > old_cut:
+            shares = shares.withColumns({name: F.expr(f"IF(band > {band}, {name}, 0)") for name in ("above", "logs")})
+            if paths := stored.partition_paths(f"band={band}"):
+                reread = _band_shares(spark.read.schema(values.schema).parquet(*paths), cut)
+                shares = shares.union(reread.withColumn("filled", F.lit(0)))
+
+        bands = checkpoint(shares.groupBy("position", "band").agg(*sums).coalesce(1))
+        log_product = f"least(sum(above * ln({sql.double(cut)}) - logs), 0D)"
+        totals = aggregate_features(bands, layout.features, {"filled": "sum(filled)", "log_product": log_product})
+        ranked = ranking.add_rank(weighting.with_cut(totals, cut), top=top)
+        snapshots.add({"bands": bands, "ranking": ranked}, batch=number, cut=cut)
+        for passed in range(old_band, band):
+            stored.discard_written(partition=f"band={passed}")
 
     rows = filter_by_class(pack(arriving, layout), layout, 0, 1)
     return pace.start(rows.writeStream.foreachBatch(_unless_published(snapshots, publish)), output)
 
 
-def _tally(packed: DataFrame, cut: float) -> DataFrame:
-    """How often each feature has each finite value, with all those up to the cut counted as 0."""
-    values = explode_features(packed, "features").where(numbers.is_finite("value"))
-    return values.groupBy("position", F.expr(f"IF(value > {sql.double(cut)}, value, 0D) AS value")).count()
+def _band(value: str) -> str:
+    return f"INT(least(greatest({value}, 0D), 1D) * {BANDS})"
+
+
+def _band_shares(values: DataFrame, cut: float) -> DataFrame:
+    """What each finite value adds to its band: it is ``filled``, and if it is ``above`` the cut, to the ``logs``."""
+    above = f"value > {sql.double(cut)}"
+    return values.selectExpr(
+        "position",
+        f"{_band('value')} AS band",
+        "1L AS filled",
+        f"BIGINT({above}) AS above",
+        f"IF({above}, ln(value), 0D) AS logs",
+    )

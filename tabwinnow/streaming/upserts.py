@@ -3,7 +3,8 @@
 Parquet files cannot be changed, and rewriting a large table for every batch would cost its whole size each
 time. So the table is a few parts that are merged on reading. Each holds the latest rows of a run of batches,
 and runs are combined like the digits of a binary counter: after ``n`` batches at most ``log2(n) + 1`` parts
-are current, and no row has been written more often than that.
+are current, and no row has been written more often than that. All parts are bucketed alike by entity, so the
+stream shuffles only arriving rows, and combines parts bucket by bucket.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,11 +17,15 @@ from pyspark.sql.types import StructType
 from tabwinnow.errors import OutputError
 from tabwinnow.functions import sql
 from tabwinnow.operators.columns import union_all
-from tabwinnow.plans.job import Job, JobResult
-from tabwinnow.sources.storage import Folder
+from tabwinnow.plans.job import Input, Job, JobResult
+from tabwinnow.session import overriding
+from tabwinnow.sources.storage import Buckets, Folder
 from tabwinnow.sources.tables import TableSource
 from tabwinnow.streaming.pace import Pace
 
+# An absorbed part stays for this many batches, so that readers who have just opened it can finish.
+GRACE_BATCHES = 5
+
 
 def latest_rows(rows: DataFrame, entity: str, order: Sequence[str]) -> DataFrame:
     """Each entity's last row in ``order``, where null comes first, with the sum of its ``deliveries``."""
@@ -45,29 +50,50 @@ def _parts_covering(batches: int, after: int = 0) -> Iterator[str]:
         batches = _run_start(batches)
 
 
+def _absorbed_by(batches: int) -> Iterator[str]:
+    """The earlier parts whose rows are in the part that ends with the first ``batches``."""
+    return _parts_covering(batches - 1, after=_run_start(batches))
+
+
 def stream_upsert(
-    spark: SparkSession, source: TableSource, entity: str, time: str, output: str, *, pace: Pace = Pace()
+    spark: SparkSession,
+    source: TableSource,
+    entity: str,
+    time: str,
+    output: str,
+    *,
+    buckets: int | None = None,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep, for each value of the column ``entity``, the row with the latest ``time``, and count its rows.
 
-    Equal times go to the larger key. Read the table with :func:`read_upserted`.
+    Equal times go to the larger key. Read the table with :func:`read_upserted`. The number of ``buckets``, by default
+    that of shuffle partitions, is fixed on the first start; choose it for the size that the table will reach.
     """
     arriving, layout = source.stream(spark, pace.files_per_batch)
     arriving = arriving.selectExpr(sql.quote(entity), f"* EXCEPT ({sql.quote(entity)})", "1L AS deliveries")
     parts = Folder(spark, f"{output}/parts")
-    table = {"entity": entity, "order": [time, layout.key], "schema": arriving.schema.jsonValue()}
     recorded = parts.read_note("table")
+    buckets = recorded["buckets"] if recorded else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = {"entity": entity, "order": [time, layout.key], "schema": arriving.schema.jsonValue(), "buckets": buckets}
     if recorded is None:
         parts.write_note("table", table)
     elif recorded != table:
         raise OutputError(f"{output} holds a table with other columns or another order")
+    by_entity = Buckets(buckets, entity)
 
     def upsert(batch: DataFrame, number: int) -> None:
         if parts.table_path(_part_name(number + 1)):
             return
-        absorbed = _parts_covering(number, after=_run_start(number + 1))
-        rows = union_all([batch, *(parts.read_table(name, batch.schema) for name in absorbed)])
-        parts.write_table(_part_name(number + 1), latest_rows(rows, entity, table["order"]))
+        absorbed = [parts.read_bucketed(name, batch.schema, by_entity) for name in _absorbed_by(number + 1)]
+        # With these settings, the shuffle that groups the batch leaves each row in the partition of its bucket.
+        in_buckets = {"spark.sql.shuffle.partitions": str(buckets), "spark.sql.adaptive.enabled": "false"}
+        with overriding(batch.sparkSession, in_buckets):
+            rows = latest_rows(batch, entity, table["order"])
+            rows = latest_rows(union_all([rows, *absorbed]), entity, table["order"]) if absorbed else rows
+            parts.write_table(_part_name(number + 1), rows, buckets=by_entity)
+        for name in _absorbed_by(max(0, number + 1 - GRACE_BATCHES)):
+            parts.discard_written(name)
 
     return pace.start(arriving.writeStream.foreachBatch(upsert), output)
 
@@ -83,6 +109,7 @@ def read_upserted(spark: SparkSession, output: str, columns: Sequence[str] | Non
     schema = StructType.fromJson(table["schema"])
     wanted = list(columns or schema.names)
     needed = dict.fromkeys([table["entity"], *table["order"], "deliveries", *wanted])
+    # Not read by bucket: Spark 4.1 takes a union of nothing but bucketed scans as bucketed, yet does not run it so.
     current = [parts.read_table(name, schema).selectExpr(*map(sql.quote, needed)) for name in _parts_covering(batches)]
     rows = current[0] if len(current) == 1 else latest_rows(union_all(current), table["entity"], table["order"])
     return rows.selectExpr(*map(sql.quote, wanted))
@@ -90,6 +117,6 @@ def read_upserted(spark: SparkSession, output: str, columns: Sequence[str] | Non
 
 def export_upserted(spark: SparkSession, upserted: str, output: str) -> JobResult:
     """Store the table that ``stream_upsert`` keeps in a folder as one plain table, ``latest``, for other jobs."""
-    job = Job(spark, output, "export_upserted", upserted=upserted)
+    job = Job(spark, output, "export_upserted", upserted=Input(f"{upserted}/parts"))
     job.stage("latest", lambda: read_upserted(spark, upserted).drop("deliveries"))
     return job.finish()

@@ -6,7 +6,8 @@ import pytest
 
 from tabwinnow import limits
 from tabwinnow.session import build_session, overriding
-from tests.helpers import table_of
+from tabwinnow.sources.storage import Folder
+from tests.helpers import plan_of, table_of
 from tests.odd_tables import write_odd_tables
 
 
@@ -62,6 +63,19 @@ def either_plan(request):
         request.getfixturevalue("partitioned")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[tuple[str, str]]:
+    """The name and the plan of each table that is stored during the test."""
+    plans, write = [], Folder.write_table
+
+    def record_and_write(folder, name, table, *arguments, **options):
+        plans.append((name, plan_of(table)))
+        return write(folder, name, table, *arguments, **options)
+
+    monkeypatch.setattr(Folder, "write_table", record_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def odd_dir(data_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
