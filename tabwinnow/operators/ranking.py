@@ -29,6 +29,9 @@ BY_LOG_PRODUCT = "round(log_product, 6)"
 # Below this logarithm a product is reported as 0.
 LOG_UNDERFLOW = -700
 
+# The bins of an estimate are 3% wide. All doubles together fill fewer than 50,000 of them.
+BINS_PER_LOG_UNIT = 32
+
 
 def add_rank(
     scores: DataFrame, order: str = BY_LOG_PRODUCT, top: int = DEFAULT_TOP, within: str | None = None
@@ -170,28 +173,44 @@ def rank_over_samples(
     return add_rank(totals, top=top, within="run").selectExpr("*", times)
 
 
-def estimate_ranking(
-    packed: DataFrame,
-    layout: Layout,
-    error: float = 0.02,
-    risk: float = 1e-6,
-    top: int = DEFAULT_TOP,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Preview :func:`rank_features` from a sample whose size does not grow with the table.
+def estimate_ranking(packed: DataFrame, layout: Layout, error: float = 0.02, top: int = DEFAULT_TOP) -> DataFrame:
+    """Preview :func:`rank_features` from one scan instead of two. Every row counts.
 
-    One scan both draws the sample and finds the exact cut. Except with probability ``risk``, each
-    ``log_product`` is off by at most ``error`` times the number of rows times the feature's largest
-    absolute log weight (Hoeffding's inequality).
+    The scan finds the exact cut and meanwhile sums the logarithms of each feature's values in bins. Only the bin
+    that the cut falls in is then in doubt. Each ``log_product`` is off by at most ``error`` times the number of rows
+    times the feature's largest absolute log weight: a feature for which the bin is too coarse is summed exactly.
     """
-    rows = sum(ClassCounts.of(packed, layout))
-    needed = math.log(2 * layout.width / risk) / (2 * error**2)
-    drawn = f"{draws.uniform(seed, 'preview', layout.key_sql)} < {sql.double(needed / max(rows, needed))}"
-    positive = f"{layout.label_sql} = 1"
-    extract = packed.where(f"{positive} OR {layout.label_sql} = 0 AND {drawn}").selectExpr(
-        f"IF({drawn}, features, NULL) AS features", f"IF({positive}, {numbers.total('features')}, NULL) AS value_sum"
+    rows = filter_by_class(packed, layout, 0, 1)
+    positive_sum = f"IF({layout.label_sql} = 1, {numbers.total('features')}, NULL) AS value_sum"
+    values = explode_features(rows.selectExpr("features", positive_sum), "features", "value_sum")
+    logs = values.selectExpr("*", f"ln({numbers.finite('value')}) AS log")
+    bins = logs.groupBy("position", F.expr(f"floor(log * {BINS_PER_LOG_UNIT}) AS bin")).agg(
+        F.expr("count(*) AS count"),
+        F.expr("sum(log) AS logs"),
+        F.expr("min(log) AS low"),
+        F.expr("max(log) AS high"),
+        F.expr("max(value_sum) AS top_sum"),
+    )
+    bins, cut = checkpoint_and_measure(bins, f"max(top_sum) / {layout.width}")
+
+    # How far a bin's logs exceed the cut's: least if they are all equal, most if they lie at the two ends of the bin.
+    least = "greatest(logs - count * ln(cut), 0D)"
+    most = "(logs - count * low) / (high - low) * (high - ln(cut))"
+    excess = weighting.with_cut(bins, cut).selectExpr(
+        "*",
+        f"IF(high > ln(cut), {least}, 0D) AS least",
+        f"IF(high > ln(cut), IF(low < ln(cut), {most}, {least}), 0D) AS most",
+    )
+    allowed = f"{sql.double(error)} * sum(count) * greatest(max(high) - ln(cut), 0D)"
+    estimates = excess.groupBy("position", "cut").agg(
+        F.expr("least(0D - sum(least + most) / 2, 0D) AS log_product"),
+        F.expr(f"sum(most - least) / 2 > {allowed} AS too_coarse"),
     )
-    extract, cut = checkpoint_and_measure(extract, f"max(value_sum) / {layout.width}")
-    in_sample = log_products(weighting.with_cut(extract.where("features IS NOT NULL"), cut), layout)
-    scaled_up = f"log_product * ({rows} / row_count) AS log_product"
-    return add_rank(in_sample.selectExpr("position", "feature", "cut", scaled_up), top=top)
+    estimates, too_coarse = checkpoint_and_measure(estimates, "collect_list(IF(too_coarse, position, NULL))")
+    scores = estimates.where("NOT too_coarse").drop("too_coarse")
+    if too_coarse:
+        chosen = rows.selectExpr(f"{sql.array(f'features[{position}]' for position in too_coarse)} AS features")
+        exact = log_products(weighting.with_cut(chosen, cut), layout)
+        scores = scores.union(exact.selectExpr(f"{sql.array(map(str, too_coarse))}[position]", "cut", "log_product"))
+    named = scores.selectExpr("position", f"{feature_name(layout.features)} AS feature", "cut", "log_product")
+    return add_rank(named, top=top)

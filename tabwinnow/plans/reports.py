@@ -10,6 +10,7 @@ from tabwinnow.operators import audits, condensing, neighbours, points, ranking,
 from tabwinnow.operators.columns import pack
 from tabwinnow.operators.prototypes import NEIGHBOURS
 from tabwinnow.operators.ranking import DEFAULT_TOP
+from tabwinnow.operators.redundancy import closest_better_features
 from tabwinnow.plans.job import Job, JobResult
 from tabwinnow.sources.delimited import count_fields
 from tabwinnow.sources.lines import LineSource
@@ -92,21 +93,25 @@ def rank_features(
     *,
     within: str | None = None,
     estimate: bool = False,
+    error: float = 0.02,
     top: int = DEFAULT_TOP,
 ) -> JobResult:
     """Store the ``ranking`` of a whole scaled table by converged weights, without balancing or searching.
 
-    It is made for each value of the carried column ``within``, or as an ``estimate`` from a sample, if asked.
+    If asked, it is made for each value of the carried column ``within``, or as an ``estimate`` from one scan that is
+    off by at most ``error`` times the rows times a feature's largest absolute log weight.
     """
     if within and estimate:
         raise ValueError("a ranking is either estimated or made within groups")
-    job = Job(spark, output, "rank_features", source=source, within=within, estimate=estimate, top=top)
+    job = Job(spark, output, "rank_features", source=source, within=within, estimate=estimate, error=error, top=top)
     table, layout = source.read(spark)
 
     def ranked() -> DataFrame:
         if within:
             return ranking.rank_within(pack(table, layout), layout, within, top)
-        return (ranking.estimate_ranking if estimate else ranking.rank_features)(pack(table, layout), layout, top=top)
+        if estimate:
+            return ranking.estimate_ranking(pack(table, layout), layout, error, top)
+        return ranking.rank_features(pack(table, layout), layout, top)
 
     return _store(job, {"ranking": ranked})
 
@@ -120,7 +125,10 @@ def check_ranking(
     top: int = DEFAULT_TOP,
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
-    """Before trusting a selection: the ranking ``by_class`` gap, under other ``cuts`` and over ``samples``."""
+    """Before trusting a selection: the ranking ``by_class`` gap, under other ``cuts`` and over ``samples``.
+
+    ``twins`` pairs each feature with the better-ranked one that it correlates with most.
+    """
     job = Job(spark, output, "check_ranking", source=source, runs=runs, top=top, seed=seed)
     table, layout = source.read(spark)
     packed = pack(table, layout)
@@ -128,6 +136,7 @@ def check_ranking(
         "by_class": lambda: ranking.rank_by_class_gap(packed, layout, top),
         "cuts": lambda: ranking.rank_under_cuts(packed, layout, top=top),
         "samples": lambda: ranking.rank_over_samples(packed, layout, runs, top, seed),
+        "twins": lambda: closest_better_features(packed, layout, top),
     }
     return _store(job, reports)
 

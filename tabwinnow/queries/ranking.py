@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwinnow.functions import numbers, sql
-from tabwinnow.operators import ranking, weighting
+from tabwinnow.operators import ranking, redundancy, weighting
 from tabwinnow.operators.columns import pack
 from tabwinnow.operators.encoding import index_by_frequency
 from tabwinnow.plans import end_to_end, reduction
@@ -66,6 +66,12 @@ def project_top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result.tables["narrow"].selectExpr("row_id", features, "class")
 
 
+def feature_redundancy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each of the wide table's features with the better-ranked one that it repeats most closely."""
+    table, layout = dataset.wide_pairs(sf_dir).read(spark)
+    return redundancy.closest_better_features(pack(table, layout), layout)
+
+
 def rank_features_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the scaled features by how much their weights differ between positives and negatives."""
     ranked = ranking.rank_by_class_gap(*dataset.packed_scaled_pairs(spark, sf_dir))

@@ -1,10 +1,12 @@
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tabwinnow import Layout
-from tabwinnow.operators import columns, ranking, scaling, weighting
-from tests.helpers import rows_of
+from tabwinnow.operators import columns, ranking, redundancy, scaling, weighting
+from tests.helpers import rows_of, table_of
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +61,45 @@ def test_products_rank_right_where_they_underflow(spark):
         ("ones", pytest.approx(0.5), pytest.approx(math.log(0.5))),
         ("unweighted", None, 0.0),
     ]
+
+
+def packed_table(spark, values: np.ndarray, positives: int):
+    rows = [(place, row, int(place < positives)) for place, row in enumerate(values.tolist())]
+    layout = Layout(tuple(f"f{position}" for position in range(values.shape[1])))
+    return table_of(spark, rows, "row_id bigint, features array<double>, class int").repartition(3), layout
+
+
+@pytest.mark.parametrize("error", [0.02, 0.0])
+def test_every_row_counts_in_an_estimate_even_where_values_crowd_around_the_cut(spark, error):
+    random = np.random.default_rng(0)
+    values = np.column_stack([random.random(50_000), 0.51 + random.normal(0, 1e-4, 50_000), np.zeros((50_000, 2))])
+    values[0], values[-1, 2] = 0.51, 1e9
+    packed, layout = packed_table(spark, values, positives=1)
+    logs = np.log(0.51 / np.maximum(values, 0.51))
+    estimates = [row.log_product for row in sorted(ranking.estimate_ranking(packed, layout, error).collect())]
+    assert estimates[1:] == pytest.approx(logs.sum(axis=0)[1:].tolist())
+    assert estimates[0] == pytest.approx(logs[:, 0].sum(), rel=1e-3 if error else 1e-9)
+
+
+@pytest.mark.parametrize("gaps", [0.02, 0.6])
+def test_the_closest_better_feature_matches_pairwise_correlation(spark, gaps):
+    random = np.random.default_rng(1)
+    values = random.random((60, 9))
+    values[:, 1], values[:, 2], values[:, 3], values[:, 4] = values[:, 0], 1 - values[:, 0], 0.1, 0.3
+    values[1:][random.random((59, 9)) < gaps] = np.nan
+    values[1, 4:6] = 0.9, np.inf
+    packed, layout = packed_table(spark, values, positives=1)
+    found = rows_of(redundancy.closest_better_features(packed, layout), "rank")
+    assert sorted(row[:2] for row in found) == rows_of(ranking.rank_features(packed, layout).select("feature", "rank"))
+
+    frame = pd.DataFrame(values, columns=layout.features).where(np.isfinite(values))
+    for feature, rank, _, *partner in found:
+        pairs = (frame[[feature, row[0]]].dropna() for row in found[: rank - 1])
+        options = [(pair.columns[1], pair.corr().iloc[0, 1], len(pair)) for pair in pairs if pair.nunique().min() > 1]
+        assert partner == pytest.approx(max(options, key=lambda option: round(abs(option[1]), 6), default=[None] * 3))
+
+
+def test_without_rows_features_rank_in_column_order_and_repeat_none(scaled):
+    packed, layout = scaled
+    found = rows_of(redundancy.closest_better_features(packed.limit(0), layout, top=2), "rank")
+    assert found == [(name, rank, rank <= 2, None, None, None) for rank, name in enumerate(layout.features, start=1)]
