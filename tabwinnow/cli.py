@@ -26,6 +26,7 @@ JOBS = (
     loading.load_validated,
     loading.import_csv,
     normalizing.normalize_files,
+    normalizing.normalize_table,
     normalizing.fit_dictionary,
     normalizing.fit_ranges,
     normalizing.fit_scale,
@@ -37,6 +38,7 @@ JOBS = (
     sampling.split_by_class,
     weighting.weigh_features,
     weighting.weigh_mixed_files,
+    weighting.weigh_mixed_table,
     weighting.start_search,
     weighting.resume_search,
     reduction.project_top_features,
@@ -56,6 +58,7 @@ JOBS = (
     reports.check_ranking,
     reports.check_points,
     end_to_end.raw_to_ranking,
+    end_to_end.prepare_mixed,
     end_to_end.raw_to_reduced_table,
     appending.stream_ingest,
     appending.stream_normalize,

@@ -18,6 +18,7 @@ from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.layout import Layout
 from tabwinnow.operators import ranking, weighting
 from tabwinnow.operators.columns import filter_by_class, pack
+from tabwinnow.operators.sampling import ClassCounts
 
 PENALTY = 0.75
 
@@ -36,9 +37,11 @@ class LinearModel:
 
     def score(self) -> str:
         """An expression over the named columns: a score in [0, 1], from 0.5 up for the positive class."""
-        coefficients = sql.array(map(sql.double, self.coefficients))
-        terms = f"zip_with({_filled(numbers.vector(self.features), self.fills)}, {coefficients}, (x, c) -> x * c)"
-        fitted = f"aggregate({terms}, {sql.double(self.intercept)}, (so_far, term) -> so_far + term)"
+        fitted = sql.double(self.intercept)
+        if self.features:
+            coefficients = sql.array(map(sql.double, self.coefficients))
+            terms = f"zip_with({_filled(numbers.vector(self.features), self.fills)}, {coefficients}, (x, c) -> x * c)"
+            fitted = f"aggregate({terms}, {fitted}, (so_far, term) -> so_far + term)"
         # The logistic curve that meets the fitted line at 0.5 with the same slope.
         return f"round(1 / (1 + exp(2 - 4 * {fitted})), {SCORE_DECIMALS})"
 
@@ -58,11 +61,15 @@ def train_on_top_features(
     """Rank the table's features, then train one model on each head of the ranking, on balanced rows.
 
     The ranking and the balanced rows are shared by all models. If the table sets no cut, all weights are
-    1 and the features rank in column order.
+    1 and the features rank in column order. If it lacks a class, there is nothing to learn: the models
+    have no features and give every row one score, for the class that is there or 0.5 without any.
     """
     layout = replace(layout, carry=())
     rows = filter_by_class(pack(table, layout), layout, 0, 1)
-    balanced = weighting.balance_and_cut(rows, layout, seed)
+    counts = ClassCounts.of(rows, layout)
+    if not all(counts):
+        return [LinearModel([], [], [], counts.positives / sum(counts) if any(counts) else 0.5)] * len(feature_counts)
+    balanced = weighting.balance_and_cut(rows, layout, seed, counts)
     scores = ranking.log_products(weighting.with_cut(rows, balanced.cut or math.inf), layout)
     ranked = sorted(scores.selectExpr("log_product", "position", "feature", "nvl(mean_value, 0) AS fill").collect())
 

@@ -103,7 +103,7 @@ def reopen_brackets(weighted: DataFrame, layout: Layout) -> DataFrame:
     """Ready saved ``cells`` for a search that starts with a draw inside their brackets.
 
     A bracket's ends are put in order. One that is missing or leaves [0, 1] starts over, which the array
-    ``restarted`` records.
+    ``restarted`` records. Cells without a finite value are ``set_aside`` for :func:`finished_cells`.
     """
     sound = "coalesce(cell.min >= 0 AND cell.min <= 1 AND cell.max >= 0 AND cell.max <= 1, false)"
     reopened = cells.new_cell(
@@ -115,9 +115,16 @@ def reopen_brackets(weighted: DataFrame, layout: Layout) -> DataFrame:
     return weighted.selectExpr(
         *layout.around(f"transform(cells, cell -> {reopened}) AS cells"),
         f"transform(cells, cell -> NOT {sound}) AS restarted",
+        f"transform(cells, cell -> IF({numbers.is_finite('cell.value')}, NULL, cell)) AS set_aside",
     )
 
 
+def finished_cells(reopened: DataFrame, layout: Layout) -> DataFrame:
+    """The ``cells`` of a search from :func:`reopen_brackets`, with those that it set aside back in their places."""
+    restored = "zip_with(cells, set_aside, (searched, saved) -> IF(searched.value IS NULL, saved, searched))"
+    return reopened.selectExpr(*layout.around(f"{restored} AS cells"))
+
+
 def has_open_brackets(weighted: DataFrame) -> bool:
     """Whether further sequential steps could still narrow any cell's bracket."""
     is_open = f"cell.value IS NOT NULL AND cell.max - cell.min > cell.max * {sql.double(CLOSED_WIDTH)}"

@@ -151,12 +151,15 @@ class Balanced(NamedTuple):
     negatives: int
 
 
-def balance_and_cut(packed: DataFrame, layout: Layout, seed: int = DEFAULT_SEED) -> Balanced:
+def balance_and_cut(
+    packed: DataFrame, layout: Layout, seed: int = DEFAULT_SEED, counts: ClassCounts | None = None
+) -> Balanced:
     """Balance a table that has both classes, keep the result for later passes and find the cut on the way.
 
-    Balancing keeps every positive, so the cut is that of the whole table, for one full scan in all.
+    Balancing keeps every positive, so the cut is that of the whole table, for one full scan in all. Giving
+    the table's ``counts`` saves taking them.
     """
-    counts = ClassCounts.of(packed, layout).require_both()
+    counts = (counts or ClassCounts.of(packed, layout)).require_both()
     top_sum = f"max(IF({layout.label_sql} = 1, {numbers.total('features')}, NULL))"
     rows, cut, kept = checkpoint_and_measure(
         undersample(packed, layout, counts.keep_fraction, seed), f"{top_sum} / {layout.width}", "count(*)"

@@ -5,22 +5,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwinnow.errors import DataError
+from tabwinnow.functions import fields, sql
 from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.functions.labels import NEGATIVE
 from tabwinnow.layout import Layout
 from tabwinnow.operators import points, prototypes, scaling, search, weighting
-from tabwinnow.operators.columns import binarize_label, pack, unpack
+from tabwinnow.operators.columns import binarize_label, pack, replace_columns, unpack
 from tabwinnow.operators.ranking import DEFAULT_TOP
 from tabwinnow.operators.sampling import ClassCounts, undersample
 from tabwinnow.operators.statistics import Statistics
 from tabwinnow.plans.job import Job, JobResult
-from tabwinnow.plans.normalizing import store_fit
+from tabwinnow.plans.normalizing import store_fit, store_normalized
 from tabwinnow.plans.reduction import keep_top_features
-from tabwinnow.plans.weighting import weigh_and_rank
+from tabwinnow.plans.weighting import weigh_and_rank, weigh_mixed
 from tabwinnow.sources.delimited import clear_marker, parse_named_lines
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.names import NamesSource, with_label
-from tabwinnow.sources.tables import TableSource, spread
+from tabwinnow.sources.quoted import CsvSource
+from tabwinnow.sources.tables import TableSource
 
 
 def raw_to_ranking(
@@ -44,13 +46,41 @@ def raw_to_ranking(
     settings = {"rule": rule, "steps": steps, "top": top, "seed": seed}
     job = Job(spark, output, "raw_to_ranking", source=source, formula=formula, negative=negative, **settings)
     raw, layout = source.read(spark)
+    scaled = store_normalized(job, raw, layout, formula, negative)
+    return job.finish(**weigh_and_rank(job, scaled, replace(layout, texts=()), **settings))
+
+
+def prepare_mixed(
+    spark: SparkSession,
+    source: CsvSource,
+    output: str,
+    *,
+    typed: bool = False,
+    key: str | None = None,
+    label: str = "class",
+    formula: str = "minmax",
+) -> JobResult:
+    """Import headed files with quoted fields and a numeric label, then both normalise and weigh that table.
+
+    The files are stored as ``typed``, with null for a label that is not a number; with the option ``typed``, the
+    source is such a Parquet table already. ``normalized`` has its texts indexed commonest first and every feature
+    rescaled. ``weighted`` and ``products`` are those of ``weigh_mixed_files`` once the search has converged.
+    """
+    scaling.check_formula(formula)
+    job = Job(spark, output, "prepare_mixed", source=source, typed=typed, key=key, label=label, formula=formula)
+    if not typed:
+        number = fields.decimal(f"STRING({sql.quote(label)})")
+        job.stage("typed", lambda: replace_columns(source.read(spark), {label: number}))
+    table, layout = TableSource(source.path if typed else job.folder.table_path("typed"), key, label).read(spark)
 
     def normalized() -> DataFrame:
-        fit = scaling.Fit.of(raw, layout)
-        return scaling.normalize(spread(raw, layout.key), layout, fit, formula, negative)[0]
+        fit = scaling.Fit.of(table, layout)
+        return scaling.rescale(*fit.indexer.apply(table, layout), fit.bounds, formula)
 
-    scaled = job.stage("normalized", normalized)
-    return job.finish(**weigh_and_rank(job, scaled, replace(layout, texts=()), **settings))
+    converged = {"rule": "sequential", "gate": "value_sum", "accumulate": False, "steps": None, "seed": DEFAULT_SEED}
+    report = weigh_mixed(job, table, layout, **converged)
+    job.stage("normalized", normalized)
+    return job.finish(**report)
 
 
 def raw_to_reduced_table(

@@ -1,16 +1,18 @@
 """Jobs that turn delimited files into typed Parquet tables."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwinnow.functions import fields
 from tabwinnow.functions.labels import NEGATIVE, POSITIVE
-from tabwinnow.operators.columns import rename_by_position
 from tabwinnow.plans.job import Job, JobResult
 from tabwinnow.sources import delimited
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.names import NamesSource, with_label
-from tabwinnow.sources.tables import read_csv
+from tabwinnow.sources.quoted import CsvSource
+from tabwinnow.sources.workspace import scratch_folder
 
 
 def ingest(
@@ -59,11 +61,20 @@ def load_validated(
     settings = {"separator": separator, "label": label, "allowed_labels": allowed_labels}
     job = Job(spark, output, "load_validated", lines=lines, schema=schema, **settings)
     types = declared_types(schema)
-    checked = delimited.validate_lines(lines.read_distinct(spark), types, **settings)
-    fitting = checked.where("status = 'ok'")
-    keep = ["line_id", "file_name"]
-    job.stage("typed", lambda: delimited.parse_lines(fitting, types, separator, keep, known_to_fit=True))
-    job.stage("quarantine", lambda: checked.where("status != 'ok'"))
+    with scratch_folder(spark, "validated") as scratch:
+
+        @cache
+        def checked() -> DataFrame:
+            lines_with_status = delimited.validate_lines(lines.read_distinct(spark), types, **settings)
+            stored = scratch.write_table("checked", lines_with_status, partition_by=["status"])
+            return stored.select(lines_with_status.columns)
+
+        def typed() -> DataFrame:
+            fitting = checked().where("status = 'ok'")
+            return delimited.parse_lines(fitting, types, separator, ["line_id", "file_name"], known_to_fit=True)
+
+        job.stage("typed", typed)
+        job.stage("quarantine", lambda: checked().where("status != 'ok'"))
     return job.finish()
 
 
@@ -76,23 +87,13 @@ def declared_types(schema: str) -> dict[str, str]:
 
 
 def import_csv(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    names: str | None = None,
-    separator: str = ",",
-    label: str = "class",
+    spark: SparkSession, source: CsvSource, output: str, *, names: str | None = None, label: str = "class"
 ) -> JobResult:
-    """Store files with quoted fields as the table ``typed``, with the types that Spark's CSV reader infers.
+    """Store files with quoted fields as the table ``typed``, with types inferred from all their lines.
 
     The files start with a header unless the path of a ``names`` file is given.
     """
-    job = Job(spark, output, "import_csv", source=source, names=names, separator=separator, label=label)
-
-    def typed() -> DataFrame:
-        table = read_csv(spark, source, separator, header=names is None)
-        return rename_by_position(table, with_label(NamesSource(names).read(spark), label)) if names else table
-
-    job.stage("typed", typed)
+    names_file = NamesSource(names) if names else None
+    job = Job(spark, output, "import_csv", source=source, names=names_file, label=label)
+    job.stage("typed", lambda: source.read(spark, with_label(names_file.read(spark), label) if names_file else None))
     return job.finish()

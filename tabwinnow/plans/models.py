@@ -47,13 +47,15 @@ def train_classifier(
     """Train on balanced rows and the ``top`` features, and store the held-out rows' ``predictions``.
 
     The model and its feature list are stored as ``model.json``, and scoring uses that stored copy.
-    Reports the true positive and true negative rates.
+    Reports the true positive and true negative rates, and whether the model is ``constant`` because the
+    training rows lack a class.
     """
     job = Job(spark, output, "train_classifier", source=source, held_out=held_out, top=top, penalty=penalty, seed=seed)
     training, testing, layout = _split(spark, source, held_out)
     job.note("model", lambda: asdict(classifier.train_on_top_features(training, layout, [top], penalty, seed)[0]))
-    predictions = job.stage("predictions", lambda: classifier.predict(testing, layout, load_model(spark, output)))
-    return job.finish(**classifier.true_rates(predictions, layout).collect()[0].asDict())
+    model = load_model(spark, output)
+    predictions = job.stage("predictions", lambda: classifier.predict(testing, layout, model))
+    return job.finish(constant=not model.features, **classifier.true_rates(predictions, layout).collect()[0].asDict())
 
 
 def compare_feature_counts(
@@ -66,17 +68,24 @@ def compare_feature_counts(
     penalty: float = PENALTY,
     seed: int = DEFAULT_SEED,
 ) -> JobResult:
-    """Train on ever longer heads of the ranking. Stores held-out ``scores`` and their AUCs as ``curve``."""
+    """Train on ever longer heads of the ranking. Stores held-out ``scores`` and their AUCs as ``curve``.
+
+    Reports whether the models are ``constant`` because the training rows lack a class.
+    """
     settings = {"held_out": held_out, "counts": counts, "penalty": penalty, "seed": seed}
     job = Job(spark, output, "compare_feature_counts", source=source, **settings)
     training, testing, layout = _split(spark, source, held_out)
 
+    def train() -> dict:
+        return {"models": list(map(asdict, classifier.train_on_top_features(training, layout, counts, penalty, seed)))}
+
+    models = [LinearModel(**model) for model in job.note("models", train)["models"]]
+
     def scores() -> DataFrame:
-        models = classifier.train_on_top_features(training, layout, counts, penalty, seed)
         each = (sql.struct(feature_count=str(count), score=model.score()) for count, model in zip(counts, models))
         scored = testing.selectExpr(layout.key_sql, layout.label_sql, f"{sql.array(each)} AS scores")
         return scored.selectExpr(layout.key_sql, layout.label_sql, "inline_outer(scores)")
 
     stored = job.stage("scores", scores)
     job.stage("curve", lambda: classifier.area_under_roc(stored, layout, "feature_count"))
-    return job.finish()
+    return job.finish(constant=not any(model.features for model in models))

@@ -9,13 +9,14 @@ from tabwinnow.operators import scaling
 from tabwinnow.operators.encoding import build_dictionary, category_counts
 from tabwinnow.operators.scaling import Fit
 from tabwinnow.operators.statistics import Statistics, compare_statistics, feature_ranges
-from tabwinnow.plans.job import Job, JobResult
+from tabwinnow.plans.job import Input, Job, JobResult
 from tabwinnow.sources.delimited import parse_named_lines
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.names import NamesSource
 from tabwinnow.sources.snapshots import Snapshot, Snapshots
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource, spread
+from tabwinnow.sources.workspace import scratch_folder
 
 DICTIONARY_SCHEMA = "feature string, category string, row_count bigint, frequent_index double"
 RANGES_SCHEMA = "feature string, position int, kind string, filled bigint, min_value double, max_value double"
@@ -34,21 +35,42 @@ def normalize_files(
 ) -> JobResult:
     """Turn headerless files into the table ``normalized``, with double features and a 0/1 label.
 
-    The names must list the label, and their number must be the commonest field count.
+    The names must list the label, and their number must be the commonest field count. The lines are split
+    twice: to infer types and ranges, and into a typed copy whose text columns are then counted on their own.
     """
     scaling.check_formula(formula)
     settings = {"formula": formula, "separator": separator, "label": label, "negative": negative}
     job = Job(spark, output, "normalize_files", lines=lines, names=names, **settings)
 
     def normalized() -> DataFrame:
-        table, layout, columns = parse_named_lines(lines.read(spark), names.read(spark), separator, label, bounds=True)
+        parsed, layout, columns = parse_named_lines(lines.read(spark), names.read(spark), separator, label, bounds=True)
+        table = scratch.write_table("typed", parsed)
         fit = Fit.of(table, layout, {name: (column.min_value, column.max_value) for name, column in columns.items()})
         return scaling.normalize(table, layout, fit, formula, negative)[0]
 
-    job.stage("normalized", normalized)
+    with scratch_folder(spark, "typed") as scratch:
+        job.stage("normalized", normalized)
+    return job.finish()
+
+
+def normalize_table(
+    spark: SparkSession, source: TableSource, output: str, *, formula: str = "minmax", negative: str = NEGATIVE
+) -> JobResult:
+    """Turn a typed raw table into the table ``normalized``, with double features and a 0/1 label."""
+    scaling.check_formula(formula)
+    job = Job(spark, output, "normalize_table", source=source, formula=formula, negative=negative)
+    store_normalized(job, *source.read(spark), formula, negative)
     return job.finish()
 
 
+def store_normalized(job: Job, raw: DataFrame, layout: Layout, formula: str, negative: str) -> DataFrame:
+    """Run the stage ``normalized`` of a job."""
+    return job.stage(
+        "normalized",
+        lambda: scaling.normalize(spread(raw, layout.key), layout, Fit.of(raw, layout), formula, negative)[0],
+    )
+
+
 def fit_dictionary(spark: SparkSession, source: TableSource, output: str) -> JobResult:
     """Store the ``dictionary`` of a raw table's text features, with indexes in both frequency orders."""
     job = Job(spark, output, "fit_dictionary", source=source)
@@ -97,7 +119,7 @@ def apply_scale(
 
     The columns ``unseen`` and ``out_of_range`` count the values of each row that the fit has not met.
     """
-    job = Job(spark, output, "apply_scale", source=source, fitted=fitted, formula=formula, negative=negative)
+    job = Job(spark, output, "apply_scale", source=source, fitted=Input(fitted), formula=formula, negative=negative)
 
     def normalized() -> DataFrame:
         table, layout = source.read(spark)

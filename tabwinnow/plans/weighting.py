@@ -109,27 +109,66 @@ def weigh_mixed_files(
     settings = {"rule": rule, "gate": gate, "accumulate": accumulate, "steps": steps, "seed": seed}
     job = Job(spark, output, "weigh_mixed_files", lines=lines, separator=separator, label=label, **settings)
     typed = job.stage("typed", lambda: parse_headed_lines(*lines.read_headed(spark), separator, label).table)
-    named = Layout.of(typed, typed.columns[0], label)
+    return job.finish(**weigh_mixed(job, typed, Layout.of(typed, typed.columns[0], label), **settings))
+
+
+def weigh_mixed_table(
+    spark: SparkSession,
+    source: TableSource,
+    output: str,
+    *,
+    rule: str = "null_on_tie",
+    gate: str = "weighted_sum",
+    accumulate: bool = True,
+    steps: int = DEFAULT_STEPS,
+    seed: int = DEFAULT_SEED,
+) -> JobResult:
+    """Weigh a typed table with a numeric label as ``weigh_mixed_files`` weighs files."""
+    search.check_search(rule, steps)
+    settings = {"rule": rule, "gate": gate, "accumulate": accumulate, "steps": steps, "seed": seed}
+    job = Job(spark, output, "weigh_mixed_table", source=source, **settings)
+    return job.finish(**weigh_mixed(job, *source.read(spark), **settings))
+
+
+def weigh_mixed(
+    job: Job, typed: DataFrame, named: Layout, *, rule: str, gate: str, accumulate: bool, steps: int | None, seed: int
+) -> dict:
+    """Run the stages ``weighted`` and ``products`` of a job on mixed types, and return what they have to report.
+
+    Without ``steps``, the cells get the limit of the sequential search.
+    """
     indexed, numeric = index_keeping_originals(typed, named, "rare")
 
     # While the features are packed, fixed working names cannot clash with any name in the header.
-    layout = replace(numeric, key="line_id", carry=("originals",), label="class")
-    packed = pack(indexed, numeric).toDF("line_id", "originals", "features", "class")
+    carried = [f"carried_{place}" for place in range(len(named.carry))]
+    layout = replace(numeric, key="line_id", carry=(*carried, "originals"), label="class")
+    packed = pack(indexed, numeric).toDF("line_id", *layout.carry, "features", "class")
     packed = spread(packed, layout.key, MIXED_BYTES_PER_TASK, scan=typed)
     started = weighting.row_sums(weighting.start_cells(packed, layout, seed), layout)
-    cut = job.note("cut", lambda: {"cut": weighting.require_cut(weighting.collect_cut(started, layout, gate))})["cut"]
 
+    def find_cut() -> dict:
+        found = weighting.collect_cut(started, layout, gate)
+        # Steps can be taken under any cut, but they have a limit only under one above 0.
+        return {"cut": weighting.require_cut(found if steps is not None or (found or 0) > 0 else None)}
+
+    cut = job.note("cut", find_cut)["cut"]
     final_score = f"{'weighted_sum + ' if accumulate else ''}{numbers.total('cells.res')}"
     scores = sql.struct(value_sum="value_sum", initial_score="weighted_sum", final_score=final_score)
-    weighted = search.search_weights(started, layout, cut, rule, steps, seed).selectExpr(
+    if steps is None:
+        scored = replace(layout, carry=(*layout.carry, "value_sum", "weighted_sum"))
+        searched = search.weigh(weighting.values_of(started, scored), scored, cut, rule, steps)
+    else:
+        searched = search.search_weights(started, layout, cut, rule, steps, seed)
+    weighted = searched.selectExpr(
         f"line_id AS {named.key_sql}",
+        *(f"{working} AS {sql.quote(name)}" for working, name in zip(carried, named.carry)),
         *_cells_with_originals(named),
         f"class AS {named.label_sql}",
         f"{scores} AS {sql.unused_name('scores', typed.columns)}",
     )
     stored = job.stage("weighted", lambda: weighted, options=CELL_TABLE_OPTIONS)
     products = job.stage("products", lambda: ranking.weight_products(stored, named, top=named.width))
-    return job.finish(cut=cut, products=_products(products))
+    return {"cut": cut, "products": _products(products)}
 
 
 def _cells_with_originals(layout: Layout) -> Iterator[str]:
@@ -169,6 +208,7 @@ def resume_search(
 
     The state and the number of steps done are saved under ``progress``, and a stopped run goes on from the
     last complete save. The finished cells are stored as ``weighted``, in the layout of the saved table.
+    A cell without a finite value has nothing to search for, and is stored as it was, even if it is null.
     The result's ``progress`` table also tells which brackets were broken and had to be ``restarted``.
     """
     if min(steps, save_every) < 1:
@@ -186,7 +226,7 @@ def resume_search(
         advanced = search.search_weights(state, layout, cut, "sequential", run, seed, steps_done=done)
         done += run
         state = progress.add({"cells": advanced}, steps_done=done).table("cells")
-    finished = unpack(state.drop("restarted"), layout, "cells")
+    finished = unpack(search.finished_cells(state, layout), layout, "cells")
     job.stage("weighted", lambda: finished.selectExpr(*map(sql.quote, saved.columns)), options=CELL_TABLE_OPTIONS)
     result = job.finish(steps_done=done)
     return JobResult({**result.tables, "progress": state}, result.report)

@@ -136,7 +136,10 @@ def converged_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resume_weight_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Finish the saved search from its brackets, saving progress on the way."""
     result = jobs.resume_search(spark, dataset.weighted_pairs(sf_dir), SAVED_CUT, fresh_path(spark, "resume"))
-    listed = weighting.list_cells(result.tables["progress"], Layout.of(result.tables["weighted"]), "restarted")
+    layout = Layout.of(result.tables["weighted"])
+    stored = weighting.pack_cells(result.tables["weighted"], layout)
+    restarts = result.tables["progress"].select("row_id", "restarted")
+    listed = weighting.list_cells(stored.join(restarts, "row_id"), layout, "restarted")
     return listed.where("cell.value IS NOT NULL").selectExpr("row_id", "feature", RESTARTED, "cell.weight", "cell.res")
 
 

@@ -55,12 +55,16 @@ def count_fields(lines: DataFrame, separator: str = ",") -> DataFrame:
 
 
 def profile_fields(lines: DataFrame, width: int, separator: str = ",") -> DataFrame:
-    """What the fields at each ``position`` hold, from one pass over all lines.
+    """The :func:`profile_records` of all lines. Position ``width`` stands for all surplus fields."""
+    return profile_records(data_lines(lines), fields.split("line", separator, width))
 
-    ``present`` counts the lines that reach the position, ``filled`` its non-empty fields and
+
+def profile_records(rows: DataFrame, record: str) -> DataFrame:
+    """What the fields at each ``position`` hold, from one pass. ``record`` is each row's array of fields.
+
+    ``present`` counts the records that reach the position, ``filled`` its non-empty fields and
     ``non_numbers`` those that are not numbers. ``column_type`` is the narrowest type that holds them all,
-    and its finite numbers run from ``min_value`` to ``max_value``. Position ``width`` stands for all
-    surplus fields.
+    and its finite numbers run from ``min_value`` to ``max_value``.
     """
     short = f"octet_length(field) <= {SHORT_FIELD_BYTES}"
 
@@ -68,8 +72,7 @@ def profile_fields(lines: DataFrame, width: int, separator: str = ",") -> DataFr
         return f"IF({rank} BETWEEN 1 AND {fields.RANKS['double']}, {numbers.finite(f'DOUBLE({field})')}, NULL)"
 
     tallies = (
-        data_lines(lines)
-        .selectExpr(f"posexplode_outer({fields.split('line', separator, width)}) AS (position, field)")
+        rows.selectExpr(f"posexplode_outer({record}) AS (position, field)")
         .selectExpr("*", f"IF({short}, 0, {fields.type_rank('field')}) AS long_rank")
         .selectExpr("*", f"IF({short}, field, '') AS short_field", f"{number('field', 'long_rank')} AS number")
         .groupBy("position", "short_field", "long_rank")
@@ -107,12 +110,17 @@ def infer_columns(
             columns[names[position]] = InferredColumn(*findings)
     matching_lines = present[width - 1] - present[width]
     if check_width and matching_lines * 2 < present[0]:
-        commonest = count_fields(lines, separator).orderBy(F.desc("lines"), "field_count").first()
-        if commonest.lines > matching_lines:
-            raise DataError(f"there are {width} names, but most lines have {commonest.field_count} fields")
+        check_field_count(lines, width, matching_lines, separator)
     return columns
 
 
+def check_field_count(lines: DataFrame, width: int, matching_lines: int, separator: str) -> None:
+    """Stop if more lines have some other number of fields than the ``matching_lines`` that have ``width``."""
+    commonest = count_fields(lines, separator).orderBy(F.desc("lines"), "field_count").first()
+    if commonest.lines > matching_lines:
+        raise DataError(f"there are {width} names, but most lines have {commonest.field_count} fields")
+
+
 def parse_lines(
     lines: DataFrame,
     types: ColumnTypes,

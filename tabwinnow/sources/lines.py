@@ -1,19 +1,29 @@
 """Text files as tables of lines."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwinnow.errors import DataError
 from tabwinnow.functions import sql
 from tabwinnow.sources.tables import spread, stream_files
+from tabwinnow.sources.workspace import checkpoint_and_measure
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
 # Unicode reserves this code point as never standing in text, so as a separator it keeps lines whole.
 NO_SEPARATOR = chr(0xFFFF)
+WHOLE_LINES = {"sep": NO_SEPARATOR, "quote": ""}
+
+# The most splits whose line counts are sent to every task: 500 TB at Spark's usual size, for about 200 MB.
+BROADCAST_SPLITS = 4_000_000
+
+SPLITS_CHANGED = "the files were split anew while they were read; set spark.sql.files.minPartitionNum to prevent that"
 
 
 @dataclass(frozen=True)
@@ -23,6 +33,9 @@ class LineSource:
     They come from plain text files or, if ``archived``, from a Parquet table with those columns, in
     which rows with the same ``line_id`` are copies. An archive of files with headers also has
     ``line_no``, which counts from 0 within each file.
+
+    The id of a line of a plain file depends only on the file and the line's place in it, so the draws
+    that are keyed by it are the same however Spark splits the files.
     """
 
     path: str
@@ -32,7 +45,7 @@ class LineSource:
         """All lines of headerless files."""
         if self.archived:
             return spread(spark.read.schema(LINE_SCHEMA).parquet(self.path), "line_id")
-        return _identify(spark.read.schema("line string").text(self.path))
+        return _number_lines(spark.read.schema("line string").text(self.path))
 
     def read_distinct(self, spark: SparkSession) -> DataFrame:
         """Like :meth:`read`, with one row per ``line_id``."""
@@ -45,15 +58,17 @@ class LineSource:
             header = self._header_in(archive.where("line_no = 0").orderBy("line_id").selectExpr("line").first())
             return header, spread(archive.where("line_no > 0").drop("line_no"), "line_id")
         # Spark's CSV reader skips each file's header, and warns of any that is not the one expected.
-        whole_lines = {"sep": NO_SEPARATOR, "quote": "", "header": True}
-        header = self._header_in(spark.read.csv(self.path, **whole_lines).columns)
-        return header, _identify(spark.read.csv(self.path, StructType().add(header, "string"), **whole_lines))
+        reader = spark.read.options(header=True, **WHOLE_LINES)
+        header = self._header_in(reader.csv(self.path).columns)
+        return header, _number_lines(reader.csv(self.path, StructType().add(header, "string")))
 
     def stream(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
         """The lines of headerless files as they arrive."""
         if self.archived:
             return stream_files(spark, self.path, "parquet", LINE_SCHEMA, files_per_batch)
-        return _identify(stream_files(spark, self.path, "text", "line string", files_per_batch))
+        # With multiLine, Spark's CSV reader streams through each file from its start instead of splitting it.
+        lines = stream_files(spark, self.path, "csv", "line string", files_per_batch, multiLine=True, **WHOLE_LINES)
+        return _number_arriving_lines(lines)
 
     def _header_in(self, found: Sequence[str] | None) -> str:
         if not found:
@@ -61,8 +76,43 @@ class LineSource:
         return found[0]
 
 
-def _identify(text: DataFrame) -> DataFrame:
-    """Give ids to the lines of a file scan. A retried task reads the same split, so it repeats them."""
-    line_id = "xxhash64(uuid())" if text.isStreaming else "monotonically_increasing_id()"
-    line = sql.quote(text.columns[0])
-    return text.selectExpr(f"{line_id} AS line_id", "_metadata.file_path AS file_name", f"{line} AS line")
+def _number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of a file scan from 0, file after file in the order of their paths.
+
+    A first pass counts the lines of each split. Within a split, a task's running id gives a line's place.
+    """
+    lines = text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start, spark_partition_id()) AS split",
+        "monotonically_increasing_id() AS running_id",
+        f"{sql.quote(text.columns[0])} AS line",
+    )
+    counts = lines.groupBy("split", "file_name", "split_start").agg(
+        F.expr("count(*) AS lines"), F.expr("max(running_id) AS last_id")
+    )
+    shift = "sum(lines) OVER (ORDER BY file_name, split_start) - 1 - last_id AS shift"
+    shifts, splits = checkpoint_and_measure(counts.selectExpr("split", shift), "count(*)")
+    if splits <= BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    line_id = f"running_id + coalesce(shift, raise_error({sql.text(SPLITS_CHANGED)})) AS line_id"
+    return lines.join(shifts, "split", "left").selectExpr(line_id, "file_name", "line")
+
+
+def _number_arriving_lines(text: DataFrame) -> DataFrame:
+    """Identify the lines of unsplit files by a hash of the path and the line number. No text leaves the JVM."""
+
+    @F.arrow_udf("bigint")
+    def line_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_file, last_number = None, -1
+        for batch in batches:
+            files, places = batch.to_numpy(), np.arange(len(batch))
+            first = -1 - last_number if files[0] == last_file else 0
+            numbers = places - np.maximum.accumulate(np.where(np.diff(files, prepend=files[0]), places, first))
+            last_file, last_number = files[-1], numbers[-1]
+            yield pa.array(numbers)
+
+    lines = text.selectExpr("_metadata.file_path AS file_name", "line")
+    # A number depends on the rows before it, so no filter may be moved ahead of the counting.
+    number = line_numbers.asNondeterministic()(F.xxhash64("file_name"))
+    return lines.select(F.xxhash64("file_name", number).alias("line_id"), "*")

@@ -49,28 +49,13 @@ class TableSource:
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str, files_per_batch: int, **options
 ) -> DataFrame:
     """Watch a folder, a pattern or a single file."""
     parent, slash, name = path.rpartition("/")
     # Spark streams from a single file only if it is named by a pattern.
     watched = f"{parent}{slash}{{{name}}}" if is_file(spark, path) else path
-    return spark.readStream.load(watched, file_format, schema, maxFilesPerTrigger=files_per_batch)
-
-
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    separator: str = ",",
-    header: bool = False,
-    schema: StructType | str | None = None,
-) -> DataFrame:
-    """Read delimited files with Spark's own reader, which understands quoted fields.
-
-    Without a header the columns are ``_c0``, ``_c1`` and so on. A ``schema`` saves the pass over the
-    data that inferring types takes.
-    """
-    return spark.read.csv(path, schema=schema, sep=separator, header=header, inferSchema=schema is None)
+    return spark.readStream.load(watched, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
 
 
 def spread(table: DataFrame, key: str, bytes_per_task: int = 256 * KIB, scan: DataFrame | None = None) -> DataFrame:

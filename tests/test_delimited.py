@@ -1,15 +1,17 @@
 """Parsing text. The broken lines and stray fields here are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tabwinnow import DataError
 from tabwinnow.operators import audits
 from tabwinnow.plans import loading
+from tabwinnow.queries import dataset
 from tabwinnow.sources import delimited
 from tabwinnow.sources.lines import LINE_SCHEMA, LineSource
 from tabwinnow.sources.names import NamesSource, with_label
-from tabwinnow.sources.tables import read_csv
-from tests.helpers import rows_of, table_of
+from tabwinnow.sources.quoted import CsvSource
+from tests.helpers import assert_same_rows, rows_of, table_of
 
 
 def lines_of(spark, *lines: str):
@@ -148,10 +150,45 @@ def test_quoted_files_are_imported_with_inferred_or_given_types(spark, tmp_path)
     data, names = tmp_path / "data.csv", tmp_path / "names.txt"
     data.write_text('1,"x, y",negative\n2,z,positive\n')
     names.write_text("a, b")
-    typed = loading.import_csv(spark, str(data), str(tmp_path / "out"), names=str(names)).tables["typed"]
+    source = CsvSource(str(data))
+    typed = loading.import_csv(spark, source, str(tmp_path / "out"), names=str(names)).tables["typed"]
     assert typed.dtypes == [("a", "int"), ("b", "string"), ("class", "string")]
     assert rows_of(typed) == [(1, "x, y", "negative"), (2, "z", "positive")]
-    assert read_csv(spark, str(data), schema="a double, b string, c string").dtypes[0] == ("a", "double")
+    assert source.read(spark, schema="a double, b string, c string").dtypes[0] == ("a", "double")
     names.write_text("a")
-    with pytest.raises(DataError, match="2 names for 3 columns"):
-        loading.import_csv(spark, str(data), str(tmp_path / "other"), names=str(names))
+    with pytest.raises(DataError, match="2 names, but most lines have 3 fields"):
+        loading.import_csv(spark, source, str(tmp_path / "other"), names=str(names))
+
+
+def test_the_names_set_the_width_of_quoted_files_even_if_a_short_line_comes_first(spark, tmp_path):
+    (tmp_path / "data.csv").write_text('1\n2,"say ""x, y""",0.5\n3, b\\ ,1,surplus\n4,,\n5,c,2\n6,d,3\n')
+    typed = CsvSource(str(tmp_path / "data.csv")).read(spark, ["a", "misfit", "c.d"])
+    assert typed.dtypes == [("a", "int"), ("misfit", "string"), ("c.d", "double")]
+    assert rows_of(typed)[:4] == [(1, None, None), (2, 'say "x, y"', 0.5), (3, " b\\ ", 1.0), (4, None, None)]
+
+
+def test_unchanged_pair_lines_read_as_csv_as_they_do_as_lines(spark, sf_dir, tmp_path):
+    lines = sorted(pq.read_table(dataset.table_path(sf_dir, "pair_lines"))["line"].to_pylist(), key=len)
+    (tmp_path / "pairs.csv").write_text("\n".join(lines), encoding="utf-8")
+    path, names = str(tmp_path / "pairs.csv"), dataset.column_names(sf_dir).read(spark)
+    as_lines = delimited.parse_named_lines(LineSource(path).read(spark), names).table.drop("line_id")
+    assert len(names) == 121 and next(filter(str.strip, lines)).count(",") < 120
+    assert_same_rows(CsvSource(path).read(spark, names).toArrow(), as_lines.toArrow())
+
+
+@pytest.mark.parametrize("split_bytes", [50, 777, 10**8])
+def test_lines_are_numbered_in_order_however_their_files_are_split(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1})
+    lines = ["same" if n % 3 else "é" * (n % 40 + 1) for n in range(90)]
+    for name, own, ending in (("a", lines[:60], "\r\n"), ("b", lines[60:], "\n")):
+        (tmp_path / f"{name}.dat").write_bytes(ending.join(["header", *own]).encode())
+    source = LineSource(str(tmp_path))
+    assert rows_of(source.read_headed(spark)[1].drop("file_name")) == list(enumerate(lines))
+    assert rows_of(source.read(spark).where("line = 'header'").select("line_id")) == [(0,), (61,)]
+
+
+def test_lines_are_validated_once_for_both_tables(spark, tmp_path, written_plans):
+    lines_of(spark, "1,positive", "x,negative").write.parquet(str(tmp_path / "archive"))
+    source = LineSource(str(tmp_path / "archive"), archived=True)
+    loading.load_validated(spark, source, "a int, class string", str(tmp_path / "out"))
+    assert [name for name, plan in written_plans if "RLIKE" in plan or "Exchange" in plan] == ["checked"]

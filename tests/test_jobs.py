@@ -4,15 +4,18 @@ import json
 import math
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 
-from tabwinnow import DataError, OutputError, cli
-from tabwinnow.functions.cells import FIELDS
-from tabwinnow.plans import end_to_end, reduction, sampling, weighting
+from tabwinnow import DataError, Layout, OutputError, cli
+from tabwinnow.functions.cells import CELL_TYPE, FIELDS
+from tabwinnow.operators.ranking import weight_products
+from tabwinnow.plans import end_to_end, models, normalizing, reduction, sampling, weighting
 from tabwinnow.queries import dataset
 from tabwinnow.sources import snapshots
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.points import PointSource
+from tabwinnow.sources.quoted import CsvSource
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource
 from tests.helpers import NAN, plan_of, rows_of, table_of
@@ -90,6 +93,88 @@ def test_a_stopped_job_is_not_resumed_on_input_that_has_grown(spark, tiny, tmp_p
         sampling.sample(spark, source, output)
 
 
+def test_a_stopped_job_is_not_resumed_on_a_pattern_that_covers_other_files(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a|class\n1|1\n")
+    lines, output = LineSource(str(tmp_path / "*.csv")), str(tmp_path / "out")
+    with stopped_before("weighted"):
+        weighting.weigh_mixed_files(spark, lines, output)
+    (tmp_path / "one.csv").write_text("a|class\n2|1\n")
+    with pytest.raises(OutputError, match="other settings or input"):
+        weighting.weigh_mixed_files(spark, lines, output)
+
+
+def test_jobs_on_text_files_draw_the_same_however_the_files_are_split(spark, configure, sf_dir, tmp_path):
+    pairs, assays = (pq.read_table(f"{sf_dir}/{name}.parquet").to_pylist() for name in ("pair_lines", "mixed_lines"))
+    headers, records = ([row["line"] for row in assays if (row["line_no"] > 0) == data] for data in (False, True))
+    (tmp_path / "pairs").write_text("\n".join(row["line"] for row in pairs), encoding="utf-8")
+    (tmp_path / "assays").write_text("\n".join([headers[0], *records]), encoding="utf-8")
+
+    def run(split_bytes: int) -> list:
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1})
+        pair_files, names = LineSource(str(tmp_path / "pairs")), dataset.column_names(sf_dir)
+        reduced = end_to_end.raw_to_reduced_table(spark, pair_files, names, f"{tmp_path}/r{split_bytes}", missing="?")
+        mixed = weighting.weigh_mixed_files(spark, LineSource(str(tmp_path / "assays")), f"{tmp_path}/m{split_bytes}")
+        return list(map(rows_of, (reduced.tables["balanced"], reduced.tables["reduced"], mixed.tables["weighted"])))
+
+    assert run(60_000) == run(10**8)
+
+
+def test_normalising_splits_the_lines_for_one_stored_table_only(spark, sf_dir, tmp_path, written_plans):
+    normalizing.normalize_files(spark, dataset.pair_lines(sf_dir), dataset.column_names(sf_dir), str(tmp_path))
+    assert [(name, "split(" in plan) for name, plan in written_plans] == [("typed", True), ("normalized", False)]
+
+
+def test_a_typed_table_is_normalised_and_weighed_as_its_quoted_files_are(spark, tmp_path):
+    (tmp_path / "assays.csv").write_text('id,buffer,class,a.b\n1,"tris, 5%",1,7\n2,"tris, 5%",0,16\n3,water,x,2\n')
+    from_files = end_to_end.prepare_mixed(spark, CsvSource(str(tmp_path / "assays.csv")), f"{tmp_path}/files", key="id")
+    assert rows_of(from_files.tables["normalized"]) == [(1, 0.0, 1.0, 5 / 14), (2, 0.0, 0.0, 1.0), (3, 1.0, None, 0.0)]
+    assert (from_files.report["cut"], from_files.report["products"][0]["product"]) == (4, pytest.approx(4 / 7 / 4))
+
+    typed = f"{tmp_path}/files/typed"
+    from_table = end_to_end.prepare_mixed(spark, CsvSource(typed), f"{tmp_path}/table", typed=True, key="id")
+    assert from_table.report == from_files.report
+    searched = weighting.weigh_mixed_table(spark, TableSource(typed, carry=("id",)), f"{tmp_path}/w", rule="sequential")
+    weights = searched.tables["weighted"].selectExpr("id", "round(`a.b`.weight, 3)")
+    assert rows_of(weights) == [(1, 0.571), (2, 0.25), (3, 1)]
+    scaled = normalizing.normalize_table(spark, TableSource(typed, "id"), f"{tmp_path}/n", negative="0.0")
+    assert rows_of(scaled.tables["normalized"]) == [(1, 0.0, 1, 5 / 14), (2, 0.0, 0, 1.0), (3, 1.0, 1, 0.0)]
+
+
+def test_mixed_tables_need_a_cut_above_zero_to_converge(spark, tmp_path):
+    (tmp_path / "assays.csv").write_text("a,class\n-1,-1\n5,0\n")
+    with pytest.raises(DataError, match="no cut"):
+        end_to_end.prepare_mixed(spark, CsvSource(str(tmp_path / "assays.csv")), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(("training", "predicted"), [("class = 0", 0), ("class = 1", 1), ("false", 1)])
+def test_training_rows_that_lack_a_class_give_a_constant_model(spark, tmp_path, training, predicted):
+    source = stored_source(spark.range(8).selectExpr("id AS row_id", "id / 8 AS a", "INT(id % 2) AS class"), tmp_path)
+    held_out = f"row_id < 4 OR NOT ({training})"
+    result = models.train_classifier(spark, source, held_out, str(tmp_path / "one"))
+    assert result.report["constant"]
+    assert {row.predicted for row in result.tables["predictions"].collect()} == {predicted}
+    compared = models.compare_feature_counts(spark, source, held_out, str(tmp_path / "many"), counts=(1, 2))
+    assert compared.report["constant"] and rows_of(compared.tables["curve"]) == [(1, 0.5), (2, 0.5)]
+
+
+def test_a_search_starts_with_whole_brackets(spark, tmp_path):
+    source = stored_source(table_of(spark, [(1, 0.5, 1), (2, None, 0)], "row_id int, a double, class int"), tmp_path)
+    stored = weighting.start_search(spark, source, str(tmp_path / "out")).tables["weighted"]
+    filled, missing = (row[1] for row in rows_of(stored))
+    assert filled[1:] == (0.5, filled.weight * 0.5, 1, 0) and missing[1:] == (None, None, 1, 0)
+
+
+def test_a_resumed_search_leaves_cells_without_a_value_as_they_were(spark, tmp_path):
+    cells = [(0.9, 2.0, 1.8, 1.0, 0.0), (0.3, 0.25, 0.1, 1.0, 0.0)]
+    cells += [None, (None, None, None, 1.0, 0.0), (0.5, None, 7.0, 0.2, 0.8)]
+    rows = [(row_id, cell, 1) for row_id, cell in enumerate(cells)]
+    source = stored_source(table_of(spark, rows, f"row_id int, a {CELL_TYPE}, class int"), tmp_path)
+    stored = weighting.resume_search(spark, source, 0.5, str(tmp_path / "out")).tables["weighted"]
+    assert rows_of(stored)[2:] == rows[2:]
+    products = weight_products(stored, Layout.of(stored)).select("weight_count", "product")
+    assert rows_of(products) == [(3, pytest.approx(0.25 * 1 * 0.5))]
+
+
 def test_a_half_written_table_is_neither_read_nor_removed(spark, tiny, tmp_path):
     source, output = stored_source(tiny, tmp_path), tmp_path / "out"
     with stopped_before("normalized"):
@@ -172,7 +257,8 @@ def test_a_search_goes_on_from_its_last_save(spark, odd_dir, tmp_path):
         resume("stopped")
     resumed, unbroken = resume("stopped"), resume("unbroken")
     assert 50 < resumed.report["steps_done"] == unbroken.report["steps_done"] < 1000
-    assert rows_of(resumed.tables["weighted"]) == rows_of(unbroken.tables["weighted"])
+    # Saved cells may hold NaN, which equals itself only in print.
+    assert repr(rows_of(resumed.tables["weighted"])) == repr(rows_of(unbroken.tables["weighted"]))
     assert resumed.tables["weighted"].schema == spark.read.parquet(source.path).schema
 
 

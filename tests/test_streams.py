@@ -1,8 +1,11 @@
 """Each stream gets the odd tables in several deliveries, with restarts and replayed batches in between."""
 
+import os
 import shutil
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -86,6 +89,60 @@ def test_a_running_ranking_follows_the_cut_from_none_to_raised(spark, tmp_path):
         query.stop()
 
 
+def test_a_raised_cut_rereads_one_band_of_values_that_were_never_shuffled(spark, tmp_path, written_plans):
+    source, output, random = TableSource(str(tmp_path / "rows")), tmp_path / "output", np.random.default_rng(0)
+    (tmp_path / "rows").mkdir()
+    for delivery, cut in enumerate([0.2, 0.1, 0.51, 0.52, 0.75]):
+        features = {name: np.append(cut, random.random(3000)) for name in "abc"}
+        path = tmp_path / f"rows/{delivery}.parquet"
+        pq.write_table(pa.table({"row_id": range(3001), **features, "class": [1] + [0] * 3000}), path)
+        os.utime(path, (delivery, delivery))
+    summaries.stream_ranking(spark, source, str(output), pace=Pace(files_per_batch=1)).awaitTermination()
+
+    columns, (table, layout) = ["feature", "cut", "filled", "log_product", "rank"], source.read(spark)
+    published = summaries.read_published(spark, str(output), "ranking").select(columns)
+    assert_same_rows(published.toArrow(), rank_features(pack(table, layout), layout).select(columns).toArrow())
+    assert summaries.read_published(spark, str(output), "bands").count() <= 3 * summaries.BANDS
+    assert [("Exchange" in plan) for name, plan in written_plans if name.startswith("batch")] == [False] * 5
+    assert {path.name for path in output.glob("values/*/band=*")} == {f"band={band}" for band in range(24, 32)}
+
+
+def test_only_arriving_rows_are_shuffled_and_absorbed_parts_go(spark, tmp_path, written_plans, monkeypatch):
+    monkeypatch.setattr(upserts, "GRACE_BATCHES", 1)
+    source, output = TableSource(str(tmp_path / "rows")), tmp_path / "output"
+    rows = spark.range(90).selectExpr("id AS row_id", "id % 7 AS pair", "id AS at", "0 AS class")
+    rows.repartition(9).write.parquet(source.path)
+    pace = Pace(files_per_batch=1)
+    upserts.stream_upsert(spark, source, "pair", "at", str(output), buckets=3, pace=pace).awaitTermination()
+    assert [plan.split("\n\n")[0].count("Exchange") for _, plan in written_plans] == [1] * 9
+    assert sorted(int(path.name.split("-")[1]) for path in output.glob("parts/through-*")) == [8, 9]
+    assert spark.read.parquet(str(min(output.glob("parts/through-*")))).count() == 7
+    assert rows_of(upserts.read_upserted(spark, str(output), ["at"])) == [(at,) for at in range(83, 90)]
+
+
+def test_arriving_lines_get_the_same_ids_in_any_batches(spark, configure, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, ending in (("one", "\n"), ("two", "\r\n")):
+        (tmp_path / f"in/{name}.dat").write_bytes("".join(f'{n // 2},"a{ending}' for n in range(200)).encode())
+
+    def ingest(files_per_batch: int, size: int) -> list[tuple]:
+        configure({"spark.sql.files.maxPartitionBytes": size, "spark.sql.execution.arrow.maxRecordsPerBatch": size})
+        lines, output, pace = LineSource(str(tmp_path / "in")), f"{tmp_path}/{size}", Pace(None, files_per_batch)
+        appending.stream_ingest(spark, lines, "a int, class string", output, pace=pace).awaitTermination()
+        return rows_of(spark.read.parquet(f"{output}/typed"))
+
+    rows = ingest(1, 10**6)
+    assert rows == ingest(2, 70) and len({row[0] for row in rows}) == 400 and {row[2] for row in rows} == {'"a'}
+
+
+def test_copies_of_archived_lines_are_dropped_without_python(spark, odd_dir, tmp_path, capsys):
+    query = appending.stream_ingest(spark, dataset.pair_lines(odd_dir), "a int", str(tmp_path), state_partitions=2)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("StreamingDeduplicate") == 2 and "Arrow" not in plan and "Python" not in plan
+
+
 def test_upserts_keep_all_columns_through_many_batches(spark, tmp_path):
     source, output = TableSource(str(tmp_path / "rows")), str(tmp_path / "output")
     time = "nullif(id % 10, 9) AS at"
