@@ -45,9 +45,8 @@ def raw_to_ranking(
     search.check_search(rule, steps)
     settings = {"rule": rule, "steps": steps, "top": top, "seed": seed}
     job = Job(spark, output, "raw_to_ranking", source=source, formula=formula, negative=negative, **settings)
-    raw, layout = source.read(spark)
-    scaled = store_normalized(job, raw, layout, formula, negative)
-    return job.finish(**weigh_and_rank(job, scaled, replace(layout, texts=()), **settings))
+    scaled, layout = store_normalized(job, source, formula, negative)
+    return job.finish(**weigh_and_rank(job, scaled, layout, job.folder.table_path("normalized"), **settings))
 
 
 def prepare_mixed(
@@ -71,14 +70,15 @@ def prepare_mixed(
     if not typed:
         number = fields.decimal(f"STRING({sql.quote(label)})")
         job.stage("typed", lambda: replace_columns(source.read(spark), {label: number}))
-    table, layout = TableSource(source.path if typed else job.folder.table_path("typed"), key, label).read(spark)
+    path = source.path if typed else job.folder.table_path("typed")
+    table, layout = TableSource(path, key, label).read(spark)
 
     def normalized() -> DataFrame:
         fit = scaling.Fit.of(table, layout)
         return scaling.rescale(*fit.indexer.apply(table, layout), fit.bounds, formula)
 
     converged = {"rule": "sequential", "gate": "value_sum", "accumulate": False, "steps": None, "seed": DEFAULT_SEED}
-    report = weigh_mixed(job, table, layout, **converged)
+    report = weigh_mixed(job, table, layout, path, **converged)
     job.stage("normalized", normalized)
     return job.finish(**report)
 

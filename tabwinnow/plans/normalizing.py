@@ -1,5 +1,7 @@
 """Jobs that fit, store, apply and update the numeric scale of a raw table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwinnow.errors import DataError
@@ -59,16 +61,19 @@ def normalize_table(
     """Turn a typed raw table into the table ``normalized``, with double features and a 0/1 label."""
     scaling.check_formula(formula)
     job = Job(spark, output, "normalize_table", source=source, formula=formula, negative=negative)
-    store_normalized(job, *source.read(spark), formula, negative)
+    store_normalized(job, source, formula, negative)
     return job.finish()
 
 
-def store_normalized(job: Job, raw: DataFrame, layout: Layout, formula: str, negative: str) -> DataFrame:
-    """Run the stage ``normalized`` of a job."""
-    return job.stage(
-        "normalized",
-        lambda: scaling.normalize(spread(raw, layout.key), layout, Fit.of(raw, layout), formula, negative)[0],
-    )
+def store_normalized(job: Job, source: TableSource, formula: str, negative: str) -> tuple[DataFrame, Layout]:
+    """Run the stage ``normalized`` of a job, and return it."""
+    raw, layout = source.read(job.folder.spark)
+
+    def normalized() -> DataFrame:
+        rows = spread(raw, layout.key, source.path)
+        return scaling.normalize(rows, layout, Fit.of(raw, layout), formula, negative)[0]
+
+    return job.stage("normalized", normalized), replace(layout, texts=())
 
 
 def fit_dictionary(spark: SparkSession, source: TableSource, output: str) -> JobResult:
@@ -124,7 +129,7 @@ def apply_scale(
     def normalized() -> DataFrame:
         table, layout = source.read(spark)
         fit = Fit.from_tables(*read_fit(spark, fitted))
-        return scaling.normalize_with_drift(spread(table, layout.key), layout, fit, formula, negative)
+        return scaling.normalize_with_drift(spread(table, layout.key, source.path), layout, fit, formula, negative)
 
     job.stage("normalized", normalized)
     return job.finish()

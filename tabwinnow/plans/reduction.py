@@ -44,7 +44,8 @@ def make_vectors(spark: SparkSession, source: TableSource, output: str) -> JobRe
     """Store the complete rows of a scaled table as labelled ``vectors``, and report how many were not."""
     job = Job(spark, output, "make_vectors", source=source)
     table, layout = source.read(spark)
-    vectors = job.stage("vectors", lambda: points.labeled_vectors(spread(pack(table, layout), layout.key), layout))
+    packed = spread(pack(table, layout), layout.key, source.path)
+    vectors = job.stage("vectors", lambda: points.labeled_vectors(packed, layout))
     stored = vectors.count()
     return job.finish(vectors=stored, left_out=table.count() - stored)
 
@@ -102,8 +103,7 @@ def _store_outcomes(job: Job, outcomes: DataFrame, is_prototype: str) -> None:
 def condense(spark: SparkSession, source: PointSource, output: str, *, neighbours: int = 1) -> JobResult:
     """Store as ``prototypes`` a subset of labelled vectors whose vote of ``neighbours`` gets all of them right."""
     job = Job(spark, output, "condense", source=source, k=neighbours)
-    usable = spread(source.read(spark), "point_id")
-    job.stage("prototypes", lambda: condensing.condense(usable, source.dimensions, neighbours))
+    job.stage("prototypes", lambda: condensing.condense(source.read_spread(spark), source.dimensions, neighbours))
     return job.finish()
 
 

@@ -54,7 +54,6 @@ def split_by_class(spark: SparkSession, source: TableSource, output: str, *, neg
     """Store a raw table as ``by_class``, with a folder per 0/1 class, so that either can be read alone."""
     job = Job(spark, output, "split_by_class", source=source, negative=negative)
     table, layout = source.read(spark)
-    job.stage(
-        "by_class", lambda: binarize_label(spread(table, layout.key), layout, negative), partition_by=[layout.label]
-    )
+    rows = spread(table, layout.key, source.path)
+    job.stage("by_class", lambda: binarize_label(rows, layout, negative), partition_by=[layout.label])
     return job.finish()

@@ -46,14 +46,15 @@ def weigh_features(
     of those stored weights. Reports the ``top`` features with their products.
     """
     search.check_search(rule, steps)
-    job = Job(spark, output, "weigh_features", source=source, rule=rule, steps=steps, top=top, seed=seed)
-    return job.finish(**weigh_and_rank(job, *source.read(spark), rule=rule, steps=steps, top=top, seed=seed))
+    settings = {"rule": rule, "steps": steps, "top": top, "seed": seed}
+    job = Job(spark, output, "weigh_features", source=source, **settings)
+    return job.finish(**weigh_and_rank(job, *source.read(spark), source.path, **settings))
 
 
 def weigh_and_rank(
-    job: Job, table: DataFrame, layout: Layout, *, rule: str, steps: int | None, top: int, seed: int
+    job: Job, table: DataFrame, layout: Layout, path: str, *, rule: str, steps: int | None, top: int, seed: int
 ) -> dict:
-    """Run the stages ``weighted`` and ``ranking`` of a job, and return what they have to report.
+    """Run the stages ``weighted`` and ``ranking`` of a job on the table at ``path``, and return their report.
 
     Without ``steps``, the cells get the limit of the sequential search.
     """
@@ -70,7 +71,7 @@ def weigh_and_rank(
     cut = report["cut"]
 
     def weighted() -> DataFrame:
-        rows = spread(balanced().rows, layout.key, SCALED_BYTES_PER_TASK, scan=table)
+        rows = spread(balanced().rows, layout.key, path, SCALED_BYTES_PER_TASK)
         cells = search.weigh(rows, layout, cut, rule, steps, seed)
         return unpack(weighting.row_sums(cells, layout), layout, "cells")
 
@@ -109,7 +110,8 @@ def weigh_mixed_files(
     settings = {"rule": rule, "gate": gate, "accumulate": accumulate, "steps": steps, "seed": seed}
     job = Job(spark, output, "weigh_mixed_files", lines=lines, separator=separator, label=label, **settings)
     typed = job.stage("typed", lambda: parse_headed_lines(*lines.read_headed(spark), separator, label).table)
-    return job.finish(**weigh_mixed(job, typed, Layout.of(typed, typed.columns[0], label), **settings))
+    layout = Layout.of(typed, typed.columns[0], label)
+    return job.finish(**weigh_mixed(job, typed, layout, job.folder.table_path("typed"), **settings))
 
 
 def weigh_mixed_table(
@@ -127,13 +129,22 @@ def weigh_mixed_table(
     search.check_search(rule, steps)
     settings = {"rule": rule, "gate": gate, "accumulate": accumulate, "steps": steps, "seed": seed}
     job = Job(spark, output, "weigh_mixed_table", source=source, **settings)
-    return job.finish(**weigh_mixed(job, *source.read(spark), **settings))
+    return job.finish(**weigh_mixed(job, *source.read(spark), source.path, **settings))
 
 
 def weigh_mixed(
-    job: Job, typed: DataFrame, named: Layout, *, rule: str, gate: str, accumulate: bool, steps: int | None, seed: int
+    job: Job,
+    typed: DataFrame,
+    named: Layout,
+    path: str,
+    *,
+    rule: str,
+    gate: str,
+    accumulate: bool,
+    steps: int | None,
+    seed: int,
 ) -> dict:
-    """Run the stages ``weighted`` and ``products`` of a job on mixed types, and return what they have to report.
+    """Run the stages ``weighted`` and ``products`` of a job on the mixed table at ``path``, and return their report.
 
     Without ``steps``, the cells get the limit of the sequential search.
     """
@@ -143,7 +154,7 @@ def weigh_mixed(
     carried = [f"carried_{place}" for place in range(len(named.carry))]
     layout = replace(numeric, key="line_id", carry=(*carried, "originals"), label="class")
     packed = pack(indexed, numeric).toDF("line_id", *layout.carry, "features", "class")
-    packed = spread(packed, layout.key, MIXED_BYTES_PER_TASK, scan=typed)
+    packed = spread(packed, layout.key, path, MIXED_BYTES_PER_TASK)
     started = weighting.row_sums(weighting.start_cells(packed, layout, seed), layout)
 
     def find_cut() -> dict:
@@ -187,7 +198,7 @@ def start_search(spark: SparkSession, source: TableSource, output: str, *, seed:
 
     def weighted() -> DataFrame:
         table, layout = source.read(spark)
-        cells = weighting.start_cells(spread(pack(table, layout), layout.key), layout, seed)
+        cells = weighting.start_cells(spread(pack(table, layout), layout.key, source.path), layout, seed)
         return unpack(weighting.row_sums(cells, layout), layout, "cells")
 
     job.stage("weighted", weighted, options=CELL_TABLE_OPTIONS)
@@ -220,7 +231,8 @@ def resume_search(
     if progress.latest:
         state, done = progress.latest.table("cells"), progress.latest.facts["steps_done"]
     else:
-        state, done = search.reopen_brackets(spread(weighting.pack_cells(saved, layout), layout.key), layout), 0
+        cells = spread(weighting.pack_cells(saved, layout), layout.key, source.path)
+        state, done = search.reopen_brackets(cells, layout), 0
     while done == 0 or (done < steps and search.has_open_brackets(state)):
         run = min(save_every, steps - done)
         advanced = search.search_weights(state, layout, cut, "sequential", run, seed, steps_done=done)

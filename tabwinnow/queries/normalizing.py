@@ -48,7 +48,7 @@ def scaled_table_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_feature_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate each raw feature's distinct values and quantiles, to spot huge dictionaries and outliers."""
     table, layout = dataset.residue_pairs(sf_dir).read(spark)
-    return audits.profile_features(spread(table, layout.key), layout)
+    return audits.profile_features(spread(table, layout.key, dataset.residue_pairs(sf_dir).path), layout)
 
 
 def category_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from tabwinnow.operators import condensing, neighbours, points, prototypes
 from tabwinnow.plans import end_to_end, reduction
 from tabwinnow.queries import dataset
 from tabwinnow.queries.dataset import POINT_DIMENSIONS
-from tabwinnow.sources.tables import spread
 from tabwinnow.sources.workspace import fresh_path
 
 # How much farther than the true one an approximate neighbour may be, as a share of the distance.
@@ -60,7 +59,7 @@ def condense_by_vote(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def select_prototypes_fcnn(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training points, with their features, that are enough to classify all of them by the nearest one."""
-    training = spread(dataset.labeled_points(sf_dir).read(spark), "point_id")
+    training = dataset.labeled_points(sf_dir).read_spread(spark)
     return condensing.condense(training, POINT_DIMENSIONS).select(points.POINT_COLUMNS)
 
 
@@ -88,7 +87,7 @@ def approx_knn_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prototype_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What condensing the training points saves in rows and costs in held-out recall, per label."""
     probes = dataset.probe_points(sf_dir).read_probes(spark)
-    training = spread(dataset.labeled_points(sf_dir).read(spark), "point_id")
+    training = dataset.labeled_points(sf_dir).read_spread(spark)
     return condensing.evaluate_condensing(probes, training, POINT_DIMENSIONS)
 
 

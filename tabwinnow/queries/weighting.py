@@ -110,9 +110,14 @@ def step_lagged(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _step(spark, sf_dir, "lagged")
 
 
-def _searched_afresh(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Layout]:
+def _spread_values(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Layout]:
     values, layout = _saved_values(spark, sf_dir)
-    return search.weigh(spread(values, layout.key), layout, SAVED_CUT), layout
+    return spread(values, layout.key, dataset.weighted_pairs(sf_dir).path), layout
+
+
+def _searched_afresh(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Layout]:
+    values, layout = _spread_values(spark, sf_dir)
+    return search.weigh(values, layout, SAVED_CUT), layout
 
 
 def search_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,8 +150,7 @@ def resume_weight_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def search_rule_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trace how fast each update rule converges on the saved values, to choose a rule and a step count."""
-    values, layout = _saved_values(spark, sf_dir)
-    return search.compare_rules(spread(values, layout.key), layout, SAVED_CUT)
+    return search.compare_rules(*_spread_values(spark, sf_dir), SAVED_CUT)
 
 
 def saved_search_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

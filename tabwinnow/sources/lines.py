@@ -44,7 +44,7 @@ class LineSource:
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines of headerless files."""
         if self.archived:
-            return spread(spark.read.schema(LINE_SCHEMA).parquet(self.path), "line_id")
+            return spread(spark.read.schema(LINE_SCHEMA).parquet(self.path), "line_id", self.path)
         return _number_lines(spark.read.schema("line string").text(self.path))
 
     def read_distinct(self, spark: SparkSession) -> DataFrame:
@@ -56,7 +56,7 @@ class LineSource:
         if self.archived:
             archive = spark.read.schema(f"{LINE_SCHEMA}, line_no int").parquet(self.path)
             header = self._header_in(archive.where("line_no = 0").orderBy("line_id").selectExpr("line").first())
-            return header, spread(archive.where("line_no > 0").drop("line_no"), "line_id")
+            return header, spread(archive.where("line_no > 0").drop("line_no"), "line_id", self.path)
         # Spark's CSV reader skips each file's header, and warns of any that is not the one expected.
         reader = spark.read.options(header=True, **WHOLE_LINES)
         header = self._header_in(reader.csv(self.path).columns)

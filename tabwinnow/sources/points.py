@@ -31,6 +31,10 @@ class PointSource:
         """The usable points."""
         return self._read_all(spark).where(self._is_usable(labelled=True))
 
+    def read_spread(self, spark: SparkSession) -> DataFrame:
+        """The usable points, for work that passes over them many times."""
+        return spread(self.read(spark), "point_id", self.path)
+
     def read_counted(self, spark: SparkSession) -> tuple[DataFrame, int, int]:
         """The usable points, their number and the number of those left out."""
         points, usable = self._read_all(spark), self._is_usable(labelled=True)
@@ -39,7 +43,8 @@ class PointSource:
 
     def read_probes(self, spark: SparkSession, labelled: bool = True) -> DataFrame:
         """The points to be classified. Unless they have to be ``labelled``, any label will do."""
-        return spread(self._read_all(spark).where(self._is_usable(labelled)), "point_id", PROBE_BYTES_PER_TASK)
+        usable = self._read_all(spark).where(self._is_usable(labelled))
+        return spread(usable, "point_id", self.path, PROBE_BYTES_PER_TASK)
 
     def shared_dimensions(self, other: "PointSource") -> int:
         if self.dimensions != other.dimensions:

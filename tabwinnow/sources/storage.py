@@ -9,7 +9,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import count
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from tabwinnow.session import COMPILABLE_CODE, preferring
 
 log = logging.getLogger(__name__)
 
+MANY_FILES = 256
 FINISHED_MARK = "_SUCCESS"
 SPARK_WRITES_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -36,6 +37,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(hadoop_path(path))
 
 
+def bytes_up_to(spark: SparkSession, path: str, limit: int) -> int:
+    """The size of the files that a path or a pattern covers. Listing ends with ``limit`` if they are larger or many."""
+    files, hadoop_path = _file_system(spark, path)
+
+    def sizes() -> Iterator[int]:
+        for match in files.globStatus(hadoop_path(path)) or []:
+            waiting = [match]
+            while waiting:
+                entry = waiting.pop()
+                if entry.isDirectory():
+                    waiting += islice(files.listStatus(entry.getPath()), MANY_FILES)
+                else:
+                    yield entry.getLen()
+
+    total = 0
+    for seen, size in enumerate(sizes(), start=1):
+        total += size
+        if total >= limit or seen == MANY_FILES:
+            return limit
+    return total
+
+
 def footprint(spark: SparkSession, path: str) -> dict:
     """How many ``files`` and ``bytes`` a path or a pattern covers, with a ``digest`` of their names, sizes and times.
 

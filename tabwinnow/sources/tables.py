@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tabwinnow.functions import sql
 from tabwinnow.layout import Layout
 from tabwinnow.limits import KIB, MIB
-from tabwinnow.sources.storage import is_file
+from tabwinnow.sources.storage import bytes_up_to, is_file
 
 USUAL_KEYS = ("row_id", "line_id")
 
@@ -58,15 +58,13 @@ def stream_files(
     return spark.readStream.load(watched, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
 
 
-def spread(table: DataFrame, key: str, bytes_per_task: int = 256 * KIB, scan: DataFrame | None = None) -> DataFrame:
-    """Deal the rows of one small file scan out to more cores, before work that costs far more than reading.
+def spread(table: DataFrame, key: str, path: str, bytes_per_task: int = 256 * KIB) -> DataFrame:
+    """Deal the rows from small files at ``path`` out to more cores, before work that costs far more than reading.
 
     Spark splits files by size alone, so parsing or searching a few megabytes would be left to one core.
-    An input with enough splits of its own is returned as it is. If the table is not itself that scan, but
-    for instance a stream or a checkpoint of it, give the ``scan`` to go by.
+    An input with enough splits of its own is returned as it is.
     """
-    files = (table if scan is None else scan)._jdf.queryExecution().analyzed().collectLeaves().head()
-    stored_bytes = int(files.stats().sizeInBytes())
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, stored_bytes // bytes_per_task)
-    splits = stored_bytes // SMALLEST_SPLIT_BYTES + 1
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = bytes_up_to(table.sparkSession, path, cores * SMALLEST_SPLIT_BYTES)
+    tasks, splits = min(cores, stored_bytes // bytes_per_task), stored_bytes // SMALLEST_SPLIT_BYTES + 1
     return table.repartition(tasks, sql.quote(key)) if tasks >= 2 * splits else table

@@ -115,7 +115,7 @@ def stream_normalize(
     types = {row.feature: "string" if row.kind == "text" else "double" for row in fitted}
     arriving = lines.stream(spark, pace.files_per_batch)
     if not pace.every:
-        arriving = spread(arriving, "line_id", scan=lines.read(spark))
+        arriving = spread(arriving, "line_id", lines.path)
     raw = parse_lines(arriving, {**types, earlier.label: "string"}, separator)
     normalized, _ = scaling.normalize(raw, Layout.of(raw, "line_id", earlier.label), fit, negative=negative)
     return _append(normalized, output, "normalized", pace)
