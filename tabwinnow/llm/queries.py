@@ -17,6 +17,7 @@ from tabwinnow.llm.secret_scan import find_secrets
 from tabwinnow.llm.span_tagger import fit_tagger
 from tabwinnow.llm.token_counts import count_tokens
 from tabwinnow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, longest_first
+from tabwinnow.sources.tables import spread
 
 SITE_RULES = (
     Rule.for_site("net", "/", BLOCK),
@@ -33,6 +34,11 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents, for work that costs far more than reading them: a few megabytes are dealt out to all cores."""
+    return spread(read_table(spark, sf_dir, "documents"), "doc_id", f"{sf_dir}/documents.parquet")
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a checksum of ``doc_id`` puts a row into this fold. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
@@ -60,12 +66,12 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 in five-word shingles."""
-    return link_similar(read_table(spark, sf_dir, "documents"))
+    return link_similar(read_documents(spark, sf_dir))
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document, by a model that never saw the quarter of them that is ``held_out``."""
-    docs, held_out = corpus.texts(read_table(spark, sf_dir, "documents"), "lang"), _in_fold(4, 2)
+    docs, held_out = corpus.texts(read_documents(spark, sf_dir), "lang"), _in_fold(4, 2)
     predicted = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -77,12 +83,12 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of words and of greedy word pieces in each document."""
-    return count_tokens(read_table(spark, sf_dir, "documents"))
+    return count_tokens(read_documents(spark, sf_dir))
 
 
 def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a bigram model that never saw the fifth of them that is ``held_out``."""
-    docs, held_out = corpus.texts(read_table(spark, sf_dir, "documents")), _in_fold(5, 1)
+    docs, held_out = corpus.texts(read_documents(spark, sf_dir)), _in_fold(5, 1)
     model = fit_ngrams(docs.where(~held_out))
     train_tokens = F.lit(model.scorer.tokens).cast("bigint").alias("train_tokens")
     return score_texts(docs, model).select(
@@ -92,14 +98,14 @@ def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The addresses and numbers in each document, by patterns and by a tagger that has learned from their matches."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     tagger = fit_tagger(pii.label_by_patterns(docs), pii.KINDS)
     return _span_report(pii.find_personal_data(docs, tagger), pii.KINDS)
 
 
 def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of tokens of each document, with digests of their ids and of the bytes that they decode to."""
-    return round_trip(read_table(spark, sf_dir, "documents"), Tokenizer.read()).select(
+    return round_trip(read_documents(spark, sf_dir), Tokenizer.read()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),
@@ -109,7 +115,7 @@ def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds passages of the benchmark: of which items, and the largest share of one."""
-    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")).select(
+    return find_leaks(read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark")).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("bigint").alias("n_items"),

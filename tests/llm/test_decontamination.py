@@ -65,7 +65,8 @@ def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, sf_dir
     found = queries.decontamination(spark, sf_dir)
     assert any(quoted) and by_id(found, "items") == list(map(",".join, quoted))
     assert by_id(found, "contaminated") == list(map(bool, quoted))
-    assert "Exchange" not in plan_of(found)
+    tables = (queries.read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    assert "Exchange" not in plan_of(find_leaks(*tables))
 
 
 @pytest.mark.parametrize("index_characters", [150, 10**6])
