@@ -2,8 +2,14 @@
 
 A stage takes the session, the documents and the folder of the other tables. All but the last return the columns that
 they were given, whatever their names. Texts are read whole, and an empty table stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+import json
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +18,9 @@ from tabwinnow.llm.decontamination import drop_leaks
 from tabwinnow.llm.exact_dedup import drop_copies
 from tabwinnow.llm.jaccard_join import drop_similar
 from tabwinnow.llm.language_id import fit_languages, keep_languages
-from tabwinnow.llm.queries import read_table
+from tabwinnow.llm.queries import read_documents, read_table
+from tabwinnow.plans.job import Input, Job, JobResult
+from tabwinnow.session import build_session
 from tabwinnow.sources.storage import Folder, OwnFolder
 from tabwinnow.sources.workspace import shared_folder
 
@@ -70,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is stored as Parquet in the shared folder and read back, and removed once the next one is stored.
     """
-    shared, docs, previous = Folder(spark, shared_folder(spark)), read_table(spark, sf_dir, "documents"), None
+    shared, docs, previous = Folder(spark, shared_folder(spark)), read_documents(spark, sf_dir), None
     for name, stage in STAGES:
         folder = OwnFolder(shared, "corpus")
         docs = folder.write_table(name, stage(spark, docs, sf_dir))
@@ -78,3 +86,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = folder
     return docs
+
+
+def run_and_keep(spark: SparkSession, sf_dir: str, output: str) -> JobResult:
+    """Like :func:`run`, as a job that keeps every stage in ``output`` and can go on after a stop.
+
+    Reports how many rows each stage has left.
+    """
+    inputs = {name: Input(f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark")}
+    job, docs, rows = Job(spark, output, "corpus_pipeline", **inputs), read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        docs = job.stage(name, partial(stage, spark, docs, sf_dir))
+        rows[name] = docs.count()
+    return job.finish(**rows)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and tokenize a corpus.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped run")
+    paths = parser.parse_args()
+    print(json.dumps(run_and_keep(build_session("corpus pipeline"), paths.tables, paths.output).report, indent=2))
+
+
+if __name__ == "__main__":
+    main()
