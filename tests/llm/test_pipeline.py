@@ -64,3 +64,15 @@ def test_the_run_ends_with_the_tokens_of_the_clean_documents_and_keeps_no_other_
     decoded = decode(corpus_pipeline.run(spark, folder), Tokenizer.read())
     assert dict(decoded.collect()) == {0: FIRST.encode(), None: SECOND.encode(), 3: LONG.encode()}
     assert stored_stages() == before + 1
+
+
+def test_a_stopped_job_goes_on_from_its_finished_stages(spark, folder, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    stages = dict(corpus_pipeline.STAGES)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", stages["exact_dedup"]), ("byte_bpe", stop)])
+    with pytest.raises(KeyboardInterrupt):
+        corpus_pipeline.run_and_keep(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", stop), ("byte_bpe", stages["byte_bpe"])])
+    assert corpus_pipeline.run_and_keep(spark, folder, str(tmp_path)).report == {"exact_dedup": 7, "byte_bpe": 7}
