@@ -22,15 +22,15 @@ SIGNATURE_SAMPLES = 128
 # Counting the members of nodes takes a shuffle, so it is done only after this many splits.
 SPLITS_PER_ROUND = 3
 
-# Splitting saves nothing once the mean similarity in a node is this close to the threshold.
-DENSE_SHARE = 0.9
+# One bit of each of this many samples travels with a set, to tell how alike the members of a node are.
+SAMPLED_BITS = 32
 
 
 @dataclass(frozen=True)
 class ChosenPath:
     """The search for sets with a Jaccard similarity of at least ``threshold``.
 
-    A node of up to ``bucket_limit`` sets is a bucket. So is a larger one that is dense, or ``max_rounds`` deep.
+    A node of up to ``bucket_limit`` sets is a bucket. So is a larger one that is ``max_rounds`` deep, or dense.
     ``recall`` holds in the worst case, for a pair right at the threshold in the deepest nodes. Pairs that are more
     similar, or have few others around them, are missed far more rarely.
     """
@@ -65,6 +65,11 @@ class ChosenPath:
         chances = self._agreement_chances()
         return next(runs for runs in count(1) if chances @ dies_out**runs <= 1 - self.recall)
 
+    @property
+    def dense_similarity(self) -> float:
+        """From this mean similarity on, all runs together would compare more pairs of a node than it has."""
+        return self.threshold * self.runs ** (-1 / (self.max_rounds * SPLITS_PER_ROUND))
+
     def _agreement_chances(self) -> np.ndarray:
         """The distribution of the number of places in which two signatures at the threshold agree."""
         n, p = SIGNATURE_SAMPLES, self.threshold
@@ -77,37 +82,39 @@ def buckets_of(sets: DataFrame, search: ChosenPath) -> DataFrame:
     A bucket has its number of ``members``, their total ``elements``, and a ``name`` that depends only on who they
     are, so one that several runs arrive at is listed once. The largest comes first. All runs advance together, and
     a node's members are never gathered: they are counted, and then told the count.
+
+    A large group of near copies ends up in a dense node in every run. Those nodes have the same centre, and are
+    merged by it, so that the group is compared once.
     """
     active = sets.select("set_id", "size", "signature", F.sequence(F.lit(1), F.lit(search.runs)).alias("nodes"))
     crowded = f"members > {search.bucket_limit}"
-    settled = []
+    settled, dense = [], []
     for rounds_left in reversed(range(search.max_rounds)):
-        paths = _descend(active, search)
-        tallies = paths.groupBy("node").agg(
-            F.count("*").alias("members"),
-            F.sum("size").alias("elements"),
-            F.bit_xor(F.xxhash64("set_id")).alias("name"),
-        )
-        shared = checkpoint(tallies.where("members > 1")).hint("shuffle_hash")
-        placed, in_crowds = checkpoint_and_measure(paths.drop("size").join(shared, "node"), f"count_if({crowded})")
+        placed, in_crowds = checkpoint_and_measure(_with_tallies(_descend(active, search)), f"count_if({crowded})")
         if not (in_crowds and rounds_left):
             settled.append(placed)
             break
-
-        crowds = placed.where(crowded).groupBy("node").agg(_mean_similarity().alias("similarity"))
-        loose = crowds.where(F.col("similarity") < DENSE_SHARE * search.threshold).select("node")
-        loose = corpus.narrow_side(*checkpoint_and_measure(loose, "count(*)"))
-        settled.append(placed.join(loose, "node", "left_anti"))
-        going_on = placed.join(loose, "node", "left_semi").groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
+        settled.append(placed.where(f"NOT {crowded}"))
+
+        crowds = _describe(placed.where(crowded), search.dense_similarity)
+        crowds, crowd_count, dense_count = checkpoint_and_measure(crowds, "count(*)", "count_if(dense)")
+        members = placed.where(crowded).join(corpus.narrow_side(crowds, crowd_count), "node")
+        if dense_count:
+            dense.append(members.where("dense").selectExpr("centre AS node", "set_id", "size", "bits"))
+        if dense_count == crowd_count:
+            break
+        going_on = members.where("NOT dense").groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
         active = checkpoint(active.drop("nodes").join(going_on.hint("shuffle_hash"), "set_id"))
+    if dense:
+        settled.append(_with_tallies(checkpoint(reduce(DataFrame.union, dense).distinct())))
 
     buckets = F.sort_array(F.collect_set(F.struct("members", "elements", "name")), asc=False)
     return reduce(DataFrame.unionByName, settled).groupBy("set_id").agg(buckets.alias("buckets"))
 
 
 def _descend(active: DataFrame, search: ChosenPath) -> DataFrame:
-    """A row for each ``node`` that a set reaches in one round, with one bit of 32 of its samples as ``bits``."""
-    bits = sum(F.shiftleft(F.xxhash64(F.col("signature")[place]).bitwiseAND(1), place) for place in range(32))
+    """A row for each ``node`` that a set reaches in one round, with its sampled ``bits``."""
+    bits = F.expr(" | ".join(f"shiftleft(xxhash64(signature[{place}]) & 1, {place})" for place in range(SAMPLED_BITS)))
     paths = active.withColumn("bits", bits).withColumn("node", F.explode("nodes")).drop("nodes")
     for _ in range(SPLITS_PER_ROUND):
         draw = F.pmod(F.xxhash64(F.lit(search.seed), "node"), F.lit(1 << 32)) / (1 << 32)
@@ -118,6 +125,21 @@ def _descend(active: DataFrame, search: ChosenPath) -> DataFrame:
     return paths.select("node", "set_id", "size", "bits")
 
 
-def _mean_similarity() -> Column:
-    """Two sets agree in a sample's bit with chance (1 + similarity) / 2, so the bits' balance tells the mean."""
-    return sum(F.pow(2 * F.avg(F.bit_get("bits", F.lit(place))) - 1, 2) for place in range(32)) / 32
+def _with_tallies(paths: DataFrame) -> DataFrame:
+    """Add each node's ``members``, ``elements`` and ``name`` to its rows, and drop the nodes of a single set."""
+    tallies = paths.groupBy("node").agg(
+        F.count("*").alias("members"), F.sum("size").alias("elements"), F.bit_xor(F.xxhash64("set_id")).alias("name")
+    )
+    return paths.join(checkpoint(tallies.where("members > 1")).hint("shuffle_hash"), "node")
+
+
+def _describe(paths: DataFrame, dense_similarity: float) -> DataFrame:
+    """Whether each ``node`` is ``dense``, and its ``centre``: the bits that most of its sets have.
+
+    Two sets agree in a sample's bit with chance (1 + similarity) / 2, so the bits' balance tells the mean similarity.
+    """
+    leans = [2 * F.avg(F.bit_get("bits", F.lit(place))) - 1 for place in range(SAMPLED_BITS)]
+    return paths.groupBy("node").agg(
+        (sum(lean * lean for lean in leans) / SAMPLED_BITS >= dense_similarity).alias("dense"),
+        F.xxhash64(*(lean > 0 for lean in leans)).alias("centre"),
+    )

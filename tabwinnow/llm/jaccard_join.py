@@ -9,7 +9,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabwinnow.limits import KIB, TASK_BYTES
@@ -25,7 +25,7 @@ from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 SHINGLED_BYTES = 512 * KIB
-SETS_PER_BLOCK = 1024
+SETS_PER_BLOCK = 512
 TILE = ("bucket", "first_block", "second_block")
 
 
@@ -89,6 +89,11 @@ def _seats(sets: DataFrame, buckets: DataFrame) -> DataFrame:
     )
 
 
+def _by_tile(seats: DataFrame) -> GroupedData:
+    """Ranges give all tasks about as many seats, where a hash would put several full tiles into one."""
+    return seats.repartitionByRange(*TILE).groupBy(*TILE)
+
+
 def _promising(tile: pa.Table, threshold: float, min_agreement: int) -> np.ndarray:
     """Which pairs of a tile may be similar and are its own to compare: those that no earlier bucket holds too."""
     sizes, blocks = tile["size"].to_numpy(), tile["block"].to_numpy()
@@ -114,18 +119,19 @@ def _links(rows: DataFrame, seats: DataFrame, width: int, search: ChosenPath) ->
         return tile.filter(_promising(tile, threshold, min_agreement).any(axis=1))
 
     def verify(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("set_id")
         ids, sizes, shared = tile["set_id"].to_numpy(), tile["size"].to_numpy(), overlaps(tile["shingles"])
         linked = _promising(tile, threshold, min_agreement)
         linked &= shared / (np.add.outer(sizes, sizes) - shared) >= threshold
         found = {"set_id": ids, "rows": linked @ tile["copies"].to_numpy(), "connected": ids[least_connected(linked)]}
         return pa.table(found).filter(linked.any(axis=1))
 
-    screened = seats.groupBy(*TILE).applyInArrow(screen, seats.schema)
+    screened = _by_tile(seats).applyInArrow(screen, seats.schema)
     wanted, count = checkpoint_and_measure(screened, "count(*)")
     shingles = corpus.per_text(lambda texts: shingle_sets(texts, width), "array<bigint>", block_bytes=SHINGLED_BYTES)
     needed = rows.join(corpus.narrow_side(wanted.select("row_key"), count), "row_key", "left_semi")
     whole_sets = needed.dropDuplicates(["row_key"]).select("row_key", shingles.alias("shingles"))
-    tiles = whole_sets.join(wanted.hint("shuffle_hash"), "row_key").groupBy(*TILE)
+    tiles = _by_tile(whole_sets.join(wanted.hint("shuffle_hash"), "row_key"))
     return checkpoint(tiles.applyInArrow(verify, "set_id bigint, rows bigint, connected bigint"))
 
 
