@@ -2,6 +2,9 @@
 
 import io
 import math
+import os
+import subprocess
+import sys
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import tabwinnow
 from tabwinnow.functions import sql
 
 NAN, INF = math.nan, math.inf
@@ -85,6 +89,17 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+def run_apart(module: str, argument: str, folder: Path) -> None:
+    """Call a module's ``main`` in a new process whose Python workers cannot import the library."""
+    root = Path(tabwinnow.__file__).resolve().parents[1]
+    program = f"import sys; sys.path.append({str(root)!r}); from {module} import main; main(sys.argv[1])"
+    paths = (Path(path).resolve() for path in os.environ.get("PYTHONPATH", "").split(os.pathsep) if path)
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(str(path) for path in paths if path != root)}
+    command = [sys.executable, "-c", program, argument]
+    run = subprocess.run(command, cwd=folder, env=environment, capture_output=True, text=True, timeout=900)
+    assert run.returncode == 0, run.stderr[-3000:]
+
+
 def feature_matrix(path: str) -> tuple[dict[str, np.ndarray], list[str], np.ndarray]:
     """A scaled table's other columns, its feature names and its features, with NaN for all that is missing."""
     frame = pq.read_table(path).to_pandas()

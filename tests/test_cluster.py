@@ -1,21 +1,16 @@
 """What a cluster asks of the jobs and a local session does not."""
 
-import os
-import subprocess
-import sys
 import uuid
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-import tabwinnow
 from tabwinnow.operators import neighbours, ranking, sampling
 from tabwinnow.queries import dataset, weighting
 from tabwinnow.session import preferring
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.workspace import fresh_path, scratch_folder, shared_folder
-from tests.helpers import plan_of
+from tests.helpers import plan_of, run_apart
 
 
 def cluster_session(settings: dict) -> Mock:
@@ -65,10 +60,4 @@ def test_copies_of_a_vector_are_thinned_before_they_are_shuffled(spark, sf_dir):
 
 
 def test_tasks_that_fail_once_and_lack_the_library_give_the_same_results(data_dir, tmp_path):
-    root = str(Path(tabwinnow.__file__).resolve().parents[1])
-    program = f"import sys; sys.path.append({root!r}); from tests.retried_tasks import main; main(sys.argv[1])"
-    paths = (Path(path).resolve() for path in os.environ.get("PYTHONPATH", "").split(os.pathsep) if path)
-    environment = os.environ | {"PYTHONPATH": os.pathsep.join(str(path) for path in paths if path != Path(root))}
-    command = [sys.executable, "-c", program, str(data_dir / "sf0.001")]
-    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=900)
-    assert run.returncode == 0, run.stderr[-3000:]
+    run_apart("tests.retried_tasks", str(data_dir / "sf0.001"), tmp_path)
