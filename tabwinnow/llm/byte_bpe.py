@@ -115,10 +115,12 @@ class Codec:
         self.remembered_bytes = 0
         self._run(TABLES, given_vocabulary=tokenizer.vocabulary, given_merges=tokenizer.merges)
 
-    def _run(self, statement: str, **tables: pa.Table | dict) -> pa.Array:
+    def _run(self, statement: str, **tables: pa.Table | dict) -> pa.Array | None:
+        """Run a statement over some tables. A query returns its one column."""
         for name, table in tables.items():
             self.database.register(name, pa.table(table))
-        return self.database.execute(statement).to_arrow_table()[0].combine_chunks()
+        result = self.database.sql(statement)
+        return None if result is None else result.to_arrow_table()[0].combine_chunks()
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The token ids of the texts, a block at a time."""

@@ -13,7 +13,7 @@ from tabwinnow.llm.lm_scoring import fit_ngrams, score_texts
 from tabwinnow.llm.secret_scan import find_secrets
 from tabwinnow.llm.span_tagger import Training, fit_tagger
 from tabwinnow.llm.token_counts import count_tokens
-from tests.helpers import plan_of
+from tests.helpers import plan_of, run_apart
 from tests.llm.corpora import corpus_of, unordered, with_clashing_columns
 
 SCHEMAS = {
@@ -65,3 +65,7 @@ def test_empty_tables_give_empty_results(spark, empty_dir, name):
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="'text'"):
         find_secrets(spark.range(1).toDF("doc_id"))
+
+
+def test_other_partitions_and_tasks_that_fail_once_and_lack_the_library_change_nothing(data_dir, tmp_path):
+    run_apart("tests.llm.retried_tasks", str(data_dir / "sf0.001"), tmp_path)

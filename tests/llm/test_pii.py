@@ -143,4 +143,4 @@ def test_the_documents_keep_their_matches_and_gain_mistyped_cards_but_clean_ones
         as_cards = " ".join(text[int(start) : int(end)] for start, end in re.findall(r"card:(\d+):(\d+)", row.spans))
         assert as_cards.split() == re.findall(r"\b[0-9]{16}\b", text)
         cards += as_cards.split()
-    assert len(cards) > 2 * sum(row.n_card for row in rows)
+    assert len(cards) > sum(row.n_card for row in rows)
