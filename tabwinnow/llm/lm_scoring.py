@@ -43,6 +43,8 @@ MODEL_BYTES = Limit("spark.tabwinnow.llm.modelBytes", 256 * MIB)
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * MIB)}
 BLOCK_BYTES = 2 * MIB
 
+MAX_TASKS = 200_000
+
 # The keys of tokens are odd, and those of longer n-grams even.
 END_KEY = np.uint64(1)
 
@@ -178,8 +180,11 @@ def fit_ngrams(docs: DataFrame, form: NGrams = NGrams()) -> NGramModel:
         }
         return pa.Table.from_pylist([shard])
 
-    parts = texts.mapInArrow(count_blocks, "shard bigint, keys binary, counts binary").groupBy("shard")
-    built = parts.applyInArrow(build_shard, "shard bigint, filter binary, tokens binary, counts binary, total bigint")
+    parts = texts.mapInArrow(count_blocks, "shard bigint, keys binary, counts binary")
+    # Shards are all of one size, so dealing them out in turn loads the tasks more evenly than hashing them would.
+    dealt = parts.withColumn("shard", F.col("shard").cast("int")).repartitionById(min(shards, MAX_TASKS), "shard")
+    schema = "shard bigint, filter binary, tokens binary, counts binary, total bigint"
+    built = dealt.groupBy("shard").applyInArrow(build_shard, schema)
     sizes = "sum(total)", "sum(length(tokens) DIV 8)", "sum(length(filter) + length(tokens) + length(counts))"
     with preferring(docs.sparkSession, SMALL_BATCHES):
         stored, tokens, distinct, stored_bytes = checkpoint_and_measure(built, *sizes)
