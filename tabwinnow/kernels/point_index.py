@@ -6,10 +6,6 @@ import pyarrow as pa
 from tabwinnow.kernels.geometry import NONE, KdTree, may_reach, merge_nearest, nearest
 
 LEAF_SIZE = 2048
-
-# With slack a probe visits few leaves, so smaller ones pay.
-SLACK_LEAF_SIZE = 512
-
 NEIGHBOUR = pa.struct({"squared_distance": pa.float64(), "point_id": pa.int64(), "label": pa.float64()})
 
 
@@ -33,10 +29,10 @@ class PointIndex:
 
     def __init__(self, table: pa.Table, slack: float = 0.0):
         table = table.sort_by("point_id")
-        self.slack, self.leaf_size = slack, SLACK_LEAF_SIZE if slack else LEAF_SIZE
+        self.slack = slack
         self.ids, self.labels = table["point_id"].to_numpy(), table["label"].to_numpy()
         points = coordinates(table["features"])
-        self.tree = KdTree(points, self.leaf_size)
+        self.tree = KdTree(points, LEAF_SIZE)
         self.leaf_points = {leaf: points.take(members, axis=1) for leaf, members in self.tree.leaves.items()}
 
     def search(self, vectors: pa.Array, reach: pa.Array, k: int) -> pa.ListArray:
@@ -47,7 +43,7 @@ class PointIndex:
 
         def contents(leaf: int) -> tuple[np.ndarray, np.ndarray]:
             # An overfull leaf holds copies of one vector, of which only the first few can win.
-            end = k if len(self.tree.leaves[leaf]) > self.leaf_size else None
+            end = k if len(self.tree.leaves[leaf]) > LEAF_SIZE else None
             return self.leaf_points[leaf][:, :end], self.tree.leaves[leaf][:end]
 
         def record(probing: np.ndarray, found: tuple) -> None:

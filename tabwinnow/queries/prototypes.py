@@ -10,7 +10,7 @@ from tabwinnow.queries.dataset import POINT_DIMENSIONS
 from tabwinnow.sources.workspace import fresh_path
 
 # How much farther than the true one an approximate neighbour may be, as a share of the distance.
-APPROXIMATION_SLACK = 0.75
+APPROXIMATION_SLACK = 1.25
 
 
 def labeled_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -136,6 +136,20 @@ def test_the_estimated_ranking_keeps_its_error_bound(spark, data_dir, scale):
     assert_ranked(result)
 
 
+def test_each_wide_feature_is_paired_with_its_closest_better_one(spark, folder):
+    _, names, values = feature_matrix(dataset.table_path(folder, "wide_pairs"))
+    result = frame(ranking.feature_redundancy(spark, folder), "rank")
+    by_rank = pd.DataFrame(values, columns=names)[result.feature]
+    correlations = np.where(np.tri(len(names), k=-1), by_rank.corr(), np.nan)
+    closest = np.nan_to_num(abs(correlations).round(6), nan=-1).argmax(axis=1)
+    expected = correlations[range(len(names)), closest]
+    paired = ~np.isnan(expected)
+    np.testing.assert_allclose(result.correlation, expected, atol=1e-9)
+    assert result.closest[paired].tolist() == result.feature[closest[paired]].tolist() and paired.sum() > 600
+    present = by_rank.notna().to_numpy()
+    assert result.shared_rows[paired].tolist() == (present & present[:, closest]).sum(axis=0)[paired].tolist()
+
+
 def assert_quantiles(row, values: np.ndarray) -> None:
     values = np.sort(values)
     for quantile, estimate in ((0.01, row.p01), (0.5, row.p50), (0.99, row.p99)):
