@@ -1,12 +1,13 @@
 """Byte-level BPE as relational queries. Each task runs them on its own rows, in an embedded DuckDB."""
 
 import heapq
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,14 +61,11 @@ UNKNOWN_WORDS = "SELECT spelling FROM words ANTI JOIN lexicon USING (spelling)"
 
 WORD_TOKENS = "SELECT tokens FROM words JOIN lexicon USING (spelling) ORDER BY word"
 
-DECODED_TEXTS = """
-SELECT CASE WHEN known = length THEN unhex(digits) WHEN length = 0 THEN ''::BLOB END
-FROM sequences LEFT JOIN (
-    SELECT sequence, count(*) AS known, string_agg(digits, '' ORDER BY position) AS digits
-    FROM sequence_tokens JOIN vocabulary USING (token)
-    GROUP BY sequence
-) USING (sequence)
-ORDER BY sequence
+DECODED_PARTS = """
+SELECT CASE WHEN count(digits) = count(*) THEN unhex(string_agg(digits, '' ORDER BY position)) END
+FROM part_tokens LEFT JOIN vocabulary USING (token)
+GROUP BY part
+ORDER BY part
 """
 
 # A word that is a token itself is never contracted.
@@ -164,23 +162,18 @@ class Codec:
         }
         self._run(CONTRACT_WORDS, word_bytes=word_bytes, new_words={"word": numbers, "spelling": spellings})
 
-    def decode(self, sequences: pa.Array) -> Iterator[pa.Array]:
-        """The bytes that lists of token ids stand for, a block at a time."""
+    def decode(self, sequences: pa.Array) -> pa.Array:
+        """The bytes that lists of token ids stand for. A long list is decoded in parts."""
         lengths = sequences.value_lengths().fill_null(0).to_numpy()
-        return (self._decode(sequences[block]) for block in blocks(lengths + 1, DECODED_TOKENS))
-
-    def _decode(self, sequences: pa.Array) -> pa.Array:
-        tokens = sequences.flatten()
-        lengths = sequences.value_lengths()
-        numbers = np.arange(len(sequences), dtype=np.int32)
-        sequence_tokens = {
-            "sequence": np.repeat(numbers, lengths.fill_null(0)),
-            "position": np.arange(len(tokens), dtype=np.int32),
-            "token": tokens,
-        }
-        return self._run(
-            DECODED_TEXTS, sequences={"sequence": numbers, "length": lengths}, sequence_tokens=sequence_tokens
-        )
+        counts = -(-lengths // DECODED_TOKENS)
+        sizes = np.minimum(np.repeat(lengths, counts) - ranges(0, counts) * DECODED_TOKENS, DECODED_TOKENS)
+        parts, decoded = as_lists(sequences.flatten(), sizes), [pa.array([], pa.binary())]
+        for block in blocks(sizes, DECODED_TOKENS):
+            tokens = parts[block].flatten()
+            numbers = np.repeat(np.arange(block.start, block.stop, dtype=np.int32), sizes[block])
+            rows = {"part": numbers, "position": np.arange(len(tokens), dtype=np.int32), "token": tokens}
+            decoded.append(self._run(DECODED_PARTS, part_tokens=rows))
+        return pc.if_else(sequences.is_valid(), pc.binary_join(as_lists(pa.concat_arrays(decoded), counts), b""), None)
 
 
 def contract_from_heap(tokens: list[int], merges: dict[tuple[int, int], int]) -> list[int]:
@@ -202,7 +195,7 @@ def contract_from_heap(tokens: list[int], merges: dict[tuple[int, int], int]) ->
 
 
 def _with_codec(
-    spark: SparkSession, tokenizer: Tokenizer, compute: Callable[[Codec, pa.Array], Iterator[pa.Array]], returns: str
+    spark: SparkSession, tokenizer: Tokenizer, compute: Callable[[Codec, pa.Array], Iterable[pa.Array]], returns: str
 ) -> Callable[[Column | str], Column]:
     """A column function that passes each batch of its argument to ``compute``, with one codec for the whole task."""
     shared = corpus.share(spark, tokenizer)
@@ -219,7 +212,8 @@ def _with_codec(
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The ``doc_id`` and the ``token_ids`` of each row. The spelling of a special token is ordinary text.
 
-    Null and empty texts have no tokens; for other odd input see :mod:`tabwinnow.llm`. Nothing is shuffled.
+    Null and empty texts have no tokens. Texts of any length are read whole, a repeated row or one without an id gets
+    its own answer, other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     token_ids = _with_codec(docs.sparkSession, tokenizer, Codec.encode, "array<int>")
     return corpus.texts(docs).select("doc_id", token_ids("text").alias("token_ids"))
@@ -227,7 +221,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The ``doc_id`` and the ``decoded`` bytes of each row's ``token_ids``: null if they or one of them is no token."""
-    decoded = _with_codec(encoded.sparkSession, tokenizer, Codec.decode, "binary")
+    decoded = _with_codec(encoded.sparkSession, tokenizer, lambda codec, ids: [codec.decode(ids)], "binary")
     return corpus.columns(encoded, "doc_id", "token_ids").select("doc_id", decoded("token_ids").alias("decoded"))
 
 
@@ -240,7 +234,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def there_and_back(codec: Codec, texts: pa.Array) -> Iterator[pa.Array]:
         for token_ids in codec.encode(texts):
             packed = pa.array((ids.values.to_numpy().astype("<u4").tobytes() for ids in token_ids), pa.binary())
-            yield as_struct(token_ids=token_ids, packed=packed, decoded=pa.concat_arrays(codec.decode(token_ids)))
+            yield as_struct(token_ids=token_ids, packed=packed, decoded=codec.decode(token_ids))
 
     returns = "token_ids array<int>, packed binary, decoded binary"
     trip = _with_codec(docs.sparkSession, tokenizer, there_and_back, returns)
