@@ -18,6 +18,9 @@ BLOCK_BYTES = 4 * MIB
 # A generous size for a row of a few numbers in the hash table of a join.
 NARROW_ROW_BYTES = 128
 
+# For plans that end in a checkpoint, after which their shuffle files are of no use. It holds for those built under it.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _numbered(table: DataFrame) -> tuple[DataFrame, Callable[[str], Column]]:
     """The table under column names that cannot clash, and a way to find a column by its exact former name."""

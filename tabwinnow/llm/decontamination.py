@@ -25,8 +25,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     A leak has the ``item_id``, the ``share`` of that item's passages which occur, the fewest ``edits`` of any, and
     the ``start`` and ``end`` of the text that their best occurrences cover, to within those edits.
 
-    Null and empty texts match nothing on either side, and a repeated item counts once. For other odd input see
-    :mod:`tabwinnow.llm`. Nothing is shuffled as long as the benchmark fits one index.
+    Null and empty texts match nothing on either side, and a repeated item counts once. Texts of any length are read
+    whole, a repeated row or one without an id gets its own answer, other columns are ignored, and no rows give no
+    rows. Nothing is shuffled as long as the benchmark fits one index.
     """
     rows, parts = corpus.texts(docs), _parts(benchmark)
     if len(parts) == 1:

@@ -24,7 +24,8 @@ def find_copies(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
 
     Returns a row per input row: ``doc_id``; ``keep_id``, the smallest id of its group; ``group_size``; ``kept``;
     and ``text_sha256`` of the normalised text. Null and empty texts are one group. Exactly one row of a group is
-    kept, even if it is repeated or shares its id; a null id loses to every other.
+    kept, even if it is repeated or shares its id; a null id loses to every other. Texts of any length are compared
+    whole, other columns are ignored, and no rows give no rows.
 
     Only the texts whose fingerprint occurs twice are compared, so fewer ``fingerprint_bits`` (2 to 60) mean
     smaller filters and more comparisons, but never another result.

@@ -21,9 +21,6 @@ from tabwinnow.llm.shingles import overlaps, shingle_sets, summarise
 from tabwinnow.session import preferring
 from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 
-# Every step here ends in a checkpoint, after which its shuffle files are of no use.
-PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 SHINGLED_BYTES = 512 * KIB
 SETS_PER_BLOCK = 512
 TILE = ("bucket", "first_block", "second_block")
@@ -38,7 +35,8 @@ def link_similar(docs: DataFrame, width: int = 5, search: ChosenPath = ChosenPat
     sets, and ``search`` says how rarely one is missed.
 
     Words lie between ASCII white space, and case is ignored. Texts shorter than a shingle are linked only if their
-    words are the same, so null and empty texts form one class. For other odd input see :mod:`tabwinnow.llm`.
+    words are the same, so null and empty texts form one class. Texts of any length are read whole, a repeated row or
+    one without an id gets its own answer, other columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, width, search).select("row_key.doc_id", "class_id", "n_links", "class_size", "kept")
 
@@ -49,6 +47,8 @@ def drop_similar(docs: DataFrame, width: int = 5, search: ChosenPath = ChosenPat
 
 
 def _verdicts(docs: DataFrame, width: int, search: ChosenPath) -> DataFrame:
+    if width < 1:
+        raise ValueError("a shingle needs at least one word")
     rows = corpus.texts(docs).select(corpus.row_key().alias("row_key"), "text")
     seed = search.seed
     summary = corpus.per_text(
@@ -56,7 +56,7 @@ def _verdicts(docs: DataFrame, width: int, search: ChosenPath) -> DataFrame:
         "digest binary, size bigint, signature array<int>, sketch binary",
         block_bytes=SHINGLED_BYTES,
     )
-    with preferring(docs.sparkSession, PROMPT_CLEANUP):
+    with preferring(docs.sparkSession, corpus.PROMPT_CLEANUP):
         summaries = checkpoint(rows.select("row_key", summary.alias("summary")).select("row_key", "summary.*"))
         distinct = summaries.groupBy("digest").agg(
             F.min("row_key").alias("row_key"),

@@ -120,8 +120,9 @@ def _prediction(spark: SparkSession, model: LanguageModel | None, text: Column |
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """The ``doc_id`` of each row, its likeliest language ``lang_pred``, and that language's posterior as ``score``.
 
-    Ties go to the language that sorts first. A text that is null, empty or without a letter is ``und`` with score
-    0, and so is every text if there is no model. For other odd input see :mod:`tabwinnow.llm`. Nothing is shuffled.
+    Ties go to the language that sorts first. A text that is null, empty or without a letter is ``und`` with score 0,
+    and so is every text if there is no model. Texts of any length are read whole, a repeated row or one without an id
+    gets its own answer, other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     prediction = _prediction(docs.sparkSession, model, "text")
     return corpus.texts(docs).select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*")

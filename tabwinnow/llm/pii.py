@@ -72,8 +72,9 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger | None, min_length: i
     """The ``doc_id`` and the ``spans`` of the personal data of each row, in the order of the kinds and then by start.
 
     Every valid match of :data:`PATTERNS` is reported. The tagger, if there is one, reads every character, and its
-    spans are added if they have ``min_length`` characters and touch no such match. Null and empty texts have no
-    spans; for other odd input see :mod:`tabwinnow.llm`. Nothing is shuffled.
+    spans are added if they have ``min_length`` characters and touch no such match. Null and empty texts have no spans.
+    Texts of any length are read whole, a repeated row or one without an id gets its own answer, other columns are
+    ignored, and no rows give no rows. Nothing is shuffled.
     """
     kinds = (*KINDS, *(tagger.kinds if tagger else ()))
 

@@ -62,8 +62,9 @@ def find_secrets(
     """The ``doc_id`` and the ``spans`` of the secrets of each row, by start and then in the order of the kinds.
 
     Every match of :data:`PATTERNS` is reported. A candidate string of one of the ``classes`` is added whole if any
-    window of it has enough entropy, unless it is reported already or an expression of the ``allow_list`` occurs
-    in it. Null and empty texts have no spans; for other odd input see :mod:`tabwinnow.llm`. Nothing is shuffled.
+    window of it has enough entropy, unless it is reported already or an expression of the ``allow_list`` occurs in it.
+    Null and empty texts have no spans. Texts of any length are read whole, a repeated row or one without an id gets
+    its own answer, other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     clue = "|".join([PATTERN_CLUE, *(characters.run for characters in classes)])
     allowed = [re.compile(expression) for expression in allow_list]

@@ -71,7 +71,8 @@ def count_tokens(docs: DataFrame, vocabulary: str = vocabularies.SENTENCE_PIECES
 
     Words lie between ASCII white space. Each is cut from the left into the longest pieces of the ``vocabulary``
     (see :func:`~tabwinnow.llm.vocabularies.read_pieces`), however long it is. A word that cannot be cut is unknown
-    and counts as one token. Null and empty texts count 0; for other odd input see :mod:`tabwinnow.llm`.
+    and counts as one token. Null and empty texts count 0. Texts of any length are read whole, a repeated row or one
+    without an id gets its own answer, other columns are ignored, and no rows give no rows.
 
     Nothing is shuffled, and the automaton reads each distinct word of a block of texts once.
     """

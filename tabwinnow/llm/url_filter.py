@@ -116,7 +116,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) ->
     The first of the ``rules`` that fits decides. If none does, ``rule`` is null and the verdict is the ``default``.
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z in lower case, and the path from
     there to a ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. URLs are read whole, repeated
-    rows and null ids are judged like any other, and other columns are ignored. Nothing is shuffled.
+    rows and null ids are judged like any other, other columns are ignored, and no rows give no rows.
+    Nothing is shuffled.
     """
     outcomes = as_struct(
         rule=pa.array([*(rule.name for rule in rules), None], pa.string()),
