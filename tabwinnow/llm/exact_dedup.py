@@ -16,7 +16,8 @@ from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 # Every run of ASCII white space but a lone space, which needs no replacing.
 UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
-FINGERPRINTS_PER_TASK = 1_000_000
+# As many go into the filters of one partition as into the merged filter of one shard.
+FINGERPRINTS_PER_TASK = 2_000_000
 
 
 def find_copies(docs: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
@@ -68,7 +69,7 @@ def repeated_fingerprints(fingerprints: DataFrame, total: int, bits: int) -> Dat
     a fingerprint is, it takes one entry per partition.
     """
     tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, math.ceil(total / FINGERPRINTS_PER_TASK))
-    bits_in_shard = max(2, bits - (4 * tasks - 1).bit_length())
+    bits_in_shard = max(2, bits - (tasks - 1).bit_length())
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.sort(np.concatenate([np.empty(0, np.int64), *(batch[0].to_numpy() for batch in batches)]))

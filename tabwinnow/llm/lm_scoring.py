@@ -68,6 +68,10 @@ class NGrams:
     code: LogFrequencyCode = LogFrequencyCode()
     text_bytes_per_shard: int = 8 * MIB
 
+    def __post_init__(self):
+        if min(self.order, self.prior_weight, self.text_bytes_per_shard) <= 0:
+            raise ValueError("the order, the prior weight and the size of a shard must be above 0")
+
     def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A row of keys for each order, with a column for each token that ends them; and each text's tokens."""
         words, places, lengths = split_words(pc.ascii_lower(texts))
@@ -125,14 +129,21 @@ def _preceding(values: np.ndarray, lengths: np.ndarray, at_start: float) -> np.n
     return shifted
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The shards that sorted keys fall in, each with its stretch of them."""
-    homes = (keys >> 32) * shards >> 32
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that sorted keys fall in, and how many of the keys each gets."""
+    homes = ((keys >> 32) * shards >> 32).astype(np.int32)
     firsts = run_starts(homes)
-    return zip(homes[firsts].tolist(), map(slice, firsts, [*firsts[1:], len(keys)]))
+    return homes[firsts], np.diff(firsts, append=len(keys))
+
+
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The items of a ragged array as binary strings."""
+    offsets = np.append(0, np.cumsum(lengths) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """All the values that were :func:`_packed`, in a row."""
     return np.frombuffer(utf8_bytes(column.combine_chunks())[0], dtype)
 
 
@@ -161,18 +172,15 @@ def fit_ngrams(docs: DataFrame, form: NGrams = NGrams()) -> NGramModel:
         for batch in batches:
             blocks = (batch["text"][block] for block in text_blocks(batch["text"], BLOCK_BYTES))
             keys, counts = np.unique(np.hstack([form.keys(block)[0] for block in blocks]), return_counts=True)
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"shard": shard, "keys": keys[own].tobytes(), "counts": counts[own].astype(np.uint32).tobytes()}
-                    for shard, own in _by_shard(keys, shards)
-                ]
-            )
+            homes, sizes = _by_shard(keys, shards)
+            parts = {"shard": homes, "keys": _packed(keys, sizes), "counts": _packed(np.uint32(counts), sizes)}
+            yield pa.record_batch(parts)
 
     def build_shard(parts: pa.Table) -> pa.Table:
         keys, counts = total_by_key(_joined(parts["keys"], np.uint64), _joined(parts["counts"], np.uint32))
         is_token = keys & 1 == 1
         shard = {
-            "shard": parts["shard"][0].as_py(),
+            "shard": np.int32(parts["shard"][0].as_py()),
             "filter": form.code.write(keys, counts).tobytes(),
             "tokens": keys[is_token].tobytes(),
             "counts": counts[is_token].tobytes(),
@@ -180,13 +188,13 @@ def fit_ngrams(docs: DataFrame, form: NGrams = NGrams()) -> NGramModel:
         }
         return pa.Table.from_pylist([shard])
 
-    parts = texts.mapInArrow(count_blocks, "shard bigint, keys binary, counts binary")
+    parts = texts.mapInArrow(count_blocks, "shard int, keys binary, counts binary")
     # Shards are all of one size, so dealing them out in turn loads the tasks more evenly than hashing them would.
-    dealt = parts.withColumn("shard", F.col("shard").cast("int")).repartitionById(min(shards, MAX_TASKS), "shard")
-    schema = "shard bigint, filter binary, tokens binary, counts binary, total bigint"
+    dealt = parts.repartitionById(min(shards, MAX_TASKS), "shard")
+    schema = "shard int, filter binary, tokens binary, counts binary, total bigint"
     built = dealt.groupBy("shard").applyInArrow(build_shard, schema)
     sizes = "sum(total)", "sum(length(tokens) DIV 8)", "sum(length(filter) + length(tokens) + length(counts))"
-    with preferring(docs.sparkSession, SMALL_BATCHES):
+    with preferring(docs.sparkSession, SMALL_BATCHES | corpus.PROMPT_CLEANUP):
         stored, tokens, distinct, stored_bytes = checkpoint_and_measure(built, *sizes)
     return NGramModel(Scorer(form, shards, tokens or 0, distinct or 0), stored, stored_bytes or 0)
 
@@ -195,8 +203,9 @@ def score_texts(docs: DataFrame, model: NGramModel) -> DataFrame:
     """The ``doc_id`` of each row, and its ``score``: the log10 probability of its text under the model.
 
     Beside it are ``n_tokens``, ``n_known`` (those seen in training) and ``base_score``, the log10 probability under
-    exact token counts with a half added to each. A null or empty text is just the end token, and a model of no
-    text scores everything 0. For other odd input see :mod:`tabwinnow.llm`.
+    exact token counts with a half added to each. A null or empty text is just the end token, and a model of no text
+    scores everything 0. Texts of any length are read whole, a repeated row or one without an id gets its own answer,
+    other columns are ignored, and no rows give no rows.
     """
     small = model.stored_bytes <= MODEL_BYTES.of(docs.sparkSession)
     return (_score_by_broadcast if small else _score_by_routing)(corpus.texts(docs), model.scorer, model.shards)
@@ -208,8 +217,9 @@ def _score_by_broadcast(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> D
     copies = rows.sparkSession.sparkContext.broadcast({shard.shard: shard.asDict() for shard in stored})
 
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        stretches = _by_shard(keys, scorer.shards)
-        answers = [_probe(copies.value.get(shard), scorer.form.code, keys[own]) for shard, own in stretches]
+        homes, sizes = _by_shard(keys, scorer.shards)
+        stretches = zip(homes.tolist(), np.split(keys, starts_of(sizes)[1:]))
+        answers = [_probe(copies.value.get(shard), scorer.form.code, own) for shard, own in stretches]
         return tuple(map(np.concatenate, zip(*answers)))
 
     scores = corpus.per_text(lambda texts: scorer.score(texts, look_up), SCORES, block_bytes=BLOCK_BYTES)
@@ -224,23 +234,20 @@ def _score_by_routing(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> Dat
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch["text"], BLOCK_BYTES):
-                yield pa.record_batch({"rows": as_lists(batch[block].to_struct_array(), [block.stop - block.start])})
+            yield pa.record_batch({"rows": as_lists(batch.to_struct_array(), [len(batch)])})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, members in zip(batch["block"].to_pylist(), batch["rows"]):
                 keys = np.unique(scorer.form.keys(members.values.field("text"))[0], return_counts=True)[0]
-                stretches = _by_shard(keys, scorer.shards)
-                yield pa.RecordBatch.from_pylist(
-                    [{"block": block, "shard": shard, "keys": keys[own].tobytes()} for shard, own in stretches]
-                )
+                homes, sizes = _by_shard(keys, scorer.shards)
+                yield pa.record_batch({"block": [block] * len(homes), "shard": homes, "keys": _packed(keys, sizes)})
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        shard = next(iter(stored.to_pylist()), None)
-        found = [_probe(shard, scorer.form.code, np.frombuffer(keys.as_py(), np.uint64)) for keys in questions["keys"]]
-        levels, counts = (pa.array([pair[side].tobytes() for pair in found], pa.binary()) for side in (0, 1))
-        return pa.table({"block": questions["block"], "shard": questions["shard"], "levels": levels, "counts": counts})
+        keys, sizes = _joined(questions["keys"], np.uint64), pc.binary_length(questions["keys"]).to_numpy() // 8
+        levels, counts = _probe(next(iter(stored.to_pylist()), None), scorer.form.code, keys)
+        found = {"levels": _packed(levels, sizes), "counts": _packed(counts, sums(np.int64(keys & 1), sizes))}
+        return pa.table({"block": questions["block"], "shard": questions["shard"], **found})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         members, answers = block["rows"][0].values, answers.sort_by("shard")
@@ -248,9 +255,10 @@ def _score_by_routing(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> Dat
         scores = pa.Table.from_struct_array(scorer.score(members.field("text"), lambda keys: found))
         return scores.add_column(0, "doc_id", members.field("doc_id"))
 
-    packed = rows.mapInArrow(pack, "rows array<struct<doc_id: bigint, text: string>>")
-    blocks = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
-    questions = blocks.mapInArrow(ask, "block bigint, shard bigint, keys binary")
-    at_shards = questions.groupBy("shard").cogroup(shards.groupBy("shard"))
-    answers = at_shards.applyInArrow(answer, "block bigint, shard bigint, levels binary, counts binary")
+    with preferring(rows.sparkSession, SMALL_BATCHES | corpus.PROMPT_CLEANUP):
+        packed = rows.mapInArrow(pack, "rows array<struct<doc_id: bigint, text: string>>")
+        blocks = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
+        questions = blocks.mapInArrow(ask, "block bigint, shard int, keys binary")
+        at_shards = questions.groupBy("shard").cogroup(shards.groupBy("shard"))
+        answers = checkpoint(at_shards.applyInArrow(answer, "block bigint, shard int, levels binary, counts binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"doc_id bigint, {SCORES}")
