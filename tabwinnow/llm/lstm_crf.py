@@ -4,8 +4,9 @@ Arrays are laid out by step, then feature, then sequence. The LSTM squashes with
 costs a fifth of tanh. Tag 0 means outside any span.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +15,16 @@ import numpy as np
 WRONG_TAG_BONUS = 2.0
 
 
+class Step(NamedTuple):
+    """The new ``state`` of the cells, and what training needs to know of how it came about."""
+
+    state_and_input: np.ndarray
+    gates: np.ndarray
+    memory_before: np.ndarray
+    squashed_memory: np.ndarray
+    state: np.ndarray
+
+
 @dataclass(frozen=True)
 class LstmCrf:
     """The weights. The last column of ``cells`` and of ``outputs``, which have a matrix per direction, is the bias."""
@@ -32,7 +43,7 @@ class LstmCrf:
 
     def scores(self, symbols: np.ndarray) -> np.ndarray:
         """The score of each tag at each step."""
-        return self._project(self._read(symbols))
+        return self._project(step.state for step in self._read(symbols))
 
     def best_tags(self, scores: np.ndarray) -> np.ndarray:
         """The Viterbi path of each sequence. Only those that beat the all-outside path need tracing back."""
@@ -61,8 +72,8 @@ class LstmCrf:
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """The slopes of the loss, in the order of the weights."""
-        tape = []
-        states = self._read(symbols, tape)
+        steps = list(self._read(symbols))
+        states = np.stack([step.state for step in steps])
         wrong = tags[:, None] != np.arange(len(self.transitions))[:, None]
         scores = self._project(states) + np.float32(WRONG_TAG_BONUS) * wrong
         by_scores, by_transitions = self._crf_gradients(scores, tags)
@@ -72,7 +83,7 @@ class LstmCrf:
 
         hidden, by_cells, by_inputs = states.shape[2], np.zeros_like(self.cells), []
         carried = by_memory = 0
-        for by_state, (joined, gates, before, squashed) in zip(by_states[::-1], reversed(tape)):
+        for by_state, (joined, gates, before, squashed, _) in zip(by_states[::-1], reversed(steps)):
             write, keep, show, proposal = _gate_values(gates)
             by_state = by_state + carried
             by_memory = by_memory + by_state * show * (1 - np.abs(squashed)) ** 2
@@ -88,26 +99,23 @@ class LstmCrf:
         by_embeddings = [np.bincount(symbols.ravel(), row.ravel(), self.embeddings.shape[1]) for row in by_features]
         return [np.array(by_embeddings), by_cells, by_outputs, by_transitions]
 
-    def _read(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """The states of both directions, each in its own reading order. The ``tape`` gets what training needs."""
-        (steps, sequences), hidden = symbols.shape, self.cells.shape[1] // 4
-        joined = np.empty((steps + 1, 2, self.cells.shape[2], sequences), self.cells.dtype)
-        joined[0, :, :hidden], joined[:, :, -1] = 0, 1
-        inputs = self.embeddings.take(symbols, axis=1).swapaxes(0, 1)
-        joined[:-1, 0, hidden:-1], joined[:-1, 1, hidden:-1] = inputs, inputs[::-1]
-        memory = np.zeros_like(joined[0, :, :hidden])
-        for step in range(steps):
-            gates = _softsign(self.cells @ joined[step])
+    def _read(self, symbols: np.ndarray) -> Iterator[Step]:
+        """The steps of both directions side by side, each in its own reading order."""
+        hidden = self.cells.shape[1] // 4
+        inputs = np.vstack([self.embeddings, np.ones_like(self.embeddings[0])]).take(symbols, axis=1).swapaxes(0, 1)
+        state = memory = np.zeros((2, hidden, symbols.shape[1]), self.cells.dtype)
+        for from_start, from_end in zip(inputs, inputs[::-1]):
+            joined = np.empty((2, self.cells.shape[2], symbols.shape[1]), self.cells.dtype)
+            joined[:, :hidden], joined[0, hidden:], joined[1, hidden:] = state, from_start, from_end
+            gates = _softsign(self.cells @ joined)
             write, keep, show, proposal = _gate_values(gates)
             before, memory = memory, keep * memory + write * proposal
             squashed = _softsign(memory)
-            np.multiply(show, squashed, out=joined[step + 1, :, :hidden])
-            if tape is not None:
-                tape.append((joined[step], gates, before, squashed))
-        return joined[1:, :, :hidden]
+            state = show * squashed
+            yield Step(joined, gates, before, squashed, state)
 
-    def _project(self, states: np.ndarray) -> np.ndarray:
-        halves = self.outputs[:, :, :-1] @ states
+    def _project(self, states: Iterable[np.ndarray]) -> np.ndarray:
+        halves = np.stack([self.outputs[:, :, :-1] @ state for state in states])
         return halves[:, 0] + halves[::-1, 1] + self.outputs[:, :, -1:].sum(axis=0)
 
     def _crf_gradients(self, scores: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

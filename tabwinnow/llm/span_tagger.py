@@ -22,7 +22,7 @@ PADDING = ord("\n")
 
 # A window is a core, for which it answers, between two margins that it shares with its neighbours.
 CORE, MARGIN = 256, 32
-WINDOWS_AT_ONCE = 384
+WINDOWS_AT_ONCE = 768
 TRAINING_WINDOW = 64
 SPANS_PER_EXAMPLE = 4
 
