@@ -12,8 +12,10 @@ from tabwinnow.limits import BROADCAST_BYTES, MIB
 from tabwinnow.llm.arrays import text_blocks
 from tabwinnow.sources.workspace import checkpoint_and_measure
 
-# Tasks work through their texts in blocks of this size, which bounds their memory.
+# Tasks get their texts in batches, and work through those in blocks. These sizes bound their memory.
+BATCH_BYTES = 8 * MIB
 BLOCK_BYTES = 4 * MIB
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A generous size for a row of a few numbers in the hash table of a join.
 NARROW_ROW_BYTES = 128
@@ -38,6 +40,15 @@ def _readable(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Give the session a batch size unless it has one. Spark's own is copied several times on its way to Python.
+
+    The setting has to stay, since it is read only when a plan runs.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def columns(table: DataFrame, *names: str) -> DataFrame:
     """The first column with each of exactly these names."""
     rows, find = _numbered(table)
@@ -46,6 +57,7 @@ def columns(table: DataFrame, *names: str) -> DataFrame:
 
 def texts(table: DataFrame, *others: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The id, the text and the named other columns of a table."""
+    _prefer_small_batches(table.sparkSession)
     picked = columns(table, key, text, *others)
     return picked.withColumns({key: F.col(key).cast("bigint"), text: _readable(F.col(text))})
 
@@ -78,6 +90,7 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
 def keep_where(docs: DataFrame, condition: Callable[[Column], Column]) -> DataFrame:
     """The rows whose text meets a condition."""
+    _prefer_small_batches(docs.sparkSession)
     rows, find = _numbered(docs)
     return rows.where(condition(_readable(find("text")))).toDF(*docs.columns)
 

@@ -39,8 +39,7 @@ from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 # The largest model that every Python worker gets a copy of.
 MODEL_BYTES = Limit("spark.tabwinnow.llm.modelBytes", 256 * MIB)
 
-# The model takes much of a worker's memory, so texts arrive in small batches and are worked on in smaller blocks.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * MIB)}
+# The model takes much of a worker's memory, so the blocks of texts are smaller than usual.
 BLOCK_BYTES = 2 * MIB
 
 MAX_TASKS = 200_000
@@ -194,7 +193,7 @@ def fit_ngrams(docs: DataFrame, form: NGrams = NGrams()) -> NGramModel:
     schema = "shard int, filter binary, tokens binary, counts binary, total bigint"
     built = dealt.groupBy("shard").applyInArrow(build_shard, schema)
     sizes = "sum(total)", "sum(length(tokens) DIV 8)", "sum(length(filter) + length(tokens) + length(counts))"
-    with preferring(docs.sparkSession, SMALL_BATCHES | corpus.PROMPT_CLEANUP):
+    with preferring(docs.sparkSession, corpus.PROMPT_CLEANUP):
         stored, tokens, distinct, stored_bytes = checkpoint_and_measure(built, *sizes)
     return NGramModel(Scorer(form, shards, tokens or 0, distinct or 0), stored, stored_bytes or 0)
 
@@ -223,8 +222,7 @@ def _score_by_broadcast(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> D
         return tuple(map(np.concatenate, zip(*answers)))
 
     scores = corpus.per_text(lambda texts: scorer.score(texts, look_up), SCORES, block_bytes=BLOCK_BYTES)
-    with preferring(rows.sparkSession, SMALL_BATCHES):
-        scored = checkpoint(rows.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*"))
+    scored = checkpoint(rows.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*"))
     copies.destroy()
     return scored
 
@@ -255,7 +253,7 @@ def _score_by_routing(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> Dat
         scores = pa.Table.from_struct_array(scorer.score(members.field("text"), lambda keys: found))
         return scores.add_column(0, "doc_id", members.field("doc_id"))
 
-    with preferring(rows.sparkSession, SMALL_BATCHES | corpus.PROMPT_CLEANUP):
+    with preferring(rows.sparkSession, corpus.PROMPT_CLEANUP):
         packed = rows.mapInArrow(pack, "rows array<struct<doc_id: bigint, text: string>>")
         blocks = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
         questions = blocks.mapInArrow(ask, "block bigint, shard int, keys binary")
