@@ -42,7 +42,9 @@ MODEL_BYTES = Limit("spark.tabwinnow.llm.modelBytes", 256 * MIB)
 # The model takes much of a worker's memory, so the blocks of texts are smaller than usual.
 BLOCK_BYTES = 2 * MIB
 
+# The most tasks that build shards, and the number of parts in which a model is fetched to be broadcast.
 MAX_TASKS = 200_000
+FETCHES = 16
 
 # The keys of tokens are odd, and those of longer n-grams even.
 END_KEY = np.uint64(1)
@@ -212,7 +214,7 @@ def score_texts(docs: DataFrame, model: NGramModel) -> DataFrame:
 
 def _score_by_broadcast(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> DataFrame:
     """The scores are stored at once, so that the executors need not keep the model."""
-    stored = shards.toLocalIterator(prefetchPartitions=True)
+    stored = shards.coalesce(FETCHES).toLocalIterator(prefetchPartitions=True)
     copies = rows.sparkSession.sparkContext.broadcast({shard.shard: shard.asDict() for shard in stored})
 
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -255,8 +257,12 @@ def _score_by_routing(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> Dat
 
     with preferring(rows.sparkSession, corpus.PROMPT_CLEANUP):
         packed = rows.mapInArrow(pack, "rows array<struct<doc_id: bigint, text: string>>")
-        blocks = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
+        blocks, count = checkpoint_and_measure(packed.withColumn("block", F.monotonically_increasing_id()), "count(*)")
+        # For more text than the model learned from, each shard is copied, so that no copy gets more questions.
+        copies = max(1, math.ceil(count / scorer.shards))
         questions = blocks.mapInArrow(ask, "block bigint, shard int, keys binary")
-        at_shards = questions.groupBy("shard").cogroup(shards.groupBy("shard"))
+        asking = questions.selectExpr("*", f"pmod(hash(block), {copies}) AS copy").groupBy("shard", "copy")
+        answering = shards.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy").groupBy("shard", "copy")
+        at_shards = asking.cogroup(answering)
         answers = checkpoint(at_shards.applyInArrow(answer, "block bigint, shard int, levels binary, counts binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"doc_id bigint, {SCORES}")

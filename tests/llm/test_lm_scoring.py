@@ -82,9 +82,10 @@ def test_word_order_counts_in_the_score_but_not_in_the_base(spark):
 
 
 @pytest.mark.parametrize("training", [[prose(seed, 200, "abc") for seed in range(50)], ["same " * 9000]])
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, configure, training):
+@pytest.mark.parametrize("shard_bytes", [4000, 10**6])
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, configure, training, shard_bytes):
     docs = numbered(spark, [None, "", *training[:9], *(prose(seed, 99, "abcd") for seed in range(30))]).repartition(3)
-    model = fit_ngrams(numbered(spark, training), NGrams(text_bytes_per_shard=4000))
+    model = fit_ngrams(numbered(spark, training), NGrams(text_bytes_per_shard=shard_bytes))
     by_broadcast = score_texts(docs, model).toArrow()
     configure({MODEL_BYTES.setting: 0})
     assert_same_rows(score_texts(docs, model).toArrow(), by_broadcast)
