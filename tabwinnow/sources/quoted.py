@@ -14,11 +14,15 @@ from tabwinnow.sources.names import check_names
 
 @dataclass(frozen=True)
 class CsvSource:
-    """Files with a record on each line. Within a quoted field a doubled ``quote`` stands for one."""
+    """Files of records. Within a quoted field a doubled ``quote`` stands for one.
+
+    With ``multiline`` such a field may hold line breaks too, but then each file is read by a single task.
+    """
 
     path: str
     separator: str = ","
     quote: str = '"'
+    multiline: bool = False
 
     def read(
         self, spark: SparkSession, names: Sequence[str] | None = None, schema: StructType | str | None = None
@@ -30,7 +34,8 @@ class CsvSource:
         stops if the number of names is not the commonest field count.
         """
         headed = names is None and schema is None
-        reader = spark.read.options(sep=self.separator, quote=self.quote, escape=self.quote, header=headed)
+        dialect = {"sep": self.separator, "quote": self.quote, "escape": self.quote, "multiLine": self.multiline}
+        reader = spark.read.options(header=headed, **dialect)
         if schema is not None:
             return reader.csv(self.path, schema)
         names = reader.csv(self.path).columns if headed else list(names)
