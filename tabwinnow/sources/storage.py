@@ -129,11 +129,12 @@ class Folder:
             self.spark.sql(f"CREATE TABLE {entry} {definition} LOCATION {location}")
             return self.spark.table(entry)
 
-    def partition_paths(self, partition: str) -> list[str]:
-        """Where each finished table that has a partition, named as in ``day=3``, keeps it."""
+    def partition_paths(self, partition: str, name: str | None = None) -> list[str]:
+        """Where a finished table, or else each of them, keeps a partition such as ``day=3``, if it has it."""
+        tables = self._finished_path(name) if name else f"{self.path}/[^_]*"
 
         def tables_with(entry: str) -> set[str]:
-            found = self._files.globStatus(self._hadoop_path(f"{self.path}/[^_]*/{entry}")) or []
+            found = self._files.globStatus(self._hadoop_path(f"{tables}/{entry}")) or []
             return {status.getPath().getParent().toString() for status in found}
 
         return [f"{path}/{partition}" for path in sorted(tables_with(partition) & tables_with(FINISHED_MARK))]

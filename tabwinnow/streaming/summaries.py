@@ -14,7 +14,7 @@ from tabwinnow.plans.normalizing import StatisticsStore
 from tabwinnow.sources.snapshots import Snapshots
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource
-from tabwinnow.sources.workspace import checkpoint
+from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 from tabwinnow.streaming.pace import Pace, state_in
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -97,21 +97,25 @@ def stream_ranking(
 
     def publish(batch: DataFrame, number: int) -> None:
         old_cut = snapshots.latest.facts["cut"] if snapshots.latest else 0.0
-        cut = max(old_cut, weighting.find_cut(batch, layout) or 0.0)
-        values = explode_features(batch, "features").where(numbers.is_finite("value"))
+        positive_sum = f"IF({layout.label_sql} = 1, {numbers.total('features')}, NULL) AS value_sum"
+        values = explode_features(batch.selectExpr("features", positive_sum), "features", "value_sum")
+        values = values.where(numbers.is_finite("value"))
+        by_band = _band_shares(values, 0.0).groupBy("position", "band").agg(*sums, F.expr("max(value_sum) AS top"))
+        by_band, batch_cut = checkpoint_and_measure(by_band, f"max(top) / {layout.width}")
+        cut = max(old_cut, batch_cut or 0.0)
         if not stored.table_path(f"batch{number}"):
-            above = values.where(f"value > {sql.double(cut)}").selectExpr("*", f"{_band('value')} AS band")
+            above = _band_shares(values, cut).where("above = 1").select("position", "value", "band")
             stored.write_table(f"batch{number}", above, partition_by=["band"])
 
-        shares = _band_shares(values, cut)
-        if snapshots.latest:
-            shares = shares.union(snapshots.latest.table("bands"))
+        # The cut's own band is summed from stored values: those of this batch, or all of them if the cut has moved.
         old_band, band = (min(int(value * BANDS), BANDS) for value in (old_cut, cut))
-        if snapshots.latest and cut > old_cut:
-            shares = shares.withColumns({name: F.expr(f"IF(band > {band}, {name}, 0)") for name in ("above", "logs")})
-            if paths := stored.partition_paths(f"band={band}"):
-                reread = _band_shares(spark.read.schema(values.schema).parquet(*paths), cut)
-                shares = shares.union(reread.withColumn("filled", F.lit(0)))
+        only_higher = {name: F.expr(f"IF(band > {band}, {name}, 0)") for name in ("above", "logs")}
+        shares = by_band.drop("top").withColumns(only_higher)
+        if snapshots.latest:
+            shares = shares.union(snapshots.latest.table("bands").withColumns(only_higher if cut > old_cut else {}))
+        if paths := stored.partition_paths(f"band={band}", None if cut > old_cut else f"batch{number}"):
+            reread = _band_shares(spark.read.schema("position int, value double").parquet(*paths), cut)
+            shares = shares.union(reread.withColumn("filled", F.lit(0)).select(shares.columns))
 
         bands = checkpoint(shares.groupBy("position", "band").agg(*sums).coalesce(1))
         log_product = f"least(sum(above * ln({sql.double(cut)}) - logs), 0D)"
@@ -133,7 +137,7 @@ def _band_shares(values: DataFrame, cut: float) -> DataFrame:
     """What each finite value adds to its band: it is ``filled``, and if it is ``above`` the cut, to the ``logs``."""
     above = f"value > {sql.double(cut)}"
     return values.selectExpr(
-        "position",
+        "*",
         f"{_band('value')} AS band",
         "1L AS filled",
         f"BIGINT({above}) AS above",
