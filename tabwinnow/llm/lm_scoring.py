@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tabwinnow.limits import MIB, Limit
 from tabwinnow.llm import corpus
 from tabwinnow.llm.arrays import (
-    as_lists,
     as_struct,
     hash_words,
     mix,
@@ -234,12 +233,18 @@ def _score_by_routing(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> Dat
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"rows": as_lists(batch.to_struct_array(), [len(batch)])})
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch)
+            yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
+
+    def unpack(packed: pa.Scalar) -> pa.RecordBatch:
+        return pa.ipc.open_stream(packed.as_py()).read_next_batch()
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, members in zip(batch["block"].to_pylist(), batch["rows"]):
-                keys = np.unique(scorer.form.keys(members.values.field("text"))[0], return_counts=True)[0]
+                keys = np.unique(scorer.form.keys(unpack(members)["text"])[0], return_counts=True)[0]
                 homes, sizes = _by_shard(keys, scorer.shards)
                 yield pa.record_batch({"block": [block] * len(homes), "shard": homes, "keys": _packed(keys, sizes)})
 
@@ -250,13 +255,13 @@ def _score_by_routing(rows: DataFrame, scorer: Scorer, shards: DataFrame) -> Dat
         return pa.table({"block": questions["block"], "shard": questions["shard"], **found})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        members, answers = block["rows"][0].values, answers.sort_by("shard")
+        members, answers = unpack(block["rows"][0]), answers.sort_by("shard")
         found = _joined(answers["levels"], np.uint8), _joined(answers["counts"], np.int64)
-        scores = pa.Table.from_struct_array(scorer.score(members.field("text"), lambda keys: found))
-        return scores.add_column(0, "doc_id", members.field("doc_id"))
+        scores = pa.Table.from_struct_array(scorer.score(members["text"], lambda keys: found))
+        return scores.add_column(0, "doc_id", members["doc_id"])
 
     with preferring(rows.sparkSession, corpus.PROMPT_CLEANUP):
-        packed = rows.mapInArrow(pack, "rows array<struct<doc_id: bigint, text: string>>")
+        packed = rows.mapInArrow(pack, "rows binary")
         blocks, count = checkpoint_and_measure(packed.withColumn("block", F.monotonically_increasing_id()), "count(*)")
         # For more text than the model learned from, each shard is copied, so that no copy gets more questions.
         copies = max(1, math.ceil(count / scorer.shards))
