@@ -1,29 +1,28 @@
 """The self-join of a corpus on the Jaccard similarity of word n-grams, and near-duplicate removal by it.
 
 1. Texts with the same set of shingles become one set.
-2. :mod:`~tabwinnow.llm.chosen_path` puts the sets into buckets, and large buckets are cut into tiles.
-3. Each tile compares the sketches of its sets by brute force. Only sets with a promising partner go on.
-4. Their texts are read again, and the tile computes the exact similarities.
-5. A tile reports no pairs, but a count and one connected set for each of its sets. Components make the classes.
+2. :mod:`~tabwinnow.llm.chosen_path` puts the sets into buckets.
+3. In a crowded bucket, :mod:`~tabwinnow.llm.cores` counts the links that are certain. All other pairs go to tiles.
+4. Each tile compares the sketches of its sets by brute force. Only sets with a promising partner go on.
+5. Their texts are read again, and the tile computes the exact similarities.
+6. A tile reports no pairs, but a count and one connected set for each of its sets. Components make the classes.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwinnow.limits import KIB, TASK_BYTES
-from tabwinnow.llm import components, corpus
-from tabwinnow.llm.arrays import utf8_bytes
+from tabwinnow.limits import KIB
+from tabwinnow.llm import components, corpus, tiles
 from tabwinnow.llm.chosen_path import SIGNATURE_SAMPLES, ChosenPath, buckets_of
 from tabwinnow.llm.components import least_connected
+from tabwinnow.llm.cores import link_cores
 from tabwinnow.llm.shingles import overlaps, shingle_sets, summarise
 from tabwinnow.session import preferring
 from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 
 SHINGLED_BYTES = 512 * KIB
-SETS_PER_BLOCK = 512
-TILE = ("bucket", "first_block", "second_block")
 
 
 def link_similar(docs: DataFrame, width: int = 5, search: ChosenPath = ChosenPath()) -> DataFrame:
@@ -31,7 +30,7 @@ def link_similar(docs: DataFrame, width: int = 5, search: ChosenPath = ChosenPat
 
     Returns a row per input row: ``doc_id``; ``class_id``, the smallest id of its class; ``n_links``, the number of
     other rows that reach the threshold with it, copies included; ``class_size``; and ``kept``, true for the row with
-    that smallest id and for its exact repeats. A null id loses to every other. Every link is verified on the whole
+    that smallest id and for its exact repeats. A null id loses to every other. Every link is proved from the whole
     sets, and ``search`` says how rarely one is missed.
 
     Words lie between ASCII white space, and case is ignored. Texts shorter than a shingle are linked only if their
@@ -64,75 +63,53 @@ def _verdicts(docs: DataFrame, width: int, search: ChosenPath) -> DataFrame:
             *(F.any_value(name).alias(name) for name in ("size", "signature", "sketch")),
         )
         sets = checkpoint(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-        classes = _classes(sets, _links(rows, _seats(sets, buckets_of(sets, search)), width, search))
+        classes = _classes(sets, _links(rows, sets, width, search))
     return summaries.join(classes, "digest").selectExpr(
         "row_key", "winner.doc_id AS class_id", "n_links", "class_size", "row_key = winner AS kept"
     )
 
 
-def _seats(sets: DataFrame, buckets: DataFrame) -> DataFrame:
-    """A row for each tile that a set takes part in, with the names of the set's ``earlier`` buckets.
-
-    A bucket too large for one task is dealt into blocks, and each two of them, or one with itself, make a tile.
-    """
-    members = sets.join(buckets.hint("shuffle_hash"), "set_id")
-    members = members.select("*", F.posexplode("buckets").alias("rank", "own"))
-    elements_per_block = TASK_BYTES.of(sets.sparkSession) / 16
-    blocks = F.ceil(F.greatest(members.own.members / SETS_PER_BLOCK, members.own.elements / elements_per_block))
-    seats = members.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks) + 1)
-    return seats.withColumn("other", F.explode(F.sequence(F.lit(1), blocks))).select(
-        F.col("own.name").alias("bucket"),
-        F.least("block", "other").alias("first_block"),
-        F.greatest("block", "other").alias("second_block"),
-        F.slice("buckets.name", 1, F.col("rank")).alias("earlier"),
-        *("block", "set_id", "row_key", "copies", "size", "sketch"),
-    )
+def _links(rows: DataFrame, sets: DataFrame, width: int, search: ChosenPath) -> DataFrame:
+    """Per core or tile and ``set_id`` with links: how many ``rows`` they lead to, and one set that is ``connected``."""
+    crowded = f"buckets[0].members > {search.bucket_limit}"
+    members = sets.drop("digest", "signature").join(buckets_of(sets, search).hint("shuffle_hash"), "set_id")
+    members, in_crowds = checkpoint_and_measure(members, f"count_if({crowded})")
+    if not in_crowds:
+        return _link_tiles(rows, tiles.seats(members.withColumn("in_core", F.lit(False))), width, search)
 
+    crowds = members.where(crowded).select("set_id", "row_key", "copies", F.inline(F.slice("buckets", 1, 1)))
+    certain = link_cores(_with_shingles(crowds, in_crowds, rows, width), search.threshold)
+    in_core = certain.select("set_id", F.lit(True).alias("in_core"))
+    marked = members.join(in_core.hint("shuffle_hash"), "set_id", "left").fillna(False, "in_core")
+    return certain.unionByName(_link_tiles(rows, tiles.seats(marked), width, search))
 
-def _by_tile(seats: DataFrame) -> GroupedData:
-    """Ranges give all tasks about as many seats, where a hash would put several full tiles into one."""
-    return seats.repartitionByRange(*TILE).groupBy(*TILE)
 
-
-def _promising(tile: pa.Table, threshold: float, min_agreement: int) -> np.ndarray:
-    """Which pairs of a tile may be similar and are its own to compare: those that no earlier bucket holds too."""
-    sizes, blocks = tile["size"].to_numpy(), tile["block"].to_numpy()
-    pairs = overlaps(tile["earlier"]) == 0
-    pairs &= np.minimum.outer(sizes, sizes) / np.maximum.outer(sizes, sizes) >= threshold
-    if tile["first_block"][0] != tile["second_block"][0]:
-        pairs &= np.not_equal.outer(blocks, blocks)
-
-    sketches = utf8_bytes(tile["sketch"].combine_chunks())[0].reshape(len(tile), -1)
-    pairs = np.triu(pairs, 1)
-    for row in np.flatnonzero(pairs.any(axis=1)):
-        partners = np.flatnonzero(pairs[row])
-        agreeing = np.bitwise_count((sketches[partners] == sketches[row]).view(np.uint64)).sum(axis=1)
-        pairs[row, partners] = agreeing >= min_agreement
-    return pairs | pairs.T
+def _with_shingles(wanted: DataFrame, count: int, rows: DataFrame, width: int) -> DataFrame:
+    """Add the ``shingles`` of its ``row_key`` to each of ``count`` wanted rows."""
+    shingles = corpus.per_text(lambda texts: shingle_sets(texts, width), "array<bigint>", block_bytes=SHINGLED_BYTES)
+    needed = rows.join(corpus.narrow_side(wanted.select("row_key"), count), "row_key", "left_semi")
+    whole_sets = needed.dropDuplicates(["row_key"]).select("row_key", shingles.alias("shingles"))
+    return whole_sets.join(wanted.hint("shuffle_hash"), "row_key")
 
 
-def _links(rows: DataFrame, seats: DataFrame, width: int, search: ChosenPath) -> DataFrame:
-    """Per tile and ``set_id`` with links: how many ``rows`` they lead to, and one set that is ``connected``."""
+def _link_tiles(rows: DataFrame, seats: DataFrame, width: int, search: ChosenPath) -> DataFrame:
     threshold, min_agreement = search.threshold, search.min_agreement
 
     def screen(tile: pa.Table) -> pa.Table:
-        return tile.filter(_promising(tile, threshold, min_agreement).any(axis=1))
+        return tile.filter(tiles.promising(tile, threshold, min_agreement).any(axis=1))
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("set_id")
         ids, sizes, shared = tile["set_id"].to_numpy(), tile["size"].to_numpy(), overlaps(tile["shingles"])
-        linked = _promising(tile, threshold, min_agreement)
+        linked = tiles.promising(tile, threshold, min_agreement)
         linked &= shared / (np.add.outer(sizes, sizes) - shared) >= threshold
         found = {"set_id": ids, "rows": linked @ tile["copies"].to_numpy(), "connected": ids[least_connected(linked)]}
         return pa.table(found).filter(linked.any(axis=1))
 
-    screened = _by_tile(seats).applyInArrow(screen, seats.schema)
+    screened = tiles.by_tile(seats).applyInArrow(screen, seats.schema)
     wanted, count = checkpoint_and_measure(screened, "count(*)")
-    shingles = corpus.per_text(lambda texts: shingle_sets(texts, width), "array<bigint>", block_bytes=SHINGLED_BYTES)
-    needed = rows.join(corpus.narrow_side(wanted.select("row_key"), count), "row_key", "left_semi")
-    whole_sets = needed.dropDuplicates(["row_key"]).select("row_key", shingles.alias("shingles"))
-    tiles = _by_tile(whole_sets.join(wanted.hint("shuffle_hash"), "row_key"))
-    return checkpoint(tiles.applyInArrow(verify, "set_id bigint, rows bigint, connected bigint"))
+    whole = tiles.by_tile(_with_shingles(wanted, count, rows, width))
+    return checkpoint(whole.applyInArrow(verify, "set_id bigint, rows bigint, connected bigint"))
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:

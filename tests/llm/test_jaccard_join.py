@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 
 from tabwinnow import limits
-from tabwinnow.llm import components, queries, queries_sql
+from tabwinnow.llm import components, queries, queries_sql, tiles
 from tabwinnow.llm.chosen_path import ChosenPath
+from tabwinnow.llm.cores import link_cores
 from tabwinnow.llm.jaccard_join import drop_similar, link_similar
 from tabwinnow.llm.shingles import overlaps
 from tests.helpers import assert_same_rows, run_sql, table_of
@@ -53,6 +54,35 @@ def test_crowded_buckets_are_split_and_tiled_without_losing_or_doubling_a_link(s
     assert unordered(found) == unordered(brute_force(texts))
 
 
+def test_a_core_with_a_fringe_and_copies_gets_every_link_once(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SETS_PER_BLOCK", 16)
+    draw, page, other_page = random.Random(3), prose(9, 200), prose(10, 300)
+    texts = [edited(page, edits, draw) for edits in [1] * 90 + [2, 3, 4, 5] * 8]
+    texts += [f"{other_page} {serial}" for serial in range(70)] + texts[::5]
+    found = link_similar(numbered(spark, texts), search=ChosenPath(bucket_limit=30))
+    assert unordered(found) == unordered(brute_force(texts))
+
+
+def test_a_core_holds_only_the_sets_within_half_the_distance_of_the_centre(spark):
+    shingles = [[*range(shift, 100), *range(1000 * n, 1000 * n + shift)] for n, shift in enumerate([0, 0, 0, 5, 6], 1)]
+    crowds = table_of(
+        spark,
+        [(n, n + 1, own, 7, 5, 500) for n, own in enumerate(shingles)],
+        "set_id bigint, copies bigint, shingles array<bigint>, name bigint, members bigint, elements bigint",
+    )
+    assert unordered(link_cores(crowds, 0.8)) == [(0, 9, 0), (1, 8, 0), (2, 7, 0), (3, 6, 0)]
+
+
+@pytest.mark.parametrize("fringe", [0, 10])
+def test_the_seats_of_a_core_grow_only_with_its_size(spark, fringe):
+    core = 100 * tiles.SETS_PER_BLOCK
+    members = spark.range(core + fringe).selectExpr(
+        *("id AS set_id", "id AS row_key", "1 AS copies", "1 AS size", "X'00' AS sketch", f"id < {core} AS in_core"),
+        f"array(named_struct('members', {core + fringe}, 'elements', {core + fringe}, 'name', 7L)) AS buckets",
+    )
+    assert tiles.seats(members).count() == (core + 101 * fringe if fringe else 0)
+
+
 def test_short_empty_and_very_long_texts_and_a_tie_with_the_threshold(spark):
     words, long = prose(4, 14).split(), prose(5, 150_000)
     at_threshold, below = " ".join(words[:12]), " ".join(words[3:])
