@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwinnow.limits import KIB
-from tabwinnow.llm import components, corpus, tiles
+from tabwinnow.llm import components, corpus
 from tabwinnow.llm.chosen_path import SIGNATURE_SAMPLES, ChosenPath, buckets_of
 from tabwinnow.llm.components import least_connected
 from tabwinnow.llm.cores import link_cores
 from tabwinnow.llm.shingles import overlaps, shingle_sets, summarise
+from tabwinnow.llm.tiles import by_tile, promising, seats
 from tabwinnow.session import preferring
 from tabwinnow.sources.workspace import checkpoint, checkpoint_and_measure
 
@@ -75,13 +76,13 @@ def _links(rows: DataFrame, sets: DataFrame, width: int, search: ChosenPath) ->
     members = sets.drop("digest", "signature").join(buckets_of(sets, search).hint("shuffle_hash"), "set_id")
     members, in_crowds = checkpoint_and_measure(members, f"count_if({crowded})")
     if not in_crowds:
-        return _link_tiles(rows, tiles.seats(members.withColumn("in_core", F.lit(False))), width, search)
+        return _link_tiles(rows, seats(members.withColumn("in_core", F.lit(False))), width, search)
 
     crowds = members.where(crowded).select("set_id", "row_key", "copies", F.inline(F.slice("buckets", 1, 1)))
     certain = link_cores(_with_shingles(crowds, in_crowds, rows, width), search.threshold)
     in_core = certain.select("set_id", F.lit(True).alias("in_core"))
     marked = members.join(in_core.hint("shuffle_hash"), "set_id", "left").fillna(False, "in_core")
-    return certain.unionByName(_link_tiles(rows, tiles.seats(marked), width, search))
+    return certain.unionByName(_link_tiles(rows, seats(marked), width, search))
 
 
 def _with_shingles(wanted: DataFrame, count: int, rows: DataFrame, width: int) -> DataFrame:
@@ -92,23 +93,23 @@ def _with_shingles(wanted: DataFrame, count: int, rows: DataFrame, width: int) -
     return whole_sets.join(wanted.hint("shuffle_hash"), "row_key")
 
 
-def _link_tiles(rows: DataFrame, seats: DataFrame, width: int, search: ChosenPath) -> DataFrame:
+def _link_tiles(rows: DataFrame, seated: DataFrame, width: int, search: ChosenPath) -> DataFrame:
     threshold, min_agreement = search.threshold, search.min_agreement
 
     def screen(tile: pa.Table) -> pa.Table:
-        return tile.filter(tiles.promising(tile, threshold, min_agreement).any(axis=1))
+        return tile.filter(promising(tile, threshold, min_agreement).any(axis=1))
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("set_id")
         ids, sizes, shared = tile["set_id"].to_numpy(), tile["size"].to_numpy(), overlaps(tile["shingles"])
-        linked = tiles.promising(tile, threshold, min_agreement)
+        linked = promising(tile, threshold, min_agreement)
         linked &= shared / (np.add.outer(sizes, sizes) - shared) >= threshold
         found = {"set_id": ids, "rows": linked @ tile["copies"].to_numpy(), "connected": ids[least_connected(linked)]}
         return pa.table(found).filter(linked.any(axis=1))
 
-    screened = tiles.by_tile(seats).applyInArrow(screen, seats.schema)
+    screened = by_tile(seated).applyInArrow(screen, seated.schema)
     wanted, count = checkpoint_and_measure(screened, "count(*)")
-    whole = tiles.by_tile(_with_shingles(wanted, count, rows, width))
+    whole = by_tile(_with_shingles(wanted, count, rows, width))
     return checkpoint(whole.applyInArrow(verify, "set_id bigint, rows bigint, connected bigint"))
 
 
