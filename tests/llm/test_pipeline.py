@@ -3,7 +3,6 @@ import pytest
 import corpus_pipeline
 from tabwinnow.llm.byte_bpe import Tokenizer, decode
 from tabwinnow.sources.storage import Folder
-from tabwinnow.sources.workspace import shared_folder
 from tests.llm.corpora import CLASHING_NAMES, corpus_of, prose, unordered, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
@@ -56,14 +55,13 @@ def test_an_empty_table_stays_empty(spark, folder, name, stage):
     assert stage(spark, corpus_of(spark, [], DOCUMENTS), folder).collect() == []
 
 
-def test_the_run_ends_with_the_tokens_of_the_clean_documents_and_keeps_no_other_stage(spark, folder):
-    def stored_stages() -> int:
-        return sum(name.startswith("corpus-") for name in Folder(spark, shared_folder(spark)).names())
-
-    before = stored_stages()
+def test_the_run_ends_with_the_tokens_of_the_clean_documents_and_keeps_no_other_stage(
+    spark, folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "shared_folder", lambda _: str(tmp_path))
     decoded = decode(corpus_pipeline.run(spark, folder), Tokenizer.read())
     assert dict(decoded.collect()) == {0: FIRST.encode(), None: SECOND.encode(), 3: LONG.encode()}
-    assert stored_stages() == before + 1
+    assert sum(name.startswith("corpus-") for name in Folder(spark, str(tmp_path)).names()) == 1
 
 
 def test_a_stopped_job_goes_on_from_its_finished_stages(spark, folder, tmp_path, monkeypatch):
