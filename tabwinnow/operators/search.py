@@ -17,6 +17,7 @@ from tabwinnow.functions.cells import CELL_TYPE, FIELDS, RULES
 from tabwinnow.functions.draws import DEFAULT_SEED
 from tabwinnow.kernels import bisection
 from tabwinnow.layout import Layout
+from tabwinnow.limits import MIB
 from tabwinnow.operators import weighting
 
 DEFAULT_STEPS = 1000
@@ -24,6 +25,13 @@ DEFAULT_STEPS = 1000
 # A bracket this narrow, relative to its upper end, holds only the few doubles around the target.
 CLOSED_WIDTH = 2e-15
 
+# A step makes several copies of the cells that it moves, so a batch is searched in blocks of this many.
+BLOCK_CELLS = 1 << 16
+
+# A Python worker holds whole batches, coming and going, and wide rows fill Spark's own to 64 MiB each.
+# The setting is read when a search runs, not when it is planned.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * MIB)}
+
 
 def check_search(rule: str, steps: int | None) -> None:
     """Refuse a search that cannot be run. No number of ``steps`` stands for the limit of the search."""
@@ -79,15 +87,19 @@ def search_weights(
     """Advance packed ``cells`` by ``steps`` steps.
 
     A search that is split up gives the same result as an unbroken one if each part is told how many
-    ``steps_done`` came before it.
+    ``steps_done`` came before it. Wide rows take least memory if the result is computed under ``SMALL_BATCHES``.
     """
     check_search(rule, steps)
 
     @F.arrow_udf(f"array<{CELL_TYPE}>")
     def search(rows: pa.Array, row_streams: pa.Array) -> pa.Array:
-        state = np.stack([field.to_numpy(zero_copy_only=False) for field in rows.flatten().flatten()])
-        streams = bisection.skip(row_streams.flatten().to_numpy().view(np.uint64), steps_done)
-        fields = [pa.array(field, from_pandas=True) for field in bisection.search(state, streams, cut, rule, steps)]
+        given, streams = rows.flatten().flatten(), row_streams.flatten().to_numpy().view(np.uint64)
+        searched = np.empty((len(given), len(streams)))
+        for start in range(0, len(streams), BLOCK_CELLS):
+            block = slice(start, start + BLOCK_CELLS)
+            state = np.stack([field[block].to_numpy(zero_copy_only=False) for field in given])
+            searched[:, block] = bisection.search(state, bisection.skip(streams[block], steps_done), cut, rule, steps)
+        fields = [pa.array(field, from_pandas=True) for field in searched]
         offsets = rows.offsets.to_numpy()
         return pa.ListArray.from_arrays(offsets - offsets[0], pa.StructArray.from_arrays(fields, FIELDS))
 

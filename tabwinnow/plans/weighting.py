@@ -15,8 +15,9 @@ from tabwinnow.operators import ranking, search, weighting
 from tabwinnow.operators.columns import pack, unpack
 from tabwinnow.operators.encoding import index_keeping_originals
 from tabwinnow.operators.ranking import DEFAULT_TOP
-from tabwinnow.operators.search import DEFAULT_STEPS
+from tabwinnow.operators.search import DEFAULT_STEPS, SMALL_BATCHES
 from tabwinnow.plans.job import Job, JobResult
+from tabwinnow.session import preferring
 from tabwinnow.sources.delimited import parse_headed_lines
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.snapshots import Snapshots
@@ -75,7 +76,8 @@ def weigh_and_rank(
         cells = search.weigh(rows, layout, cut, rule, steps, seed)
         return unpack(weighting.row_sums(cells, layout), layout, "cells")
 
-    stored = job.stage("weighted", weighted, options=CELL_TABLE_OPTIONS)
+    with preferring(table.sparkSession, SMALL_BATCHES):
+        stored = job.stage("weighted", weighted, options=CELL_TABLE_OPTIONS)
     # Lagged weights can miss their targets. They then differ by chance, so no rounding has to settle ties.
     for_rule = {"order": "log_product", "cut": cut} if rule == "lagged" else {}
     ranked = job.stage("ranking", lambda: ranking.weight_products(stored, layout, top, **for_rule))
@@ -177,7 +179,8 @@ def weigh_mixed(
         f"class AS {named.label_sql}",
         f"{scores} AS {sql.unused_name('scores', typed.columns)}",
     )
-    stored = job.stage("weighted", lambda: weighted, options=CELL_TABLE_OPTIONS)
+    with preferring(typed.sparkSession, SMALL_BATCHES):
+        stored = job.stage("weighted", lambda: weighted, options=CELL_TABLE_OPTIONS)
     products = job.stage("products", lambda: ranking.weight_products(stored, named, top=named.width))
     return {"cut": cut, "products": _products(products)}
 
@@ -237,7 +240,8 @@ def resume_search(
         run = min(save_every, steps - done)
         advanced = search.search_weights(state, layout, cut, "sequential", run, seed, steps_done=done)
         done += run
-        state = progress.add({"cells": advanced}, steps_done=done).table("cells")
+        with preferring(spark, SMALL_BATCHES):
+            state = progress.add({"cells": advanced}, steps_done=done).table("cells")
     finished = unpack(search.finished_cells(state, layout), layout, "cells")
     job.stage("weighted", lambda: finished.selectExpr(*map(sql.quote, saved.columns)), options=CELL_TABLE_OPTIONS)
     result = job.finish(steps_done=done)

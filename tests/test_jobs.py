@@ -164,6 +164,27 @@ def test_a_search_starts_with_whole_brackets(spark, tmp_path):
     assert filled[1:] == (0.5, filled.weight * 0.5, 1, 0) and missing[1:] == (None, None, 1, 0)
 
 
+@pytest.mark.parametrize(("chosen", "used"), [(None, "4194304"), ("1000", "1000")])
+def test_searches_run_in_small_batches_unless_a_size_is_chosen(spark, configure, tmp_path, monkeypatch, chosen, used):
+    setting, sizes, write = "spark.sql.execution.arrow.maxBytesPerBatch", [], Folder.write_table
+    configure({setting: used})
+    if chosen is None:
+        spark.conf.unset(setting)
+
+    def record_and_write(folder, name, table, *arguments, **options):
+        if "ArrowEvalPython" in plan_of(table):
+            sizes.append(spark.conf.get(setting))
+        return write(folder, name, table, *arguments, **options)
+
+    monkeypatch.setattr(Folder, "write_table", record_and_write)
+    source = stored_source(table_of(spark, [(1, 0.5, 1), (2, 0.9, 0)], "row_id int, a double, class int"), tmp_path)
+    weighting.weigh_mixed_table(spark, source, str(tmp_path / "mixed"), steps=3)
+    weighted = weighting.weigh_features(spark, source, str(tmp_path / "scaled"), steps=3).tables["weighted"]
+    saved = stored_source(weighted.select("row_id", "a", "class"), tmp_path / "saved")
+    weighting.resume_search(spark, saved, 0.5, str(tmp_path / "resumed"), steps=3)
+    assert sizes == [used] * 3 and spark.conf.get(setting, None) == chosen
+
+
 def test_a_resumed_search_leaves_cells_without_a_value_as_they_were(spark, tmp_path):
     cells = [(0.9, 2.0, 1.8, 1.0, 0.0), (0.3, 0.25, 0.1, 1.0, 0.0)]
     cells += [None, (None, None, None, 1.0, 0.0), (0.5, None, 7.0, 0.2, 0.8)]

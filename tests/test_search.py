@@ -111,6 +111,24 @@ def test_a_split_search_equals_an_unbroken_one_however_it_is_batched(started, co
     assert rows_of(search.search_weights(halfway, layout, 0.5, rule, steps=25, steps_done=15)) == unbroken
 
 
+def test_wide_rows_are_searched_in_blocks_that_change_no_bit(spark, monkeypatch):
+    layout = Layout(tuple(f"f{place}" for place in range(631)))
+    features = "transform(sequence(1, 631), place -> nullif((id + place) % 13, 0) / 10D) AS features"
+    rows = spark.range(0, 300, 1, 1).selectExpr("id AS row_id", features, "1 AS class")
+    with monkeypatch.context() as patch:
+        patch.setattr(search, "BLOCK_CELLS", 300 * 631, raising=False)
+        at_once = search.weigh(rows, layout, 0.5, steps=30).toArrow()
+    unguarded = bisection.search
+
+    def guarded(state, *arguments):
+        if state.shape[1] > 100_000:
+            raise MemoryError(f"{state.shape[1]} cells are searched at once")
+        return unguarded(state, *arguments)
+
+    monkeypatch.setattr(bisection, "search", guarded)
+    assert search.weigh(rows, layout, 0.5, steps=30).toArrow().equals(at_once)
+
+
 def test_the_gates_can_disagree(spark):
     signed = [(0.25, 2.0, 0.5, 1.0, 0.0), (0.75, -1.0, -0.75, 1.0, 0.0)]
     layout = Layout(("a", "b"))
