@@ -15,9 +15,6 @@ from tabwinnow.streaming import appending, summaries, upserts
 # The ids of this much archived text make a state partition of a few gigabytes.
 BYTES_PER_STATE_PARTITION = 10 << 30
 
-# A task merges one bucket of an upserted table at a time.
-BYTES_PER_BUCKET = 2 << 30
-
 
 def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the pair files as they arrive into a typed table that holds each line once."""
@@ -31,7 +28,7 @@ def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_upsert_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the latest raw row of each residue pair as pairs are recomputed or delivered again."""
     source, output = dataset.residue_pairs(sf_dir), fresh_path(spark, "stream")
-    buckets = max(spark.sparkContext.defaultParallelism, footprint(spark, source.path)["bytes"] // BYTES_PER_BUCKET)
+    buckets = upserts.buckets_for(spark, footprint(spark, source.path)["bytes"])
     upserts.stream_upsert(spark, source, "pair_id", "computed_at", output, buckets=buckets).awaitTermination()
     columns = ["pair_id", "row_id", "protein_id", "computed_at", "class", "deliveries"]
     return upserts.read_upserted(spark, output, columns)

@@ -1,9 +1,12 @@
 """Spark sessions, and the settings that the jobs prefer."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+import re
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, suppress
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # For a stage with dozens of columns Spark can generate a method too long for the JVM to compile, which then
 # runs several times slower. At the JVM's own limit, Spark generates shorter methods instead.
@@ -37,3 +40,30 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
     """Like :func:`overriding`, but only for the settings that the session leaves unset."""
     return overriding(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
+
+
+def bytes_set(spark: SparkSession, name: str) -> int:
+    """The value of a setting that holds a size, such as ``128m``."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def opened_under(
+    spark: SparkSession, settings: Mapping[str, str], open_files: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """A table of files that is always read under these settings, while the session keeps its own.
+
+    A stream consults the session that opened its files anew for each batch, so :func:`overriding` would not last.
+    They are opened in a session of their own instead, and handed over through a view.
+    """
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        # A builder can leave settings of the whole application on a running session, where they have no effect.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    view = f"tabwinnow_{uuid.uuid4().hex}"
+    open_files(own).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -115,23 +115,30 @@ class Folder:
         path, finished = self._locate(name)
         return path if finished else None
 
+    def finished_path(self, name: str) -> str:
+        """Where the table lies, which must be finished."""
+        path = self.table_path(name)
+        if path is None:
+            raise FileNotFoundError(f"{self.path} holds no finished table {name!r}")
+        return path
+
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a finished table. Giving its schema, or a part of it, saves Spark a job."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self._finished_path(name))
+        return reader.parquet(self.finished_path(name))
 
     def read_bucketed(self, name: str, schema: StructType, buckets: Buckets) -> DataFrame:
         """Read a finished table that was written with these buckets."""
         clustering = f"CLUSTERED BY ({sql.quote(buckets.column)}) INTO {buckets.count} BUCKETS"
         definition = f"({schema.toNullable().toDDL()}) USING parquet {clustering}"
-        location = sql.text(self._qualified(self._finished_path(name)))
+        location = sql.text(self._qualified(self.finished_path(name)))
         with _catalog_entry(self.spark) as entry:
             self.spark.sql(f"CREATE TABLE {entry} {definition} LOCATION {location}")
             return self.spark.table(entry)
 
     def partition_paths(self, partition: str, name: str | None = None) -> list[str]:
         """Where a finished table, or else each of them, keeps a partition such as ``day=3``, if it has it."""
-        tables = self._finished_path(name) if name else f"{self.path}/[^_]*"
+        tables = self.finished_path(name) if name else f"{self.path}/[^_]*"
 
         def tables_with(entry: str) -> set[str]:
             found = self._files.globStatus(self._hadoop_path(f"{tables}/{entry}")) or []
@@ -194,12 +201,6 @@ class Folder:
             stream.close()
         self._publish(draft, f"{self.path}/{name}.json")
 
-    def _finished_path(self, name: str) -> str:
-        path = self.table_path(name)
-        if path is None:
-            raise FileNotFoundError(f"{self.path} holds no finished table {name!r}")
-        return path
-
     def _locate(self, name: str) -> tuple[str, bool]:
         """The path of a table and whether it is finished.
 

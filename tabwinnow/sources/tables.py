@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from tabwinnow.functions import sql
 from tabwinnow.layout import Layout
 from tabwinnow.limits import KIB, MIB
+from tabwinnow.session import bytes_set, opened_under
 from tabwinnow.sources.storage import bytes_up_to, is_file
 
 USUAL_KEYS = ("row_id", "line_id")
@@ -15,6 +16,9 @@ USUAL_KEYS = ("row_id", "line_id")
 # By default Spark cuts no file into pieces smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * MIB
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+
 
 @dataclass(frozen=True)
 class TableSource:
@@ -34,20 +38,43 @@ class TableSource:
     def read(self, spark: SparkSession) -> tuple[DataFrame, Layout]:
         return self._prepare(spark.read.parquet(self.path))
 
-    def stream(self, spark: SparkSession, files_per_batch: int) -> tuple[DataFrame, Layout]:
-        """The rows as they arrive. The files that are already there give the schema."""
+    def stream(
+        self, spark: SparkSession, files_per_batch: int, split_bytes: int | None = None
+    ) -> tuple[DataFrame, Layout]:
+        """The rows as they arrive. The files that are already there give the schema.
+
+        Given ``split_bytes``, no task reads more than that, rounded to whole row groups.
+        """
         schema = spark.read.parquet(self.path).schema
-        return self._prepare(stream_files(spark, self.path, "parquet", schema, files_per_batch))
 
-    def _prepare(self, table: DataFrame) -> tuple[DataFrame, Layout]:
+        def arriving(session: SparkSession) -> DataFrame:
+            return self._keyed(stream_files(session, self.path, "parquet", schema, files_per_batch))[0]
+
+        settings = smaller_splits(spark, split_bytes) if split_bytes else {}
+        return self._prepare(opened_under(spark, settings, arriving) if settings else arriving(spark))
+
+    def _keyed(self, table: DataFrame) -> tuple[DataFrame, str]:
         key = self.key or next((name for name in USUAL_KEYS if name in table.columns), None)
         if key is None:
             key = USUAL_KEYS[0]
             table = table.selectExpr(f"xxhash64(_metadata.file_path, _metadata.row_index) AS {key}", "*")
+        return table, key
+
+    def _prepare(self, table: DataFrame) -> tuple[DataFrame, Layout]:
+        table, key = self._keyed(table)
         layout = Layout.of(table, key, self.label, self.carry)
         return (table.where(self.where) if self.where else table), layout
 
 
+def smaller_splits(spark: SparkSession, split_bytes: int) -> dict[str, str]:
+    """The settings, if any are needed, for splits of at most this size that still hold as many tiny files."""
+    usual = bytes_set(spark, SPLIT_SETTING)
+    if usual <= split_bytes:
+        return {}
+    open_cost = bytes_set(spark, OPEN_COST_SETTING) * split_bytes // usual
+    return {SPLIT_SETTING: str(split_bytes), OPEN_COST_SETTING: str(open_cost)}
+
+
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str, files_per_batch: int, **options
 ) -> DataFrame:

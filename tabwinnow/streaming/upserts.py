@@ -4,9 +4,11 @@ Parquet files cannot be changed, and rewriting a large table for every batch wou
 time. So the table is a few parts that are merged on reading. Each holds the latest rows of a run of batches,
 and runs are combined like the digits of a binary counter: after ``n`` batches at most ``log2(n) + 1`` parts
 are current, and no row has been written more often than that. All parts are bucketed alike by entity, so the
-stream shuffles only arriving rows, and combines parts bucket by bucket.
+stream shuffles only arriving rows, and combines parts bucket by bucket. Where a bucket would be too much for
+one task to sort, the rows of the new part are shuffled once, into several tasks per bucket.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,12 @@ from pyspark.sql.types import StructType
 
 from tabwinnow.errors import OutputError
 from tabwinnow.functions import sql
+from tabwinnow.limits import TASK_BYTES
 from tabwinnow.operators.columns import union_all
 from tabwinnow.plans.job import Input, Job, JobResult
 from tabwinnow.session import overriding
-from tabwinnow.sources.storage import Buckets, Folder
-from tabwinnow.sources.tables import TableSource
+from tabwinnow.sources.storage import Buckets, Folder, footprint
+from tabwinnow.sources.tables import TableSource, smaller_splits
 from tabwinnow.streaming.pace import Pace
 
 # An absorbed part stays for this many batches, so that readers who have just opened it can finish.
@@ -35,6 +38,28 @@ def latest_rows(rows: DataFrame, entity: str, order: Sequence[str]) -> DataFrame
     return merged.selectExpr(sql.quote(entity), "latest.*", "deliveries")
 
 
+def _sortable_bytes(spark: SparkSession) -> int:
+    """How many stored bytes a task is given. It may hold their rows twice, to sort and to shuffle them."""
+    return max(1, TASK_BYTES.of(spark) // 2)
+
+
+def buckets_for(spark: SparkSession, stored_bytes: int) -> int:
+    """Enough buckets to keep all cores busy, and for one task to sort each bucket of a table of this size."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(stored_bytes / _sortable_bytes(spark)))
+
+
+def _within_buckets(tasks: int) -> dict[str, str]:
+    """Settings for grouping rows in a number of ``tasks`` that is a multiple of the number of buckets.
+
+    The shuffle then leaves each task with rows of a single bucket, which it writes without sorting them again.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
+    }
+
+
 def _part_name(batches: int) -> str:
     return f"through-{batches:010d}"
 
@@ -68,9 +93,11 @@ def stream_upsert(
     """Keep, for each value of the column ``entity``, the row with the latest ``time``, and count its rows.
 
     Equal times go to the larger key. Read the table with :func:`read_upserted`. The number of ``buckets``, by default
-    that of shuffle partitions, is fixed on the first start; choose it for the size that the table will reach.
+    that of shuffle partitions, is fixed on the first start; choose it for the size that the table will reach, as
+    :func:`buckets_for` does. A table that outgrows its buckets costs more shuffling, but no more memory per task.
     """
-    arriving, layout = source.stream(spark, pace.files_per_batch)
+    sortable = _sortable_bytes(spark)
+    arriving, layout = source.stream(spark, pace.files_per_batch, sortable)
     arriving = arriving.selectExpr(sql.quote(entity), f"* EXCEPT ({sql.quote(entity)})", "1L AS deliveries")
     parts = Folder(spark, f"{output}/parts")
     recorded = parts.read_note("table")
@@ -85,12 +112,19 @@ def stream_upsert(
     def upsert(batch: DataFrame, number: int) -> None:
         if parts.table_path(_part_name(number + 1)):
             return
-        absorbed = [parts.read_bucketed(name, batch.schema, by_entity) for name in _absorbed_by(number + 1)]
-        # With these settings, the shuffle that groups the batch leaves each row in the partition of its bucket.
-        in_buckets = {"spark.sql.shuffle.partitions": str(buckets), "spark.sql.adaptive.enabled": "false"}
-        with overriding(batch.sparkSession, in_buckets):
-            rows = latest_rows(batch, entity, table["order"])
-            rows = latest_rows(union_all([rows, *absorbed]), entity, table["order"]) if absorbed else rows
+        absorbed = list(_absorbed_by(number + 1))
+        absorbed_bytes = sum(footprint(spark, parts.finished_path(name))["bytes"] for name in absorbed)
+        splits = batch.rdd.getNumPartitions() + absorbed_bytes // sortable
+        tasks_per_bucket = max(1, round(splits / buckets))
+        settings = {**_within_buckets(buckets * tasks_per_bucket), **smaller_splits(batch.sparkSession, sortable)}
+        with overriding(batch.sparkSession, settings):
+            if absorbed and tasks_per_bucket == 1:
+                earlier = [parts.read_bucketed(name, batch.schema, by_entity) for name in absorbed]
+                combined = [latest_rows(batch, entity, table["order"]), *earlier]
+            else:
+                stored = Folder(batch.sparkSession, parts.path)
+                combined = [batch, *(stored.read_table(name, batch.schema) for name in absorbed)]
+            rows = latest_rows(union_all(combined), entity, table["order"])
             parts.write_table(_part_name(number + 1), rows, buckets=by_entity)
         for name in _absorbed_by(max(0, number + 1 - GRACE_BATCHES)):
             parts.discard_written(name)

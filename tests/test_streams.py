@@ -9,9 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tabwinnow import limits
 from tabwinnow.operators.columns import pack
 from tabwinnow.operators.ranking import rank_features
 from tabwinnow.queries import dataset, streams, streams_sql
+from tabwinnow.session import opened_under
 from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.tables import TableSource
 from tabwinnow.streaming import appending, summaries, upserts
@@ -120,6 +122,72 @@ def test_only_arriving_rows_are_shuffled_and_absorbed_parts_go(spark, tmp_path,
     assert rows_of(upserts.read_upserted(spark, str(output), ["at"])) == [(at,) for at in range(83, 90)]
 
 
+def deliver_pairs(folder: Path, delivery: int, pairs: np.ndarray) -> None:
+    """Add a file without row ids, whose rows are later than those of earlier deliveries."""
+    values = np.random.default_rng(delivery).random(len(pairs))
+    rows = pa.table({"pair": pairs, "at": delivery + values, "value": values, "class": np.zeros(len(pairs), int)})
+    folder.mkdir(exist_ok=True)
+    pq.write_table(rows, folder / f"{delivery}.parquet", row_group_size=1000)
+    os.utime(folder / f"{delivery}.parquet", (delivery, delivery))
+
+
+def test_tasks_stay_small_when_batches_and_parts_outgrow_the_buckets(spark, configure, tmp_path):
+    configure({limits.TASK_BYTES.setting: 128 * limits.KIB})
+    source, output = TableSource(str(tmp_path / "rows")), tmp_path / "output"
+    for delivery, pairs in enumerate([np.arange(20_000), np.arange(10_000, 30_000), np.arange(5), np.arange(3)]):
+        deliver_pairs(tmp_path / "rows", delivery, pairs)
+    pace = Pace(files_per_batch=1)
+    upserts.stream_upsert(spark, source, "pair", "at", str(output), buckets=2, pace=pace).awaitTermination()
+    assert max(pq.read_metadata(path).num_rows for path in output.glob("parts/through-*/*.parquet")) < 4000
+
+    arrived = pq.read_table(source.path).to_pandas().sort_values("at").groupby("pair")
+    expected = list(arrived["value"].agg(["last", "size"]).itertuples(name=None))
+    assert rows_of(upserts.read_upserted(spark, str(output), ["pair", "value", "deliveries"])) == expected
+
+
+def test_parts_from_several_tasks_per_bucket_can_be_combined_by_bucket(spark, configure, tmp_path, written_plans):
+    source, output = TableSource(str(tmp_path / "rows")), str(tmp_path / "output")
+    for delivery, task_bytes in enumerate([32 * limits.KIB, 32 * limits.MIB]):
+        configure({limits.TASK_BYTES.setting: task_bytes})
+        deliver_pairs(tmp_path / "rows", delivery, np.arange(5000))
+        upserts.stream_upsert(spark, source, "pair", "at", output, buckets=3).awaitTermination()
+    assert len(list(Path(output).glob("parts/through-*1/*.parquet"))) > 3 and "Bucketed: true" in written_plans[1][1]
+    assert rows_of(upserts.read_upserted(spark, output, ["pair", "deliveries"])) == [(pair, 2) for pair in range(5000)]
+
+
+@pytest.mark.parametrize(("session_split", "most_rows"), [("1g", 3000), ("16k", 1000)])
+def test_a_stream_keeps_small_splits_without_changing_the_session(spark, configure, tmp_path, session_split, most_rows):
+    configure({"spark.sql.files.maxPartitionBytes": session_split})
+    for delivery in range(2):
+        deliver_pairs(tmp_path / "rows", delivery, np.zeros(20_000, int))
+    before, sizes = spark.conf.getAll, []
+    arriving, _ = TableSource(str(tmp_path / "rows")).stream(spark, 1, split_bytes=48 * limits.KIB)
+
+    def measure(batch, _):
+        per_task = batch.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in per_task.collect())
+
+    Pace().start(arriving.writeStream.foreachBatch(measure), str(tmp_path / "output")).awaitTermination()
+    assert sum(sizes) == 40_000 and max(sizes) == most_rows
+    assert arriving.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_files_opened_under_other_settings_get_those_of_the_session_too(spark):
+    session, seen = spark.newSession(), {}
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.executor.memory", "3g")
+    session.conf.unset("spark.sql.legacy.setCommandRejectsSparkCoreConfs")
+    session.conf.set("fs.example.region", "north")
+
+    def open_files(own):
+        seen.update(own.conf.getAll)
+        return own.range(3)
+
+    assert opened_under(session, {"spark.sql.files.maxPartitionBytes": "99"}, open_files).count() == 3
+    assert (seen["fs.example.region"], seen["spark.sql.files.maxPartitionBytes"]) == ("north", "99")
+    assert not session.catalog.listTables("global_temp")
+
+
 def test_arriving_lines_get_the_same_ids_in_any_batches(spark, configure, tmp_path):
     (tmp_path / "in").mkdir()
     for name, ending in (("one", "\n"), ("two", "\r\n")):
