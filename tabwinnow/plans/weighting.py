@@ -23,14 +23,21 @@ from tabwinnow.sources.lines import LineSource
 from tabwinnow.sources.snapshots import Snapshots
 from tabwinnow.sources.tables import TableSource, spread
 
-# Random weights never repeat, so building a Parquet dictionary for each cell field is wasted work.
-CELL_TABLE_OPTIONS = {"parquet.enable.dictionary": "false"}
-
 # How much of a small input keeps a task busy. All rows of mixed files are searched, but few of a scaled table.
 MIXED_BYTES_PER_TASK = 64 * KIB
 SCALED_BYTES_PER_TASK = 512 * KIB
 
 
+def _cell_table_options(layout: Layout) -> dict[str, str]:
+    """How to store cells in little space.
+
+    Values and the ends of brackets often repeat, and keep Parquet's dictionaries. For random weights and their
+    products a dictionary is wasted work, and only a codec with entropy coding makes them any smaller.
+    """
+    drawn = (f"{name}.{field}" for name in layout.features for field in ("weight", "res"))
+    return {"compression": "zstd", **{f"parquet.enable.dictionary#{column}": "false" for column in drawn}}
+
+
 def weigh_features(
     spark: SparkSession,
     source: TableSource,
@@ -77,7 +84,7 @@ def weigh_and_rank(
         return unpack(weighting.row_sums(cells, layout), layout, "cells")
 
     with preferring(table.sparkSession, SMALL_BATCHES):
-        stored = job.stage("weighted", weighted, options=CELL_TABLE_OPTIONS)
+        stored = job.stage("weighted", weighted, options=_cell_table_options(layout))
     # Lagged weights can miss their targets. They then differ by chance, so no rounding has to settle ties.
     for_rule = {"order": "log_product", "cut": cut} if rule == "lagged" else {}
     ranked = job.stage("ranking", lambda: ranking.weight_products(stored, layout, top, **for_rule))
@@ -180,7 +187,7 @@ def weigh_mixed(
         f"{scores} AS {sql.unused_name('scores', typed.columns)}",
     )
     with preferring(typed.sparkSession, SMALL_BATCHES):
-        stored = job.stage("weighted", lambda: weighted, options=CELL_TABLE_OPTIONS)
+        stored = job.stage("weighted", lambda: weighted, options=_cell_table_options(named))
     products = job.stage("products", lambda: ranking.weight_products(stored, named, top=named.width))
     return {"cut": cut, "products": _products(products)}
 
@@ -198,13 +205,13 @@ def _cells_with_originals(layout: Layout) -> Iterator[str]:
 def start_search(spark: SparkSession, source: TableSource, output: str, *, seed: int = DEFAULT_SEED) -> JobResult:
     """Store every row of a scaled table as ``weighted``, with fresh cells and their sums."""
     job = Job(spark, output, "start_search", source=source, seed=seed)
+    table, layout = source.read(spark)
 
     def weighted() -> DataFrame:
-        table, layout = source.read(spark)
         cells = weighting.start_cells(spread(pack(table, layout), layout.key, source.path), layout, seed)
         return unpack(weighting.row_sums(cells, layout), layout, "cells")
 
-    job.stage("weighted", weighted, options=CELL_TABLE_OPTIONS)
+    job.stage("weighted", weighted, options=_cell_table_options(layout))
     return job.finish()
 
 
@@ -242,7 +249,7 @@ def resume_search(
         done += run
         with preferring(spark, SMALL_BATCHES):
             state = progress.add({"cells": advanced}, steps_done=done).table("cells")
-    finished = unpack(search.finished_cells(state, layout), layout, "cells")
-    job.stage("weighted", lambda: finished.selectExpr(*map(sql.quote, saved.columns)), options=CELL_TABLE_OPTIONS)
+    finished = unpack(search.finished_cells(state, layout), layout, "cells").selectExpr(*map(sql.quote, saved.columns))
+    job.stage("weighted", lambda: finished, options=_cell_table_options(layout))
     result = job.finish(steps_done=done)
     return JobResult({**result.tables, "progress": state}, result.report)

@@ -2,7 +2,9 @@
 
 import json
 import math
+from collections import Counter
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -164,6 +166,20 @@ def test_a_search_starts_with_whole_brackets(spark, tmp_path):
     assert filled[1:] == (0.5, filled.weight * 0.5, 1, 0) and missing[1:] == (None, None, 1, 0)
 
 
+@pytest.mark.parametrize("job", [weighting.start_search, partial(weighting.weigh_features, steps=0)])
+def test_stored_cells_take_little_more_space_than_their_random_bits(spark, tmp_path, job):
+    count = 20_000
+    rows = spark.range(0, count, 1, 1).selectExpr("id AS row_id", "pmod(hash(id), 50) / 51D AS Mass", "id % 2 AS class")
+    job(spark, stored_source(rows, tmp_path), str(tmp_path / "out"))
+    bytes_per_cell = Counter()
+    for path in tmp_path.glob("out/weighted/*.parquet"):
+        for group in pq.read_metadata(path).to_dict()["row_groups"]:
+            for column in group["columns"]:
+                bytes_per_cell[column["path_in_schema"]] += column["total_compressed_size"] / count
+    most = {"weight": 7.7, "value": 1, "res": 7.7, "max": 0.05, "min": 0.05}
+    assert all(0 < bytes_per_cell[f"Mass.{field}"] < most[field] for field in FIELDS), bytes_per_cell
+
+
 @pytest.mark.parametrize(("chosen", "used"), [(None, "4194304"), ("1000", "1000")])
 def test_searches_run_in_small_batches_unless_a_size_is_chosen(spark, configure, tmp_path, monkeypatch, chosen, used):
     setting, sizes, write = "spark.sql.execution.arrow.maxBytesPerBatch", [], Folder.write_table
