@@ -43,7 +43,13 @@ class LstmCrf:
 
     def scores(self, symbols: np.ndarray) -> np.ndarray:
         """The score of each tag at each step."""
-        return self._project(step.state for step in self._read(symbols))
+        inputs = self.embeddings.take(symbols, axis=1).swapaxes(0, 1)
+        scores = np.zeros((len(symbols), len(self.transitions), symbols.shape[1]), self.cells.dtype)
+        for cells, outputs, way in zip(self.cells, self.outputs[:, :, :-1] / 2, (1, -1)):
+            for score, doubled in zip(scores[::way], _doubled_states(cells, inputs[::way])):
+                score += outputs @ doubled
+        scores += self.outputs[:, :, -1:].sum(axis=0)
+        return scores
 
     def best_tags(self, scores: np.ndarray) -> np.ndarray:
         """The Viterbi path of each sequence. Only those that beat the all-outside path need tracing back."""
@@ -137,6 +143,40 @@ class LstmCrf:
         return by_scores.astype(scores.dtype), by_transitions
 
 
+def _doubled_states(cells: np.ndarray, inputs: np.ndarray) -> Iterator[np.ndarray]:
+    """Twice the state of one direction at each step, in an array that the next step overwrites.
+
+    Unlike training this keeps no step, so it works in place and stays in the processor's cache. The gates are left in
+    (0, 2), which spares a pass over them. Doubling is exact, so the states are those of training to the last bit.
+    """
+    hidden, sequences = len(cells) // 4, inputs.shape[2]
+    cells = np.hstack([cells[:, :hidden] / 2, cells[:, hidden:]])
+    one, half = np.array(1, cells.dtype), np.array(0.5, cells.dtype)
+    joined = np.zeros((cells.shape[1], sequences), cells.dtype)
+    joined[-1] = 1
+    state, memory = joined[:hidden], np.zeros_like(joined[:hidden])
+    gates, sizes = np.empty((2, len(cells), sequences), cells.dtype)
+    opened, (write, keep, show, proposal) = gates[:-hidden], np.split(gates, 4)
+    for features in inputs:
+        joined[hidden:-1] = features
+        np.matmul(cells, joined, out=gates)
+        np.abs(gates, out=sizes)
+        sizes += one
+        gates /= sizes
+        opened += one
+
+        memory *= keep
+        proposal *= write
+        memory += proposal
+        memory *= half
+
+        np.abs(memory, out=state)
+        state += one
+        np.divide(memory, state, out=state)
+        state *= show
+        yield state
+
+
 def _softsign(values: np.ndarray) -> np.ndarray:
     size = np.abs(values)
     size += 1

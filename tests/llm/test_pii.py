@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -88,6 +89,23 @@ def test_gradients_match_finite_differences(network):
         assert loss() - before == pytest.approx((slope * nudge).sum(), rel=1e-3)
 
 
+@pytest.mark.parametrize("sequences", [1, 7, 300])
+def test_scores_are_those_of_training_to_the_last_bit(tagger, sequences):
+    network, symbols = tagger.network, np.random.default_rng(3).integers(128, size=(CORE, sequences))
+    assert np.array_equal(network.scores(symbols), network._project(step.state for step in network._read(symbols)))
+
+
+def test_scoring_holds_little_besides_its_inputs_and_its_result(network):
+    symbols = np.random.default_rng(4).integers(4, size=(CORE, 300))
+    tracemalloc.start()
+    try:
+        scores = network.scores(symbols)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.25 * (network.embeddings[:, symbols].nbytes + scores.nbytes)
+
+
 def test_a_span_is_found_wherever_it_lies_among_the_windows(tagger):
     filler, found = prose(1, 200), badge(random.Random(1), 3)
     texts = [f"{filler[:length]} {found} {filler}" for length in range(10, 2 * CORE + 20)]
