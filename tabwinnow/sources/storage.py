stream_upsert_pairs: keep features out of the shuffle

Symptom: Upserting 35 MB of residue pairs wrote and read 158 MB of shuffle.
Evidence: The stream's one large exchange carried 495,013 rows with all 120 features, sorted on both sides, though pair, time and row id alone decide which row is the latest.
Fix: A wide table's rows are stored once, with all features, by the task that reads them. Only the other columns are shuffled, and the part lists each pair's latest row by its address. Combining parts and exporting pick the listed rows in place, with no broadcast. Narrow tables and tables begun earlier keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 459 -> 347 s, shuffle 1.66 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.51 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 310 -> 42 MB; at 6 GB of input CPU 1390 -> 1000 s, shuffle 11.03 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 3.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 310 -> 42 MB; with hot keys, at 1 GB of input CPU 457 -> 339 s, shuffle 1.66 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.52 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 310 -> 42 MB.

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 MANY_FILES = 256
 FINISHED_MARK = "_SUCCESS"
+BUCKETS_NOTE = "_buckets"
 SPARK_WRITES_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -136,6 +137,10 @@ class Folder:
             self.spark.sql(f"CREATE TABLE {entry} {definition} LOCATION {location}")
             return self.spark.table(entry)
 
+    def buckets_of(self, name: str) -> Buckets:
+        """The buckets with which a finished table was written."""
+        return Buckets(**Folder(self.spark, self.finished_path(name)).read_note(BUCKETS_NOTE))
+
     def partition_paths(self, partition: str, name: str | None = None) -> list[str]:
         """Where a finished table, or else each of them, keeps a partition such as ``day=3``, if it has it."""
         tables = self.finished_path(name) if name else f"{self.path}/[^_]*"
@@ -172,6 +177,7 @@ class Folder:
                 if buckets:
                     with _catalog_entry(table.sparkSession) as entry:
                         writer.bucketBy(*buckets).saveAsTable(entry, "parquet", path=self._qualified(draft))
+                    Folder(self.spark, draft).write_note(BUCKETS_NOTE, buckets._asdict())
                 else:
                     writer.parquet(draft, partitionBy=list(partition_by) or None)
             self._publish(draft, path)

@@ -6,6 +6,10 @@ and runs are combined like the digits of a binary counter: after ``n`` batches a
 are current, and no row has been written more often than that. All parts are bucketed alike by entity, so the
 stream shuffles only arriving rows, and combines parts bucket by bucket. Where a bucket would be too much for
 one task to sort, the rows of the new part are shuffled once, into several tasks per bucket.
+
+The features of a wide table would be nearly all of that shuffle, so they stay with the task that reads them. A part's
+rows are stored in shards, and the part lists each entity's latest one by its address and its other columns. Combining
+parts carries on only the listed rows, and shuffles their other columns again.
 """
 
 import math
@@ -21,7 +25,8 @@ from tabwinnow.functions import sql
 from tabwinnow.limits import TASK_BYTES
 from tabwinnow.operators.columns import union_all
 from tabwinnow.plans.job import Input, Job, JobResult
-from tabwinnow.session import overriding
+from tabwinnow.session import overriding, preferring
+from tabwinnow.sources.shards import COPYING, Shards
 from tabwinnow.sources.storage import Buckets, Folder, footprint
 from tabwinnow.sources.tables import TableSource, smaller_splits
 from tabwinnow.streaming.pace import Pace
@@ -29,6 +34,9 @@ from tabwinnow.streaming.pace import Pace
 # An absorbed part stays for this many batches, so that readers who have just opened it can finish.
 GRACE_BATCHES = 5
 
+# A table is wide if it has this many features for each of its other columns.
+WIDE_RATIO = 8
+
 
 def latest_rows(rows: DataFrame, entity: str, order: Sequence[str]) -> DataFrame:
     """Each entity's last row in ``order``, where null comes first, with the sum of its ``deliveries``."""
@@ -64,6 +72,11 @@ def _part_name(batches: int) -> str:
     return f"through-{batches:010d}"
 
 
+def _rows_of(part: str) -> str:
+    """The name of the shards that belong to a part of a wide table."""
+    return f"rows-{part}"
+
+
 def _run_start(batches: int) -> int:
     """How many batches come before those in the part that ends with the first ``batches``."""
     return batches & (batches - 1)
@@ -80,6 +93,31 @@ def _absorbed_by(batches: int) -> Iterator[str]:
     return _parts_covering(batches - 1, after=_run_start(batches))
 
 
+def _read_parts(parts: Folder, names: Sequence[str], table: dict, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest rows in some parts of the ``table`` that a note describes."""
+    schema, entity, order = StructType.fromJson(table["schema"]), table["entity"], table["order"]
+    wanted = list(columns or schema.names)
+    in_shards = {name.lower() for name in table.get("in_shards", ())}
+    listed = [name for name in wanted if name.lower() not in in_shards]
+    needed = [sql.quote(name) for name in dict.fromkeys([entity, *order, "deliveries", *listed])]
+
+    def latest(current: Sequence[DataFrame], *on_ties: str) -> DataFrame:
+        return current[0] if len(current) == 1 else latest_rows(union_all(current), entity, [*order, *on_ties])
+
+    if listed == wanted:
+        # Not read by bucket: Spark 4.1 takes a union of only bucketed scans as bucketed, yet does not run it so.
+        found = [latest([parts.read_table(name, schema).selectExpr(*needed) for name in names])]
+    else:
+        shards = [Shards(parts, _rows_of(name), schema) for name in names]
+        address, origin = shards[0].address, sql.unused_name("origin", schema.names)
+        lists = (parts.read_table(name, StructType([*schema, *address])) for name in names)
+        numbered = [rows.selectExpr(*needed, *address.names, f"{n} AS {origin}") for n, rows in enumerate(lists)]
+        # The choice is computed once per part, so it must not leave open which copy of a repeated row is taken.
+        chosen = latest(numbered, origin)
+        found = [rows.complete(chosen.where(f"{origin} = {n}")) for n, rows in enumerate(shards)]
+    return union_all([rows.selectExpr(*map(sql.quote, wanted)) for rows in found])
+
+
 def stream_upsert(
     spark: SparkSession,
     source: TableSource,
@@ -103,22 +141,39 @@ def stream_upsert(
     recorded = parts.read_note("table")
     buckets = recorded["buckets"] if recorded else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = {"entity": entity, "order": [time, layout.key], "schema": arriving.schema.jsonValue(), "buckets": buckets}
+    features = [name for name in layout.features if name not in (entity, time)]
+    other_columns = len(arriving.columns) - len(features)
+    wide = "in_shards" in recorded if recorded else len(features) >= WIDE_RATIO * other_columns
+    if wide:
+        table["in_shards"] = recorded["in_shards"] if recorded else features
     if recorded is None:
         parts.write_note("table", table)
     elif recorded != table:
         raise OutputError(f"{output} holds a table with other columns or another order")
     by_entity = Buckets(buckets, entity)
 
+    def store_in_shards(name: str, batch: DataFrame, absorbed: Sequence[str]) -> DataFrame:
+        """Store a batch with the rows of the parts that it absorbs, and give them addresses in place of features."""
+        stored = Folder(batch.sparkSession, parts.path)
+        if not parts.table_path(name):
+            tasks = {part: Shards(stored, _rows_of(part), batch.schema).tasks_for(sortable // 4) for part in absorbed}
+            earlier = [_read_parts(stored, [part], table).coalesce(tasks[part]) for part in absorbed]
+            Shards(parts, name, batch.schema).write(union_all([batch, *earlier]))
+        return Shards(stored, name, batch.schema).read().drop(*table["in_shards"])
+
     def upsert(batch: DataFrame, number: int) -> None:
         if parts.table_path(_part_name(number + 1)):
             return
         absorbed = list(_absorbed_by(number + 1))
-        absorbed_bytes = sum(footprint(spark, parts.finished_path(name))["bytes"] for name in absorbed)
+        whole_rows = map(_rows_of, absorbed) if wide else absorbed
+        absorbed_bytes = sum(footprint(spark, parts.finished_path(name))["bytes"] for name in whole_rows)
         splits = batch.rdd.getNumPartitions() + absorbed_bytes // sortable
         tasks_per_bucket = max(1, round(splits / buckets))
         settings = {**_within_buckets(buckets * tasks_per_bucket), **smaller_splits(batch.sparkSession, sortable)}
-        with overriding(batch.sparkSession, settings):
-            if absorbed and tasks_per_bucket == 1:
+        with overriding(batch.sparkSession, settings | COPYING if wide else settings):
+            if wide:
+                combined = [store_in_shards(_rows_of(_part_name(number + 1)), batch, absorbed)]
+            elif absorbed and tasks_per_bucket == 1:
                 earlier = [parts.read_bucketed(name, batch.schema, by_entity) for name in absorbed]
                 combined = [latest_rows(batch, entity, table["order"]), *earlier]
             else:
@@ -128,29 +183,28 @@ def stream_upsert(
             parts.write_table(_part_name(number + 1), rows, buckets=by_entity)
         for name in _absorbed_by(max(0, number + 1 - GRACE_BATCHES)):
             parts.discard_written(name)
+            parts.discard_written(_rows_of(name))
 
     return pace.start(arriving.writeStream.foreachBatch(upsert), output)
 
 
 def read_upserted(spark: SparkSession, output: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """The current table of :func:`stream_upsert`. Naming ``columns`` keeps the others from being read."""
+    """The current table of :func:`stream_upsert`. Naming ``columns`` keeps the others from being read.
+
+    The features of a wide table are joined to its latest rows, which shuffles them unless the session has the setting
+    :data:`~tabwinnow.sources.shards.IN_PLACE`. :func:`export_upserted` sees to that itself.
+    """
     parts = Folder(spark, f"{output}/parts")
     ends = (int(name.split("-")[1]) for name in reversed(parts.names()) if name.startswith("through-"))
     batches = next((end for end in ends if parts.table_path(_part_name(end))), 0)
     if not batches:
         raise FileNotFoundError(f"{output} holds no finished batch")
-    table = parts.read_note("table")
-    schema = StructType.fromJson(table["schema"])
-    wanted = list(columns or schema.names)
-    needed = dict.fromkeys([table["entity"], *table["order"], "deliveries", *wanted])
-    # Not read by bucket: Spark 4.1 takes a union of nothing but bucketed scans as bucketed, yet does not run it so.
-    current = [parts.read_table(name, schema).selectExpr(*map(sql.quote, needed)) for name in _parts_covering(batches)]
-    rows = current[0] if len(current) == 1 else latest_rows(union_all(current), table["entity"], table["order"])
-    return rows.selectExpr(*map(sql.quote, wanted))
+    return _read_parts(parts, list(_parts_covering(batches)), parts.read_note("table"), columns)
 
 
 def export_upserted(spark: SparkSession, upserted: str, output: str) -> JobResult:
     """Store the table that ``stream_upsert`` keeps in a folder as one plain table, ``latest``, for other jobs."""
     job = Job(spark, output, "export_upserted", upserted=Input(f"{upserted}/parts"))
-    job.stage("latest", lambda: read_upserted(spark, upserted).drop("deliveries"))
+    with preferring(spark, COPYING):
+        job.stage("latest", lambda: read_upserted(spark, upserted).drop("deliveries"))
     return job.finish()

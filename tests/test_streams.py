@@ -1,6 +1,7 @@
 """Each stream gets the odd tables in several deliveries, with restarts and replayed batches in between."""
 
 import os
+import re
 import shutil
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tabwinnow import limits
 from tabwinnow.operators.columns import pack
@@ -15,6 +17,7 @@ from tabwinnow.operators.ranking import rank_features
 from tabwinnow.queries import dataset, streams, streams_sql
 from tabwinnow.session import opened_under
 from tabwinnow.sources.lines import LineSource
+from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource
 from tabwinnow.streaming import appending, summaries, upserts
 from tabwinnow.streaming.appending import STATE_ON_DISK
@@ -155,6 +158,95 @@ def test_parts_from_several_tasks_per_bucket_can_be_combined_by_bucket(spark, co
     assert rows_of(upserts.read_upserted(spark, output, ["pair", "deliveries"])) == [(pair, 2) for pair in range(5000)]
 
 
+def deliver_wide(folder: Path, delivery: int, rows: int) -> None:
+    """Add a file of made-up wide rows: null and hot pairs, null and equal times, and the first rows a second time."""
+    random = np.random.default_rng(delivery)
+
+    def with_nulls(values: np.ndarray) -> pa.Array:
+        return pa.array(values, mask=random.random(rows) < 0.1)
+
+    names = ["shard", "place", "origin", "x.y", *(f"feature_{number}" for number in range(40))]
+    columns = {
+        "pair": with_nulls(random.integers(-10, 40, rows).clip(0)),
+        "row_id": 1000 * delivery + np.arange(rows),
+        "time": with_nulls(random.integers(3, size=rows)),
+        **{name: with_nulls(random.random(rows)) for name in names},
+        "class": with_nulls(random.integers(2, size=rows)),
+    }
+    folder.mkdir(exist_ok=True)
+    pq.write_table(pa.concat_tables([pa.table(columns), pa.table(columns)[:5]]), folder / f"{delivery}.parquet")
+    os.utime(folder / f"{delivery}.parquet", (delivery, delivery))
+
+
+def latest_wide(folder: Path) -> pa.Table:
+    latest = "row_number() OVER (PARTITION BY pair ORDER BY time DESC NULLS LAST, row_id DESC) = 1"
+    deliveries = "count(*) OVER (PARTITION BY pair) AS deliveries"
+    return run_sql(f"SELECT *, {deliveries} FROM '{folder}/*.parquet' QUALIFY {latest}", folder.parent)
+
+
+@pytest.fixture
+def upsert_wide(spark, tmp_path):
+    """Take the files in ``rows`` into ``output`` one by one, and read the whole table."""
+
+    def run() -> pa.Table:
+        source, output, pace = TableSource(str(tmp_path / "rows")), str(tmp_path / "output"), Pace(files_per_batch=1)
+        upserts.stream_upsert(spark, source, "pair", "time", output, buckets=2, pace=pace).awaitTermination()
+        return upserts.read_upserted(spark, output).toArrow()
+
+    return run
+
+
+def test_wide_rows_are_upserted_and_exported_without_moving_their_features(spark, tmp_path, upsert_wide, written_plans):
+    for delivery, rows in enumerate([0, 60, 60, 0, 60, 60]):
+        deliver_wide(tmp_path / "rows", delivery, rows)
+    shutil.copy(tmp_path / "rows/5.parquet", tmp_path / "rows/again.parquet")
+    expected, output = latest_wide(tmp_path / "rows"), str(tmp_path / "output")
+    assert_same_rows(upsert_wide(), expected)
+    for columns in (["pair", "class", "deliveries"], ["x.y", "place"]):
+        assert_same_rows(upserts.read_upserted(spark, output, columns).toArrow(), expected.select(columns))
+    exported = upserts.export_upserted(spark, output, str(tmp_path / "export")).tables["latest"]
+    assert_same_rows(exported.toArrow(), expected.drop_columns("deliveries"))
+
+    plans = "".join(plan for _, plan in written_plans)
+    moved = re.findall(r"\) (?:Exchange|Sort).*\nInput .*", plans)
+    assert moved and not any("feature_" in columns for columns in moved) and "Broadcast" not in plans
+
+
+def test_combining_wide_parts_drops_superseded_rows_and_packs_small_shards(tmp_path, upsert_wide, monkeypatch):
+    monkeypatch.setattr(upserts, "GRACE_BATCHES", 0)
+    for delivery, rows in enumerate([500, 500, 500, 10]):
+        deliver_wide(tmp_path / "rows", delivery, rows)
+    assert_same_rows(upsert_wide(), latest_wide(tmp_path / "rows"))
+    shards = [pq.read_metadata(path).num_rows for path in tmp_path.glob("output/parts/rows-*/*.parquet")]
+    assert sorted(shards) == [15, 41, 41]
+
+
+def test_a_stop_between_the_shards_and_their_part_doubles_nothing(tmp_path, upsert_wide, monkeypatch):
+    write = Folder.write_table
+
+    def stop_at_second_part(folder, name, *arguments, **options):
+        if name == "through-0000000002":
+            raise OSError("stopped")
+        return write(folder, name, *arguments, **options)
+
+    for delivery in range(2):
+        deliver_wide(tmp_path / "rows", delivery, 60)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Folder, "write_table", stop_at_second_part)
+        upsert_wide()
+    assert_same_rows(upsert_wide(), latest_wide(tmp_path / "rows"))
+
+
+def test_a_wide_table_that_was_begun_without_shards_goes_on_without(tmp_path, upsert_wide, monkeypatch):
+    deliver_wide(tmp_path / "rows", 0, 60)
+    with monkeypatch.context() as patch:
+        patch.setattr(upserts, "WIDE_RATIO", 1000)
+        upsert_wide()
+    deliver_wide(tmp_path / "rows", 1, 60)
+    assert_same_rows(upsert_wide(), latest_wide(tmp_path / "rows"))
+    assert not list(tmp_path.glob("output/parts/rows-*"))
+
+
 @pytest.mark.parametrize(("session_split", "most_rows"), [("1g", 3000), ("16k", 1000)])
 def test_a_stream_keeps_small_splits_without_changing_the_session(spark, configure, tmp_path, session_split, most_rows):
     configure({"spark.sql.files.maxPartitionBytes": session_split})
