stream_feature_ranking: write values to their bands without sorting

Symptom: A task held 218 MB for a 3 MB input file, and spilled to disk on larger splits.
Evidence: Spark put a sort by band before the partitioned write, so each task held every cell above the cut: 17.1 million in all, from 400,000 rows.
Fix: Each task keeps one file open per band and writes values as they come. Small row groups, pages and dictionaries bound what the open files hold, however large the split is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 434 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.37 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 604 -> 34 MB; at 6 GB of input CPU 1395 -> 1135 s, shuffle 0.00 -> 0.00 GB, spill 2.52 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 1174 -> 34 MB; with hot keys, at 1 GB of input CPU 468 -> 379 s, shuffle 0.00 -> 0.00 GB, spill 0.37 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 604 -> 34 MB.

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwinnow.functions import labels, numbers, sql
+from tabwinnow.limits import KIB, MIB
 from tabwinnow.operators import ranking, weighting
 from tabwinnow.operators.columns import aggregate_features, explode_features, filter_by_class, pack
 from tabwinnow.operators.ranking import DEFAULT_TOP
 from tabwinnow.plans.normalizing import StatisticsStore
+from tabwinnow.session import overriding
 from tabwinnow.sources.snapshots import Snapshots
 from tabwinnow.sources.storage import Folder
 from tabwinnow.sources.tables import TableSource
@@ -22,6 +24,16 @@ BatchHandler = Callable[[DataFrame, int], None]
 # The stored values of a ranking are kept in this many equal bands of [0, 1), and one for all that lie above.
 BANDS = 32
 
+# Spark sorts all of a task's values by band unless it may open more files than there are bands.
+FILE_PER_BAND = {"spark.sql.maxConcurrentOutputFileWriters": str(BANDS + 2)}
+
+# Each open file holds one row group in memory, and a page and a dictionary per column.
+SMALL_BUFFERS = {
+    "parquet.block.size": str(MIB),
+    "parquet.page.size": str(128 * KIB),
+    "parquet.dictionary.page.size": str(128 * KIB),
+}
+
 
 def snapshots_path(output: str) -> str:
     return f"{output}/snapshots"
@@ -88,7 +100,7 @@ def stream_ranking(
     """Publish the cut and the ``ranking`` by converged weights of all scaled rows so far.
 
     The cut can only rise, so a value at or below it has weight 1 for good. A batch appends its other values to
-    their bands without a shuffle, and the state is their count and sum of logarithms for each feature and band.
+    their bands without a shuffle or a sort, and the state is their count and sum of logarithms per feature and band.
     When the cut rises, only the band that it lands in is read again, and the bands below that one are dropped.
     """
     arriving, layout = source.stream(spark, pace.files_per_batch)
@@ -105,7 +117,8 @@ def stream_ranking(
         cut = max(old_cut, batch_cut or 0.0)
         if not stored.table_path(f"batch{number}"):
             above = _band_shares(values, cut).where("above = 1").select("position", "value", "band")
-            stored.write_table(f"batch{number}", above, partition_by=["band"])
+            with overriding(batch.sparkSession, FILE_PER_BAND):
+                stored.write_table(f"batch{number}", above, partition_by=["band"], options=SMALL_BUFFERS)
 
         # The cut's own band is summed from stored values: those of this batch, or all of them if the cut has moved.
         old_band, band = (min(int(value * BANDS), BANDS) for value in (old_cut, cut))

@@ -1,5 +1,6 @@
 """Each stream gets the odd tables in several deliveries, with restarts and replayed batches in between."""
 
+import json
 import os
 import re
 import shutil
@@ -22,7 +23,7 @@ from tabwinnow.sources.tables import TableSource
 from tabwinnow.streaming import appending, summaries, upserts
 from tabwinnow.streaming.appending import STATE_ON_DISK
 from tabwinnow.streaming.pace import Pace
-from tests.helpers import assert_same_rows, rows_of, run_sql, table_of
+from tests.helpers import INF, NAN, assert_same_rows, rows_of, run_apart, run_sql, table_of
 
 
 def forget_last_commit(output: Path) -> None:
@@ -112,6 +113,23 @@ def test_a_raised_cut_rereads_one_band_of_values_that_were_never_shuffled(spark,
     assert {path.name for path in output.glob("values/*/band=*")} == {f"band={band}" for band in range(24, 32)}
 
 
+def test_a_ranking_spills_nothing_though_its_values_fill_every_band(spark, tmp_path):
+    values = [0.001, None, NAN, -INF, -0.0, -1.0, 0.7, 0.7, *np.random.default_rng(0).uniform(0, 1.2, 5000)]
+    labels = [1, 1, 1, 0, 0, 0, None, 2] + [0] * 5000
+    rows = pa.table({"row_id": np.arange(len(values)) // 2, "a": values, "b": values, "class": labels})
+    pq.write_table(rows, tmp_path / "rows.parquet")
+    (tmp_path / "events").mkdir()
+    run_apart("tests.eager_spilling", str(tmp_path), tmp_path)
+
+    events = [json.loads(line) for log in tmp_path.glob("events/local-*") for line in log.read_text().splitlines()]
+    assert {event["Task Metrics"]["Disk Bytes Spilled"] for event in events if "Task Metrics" in event} == {0}
+    assert len(list(tmp_path.glob("output/values/batch0/band=*"))) == summaries.BANDS + 1
+    columns = ["feature", "cut", "filled", "log_product", "rank"]
+    table, layout = TableSource(str(tmp_path / "rows.parquet")).read(spark)
+    published = summaries.read_published(spark, str(tmp_path / "output"), "ranking").select(columns)
+    assert_same_rows(published.toArrow(), rank_features(pack(table, layout), layout).select(columns).toArrow())
+
+
 def test_only_arriving_rows_are_shuffled_and_absorbed_parts_go(spark, tmp_path, written_plans, monkeypatch):
     monkeypatch.setattr(upserts, "GRACE_BATCHES", 1)
     source, output = TableSource(str(tmp_path / "rows")), tmp_path / "output"
