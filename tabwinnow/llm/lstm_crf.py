@@ -51,6 +51,19 @@ class LstmCrf:
         scores += self.outputs[:, :, -1:].sum(axis=0)
         return scores
 
+    def may_be_tagged(self, scores: np.ndarray) -> np.ndarray:
+        """For each sequence, false only if :meth:`best_tags` would leave all of it outside.
+
+        This is Viterbi with all other tags merged into one that has the best of their scores and transitions.
+        """
+        transitions = self.transitions - self.transitions[0, 0]
+        enter, stay, leave = transitions[0, 1:].max(), transitions[1:, 1:].max(), transitions[1:, 0].max()
+        leans = scores[:, 1:].max(axis=1) - scores[:, 0]
+        outside, inside = np.zeros_like(leans[0]), leans[0]
+        for lean in leans[1:]:
+            outside, inside = np.maximum(outside, inside + leave), lean + np.maximum(outside + enter, inside + stay)
+        return np.maximum(outside, inside) > 0
+
     def best_tags(self, scores: np.ndarray) -> np.ndarray:
         """The Viterbi path of each sequence. Only those that beat the all-outside path need tracing back."""
         transitions = (self.transitions - self.transitions[0, 0])[:, :, None]

@@ -3,6 +3,7 @@
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -89,9 +90,16 @@ class SpanTagger:
 
     def _tagged_windows(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The number and the scores of each window that finds something in its core."""
+        candidates = self._candidates(windows)
+        while scores := dict(islice(candidates, WINDOWS_AT_ONCE)):
+            tags = self.network.best_tags(np.stack(list(scores.values()), axis=2))
+            yield from compress(scores.items(), tags[MARGIN:-MARGIN].any(axis=0))
+
+    def _candidates(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Score every window, and give the number and the scores of those in which decoding may find something."""
         for first in range(0, len(windows), WINDOWS_AT_ONCE):
             scores = self.network.scores(windows[first : first + WINDOWS_AT_ONCE].T)
-            for window in np.flatnonzero(self.network.best_tags(scores)[MARGIN:-MARGIN].any(axis=0)):
+            for window in np.flatnonzero(self.network.may_be_tagged(scores)):
                 yield first + window, scores[:, :, window].copy()
 
 

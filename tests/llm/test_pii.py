@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 import tracemalloc
+from dataclasses import replace
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +76,16 @@ def test_viterbi_finds_the_best_of_all_paths(network):
     assert list(map(tuple, network.best_tags(scores).T)) == [max(own, key=own.get) for own in totals]
 
 
+@pytest.mark.parametrize("steps", [1, 2, 30])
+def test_no_sequence_that_viterbi_tags_is_ruled_out_beforehand(network, steps):
+    draw = np.random.default_rng(steps)
+    for _ in range(50):
+        network.transitions[:] = draw.normal(0, 3, (3, 3))
+        scores = draw.normal(0, 2, (steps, 3, 200))
+        scores[:, 0] += np.linspace(0, 12, 200)
+        assert not network.best_tags(scores)[:, ~network.may_be_tagged(scores)].any()
+
+
 def test_gradients_match_finite_differences(network):
     draw = np.random.default_rng(2)
     symbols, tags = draw.integers(4, size=(4, 2)), draw.integers(3, size=(4, 2))
@@ -113,6 +125,19 @@ def test_a_span_is_found_wherever_it_lies_among_the_windows(tagger):
     assert tagger.spans(pa.array(texts)) == expected
 
 
+def test_every_window_is_scored_but_few_clean_ones_are_decoded(tagger):
+    network, found = Mock(wraps=tagger.network), badge(random.Random(4), 3)
+    texts = [prose(4, 40_000), "", f"see {found}", f"see {found}"]
+    spans = replace(tagger, network=network).spans(pa.array(texts))
+    assert spans == [[], [], *[[("badge", 4, 4 + len(found), False)]] * 2]
+
+    def windows(method: Mock) -> int:
+        return sum(call.args[0].shape[-1] for call in method.call_args_list)
+
+    assert windows(network.scores) == sum(-(-len(text) // CORE) for text in texts)
+    assert windows(network.best_tags) < windows(network.scores) / 4
+
+
 def test_a_span_longer_than_a_window_stays_whole_and_within_its_text(tagger):
     found = badge(random.Random(2), CORE)
     spans = tagger.spans(pa.array([f"see {found}", "", f"also {found} there"]))
